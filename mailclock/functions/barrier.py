@@ -1,0 +1,16 @@
+"""Keeping a costly column from being computed again for a filter."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def evaluated_once(value: Column) -> Column:
+    """The same value, for use in ``withColumn``, but later filters on it stay where they are.
+
+    Spark pushes a filter down by copying the column's whole derivation into it. With array
+    functions, that rebuilds the array for every element. No filter passes the generator that this
+    wraps the value in.
+    """
+    return F.explode(F.array(value))

@@ -15,11 +15,11 @@ from mailclock.models.forest import OpenBlockForest, OpenTimeForest
 from mailclock.models.propensity import PropensityClassifier
 from mailclock.operators.charts import predicted_hours
 from mailclock.operators.emails import daytime_opens
-from mailclock.operators.sampling import held_out_rows, train_rows, train_size
+from mailclock.operators.sampling import held_out_rows, train_rows
 from mailclock.operators.waits import shortest_waits, wait_metrics
 from mailclock.runtime import cached, concurrently
 from mailclock.schema import FEATURES, PREPARED_COLUMNS
-from mailclock.sources.splits import read_prepared, unfinished_splits
+from mailclock.sources.splits import read_prepared
 from mailclock.sources.tables import overwrite_table
 
 _MODEL_INPUTS = ("split", "customer_id", *FEATURES, "open_minute", "open_block", "fast_responder")
@@ -93,13 +93,10 @@ def run_study(history: DataFrame, work_dir: str) -> DataFrame:
     A work folder belongs to one version of the history. Run again after a stop, the job keeps the
     tables that were written completely and writes the others anew.
     """
-    spark = history.sparkSession
     prepared_dir = f"{work_dir}/prepared"
-    if unfinished := unfinished_splits(spark, prepared_dir):
-        run_preparation(history, prepared_dir, splits=unfinished)
-    comparison = run_modelling(spark, prepared_dir, f"{work_dir}/policies")
+    customers = run_preparation(history, prepared_dir, resume=True).customers
+    comparison = run_modelling(history.sparkSession, prepared_dir, f"{work_dir}/policies")
 
-    n_customers = history.count()
-    held_out = F.lit(n_customers - train_size(n_customers)).cast("long")
+    held_out = F.lit(held_out_rows(customers).count()).cast("long")
     metrics = comparison.drop("policy").columns
     return comparison.select("policy", held_out.alias("split_customers"), *metrics)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -13,14 +12,20 @@ from mailclock.operators.audits import range_counts, split_overlap
 from mailclock.operators.emails import readable_emails
 from mailclock.operators.exports import accepted_customers, check_lines, rejected_lines
 from mailclock.operators.labels import DEFAULT_RULE, ResponderRule, label_history
-from mailclock.operators.sampling import TRAIN_SHARE, train_size, with_split
+from mailclock.operators.sampling import TRAIN_SHARE, with_split
 from mailclock.operators.summaries import total
 from mailclock.runtime import cached, concurrently, local_table
 from mailclock.schema import PREPARED_COLUMNS, SPLITS, TEST, TRAIN
 from mailclock.sources.exports import read_export_lines
-from mailclock.sources.splits import read_prepared, write_prepared
+from mailclock.sources.splits import read_prepared, unfinished_splits, write_prepared
 from mailclock.sources.tables import overwrite_table
 
+_REPORT_COLUMNS = (
+    *("n_files", "n_customers", "n_rejected"),
+    *("train_customers", "test_customers", "shared_customers"),
+    *("n_emails", "n_negative", "train_rows", "test_rows", "n_dropped"),
+)
+
 
 class Ingested(NamedTuple):
     """The stored outcome of loading exports."""
@@ -30,8 +35,9 @@ class Ingested(NamedTuple):
 
 
 class Prepared(NamedTuple):
-    """The stored outcome of preparation, and the counts of customers and rows read back from it."""
+    """The split history, the stored tables, and the counts read back from them."""
 
+    customers: DataFrame
     emails: DataFrame
     clock_audit: DataFrame
     sizes: Row
@@ -73,15 +79,17 @@ def run_preparation(
     clean_test: bool = False,
     train_share: float = TRAIN_SHARE,
     seed: int = SEED,
-    splits: Sequence[str] = SPLITS,
+    resume: bool = False,
 ) -> Prepared:
     """Split the customers, label their e-mails, and overwrite ``train``, ``test`` and the audit.
 
-    The history is never shuffled. The split depends on the customer ids alone, so ``splits`` can
-    name a single table to write again. Fails if a customer turns out to be in both stored tables.
+    The history is never shuffled. The split depends on the customer ids alone, so with ``resume``
+    a table that an earlier run wrote completely is kept. Fails if a customer turns out to be in
+    both stored tables.
     """
     spark = history.sparkSession
     customers = with_split(history, train_share=train_share, seed=seed)
+    splits = unfinished_splits(spark, folder) if resume else SPLITS
     _, audit = concurrently(
         spark,
         lambda: write_prepared(label_splits(customers, clean_test), folder, fmt, splits),
@@ -91,7 +99,7 @@ def run_preparation(
     sizes = split_overlap(emails).first()
     if sizes.has_leak:
         raise ValueError(f"{sizes.shared_customers} customers are in both tables under {folder}.")
-    return Prepared(emails, audit, sizes)
+    return Prepared(customers, emails, audit, sizes)
 
 
 def prepare_exports(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -103,29 +111,23 @@ def prepare_exports(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
     ingested = ingest_exports(lines, output_dir)
     prepared = run_preparation(ingested.history, output_dir)
 
-    negative = F.when(F.col("open_hour") < 0, F.col("n_emails"))
-    email_totals = prepared.clock_audit.agg(
-        total("n_emails"), total(negative), total(F.when(F.col("split") == TRAIN, negative))
-    )
-    n_files, n_customers, n_rejected, (n_emails, n_negative, n_dropped) = concurrently(
-        spark,
-        lines.select("file_name").distinct().count,
-        ingested.history.count,
-        ingested.rejected.count,
-        email_totals.first,
-    )
-    report = {
-        "n_files": n_files,
-        "n_customers": n_customers,
-        "n_rejected": n_rejected,
-        "train_customers": train_size(n_customers),
-        "test_customers": n_customers - train_size(n_customers),
-        "shared_customers": prepared.sizes.shared_customers,
-        "n_emails": n_emails,
-        "n_negative": n_negative,
-        "train_rows": prepared.sizes.train_rows,
-        "test_rows": prepared.sizes.test_rows,
-        "n_dropped": n_dropped,
-    }
-    row = local_table(spark, **{name: [count] for name, count in report.items()})
+    split, negative = F.col("split"), F.when(F.col("open_hour") < 0, F.col("n_emails"))
+    counts = [
+        lines.agg(F.count_distinct("file_name").alias("n_files")),
+        ingested.rejected.agg(F.count("*").alias("n_rejected")),
+        prepared.customers.agg(
+            F.count("*").alias("n_customers"),
+            *(F.count_if(split == side).alias(f"{side}_customers") for side in SPLITS),
+        ),
+        prepared.clock_audit.agg(
+            total("n_emails").alias("n_emails"),
+            total(negative).alias("n_negative"),
+            total(F.when(split == TRAIN, negative)).alias("n_dropped"),
+        ),
+    ]
+    # Customers without e-mails are in no stored table, so the split's own counts take precedence.
+    report = prepared.sizes.asDict()
+    for found in concurrently(spark, *(count.first for count in counts)):
+        report |= found.asDict()
+    row = local_table(spark, **{name: [report[name]] for name in _REPORT_COLUMNS})
     return overwrite_table(row, output_dir, "run_report")

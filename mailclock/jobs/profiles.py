@@ -6,55 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailclock.functions.clock import utc_date
-from mailclock.operators.emails import drop_invalid_opens, with_open_time
-from mailclock.operators.logs import OPEN_ENTRY, customer_opens, distinct_opens
+from mailclock.jobs.open_totals import OpenTotals
+from mailclock.operators.emails import drop_invalid_opens
+from mailclock.operators.logs import customer_opens
 from mailclock.operators.summaries import block_counts, with_morning_share
 from mailclock.sources.keyed_table import KeyedTable
 
-_ENTRY_SCHEMA = "customer_id BIGINT, slot BIGINT, open_clock STRING, logged_at TIMESTAMP"
-_SUMS = ("n_night", "n_morning", "n_evening", "minute_sum")
-_PROFILE_SCHEMA = ", ".join(f"{name} BIGINT" for name in ("customer_id", *_SUMS))
+_SUMS = "customer_id BIGINT, n_night BIGINT, n_morning BIGINT, n_evening BIGINT, minute_sum BIGINT"
 
 
-class OpenProfiles:
-    """Counts of each customer's opens, in which an entry counts once however often it is loaded.
+def _customer_sums(entries: DataFrame) -> DataFrame:
+    customers = drop_invalid_opens(customer_opens(entries)).groupBy("customer_id")
+    minute_sum = F.sum("open_minute").alias("minute_sum")
+    return customers.agg(*block_counts(F.col("open_block")), minute_sum)
 
-    A load first writes its unseen entries to a ledger and then adds them to the profiles, under the
-    same version. Only the second write completes it: the ledger is read up to the profiles' last
-    version, so entries of a load that stopped in between are unseen again.
-    """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.ledger = KeyedTable(
-            spark, f"{folder}/counted_opens", _ENTRY_SCHEMA, OPEN_ENTRY, insert_only=True
-        )
-        self.sums = KeyedTable(spark, f"{folder}/profiles", _PROFILE_SCHEMA, ["customer_id"])
+class OpenProfiles:
+    """Each customer's opens per block of the day and mean open minute, as a stored table."""
 
-    def finished_loads(self) -> set[str]:
-        """The names of the loads that are completely merged."""
-        return set(self.sums.versions().values())
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = KeyedTable(spark, f"{folder}/profiles", _SUMS, ["customer_id"])
+        self.totals = OpenTotals(self.table, _customer_sums)
 
     def merge(self, load: DataFrame, name: str = "") -> None:
-        """Add the entries of ``load`` that were not counted before to their customers' profiles."""
-        version = self.sums.next_version()
-        entries = distinct_opens(drop_invalid_opens(customer_opens(load)))
-        counted = self.ledger.read(before=version)
-        same_entry = [entries[column].eqNullSafe(counted[column]) for column in OPEN_ENTRY]
-        self.ledger.upsert(entries.join(counted, same_entry, "left_anti"), version)
-
-        additions = (
-            with_open_time(self.ledger.written(version))
-            .groupBy("customer_id")
-            .agg(*block_counts(F.col("open_block")), F.sum("open_minute").alias("minute_sum"))
-        )
-        before = self.sums.read().withColumnsRenamed({name: f"old_{name}" for name in _SUMS})
-        totals = {name: F.col(name) + F.zeroifnull(f"old_{name}") for name in _SUMS}
-        changed = additions.join(before, "customer_id", "left").withColumns(totals)
-        self.sums.upsert(changed, version, note=name)
+        """Add any part of the open log. Loads may repeat, overlap and come in any order."""
+        self.totals.add(load, self.table.next_version(), name)
 
     def catch_up(self, opens: DataFrame) -> None:
-        """Merge the months of the log that are not merged yet, oldest first."""
-        finished = self.finished_loads()
+        """Merge the months of the log that are not completely merged yet, oldest first."""
+        finished = set(self.table.versions().values())
         for name, load in monthly_loads(opens).items():
             if name not in finished:
                 self.merge(load, name)
@@ -62,7 +42,7 @@ class OpenProfiles:
     def current(self) -> DataFrame:
         """The profiles after the last complete load."""
         n_opens = F.col("n_night") + F.col("n_morning") + F.col("n_evening")
-        profiles = self.sums.read().withColumn("mean_open_minute", F.col("minute_sum") / n_opens)
+        profiles = self.table.read().withColumn("mean_open_minute", F.col("minute_sum") / n_opens)
         return with_morning_share(profiles.drop("minute_sum"))
 
 

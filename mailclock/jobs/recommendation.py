@@ -5,20 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from mailclock.models.recommender import SendTimeModel, SendTimeRecommender
-from mailclock.models.stages import MODEL_FILE
-from mailclock.sources.files import matching_paths
 from mailclock.sources.tables import overwrite_table
 
 
 def publish_model(train: DataFrame, folder: str, refit: bool = True) -> SendTimeModel:
-    """Fit the model, save it in ``<folder>/model``, and return it as loaded from there.
+    """Fit the model, save it as a new version in ``<folder>/models``, and return it as loaded.
 
-    With ``refit=False``, a model that is already there is kept.
+    With ``refit=False``, a model is only fitted if none is there yet.
     """
-    path = f"{folder}/model"
-    if refit or not matching_paths(train.sparkSession, f"{path}/{MODEL_FILE}"):
-        SendTimeRecommender().fit(train).write().overwrite().save(path)
-    return SendTimeModel.load(path)
+    spark, models = train.sparkSession, f"{folder}/models"
+    if refit or SendTimeModel.load_latest(spark, models) is None:
+        SendTimeRecommender().fit(train).save_version(spark, models)
+    return SendTimeModel.load_latest(spark, models)
 
 
 def run_recommendation(train: DataFrame, recipients: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -18,10 +19,9 @@ from mailclock.functions.draws import SEED, uniform
 from mailclock.functions.loss import LATE_PENALTY, Objective, asymmetric_objective
 from mailclock.models.ensemble import TreeEnsembleModel
 from mailclock.models.grid import FeatureGrid, count_cells, look_up
-from mailclock.models.stages import MODEL_FILE, Learner
+from mailclock.models.stages import Learner
 from mailclock.models.trees import TreeLimits, dense_sums, grow_tree
 from mailclock.runtime import cached
-from mailclock.sources.files import matching_paths
 
 TIMING_FEATURES = ("x2", "fast_prob")
 
@@ -63,18 +63,14 @@ class AsymmetricBoostingRegressor(Learner):
         if self.progress_dir is None:
             return self.fit_variants(dataset, [{}])[0]
 
-        def save(models: Models) -> None:
-            [[model]] = models
-            model.save(f"{self.progress_dir}/trees-{len(model.trees):06d}")
-
-        saved = matching_paths(dataset.sparkSession, f"{self.progress_dir}/trees-*/{MODEL_FILE}")
-        if saved:
-            model = TreeEnsembleModel.load(saved[-1].removesuffix(f"/{MODEL_FILE}"))
-            del model.trees[self.n_trees :]
-        else:
+        spark = dataset.sparkSession
+        model = TreeEnsembleModel.load_latest(spark, self.progress_dir)
+        if model is None:
             grid = FeatureGrid.fit(dataset, self.features, self.max_bins)
             model = TreeEnsembleModel(grid, [], self.init)
+        del model.trees[self.n_trees :]
         counts = count_cells(model.grid.with_cell(dataset), self.label)
+        save = partial(model.save_version, spark, self.progress_dir)
         boost(counts, model.grid, [self], models=[[model]], after_tree=save)
         return model
 
@@ -100,7 +96,7 @@ def boost(
     variants: Sequence[AsymmetricBoostingRegressor],
     n_sets: int = 1,
     models: Models | None = None,
-    after_tree: Callable[[Models], None] | None = None,
+    after_tree: Callable[[], None] | None = None,
 ) -> Models:
     """Boost every variant on every training set in ``counts``, or add trees to given ``models``.
 
@@ -126,7 +122,7 @@ def boost(
                     tree = grow_tree(layers[3 * i : 3 * i + 3, set_no], limits)
                     of_set[i].trees.append(tree.scaled(variant.rate))
             if after_tree:
-                after_tree(models)
+                after_tree()
     return models
 
 

@@ -8,11 +8,12 @@ from typing import Any, Self
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.sql import SparkSession
 
-from mailclock.sources.files import read_text, write_text
+from mailclock.sources.files import matching_paths, read_text, write_text
 
 # PipelineModel.load looks in the metadata folder of each stage for the name of its class.
-MODEL_FILE = "metadata/model.json"
+_MODEL_FILE = "metadata/model.json"
 
 
 @dataclass(eq=False)
@@ -39,6 +40,16 @@ class FittedModel(Model, MLReadable, MLWritable):
         """The inverse of :meth:`to_state`."""
         return cls(**state)
 
+    def save_version(self, spark: SparkSession, folder: str) -> None:
+        """Save as the next numbered version in ``folder``. Earlier ones stay for their readers."""
+        self.save(f"{folder}/v{max(_saved_versions(spark, folder), default=0) + 1}")
+
+    @classmethod
+    def load_latest(cls, spark: SparkSession, folder: str) -> Self | None:
+        """The last version that was completely saved in ``folder``, if there is any."""
+        versions = _saved_versions(spark, folder)
+        return cls.load(f"{folder}/v{max(versions)}") if versions else None
+
     def write(self) -> MLWriter:
         return _JsonWriter(self)
 
@@ -47,6 +58,11 @@ class FittedModel(Model, MLReadable, MLWritable):
         return _JsonReader(cls)
 
 
+def _saved_versions(spark: SparkSession, folder: str) -> list[int]:
+    files = matching_paths(spark, f"{folder}/v[0-9]*/{_MODEL_FILE}")
+    return [int(file.removesuffix(f"/{_MODEL_FILE}").rsplit("/v", 1)[1]) for file in files]
+
+
 def _class_name(model_class: type) -> str:
     return f"{model_class.__module__}.{model_class.__name__}"
 
@@ -58,7 +74,7 @@ class _JsonWriter(MLWriter):
 
     def saveImpl(self, path: str) -> None:
         document = {"class": _class_name(type(self.model)), "state": self.model.to_state()}
-        write_text(self.sparkSession, f"{path}/{MODEL_FILE}", json.dumps(document))
+        write_text(self.sparkSession, f"{path}/{_MODEL_FILE}", json.dumps(document))
 
 
 class _JsonReader(MLReader):
@@ -67,7 +83,7 @@ class _JsonReader(MLReader):
         self.model_class = model_class
 
     def load(self, path: str) -> FittedModel:
-        document = json.loads(read_text(self.sparkSession, f"{path}/{MODEL_FILE}"))
+        document = json.loads(read_text(self.sparkSession, f"{path}/{_MODEL_FILE}"))
         if document["class"] != _class_name(self.model_class):
             raise ValueError(f"{path} holds a {document['class']}.")
         return self.model_class.from_state(document["state"])

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailclock.functions.barrier import evaluated_once
 from mailclock.functions.features import is_finite
 from mailclock.operators.joins import enrich, hot_keys
 from mailclock.operators.ordering import with_row_id
@@ -113,7 +114,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
         enrich(lines.where(_is_data_line()), layouts, "file_name", long_files, "line_no", "left")
         .withColumn("texts", F.split("line_text", ","))
         .withColumn("cells", F.transform("positions", cell_at))
-        .select("file_name", "line_no", "line_text", "cells", reason.alias("reason"))
+        .withColumn("reason", evaluated_once(reason))
+        .select("file_name", "line_no", "line_text", "cells", "reason")
     )
 
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailclock.functions.barrier import evaluated_once
 from mailclock.functions.clock import (
     BLOCKS,
     clock_hour,
@@ -116,7 +117,8 @@ def label_history(
         with_clock_arrays(customers, ids)
         .withColumn("emails", F.zip_with("sends", "opens", parse))
         .withColumn("fast_blocks", fast_blocks)
-        .withColumn("fast_responder", label)
+        .withColumn("label", label)
+        .withColumn("fast_responder", evaluated_once(F.col("label")))
         .selectExpr(*ids, "fast_responder", "slots", "posexplode_outer(emails) AS (place, email)")
         .where(email.isNotNull())
         .select(

@@ -66,7 +66,7 @@ def updating(
     apply: Callable[[DataFrame, int], None],
     read: Callable[[], DataFrame],
 ) -> StreamJob:
-    """Hand the rows that each batch changes to ``apply``, which must bear a batch being replayed."""
+    """Hand each batch's new or changed rows to ``apply``, which must bear a replayed batch."""
     writer = changes.writeStream.outputMode("update").foreachBatch(apply)
     checkpoint = f"{folder}/{name}-checkpoint"
     return StreamJob(changes.sparkSession, writer.option("checkpointLocation", checkpoint), read)

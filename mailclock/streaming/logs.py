@@ -1,8 +1,7 @@
 """Tables that follow the send and open logs, whose entries come late, twice and out of order.
 
-Each stream keeps an aggregate that does not depend on the order of arrival. In update mode, a batch
-yields only the keys that it touched, and those are stored under the batch's number. A replayed
-batch therefore writes the same version again.
+No result depends on the order of arrival. A batch stores only the rows that it changes, as the
+version with the batch's number, so a replayed batch writes the same version again.
 """
 
 from __future__ import annotations
@@ -13,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailclock.functions.clock import clock_hour, clock_minute, day_block, utc_date, wrapped_delay
+from mailclock.jobs.open_totals import OpenTotals
 from mailclock.operators.labels import label_customers
-from mailclock.operators.logs import EMAIL_KEY, distinct_opens, matched_clocks
+from mailclock.operators.logs import EMAIL_KEY, matched_clocks
 from mailclock.operators.schedules import PLAN_KEY, current_plans, open_minutes, plan_residuals
 from mailclock.operators.summaries import block_counts, with_morning_share
 from mailclock.operators.waits import wait_metrics
@@ -30,7 +30,7 @@ _LABELS = (
 )
 _DAYS = (
     "log_date DATE, n_unreadable BIGINT, n_negative BIGINT,"
-    " n_night BIGINT, n_morning BIGINT, n_evening BIGINT, morning_share DOUBLE"
+    " n_night BIGINT, n_morning BIGINT, n_evening BIGINT"
 )
 _RESIDUALS = "policy STRING, customer_id BIGINT, residual DOUBLE"
 _WAITS = (
@@ -57,7 +57,11 @@ def _store_delays(table: KeyedTable, matched: DataFrame, batch_no: int) -> None:
 
 
 def delays_job(sends: DataFrame, opens: DataFrame, folder: str) -> StreamJob:
-    """Keep the delay of every e-mail between its first send and its first open."""
+    """Keep the delay of every e-mail between its first send and its first open.
+
+    The state holds both first entries, so an open may come before its send, and a late entry may
+    replace an earlier arrival.
+    """
     delays = KeyedTable(sends.sparkSession, f"{folder}/delays", _DELAYS, EMAIL_KEY)
     apply = partial(_store_delays, delays)
     return updating(matched_clocks(sends, opens), folder, "delays", apply, delays.read)
@@ -84,13 +88,10 @@ def labels_job(sends: DataFrame, opens: DataFrame, folder: str) -> StreamJob:
     return updating(matched_clocks(sends, opens), folder, "labels", apply, labels.read)
 
 
-def daily_blocks_job(opens: DataFrame, folder: str) -> StreamJob:
-    """Keep, per UTC day of logging, the opens in each block of the day and the bad clocks."""
-    days = KeyedTable(opens.sparkSession, f"{folder}/days", _DAYS, ["log_date"])
+def _daily_counts(entries: DataFrame) -> DataFrame:
     hour = F.col("open_hour")
-    counts = (
-        distinct_opens(opens)
-        .withColumn("open_hour", clock_hour(F.col("open_clock")))
+    return (
+        entries.withColumn("open_hour", clock_hour(F.col("open_clock")))
         .groupBy(utc_date(F.col("logged_at")).alias("log_date"))
         .agg(
             F.count_if(hour.isNull()).alias("n_unreadable"),
@@ -98,19 +99,29 @@ def daily_blocks_job(opens: DataFrame, folder: str) -> StreamJob:
             *block_counts(F.when(hour >= 0, day_block(hour))),
         )
     )
-    return updating(with_morning_share(counts), folder, "days", days.upsert, days.read)
+
+
+def daily_blocks_job(opens: DataFrame, folder: str) -> StreamJob:
+    """Keep, per UTC day of logging, the opens in each block of the day and the bad clocks."""
+    days = KeyedTable(opens.sparkSession, f"{folder}/days", _DAYS, ["log_date"])
+    totals = OpenTotals(days, _daily_counts)
+    return updating(opens, folder, "days", totals.add, lambda: with_morning_share(days.read()))
 
 
 def policy_waits_job(opens: DataFrame, revisions: DataFrame, folder: str) -> StreamJob:
-    """Keep the wait metrics of each policy in ``revisions``, which must not change between runs."""
+    """Keep the wait metrics of each policy in ``revisions``, which must not change between runs.
+
+    A residual can only fall, so the stored residuals are all the state there is.
+    """
     spark = opens.sparkSession
     residuals = KeyedTable(spark, f"{folder}/waits-residuals", _RESIDUALS, PLAN_KEY)
     waits = KeyedTable(spark, f"{folder}/waits", _WAITS, ["policy"])
     plans = checkpointed(current_plans(revisions).select(*PLAN_KEY, "prediction"))
 
-    def apply(minutes: DataFrame, batch_no: int) -> None:
-        # A join may skip one side when the other is empty, but a batch must run to save its state.
-        residuals.upsert(plan_residuals(plans, checkpointed(minutes)), batch_no)
+    def apply(batch: DataFrame, batch_no: int) -> None:
+        stored = residuals.read(before=batch_no).withColumnRenamed("residual", "stored")
+        found = plan_residuals(plans, open_minutes(batch)).join(stored, PLAN_KEY, "left")
+        residuals.upsert(found.where("stored IS NULL OR residual < stored"), batch_no)
         waits.upsert(wait_metrics(residuals.read(), ["policy"]), batch_no)
 
-    return updating(open_minutes(opens), folder, "waits", apply, waits.read)
+    return updating(opens, folder, "waits", apply, waits.read)
