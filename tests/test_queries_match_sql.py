@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import importlib
+import re
 
 import pytest
 
 from mailclock.plans.catalog import all_queries
-from tests.helpers import assert_same_table, run_sql
+from tests.helpers import assert_same_table, physical_plan, run_sql
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -19,7 +20,9 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_sample_tables(spark, sample_dir, name):
-    assert_same_table(QUERIES[name](spark, sample_dir), run_sql(STATEMENTS[name], sample_dir))
+    result = QUERIES[name](spark, sample_dir)
+    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
+    assert_same_table(result, run_sql(STATEMENTS[name], sample_dir))
 
 
 @pytest.mark.usefixtures("as_if_large")
