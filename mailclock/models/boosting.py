@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from mailclock.functions.loss import LATE_PENALTY, Objective, asymmetric_objecti
 from mailclock.models.ensemble import TreeEnsembleModel
 from mailclock.models.grid import FeatureGrid, count_cells, look_up
 from mailclock.models.stages import Learner
-from mailclock.models.trees import TreeLimits, dense_sums, grow_tree
+from mailclock.models.trees import TreeLimits, grow_tree
 from mailclock.runtime import cached
 
 TIMING_FEATURES = ("x2", "fast_prob")
@@ -43,7 +44,7 @@ class AsymmetricBoostingRegressor(Learner):
     objective: Objective | None = None
     init: float = 0.0
     subsample: float = 1.0
-    max_leaves: int = 31
+    max_leaves: int = 32
     min_leaf_rows: int = 20
     max_bins: int = 64
     seed: int = SEED
@@ -90,6 +91,22 @@ def _newton_sums(variant: AsymmetricBoostingRegressor, score: Column) -> list[Co
     return [F.sum(n), F.sum(n * hessian), -F.sum(n * gradient)]
 
 
+def _add_trees(
+    models: Models, variants: Sequence[AsymmetricBoostingRegressor], per_cell: pa.Table
+) -> None:
+    """Give every model its next tree, from the cells' :func:`_newton_sums` for each variant."""
+    grid = models[0][0].grid
+    numbers, *columns = (column.to_numpy() for column in per_cell.columns)
+    set_of, cells = np.divmod(numbers, grid.size)
+    by_variant = np.split(np.array(columns, float), len(variants))
+    for set_no, of_set in enumerate(models):
+        own = set_of == set_no
+        for model, variant, sums in zip(of_set, variants, by_variant):
+            limits = TreeLimits(variant.max_leaves, variant.min_leaf_rows)
+            tree = grow_tree(grid.shape, cells[own], sums[:, own], limits)
+            model.trees.append(tree.scaled(variant.rate))
+
+
 def boost(
     counts: DataFrame,
     grid: FeatureGrid,
@@ -114,13 +131,7 @@ def boost(
         for tree_no in range(len(models[0][0].trees), variants[0].n_trees):
             scored = look_up(by_cell, dict(zip(names, score_tables(models))))
             per_cell = scored.withColumn("tree_no", F.lit(tree_no)).groupBy("cell").agg(*aggregates)
-            cells, *columns = (column.to_numpy() for column in per_cell.toArrow().columns)
-            layers = dense_sums((n_sets, *grid.shape), cells, *columns)
-            for i, variant in enumerate(variants):
-                limits = TreeLimits(variant.max_leaves, variant.min_leaf_rows)
-                for set_no, of_set in enumerate(models):
-                    tree = grow_tree(layers[3 * i : 3 * i + 3, set_no], limits)
-                    of_set[i].trees.append(tree.scaled(variant.rate))
+            _add_trees(models, variants, per_cell.toArrow().sort_by("cell"))
             if after_tree:
                 after_tree()
     return models

@@ -26,17 +26,16 @@ class TreeEnsembleModel(FittedModel):
 
     def table(self, n_trees: int | None = None) -> np.ndarray:
         """The prediction for every cell of the grid, optionally by the first trees only."""
-        table = np.full(self.grid.shape, float(self.base))
-        for tree in self.trees[:n_trees]:
-            tree.add_to(table)
-        return table
+        start = np.full(self.grid.shape, float(self.base))
+        return sum((tree.table() for tree in self.trees[:n_trees]), start)
 
     def to_state(self) -> dict[str, Any]:
-        return {"edges": self.grid.edges, "trees": self.trees, "base": self.base}
+        trees = [tree.flat() for tree in self.trees]
+        return {"edges": self.grid.edges, "trees": trees, "base": self.base}
 
     @classmethod
     def from_state(cls, state: dict[str, Any]) -> Self:
-        trees = [Tree(*tree) for tree in state["trees"]]
+        trees = [Tree.from_flat(**tree) for tree in state["trees"]]
         return cls(FeatureGrid(state["edges"]), trees, state["base"])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:

@@ -21,12 +21,14 @@ from mailclock.functions.draws import SEED, choice, hashed, uniform
 from mailclock.models.ensemble import TreeEnsembleModel
 from mailclock.models.grid import FeatureGrid, count_cells
 from mailclock.models.stages import Learner
-from mailclock.models.trees import Tree, TreeLimits, dense_sums, grow_tree
+from mailclock.models.trees import Tree, TreeLimits, grow_tree
 from mailclock.operators.copies import expand_copies
 from mailclock.operators.emails import daytime_opens
 from mailclock.runtime import shuffle_partitions
 from mailclock.schema import FEATURES
 
+_TREE_SCHEMA = "tree BIGINT, lo ARRAY<BIGINT>, hi ARRAY<BIGINT>, values ARRAY<DOUBLE>"
+
 # The mean block of the trees is above this where they find the evening more likely.
 _BLOCK_BOUNDARY = (MORNING + EVENING) / 2 + 1e-12
 
@@ -50,11 +52,16 @@ class OpenTimeForest(Learner):
     max_bins: int = 32
     seed: int = SEED
 
+    @property
+    def deals_per_row(self) -> float:
+        """How many times a row is dealt, on average."""
+        return round(self.n_trees * self.sample_share, 9)
+
     def with_bags(self, counts: DataFrame) -> DataFrame:
-        """Expand ``cell, label, n`` to single rows, each with the ``bag`` of trees it is dealt to."""
-        deals = round(self.n_trees * self.sample_share, 9)
-        trees = [choice(f"deal {i}", "row", among=self.n_trees) for i in range(math.ceil(deals))]
-        n_deals = F.floor(deals + uniform("deals", "row")).cast("int")
+        """Expand ``cell, label, n`` to rows, each with the ``bag`` of trees it is dealt to."""
+        deals = range(math.ceil(self.deals_per_row))
+        trees = [choice(f"deal {deal}", "row", among=self.n_trees) for deal in deals]
+        n_deals = F.floor(self.deals_per_row + uniform("deals", "row")).cast("int")
         return (
             expand_copies(counts, ["cell"])
             .withColumn("row", hashed("bag", "cell", "label", "copy", seed=self.seed))
@@ -67,23 +74,25 @@ class OpenTimeForest(Learner):
 
         ``dataset`` must hold the rows that this forest fitted ``model`` on, in any order.
         """
-        shape, trees = model.grid.shape, model.trees
+        trees = model.trees
 
         def add_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 cells = batch["cell"].to_numpy()
-                votes = np.stack([tree.add_to(np.zeros(shape)).take(cells) for tree in trees], 1)
+                votes = np.stack([tree.table().take(cells) for tree in trees], axis=1)
                 bounds = np.arange(0, votes.size + 1, len(trees), dtype=np.int32)
-                voted = batch.append_column("votes", pa.ListArray.from_arrays(bounds, votes.ravel()))
+                by_tree = pa.ListArray.from_arrays(bounds, votes.ravel())
+                voted = batch.append_column("votes", by_tree)
                 yield voted.append_column("all_votes", pa.array(votes.sum(axis=1)))
 
         counts = count_cells(model.grid.with_cell(dataset), self.label)
         voted = counts.mapInArrow(
             add_votes, "cell INT, label DOUBLE, n BIGINT, votes ARRAY<DOUBLE>, all_votes DOUBLE"
         )
-        others = F.aggregate("bag", "all_votes", lambda rest, tree: rest - F.col("votes")[tree])
+        deals = range(math.ceil(self.deals_per_row))
+        own_votes = sum(F.expr(f"coalesce(votes[get(bag, {deal})], 0)") for deal in deals)
         n_others = self.n_trees - F.size("bag")
-        prediction = F.try_divide(others * self.n_trees, n_others)
+        prediction = F.try_divide((F.col("all_votes") - own_votes) * self.n_trees, n_others)
         rows = self.with_bags(voted).withColumn("bag", F.array_distinct("bag"))
         return rows.select("label", n_others.alias("n_trees"), prediction.alias("prediction"))
 
@@ -95,10 +104,9 @@ class OpenTimeForest(Learner):
         def grow(sums: pa.Table) -> pa.Table:
             number = sums["tree"][0].as_py()
             cells, rows, totals = (sums[name].to_numpy() for name in ("cell", "rows", "total"))
-            tree = grow_tree(dense_sums(shape, cells, rows, rows, totals), limits, (seed, number))
-            return pa.Table.from_pylist([{"tree": number, **tree._asdict()}])
+            tree = grow_tree(shape, cells, np.array([rows, rows, totals]), limits, (seed, number))
+            return pa.Table.from_pylist([{"tree": number, **tree.flat()}])
 
-        bins = "ARRAY<ARRAY<BIGINT>>"
         grown = (
             self.with_bags(count_cells(grid.with_cell(dataset), self.label))
             .select(F.explode_outer("bag").alias("tree"), "cell", "label")
@@ -107,14 +115,18 @@ class OpenTimeForest(Learner):
             .agg(F.count("*").alias("rows"), F.sum("label").alias("total"))
             .repartition(shuffle_partitions(dataset.sparkSession), "tree")
             .groupBy("tree")
-            .applyInArrow(grow, f"tree BIGINT, lo {bins}, hi {bins}, values ARRAY<DOUBLE>")
+            .applyInArrow(grow, _TREE_SCHEMA)
         )
-        return self._average(grid, {number: Tree(*leaves) for number, *leaves in grown.collect()})
+        trees = {
+            number.as_py(): Tree.from_flat(*(part.values for part in parts))
+            for number, *parts in zip(*grown.toArrow().columns)
+        }
+        return self._average(grid, trees)
 
     def _average(self, grid: FeatureGrid, grown: dict[int, Tree]) -> TreeEnsembleModel:
         """The trees' mean. On tiny inputs, a tree that was dealt no row votes for their middle."""
-        values = [value for tree in grown.values() for value in tree.values] or [0.0]
-        stump = Tree([[0] * len(grid.shape)], [list(grid.shape)], [float(np.mean(values))])
+        middle = np.mean([tree.values.mean() for tree in grown.values()] or [0.0])
+        stump = Tree.from_flat([0] * len(grid.shape), grid.shape, [middle])
         trees = [grown.get(number, stump) for number in range(self.n_trees)]
         return TreeEnsembleModel(grid, [tree.scaled(1 / self.n_trees) for tree in trees])
 

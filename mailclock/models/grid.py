@@ -18,7 +18,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailclock.functions.features import all_finite, is_finite
+from mailclock.functions.features import is_finite
+from mailclock.operators.quantiles import cut_points
 from mailclock.runtime import local_table
 
 # This bounds everything that is collected or broadcast per model, to 8 MB per number and cell.
@@ -40,10 +41,8 @@ class FeatureGrid:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], max_bins: int) -> FeatureGrid:
         """About equally filled bins. A feature with few values gets one bin for each."""
-        levels = [i / max_bins for i in range(1, max_bins)]
-        finite = rows.where(all_finite(features))
-        quantiles = finite.approxQuantile(list(features), levels, 0.1 / max_bins)
-        return cls({name: sorted(set(found)) or [0.0] for name, found in zip(features, quantiles)})
+        edges = cut_points(rows, features, max_bins)
+        return cls({name: inner or [0.0] for name, inner in edges.items()})
 
     @property
     def shape(self) -> tuple[int, ...]:
@@ -77,9 +76,9 @@ class FeatureGrid:
 def count_cells(rows: DataFrame, label: str) -> DataFrame:
     """The training data as ``cell, label, n``. A label in minutes bounds its size."""
     labelled = rows.select("cell", F.col(label).cast("double").alias("label"))
-    counts = labelled.groupBy("cell", "label").agg(F.count(F.col("cell") + F.col("label")).alias("n"))
-    # Filtering on the count rather than on the cell keeps Spark from binning every row twice.
-    return counts.where("n > 0")
+    # Counting only complete rows, rather than filtering them first, bins every row just once.
+    complete = F.count(F.col("cell") + F.col("label"))
+    return labelled.groupBy("cell", "label").agg(complete.alias("n")).where("n > 0")
 
 
 def look_up(rows: DataFrame, tables: Mapping[str, np.ndarray]) -> DataFrame:

@@ -43,7 +43,7 @@ class QuantileTreeRegressor(Learner):
     features: Sequence[str] = TIMING_FEATURES
     label: str = "open_minute"
     percents: Sequence[int] = (10, 50, 90)
-    max_leaves: int = 31
+    max_leaves: int = 32
     min_leaf_rows: int = 200
     max_bins: int = 64
 
@@ -84,5 +84,4 @@ class QuantileTreeRegressor(Learner):
             for level, start in zip(levels, starts)
         ]
         [models] = boost(counts, grid, first_steps)
-        numbered = [m.trees[0]._replace(values=range(self.max_leaves)) for m in models]
-        return [tree.add_to(np.zeros(grid.shape, np.int32)) for tree in numbered]
+        return [model.trees[0].leaf_table() for model in models]

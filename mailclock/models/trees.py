@@ -2,38 +2,55 @@
 
 from __future__ import annotations
 
-import heapq
 import itertools
-import math
 import sys
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
 from pyspark import cloudpickle
 
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Box = tuple[slice, ...]
-
 
 class Tree(NamedTuple):
-    """A tree as its leaves: leaf ``i`` covers the bins from ``lo[i]`` up to ``hi[i]``."""
-
-    lo: list[list[int]]
-    hi: list[list[int]]
-    values: list[float]
-
-    def add_to(self, table: np.ndarray) -> np.ndarray:
-        """Add the tree's value for every cell to a table of the grid's shape, in place."""
-        for lo, hi, value in zip(*self):
-            table[tuple(map(slice, lo, hi))] += value
-        return table
+    """A tree as its leaves: along feature ``f``, leaf ``i`` has bins ``lo[f, i]:hi[f, i]``."""
+
+    lo: np.ndarray
+    hi: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def from_flat(cls, lo: ArrayLike, hi: ArrayLike, values: ArrayLike) -> Tree:
+        """The inverse of :meth:`flat`."""
+        values = np.asarray(values, float)
+        return cls(*(np.reshape(np.asarray(ends), (-1, len(values))) for ends in (lo, hi)), values)
+
+    def flat(self) -> dict[str, list]:
+        """The tree as three plain lists, to be stored or sent."""
+        return {name: part.ravel().tolist() for name, part in self._asdict().items()}
+
+    def leaf_table(self) -> np.ndarray:
+        """The number of each cell's leaf, in the shape of the grid."""
+        # A leaf is marked at its corners with alternating signs, and running sums fill it in.
+        marks = np.zeros(self.hi.max(axis=1) + 1, np.int32)
+        numbers = np.arange(len(self.values), dtype=np.int32)
+        for upper in itertools.product((False, True), repeat=marks.ndim):
+            corner = np.where(np.array(upper)[:, None], self.hi, self.lo)
+            marks[tuple(corner)] += (-1) ** sum(upper) * numbers
+        for axis in range(marks.ndim):
+            marks.cumsum(axis, out=marks)
+        return marks[(slice(-1),) * marks.ndim]
+
+    def table(self) -> np.ndarray:
+        """The tree's value for every cell, in the shape of the grid."""
+        return self.values[self.leaf_table()]
 
     def scaled(self, factor: float) -> Tree:
         """The same tree with its values multiplied."""
-        return self._replace(values=[value * factor for value in self.values])
+        return self._replace(values=self.values * factor)
 
 
 class TreeLimits(NamedTuple):
@@ -45,62 +62,65 @@ class TreeLimits(NamedTuple):
     features_per_node: int | None = None
 
 
-def dense_sums(shape: Sequence[int], cells: np.ndarray, *columns: np.ndarray) -> np.ndarray:
-    """Lay sums of the occupied cells out on the whole grid, one layer per column."""
-    sums = np.zeros((len(columns), math.prod(shape)))
-    sums[:, cells] = columns
-    return sums.reshape(len(columns), *shape)
-
-
-def _best_cut(sums: np.ndarray, axis: int, min_leaf_rows: int) -> tuple[float, int, int] | None:
-    """``(gain, axis, bins on the left)`` of the best split along one feature, if it has any."""
-    per_bin = sums.sum(axis=tuple(a for a in range(1, sums.ndim) if a != axis + 1))
-    rows_left, weight_left, total_left = per_bin.cumsum(axis=1)[:, :-1]
-    rows_right, weight_right, total_right = per_bin[:, ::-1].cumsum(axis=1)[:, -2::-1]
-    [allowed] = np.nonzero(
-        (np.minimum(rows_left, rows_right) >= min_leaf_rows)
-        & (np.minimum(weight_left, weight_right) > 0)
+def _split_gains(
+    node: np.ndarray, bins: np.ndarray, sums: np.ndarray, limits: TreeLimits
+) -> np.ndarray:
+    """By node, feature and bin, the error saved by a split after that bin; -1 if not allowed."""
+    shape = (node.max() + 1, len(bins), bins.max() + 1)
+    place = np.ravel_multi_index((node, np.arange(len(bins))[:, None], bins), shape).ravel()
+    per_bin = [np.bincount(place, np.tile(layer, len(bins)), np.prod(shape)) for layer in sums]
+    left = np.reshape(per_bin, (3, *shape)).cumsum(axis=-1)
+    rows, weight, total = np.stack([left, left[..., -1:] - left], axis=1)
+    allowed = (
+        (rows.min(axis=0) >= limits.min_leaf_rows)
+        & (rows.sum(axis=0) >= limits.min_split_rows)
+        & (weight.min(axis=0) > 0)
     )
-    if allowed.size == 0:
-        return None
-    left, right = weight_left[allowed], weight_right[allowed]
-    difference = total_left[allowed] / left - total_right[allowed] / right
-    gains = left * right / (left + right) * difference**2
-    return float(gains.max()), axis, int(allowed[gains.argmax()]) + 1
-
-
-def grow_tree(sums: np.ndarray, limits: TreeLimits, seed: Sequence[int] = (0,)) -> Tree:
-    """Grow a weighted least-squares tree, always splitting the leaf that gains most.
-
-    ``sums`` has three layers of the grid's shape: rows, weight, and weight times target. A leaf
-    holds its weighted mean target. On a 0/1 target the gain is that of the Gini index.
+    weight = np.where(allowed, weight, 1.0)
+    left_mean, right_mean = total / weight
+    gains = weight.prod(axis=0) / weight.sum(axis=0) * (left_mean - right_mean) ** 2
+    return np.where(allowed, gains, -1.0)
+
+
+def grow_tree(
+    shape: Sequence[int],
+    cells: np.ndarray,
+    sums: np.ndarray,
+    limits: TreeLimits,
+    seed: Sequence[int] = (0,),
+) -> Tree:
+    """Grow a weighted least-squares tree level by level; the last leaves go to the best gains.
+
+    ``sums`` has three layers with an entry for each of ``cells``: rows, weight, and weight times
+    target. A leaf holds its weighted mean target. With two target values, the splits are those of
+    the Gini index.
     """
     random = np.random.default_rng(seed)
-    order = itertools.count()
-
-    def leaf(box: Box) -> tuple[float, int, Box, int, int]:
-        inside = sums[(slice(None), *box)]
-        gain, axis, n_left = 0.0, 0, 0
-        if inside[0].sum() >= limits.min_split_rows:
-            cuts = (_best_cut(inside, a, limits.min_leaf_rows) for a in random.permutation(len(box)))
-            tried = itertools.islice(filter(None, cuts), limits.features_per_node)
-            gain, axis, n_left = max(tried, default=(gain, axis, n_left))
-        return -gain, next(order), box, axis, n_left
-
-    leaves = [leaf(tuple(slice(0, n_bins) for n_bins in sums.shape[1:]))]
-    while len(leaves) < limits.max_leaves and leaves[0][0] < 0:
-        _, _, box, axis, n_left = heapq.heappop(leaves)
-        start, stop = box[axis].start, box[axis].stop
-        for side in (slice(start, start + n_left), slice(start + n_left, stop)):
-            heapq.heappush(leaves, leaf((*box[:axis], side, *box[axis + 1 :])))
-
-    def mean(box: Box) -> float:
-        weight = sums[1][box].sum()
-        return float(sums[2][box].sum() / weight) if weight > 0 else 0.0
-
-    boxes = [box for _, _, box, _, _ in leaves]
-    return Tree(
-        [[side.start for side in box] for box in boxes],
-        [[side.stop for side in box] for box in boxes],
-        [mean(box) for box in boxes],
-    )
+    bins = np.array(np.unravel_index(cells, shape))
+    lo, hi = np.zeros((len(shape), 1), int), np.array(shape)[:, None]
+    leaf = np.zeros(len(cells), int)
+    untried = np.ones(len(cells), bool)
+
+    while untried.any() and (room := limits.max_leaves - lo.shape[1]) > 0:
+        nodes, node = np.unique(leaf[untried], return_inverse=True)
+        gains = _split_gains(node, bins[:, untried], sums[:, untried], limits)
+        if limits.features_per_node:
+            # Features that cannot split a node are drawn last.
+            draws = random.random(gains.shape[:2]) + (gains.max(axis=2) < 0)
+            gains[draws.argsort().argsort() >= limits.features_per_node] = -1
+
+        options = gains.reshape(len(nodes), -1)
+        best = options.max(axis=1)
+        chosen = np.argsort(-best, kind="stable")[: min(room, np.count_nonzero(best > 0))]
+        feature, last_left = np.divmod(options[chosen].argmax(axis=1), gains.shape[2])
+
+        lefts, rights = nodes[chosen], lo.shape[1] + np.arange(len(chosen))
+        lo, hi = np.hstack([lo, lo[:, lefts]]), np.hstack([hi, hi[:, lefts]])
+        hi[feature, lefts] = lo[feature, rights] = last_left + 1
+        right_of = np.zeros(lo.shape[1], int)
+        right_of[lefts] = rights
+        untried = right_of[leaf] > 0
+        leaf = np.where((bins >= hi[:, leaf]).any(axis=0), right_of[leaf], leaf)
+
+    _, weight, total = (np.bincount(leaf, layer, lo.shape[1]) for layer in sums)
+    return Tree(lo, hi, total / np.where(weight > 0, weight, np.inf))

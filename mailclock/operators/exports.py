@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mailclock.functions.barrier import evaluated_once
 from mailclock.functions.features import is_finite
-from mailclock.operators.joins import enrich, hot_keys
+from mailclock.operators.joins import attach_summary
 from mailclock.operators.ordering import with_row_id
 from mailclock.schema import CLOCK_COLUMNS, EXPORT_TYPES, MAX_SLOTS
 
@@ -109,9 +109,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
     layouts = header_layouts(lines).select(
         "file_name", "n_columns", F.when(F.col("is_valid"), F.col("positions")).alias("positions")
     )
-    long_files = hot_keys(lines, "file_name")
     return (
-        enrich(lines.where(_is_data_line()), layouts, "file_name", long_files, "line_no", "left")
+        attach_summary(lines.where(_is_data_line()), layouts, ["file_name"], "left")
         .withColumn("texts", F.split("line_text", ","))
         .withColumn("cells", F.transform("positions", cell_at))
         .withColumn("reason", evaluated_once(reason))

@@ -42,6 +42,8 @@ def _spread_join(
     spread_by: Column | str,
     how: str,
 ) -> DataFrame:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A {how} join would return the copied dimension rows.")
     salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(SALTS))).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
     copies = dimension.withColumn("_salt", F.explode(every_salt))
@@ -61,22 +63,22 @@ def enrich(
     The rows of each ``hot`` key are spread over partitions by ``spread_by``, and only those keys'
     dimension rows are copied to meet them.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A {how} join would return the copied dimension rows.")
     if not hot:
         return rows.join(dimension, key, how)
     return _spread_join(rows, dimension, [key], F.col(key).isin(*hot), spread_by, how)
 
 
-def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give each row the statistics of its group; rows of groups without any are left out.
+def attach_summary(
+    rows: DataFrame, summary: DataFrame, by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a ``summary`` that has one row per group and usually, not always, few.
 
     A summary that proves to be small is broadcast, so the rows are not shuffled at all. With more
     groups than that, the rows of large groups are spread by the task that read them.
     """
     local = summary.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if local.num_rows <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(local)), list(by))
+        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(local)), list(by), how)
     group = F.xxhash64(*by)
     is_hot = group.isin(hot_keys(rows, group))
-    return _spread_join(rows, checkpointed(summary), by, is_hot, F.spark_partition_id(), "inner")
+    return _spread_join(rows, checkpointed(summary), by, is_hot, F.spark_partition_id(), how)

@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailclock.functions.features import edges_below, is_finite
+from mailclock.operators.reshape import stack_numbers
 from mailclock.operators.summaries import total, value_counts
 from mailclock.runtime import cached
 
-# The first pass needs no range: its intervals are even on a logarithmic scale, which makes about
-# a thousand for a standard normal column and under 400,000 for all doubles.
-_INTERVALS_PER_LOG_UNIT = 256
+# The first pass needs no range: its intervals are even on a logarithmic scale, which makes a few
+# thousand for a normal column and under 300,000 for all doubles.
+_INTERVALS_PER_DOUBLING = 64
 _INTERVALS_PER_PASS = 8192
 
 
@@ -34,6 +35,12 @@ class Interval(NamedTuple):
     size: int
 
 
+def _first_interval(value: Column) -> Column:
+    """A number that is shared by the values of one sign within about 1% of each other."""
+    magnitude = F.floor(F.log2(F.abs(value)) * _INTERVALS_PER_DOUBLING)
+    return 3 * F.zeroifnull(magnitude) + F.signum(value).cast("long")
+
+
 def _count_intervals(values: DataFrame, interval_no: Column) -> list[tuple[float, float, int]]:
     counts = (
         values.where(interval_no.isNotNull())
@@ -80,9 +87,8 @@ def select_ranks(
     """
     times = F.col(weight) if weight else F.lit(1)
     finite = df.select(value.cast("double").alias("value"), times.alias("weight"))
-    magnitude = F.ceil(F.log1p(F.abs("value")) * _INTERVALS_PER_LOG_UNIT)
     with cached(finite.where(is_finite("value"))) as values:
-        counts = _count_intervals(values, F.signum("value").cast("int") * magnitude)
+        counts = _count_intervals(values, _first_interval(F.col("value")))
         n = sum(size for _, _, size in counts)
         found = {rank: _holding(rank, counts, 0) for rank in ranks(n) if 0 <= rank < n}
         while unsettled := {rank: at for rank, at in found.items() if at.lo < at.hi}:
@@ -112,6 +118,29 @@ def exact_quantiles(
     return [interpolate(level * (n - 1)) if n else None for level in levels]
 
 
+def cut_points(df: DataFrame, columns: Sequence[str], n_bins: int) -> dict[str, list[float]]:
+    """Per column, the lower ends of all but the first of ``n_bins`` about equally filled bins.
+
+    Unlike a sketch's, they do not depend on the order of the rows. One pass serves all columns;
+    only a column that is too crowded for its intervals takes more.
+    """
+    counted = (
+        stack_numbers(df, columns, "name")
+        .groupBy("name", _first_interval(F.col("value")))
+        .agg(F.min("value"), F.max("value"), F.count("*"))
+        .collect()
+    )
+
+    def cuts(column: str) -> list[float]:
+        counts = sorted(row[2:] for row in counted if row.name == column)
+        n, levels = sum(size for _, _, size in counts), [i / n_bins for i in range(1, n_bins)]
+        if any(lo < hi and size > max(n / n_bins, n_bins) for lo, hi, size in counts):
+            return exact_quantiles(df, column, levels)
+        return [_holding(int(level * n), counts, 0).lo for level in levels if n]
+
+    return {column: sorted(set(cuts(column))) for column in columns}
+
+
 def approx_quantiles(
     df: DataFrame,
     columns: Sequence[str],

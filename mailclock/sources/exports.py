@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailclock.operators.columns import paired_slots
+from mailclock.operators.joins import attach_summary
 from mailclock.operators.ordering import with_row_id
 from mailclock.runtime import checkpointed
 from mailclock.schema import EXPORT_TYPES
@@ -69,7 +70,7 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     text = F.try_validate_utf8("value")
     without_ending = F.when(F.col("value").endswith("\r"), F.left(text, F.length(text) - 1))
-    return lines.join(blocks, ["path", "block"]).select(
+    return attach_summary(lines, blocks, ["path", "block"]).select(
         "file_name",
         (F.col("place") + F.col("shift")).alias("line_no"),
         without_ending.otherwise(text).alias("line_text"),

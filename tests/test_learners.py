@@ -44,7 +44,7 @@ def minutes_by_x(rows) -> np.ndarray:
 def test_the_first_split_is_the_best_of_all():
     random = np.random.default_rng(3)
     weights, targets = random.integers(1, 9, (6, 7)), random.normal(size=(6, 7))
-    sums = np.array([weights, weights, weights * targets])
+    sums = np.array([weights, weights, weights * targets]).reshape(3, 42)
 
     def error(left):
         sides = (left, ~left)
@@ -52,7 +52,7 @@ def test_the_first_split_is_the_best_of_all():
         return (weights * (targets - fitted) ** 2).sum()
 
     best = min(error(bins <= cut) for bins in np.indices((6, 7)) for cut in range(bins.max()))
-    fitted = grow_tree(sums, TreeLimits(max_leaves=2)).add_to(np.zeros((6, 7)))
+    fitted = grow_tree((6, 7), np.arange(42), sums, TreeLimits(2)).table()
     assert (weights * (targets - fitted) ** 2).sum() == pytest.approx(best)
 
 
@@ -68,11 +68,13 @@ def test_the_first_split_is_the_best_of_all():
     ],
 )
 def test_leaves_keep_their_limits_and_tile_the_grid(limits, n_leaves, smallest):
-    rows = np.full((8, 8), 10.0)
-    tree = grow_tree(np.array([rows, rows, np.random.default_rng(4).normal(size=(8, 8))]), limits)
+    sums = np.array([[10] * 64, [10] * 64, np.random.default_rng(4).normal(size=64)])
+    tree = grow_tree((8, 8), np.arange(64), sums, limits)
     assert len(tree.values) == n_leaves
-    assert 10 * np.subtract(tree.hi, tree.lo).prod(axis=1).min() >= smallest
-    assert (tree._replace(values=[1] * n_leaves).add_to(np.zeros((8, 8))) == 1).all()
+    assert 10 * (tree.hi - tree.lo).prod(axis=0).min() >= smallest
+    assert (tree.hi - tree.lo).prod(axis=0).sum() == 64
+    for leaf, (lo, hi) in enumerate(zip(tree.lo.T, tree.hi.T)):
+        assert (tree.leaf_table()[lo[0] : hi[0], lo[1] : hi[1]] == leaf).all()
 
 
 def test_a_grid_refuses_to_grow_without_bound():
@@ -81,7 +83,8 @@ def test_a_grid_refuses_to_grow_without_bound():
 
 
 def test_only_finite_features_get_a_prediction(spark):
-    model = TreeEnsembleModel(FeatureGrid({"x": [1.0]}), [Tree([[0], [1]], [[1], [2]], [5, 7])], 100)
+    tree = Tree.from_flat([0, 1], [1, 2], [5, 7])
+    model = TreeEnsembleModel(FeatureGrid({"x": [1.0]}), [tree], 100)
     rows = local_table(spark, i=range(6), x=[-1e300, 1.0, 1e300, math.nan, math.inf, None])
     found = model.transform(rows).orderBy("i").collect()
     assert [row.prediction for row in found] == [105, 107, 107, None, None, None]
@@ -139,7 +142,7 @@ def test_a_forest_finds_the_levels_however_rows_are_stored(steps):
 def test_out_of_bag_scores_equal_a_tree_by_tree_count(steps):
     forest = OpenTimeForest(["x"], n_trees=5, sample_share=0.7, min_split_rows=10)
     model = forest.fit(steps)
-    votes = [5 * tree.add_to(np.zeros(model.grid.shape)) for tree in model.trees]
+    votes = [5 * tree.table() for tree in model.trees]
     bagged = forest.with_bags(count_cells(model.grid.with_cell(steps), "open_minute")).collect()
     assert np.mean([len(row.bag) for row in bagged]) == pytest.approx(3.5, abs=0.06)
 
@@ -153,7 +156,7 @@ def test_out_of_bag_scores_equal_a_tree_by_tree_count(steps):
 
 
 def test_a_tied_vote_goes_to_the_morning(spark):
-    trees = [Tree([[0], [1]], [[1], [2]], [1.5 / 100, 1.51 / 100])] * 100
+    trees = [Tree.from_flat([0, 1], [1, 2], [1.5 / 100, 1.51 / 100])] * 100
     model = OpenBlockModel(FeatureGrid({"x": [1.0]}), trees)
     found = model.transform(local_table(spark, x=[0.0, 1.0])).select("predicted_block", "prediction")
     assert rows_of(found) == [(1, 435), (2, 795)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mailclock.operators.copies import expand_copies
 from mailclock.operators.ordering import with_row_id
-from mailclock.operators.quantiles import exact_quantiles, quantile_bin
+from mailclock.operators.quantiles import cut_points, exact_quantiles, quantile_bin
 from mailclock.operators.ranking import roc_auc
 from mailclock.operators.sampling import (
     among_smallest,
@@ -45,6 +45,15 @@ def test_exact_quantiles(spark, name):
     assert exact_quantiles(df, "x", levels) == pytest.approx(expected, rel=1e-14, abs=1e-323)
 
 
+def test_cut_points_fill_bins_evenly_however_rows_are_stored(spark):
+    columns = {"a": COLUMNS["normal"], "b": COLUMNS["crowded far from zero"][:20_000]}
+    df = local_table(spark, **columns)
+    cuts = cut_points(df, ["a", "b"], 8)
+    assert cut_points(df.repartition(7), ["a", "b"], 8) == cuts
+    for name, values in columns.items():
+        assert np.bincount(np.digitize(values, cuts[name])) == pytest.approx([2500] * 8, rel=0.05)
+
+
 def test_weights_count_as_repeated_rows(spark):
     values, weights = _RANDOM.normal(size=500), _RANDOM.integers(0, 30, 500)
     found = exact_quantiles(local_table(spark, x=values, n=weights), "x", [0, 0.3, 0.5, 1], "n")
