@@ -69,11 +69,6 @@ def wait_minutes(opened: Column, prediction: Column, slack: int = SLACK_MINUTES)
     return wrapped_delay(send_minute(prediction, slack), opened)
 
 
-def is_daytime(hour: Column, start: int = BLOCK_EDGES[0], end: int = BLOCK_EDGES[2]) -> Column:
-    """Whether the hour lies in ``[start, end)``."""
-    return (hour >= start) & (hour < end)
-
-
 def day_block(hour: Column, edges: tuple[int, int, int] = BLOCK_EDGES) -> Column:
     """The block of the day. Impossible hours count as night; a null hour has no block."""
     morning, evening, night = edges

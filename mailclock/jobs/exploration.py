@@ -32,7 +32,6 @@ def _feature_charts(history: DataFrame) -> Charts:
 
 def _timing_charts(train: DataFrame, emails: DataFrame) -> Charts:
     uncleaned = readable_emails(train)
-    variables = (*FEATURES, "delay")
     return {
         "emails_sent_histogram": lambda: charts.feature_histograms(train, ["m"]),
         "open_hour_counts": lambda: hour_ranking(uncleaned),
@@ -43,7 +42,7 @@ def _timing_charts(train: DataFrame, emails: DataFrame) -> Charts:
         "block_shares": lambda: block_shares(emails),
         "open_hour_boxes_by_emails_sent": lambda: charts.open_hour_boxes(emails, "n_sent"),
         "delay_boxes_by_block": lambda: charts.delay_boxes(emails),
-        "pair_grid_by_block": lambda: charts.email_pair_grid(emails, "open_block", variables),
+        "pair_grid_by_block": lambda: charts.block_pair_grid(emails),
         "delay_densities_by_block": lambda: charts.delay_densities(emails),
     }
 
@@ -57,10 +56,10 @@ def _label_charts(emails: DataFrame, customers: DataFrame) -> Charts:
         "open_hour_densities_by_segment": lambda: charts.segment_hour_densities(emails),
         "x2_bins": lambda: charts.x2_bins(customers),
         "label_funnel": lambda: funnel(label_customers(emails)),
-        "pair_grid_by_label": lambda: charts.email_pair_grid(emails, "fast_responder"),
+        "pair_grid_by_label": lambda: charts.label_pair_grid(customers),
         "feature_densities_by_label": lambda: charts.class_densities(emails, labels, FEATURES),
         "correlations_by_label": lambda: charts.label_correlations(customers),
-        "habitual_pair_grid": lambda: charts.email_pair_grid(habitual, "open_block"),
+        "habitual_pair_grid": lambda: charts.habitual_pair_grid(customers),
         "habitual_densities": lambda: charts.class_densities(habitual, ["open_block"], FEATURES),
     }
 

@@ -53,8 +53,8 @@ def _predict_policies(scored: DataFrame, folder: str) -> DataFrame:
         overwrite_table(predicted_hours(predictions, "n_emails"), folder, "boosting_hours")
         return predictions
 
-    policies = concurrently(scored.sparkSession, baseline, regression_forest, block_forest, boosting)
-    return reduce(DataFrame.union, policies)
+    policies = (baseline, regression_forest, block_forest, boosting)
+    return reduce(DataFrame.union, concurrently(scored.sparkSession, *policies))
 
 
 def run_modelling(

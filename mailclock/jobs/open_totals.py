@@ -25,7 +25,12 @@ class OpenTotals:
         self.table = table
         self.summarise = summarise
         self.ledger = KeyedTable(
-            table.spark, f"{table.path}-ledger", _ENTRY_SCHEMA, OPEN_ENTRY, insert_only=True
+            table.spark,
+            f"{table.path}-ledger",
+            _ENTRY_SCHEMA,
+            OPEN_ENTRY,
+            max_changes=1024,
+            insert_only=True,
         )
 
     def add(self, load: DataFrame, version: int, note: str = "") -> None:

@@ -24,7 +24,6 @@ from mailclock.models.stages import Learner
 from mailclock.models.trees import Tree, TreeLimits, grow_tree
 from mailclock.operators.copies import expand_copies
 from mailclock.operators.emails import daytime_opens
-from mailclock.runtime import shuffle_partitions
 from mailclock.schema import FEATURES
 
 _TREE_SCHEMA = "tree BIGINT, lo ARRAY<BIGINT>, hi ARRAY<BIGINT>, values ARRAY<DOUBLE>"
@@ -107,13 +106,14 @@ class OpenTimeForest(Learner):
             tree = grow_tree(shape, cells, np.array([rows, rows, totals]), limits, (seed, number))
             return pa.Table.from_pylist([{"tree": number, **tree.flat()}])
 
+        n_tasks = min(self.n_trees, dataset.sparkSession.sparkContext.defaultParallelism)
         grown = (
             self.with_bags(count_cells(grid.with_cell(dataset), self.label))
             .select(F.explode_outer("bag").alias("tree"), "cell", "label")
             .where("tree IS NOT NULL")
             .groupBy("tree", "cell")
             .agg(F.count("*").alias("rows"), F.sum("label").alias("total"))
-            .repartition(shuffle_partitions(dataset.sparkSession), "tree")
+            .repartitionById(n_tasks, "tree")
             .groupBy("tree")
             .applyInArrow(grow, _TREE_SCHEMA)
         )

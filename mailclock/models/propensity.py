@@ -17,7 +17,7 @@ from mailclock.functions.features import in_levels
 from mailclock.models.stages import FittedModel, Learner
 from mailclock.operators.ranking import accuracy, roc_auc
 from mailclock.operators.sampling import train_rows
-from mailclock.runtime import cached, local_table
+from mailclock.runtime import checkpointed, local_table
 
 
 def customer_cases(emails: DataFrame, also: Sequence[str] = ()) -> DataFrame:
@@ -76,10 +76,11 @@ class PropensityClassifier(Learner):
         )
         assembler = VectorAssembler(inputCols=features, outputCol="features")
         weights = [0.0] * (1 + len(features))
-        with cached(customer_cases(dataset).select(*features, "fast_responder")) as cases:
-            if n_cases := cases.count():
-                fitted = regression.fit(assembler.transform(cases))
-                weights = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
+        cases = assembler.transform(customer_cases(dataset)).select("features", "fast_responder")
+        cases = checkpointed(cases)
+        if n_cases := cases.count():
+            fitted = regression.fit(cases)
+            weights = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
         return PropensityModel(dict(zip(["intercept", *features], weights)), n_cases)
 
 

@@ -27,8 +27,8 @@ def best_minute_by_segment(emails: DataFrame) -> DataFrame:
         *(F.min(F.when(of[s], F.col("mae"))).alias(f"{s}_mae") for s in SPLITS),
     )
     best_first = Window.partitionBy(SEGMENT).orderBy("train_mae", "send_minute")
-    ranked = minutes.where("train_customers > 0").withColumn("rank", F.row_number().over(best_first))
-    return ranked.where("rank = 1").drop("rank")
+    learnt = minutes.where("train_customers > 0")
+    return learnt.withColumn("rank", F.row_number().over(best_first)).where("rank = 1").drop("rank")
 
 
 def boost_segments(

@@ -110,8 +110,8 @@ def out_of_fold_predictions(
 ) -> DataFrame:
     """Each row once per ``candidate``, predicted by models that saw no label of the row's ``fold``.
 
-    That includes the propensity. All candidates and folds are boosted together on one grid, so the
-    candidates must agree in their features and numbers of bins and trees.
+    That includes the propensity. All candidates and folds are boosted together and share their bin
+    edges, so the candidates must agree in their features and numbers of bins and trees.
     """
     fold, left_out, common = F.col("fold"), F.col("left_out"), candidates[0]
     cases = checkpointed(customer_cases(folded, also=["fold"]))
@@ -123,15 +123,16 @@ def out_of_fold_predictions(
         .select("*", F.posexplode(F.array(probabilities)).alias("left_out", "fast_prob"))
         .where(left_out != fold)
     )
-    grid = FeatureGrid.fit(training_sets, common.features, common.max_bins)
+    own_probability = F.coalesce(*(F.when(fold == i, p) for i, p in enumerate(probabilities)))
+    held_out = folded.withColumn("fast_prob", own_probability)
+    grid = FeatureGrid.fit(daytime_opens(held_out), common.features, common.max_bins)
 
     def binned(rows: DataFrame, set_no: Column) -> DataFrame:
         return grid.with_cell(rows).withColumn("cell", set_no * grid.size + F.col("cell"))
 
     counts = count_cells(binned(training_sets, left_out), common.label)
     models = boost(counts, grid, candidates, n_sets=n_folds)
-    held_out = binned(folded.withColumn("fast_prob", F.array(probabilities)[fold]), fold)
-    return _predict_with_each(held_out, score_tables(models), "candidate")
+    return _predict_with_each(binned(held_out, fold), score_tables(models), "candidate")
 
 
 def cross_validate(

@@ -19,11 +19,11 @@ from mailclock.schema import TEST, TRAIN
 def table_profile(df: DataFrame) -> DataFrame:
     """One row per column with its type and how many values are missing, which NaN counts as."""
 
-    def describe(name: str, data_type: str) -> str:
+    def count_present(name: str, data_type: str) -> str:
         value = f"nanvl(`{name}`, NULL)" if data_type in ("float", "double") else f"`{name}`"
         return f"count({value})"
 
-    present = ", ".join(describe(*column) for column in df.dtypes)
+    present = ", ".join(count_present(*column) for column in df.dtypes)
     names, types = (F.lit(list(part)) for part in zip(*df.dtypes))
     position, n_missing = F.col("position"), F.col("n_rows") - F.col("n_present")
     return (
@@ -73,6 +73,7 @@ def audit_slots(history: DataFrame) -> DataFrame:
     """The customers whose filled slots are not exactly the first ``m``, with the first problem."""
 
     def filled_bits(columns: Sequence[str]) -> Column:
+        """One bit per slot, set where its cell is filled; the lowest is the first slot's."""
         bits = (f"if({name} IS NULL, 0L, {1 << place}L)" for place, name in enumerate(columns))
         return F.expr(" | ".join(bits))
 
@@ -85,8 +86,9 @@ def audit_slots(history: DataFrame) -> DataFrame:
         .when(sends != first_m, "missing_send")
         .when(opens != first_m, "missing_open")
     )
+    filled = {"sends": filled_bits(sent_columns), "opens": filled_bits(open_columns)}
     return (
-        history.withColumns({"sends": filled_bits(sent_columns), "opens": filled_bits(open_columns)})
+        history.withColumns(filled)
         .select(
             "customer_id",
             problem.alias("problem"),

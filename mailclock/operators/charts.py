@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailclock.functions.clock import EVENING, MORNING
 from mailclock.functions.draws import SEED
 from mailclock.functions.features import cross_segment
 from mailclock.operators.densities import (
@@ -21,6 +22,7 @@ from mailclock.operators.densities import (
 )
 from mailclock.operators.emails import daytime_opens
 from mailclock.operators.histograms import (
+    column_histograms,
     histogram,
     histogram_of_counts,
     joint_grid,
@@ -34,8 +36,8 @@ from mailclock.operators.reshape import stack_numbers
 from mailclock.operators.sampling import sample_fraction
 from mailclock.operators.scaling import standardize
 from mailclock.operators.spread import box_stats, pair_correlations
-from mailclock.operators.summaries import value_counts
-from mailclock.runtime import checkpointed
+from mailclock.operators.summaries import block_counts, value_counts
+from mailclock.runtime import cached, checkpointed
 from mailclock.schema import FEATURES, MAX_SLOTS, SPLITS
 
 HOURS_PER_DAY = 24
@@ -47,15 +49,15 @@ def _counting_emails(chart: DataFrame) -> DataFrame:
 
 
 def customer_summary(emails: DataFrame) -> DataFrame:
-    """Each customer's features, label and number of e-mails, stored for several passes."""
-    labels = label_customers(emails, carry=FEATURES)
-    return checkpointed(labels.select("customer_id", *FEATURES, "n_emails", "fast_responder"))
+    """Each customer's features, label and e-mails per block, stored for several passes."""
+    labels = label_customers(emails, carry=FEATURES, also=block_counts(F.col("open_block")))
+    counts = ["n_emails", "n_morning", "n_evening"]
+    return checkpointed(labels.select("customer_id", *FEATURES, *counts, "fast_responder"))
 
 
 def feature_histograms(history: DataFrame, columns: Sequence[str] = (*FEATURES, "m")) -> DataFrame:
     """Customers per bin of each feature, and per number of e-mails sent."""
-    bins = F.when(F.col("column_name") == "m", MAX_SLOTS).otherwise(10)
-    bars = histogram(stack_numbers(history, columns, "column_name"), ["column_name"], bins)
+    bars = column_histograms(history, {c: MAX_SLOTS if c == "m" else 10 for c in columns})
     return bars.withColumnRenamed("n", "n_customers").drop("density")
 
 
@@ -123,16 +125,28 @@ def delay_densities(emails: DataFrame) -> DataFrame:
 
 
 def delay_boxes(emails: DataFrame) -> DataFrame:
-    """Box statistics of the delay per block, over all e-mails and over those opened the same day."""
+    """Box statistics of the delay per block, over all e-mails and over same-day opens."""
     scopes = F.when(F.col("same_day"), F.lit(["all", "same_day"])).otherwise(F.lit(["all"]))
     counts = value_counts(emails, "delay", ["open_block", "same_day"])
     scoped = counts.withColumn("scope", F.explode(scopes))
     return _counting_emails(box_stats(scoped, ["scope", "open_block"]))
 
 
-def email_pair_grid(emails: DataFrame, by: str, columns: Sequence[str] = FEATURES) -> DataFrame:
-    """E-mails per cell of every pair of ``columns``, per value of ``by``."""
-    return _counting_emails(pair_grid(emails, columns, [by]))
+def block_pair_grid(emails: DataFrame) -> DataFrame:
+    """E-mails per cell of every pair of the features and the delay, in each block of the day."""
+    return _counting_emails(pair_grid(emails, [*FEATURES, "delay"], ["open_block"]))
+
+
+def label_pair_grid(customers: DataFrame) -> DataFrame:
+    """E-mails per cell of every pair of the features, for fast responders and for the others."""
+    return _counting_emails(pair_grid(customers, FEATURES, ["fast_responder"], weight="n_emails"))
+
+
+def habitual_pair_grid(customers: DataFrame) -> DataFrame:
+    """The same for the morning and the evening opens of those who are not fast responders."""
+    blocks = f"stack(2, {MORNING}, n_morning, {EVENING}, n_evening) AS (open_block, n_opens)"
+    opens = customers.where("fast_responder = 0").selectExpr(*FEATURES, blocks).where("n_opens > 0")
+    return _counting_emails(pair_grid(opens, FEATURES, ["open_block"], weight="n_opens"))
 
 
 def label_correlations(customers: DataFrame) -> DataFrame:
@@ -146,22 +160,23 @@ def x2_bins(customers: DataFrame) -> DataFrame:
     return bins.withColumnRenamed("n_rows", "n_customers")
 
 
-def x2_bin(customers: DataFrame, n_bins: int) -> Column:
-    """The bin of x2 among ``n_bins`` that hold equally many e-mails."""
-    return quantile_bin(customers, "x2", n_bins, "n_emails")
-
-
 def with_segment(labelled: DataFrame, x2_half: Column) -> DataFrame:
     """Add ``x2_half`` and the ``segment`` that crosses it with the fast-responder label."""
     halved = labelled.withColumn("x2_half", x2_half)
     return halved.withColumn("segment", cross_segment(F.col("x2_half"), F.col("fast_responder")))
 
 
+def customer_segments(customers: DataFrame) -> DataFrame:
+    """The customers with their segment; the halves of x2 hold equally many e-mails."""
+    return with_segment(customers, quantile_bin(customers, "x2", 2, weight="n_emails"))
+
+
 def segment_hour_densities(labelled: DataFrame) -> DataFrame:
     """Density curves of the open hour for each half of x2 and for each segment."""
     groups = ["x2_half", "segment"]
-    segmented = with_segment(labelled, quantile_bin(labelled, "x2", 2))
-    counts = value_counts(segmented, "open_hour", groups)
+    with cached(labelled.select("x2", "fast_responder", "open_hour")) as opens:
+        segmented = with_segment(opens, quantile_bin(opens, "x2", 2))
+        counts = checkpointed(value_counts(segmented, "open_hour", groups))
     by_group = counts.unpivot(["value", "n"], groups, "group_kind", "group_no")
     return _counting_emails(kernel_density_of_counts(by_group, ["group_kind", "group_no"]))
 
@@ -169,22 +184,22 @@ def segment_hour_densities(labelled: DataFrame) -> DataFrame:
 def parallel_coordinates(emails: DataFrame, fraction: float = 0.05, seed: int = SEED) -> DataFrame:
     """A sample of daytime e-mails in the order of their open hour, scaled on the sample itself."""
     key = ["customer_id", "slot"]
-    daytime = daytime_opens(emails).select(*key, "open_hour", "x1", "x2")
-    sample = checkpointed(sample_fraction(daytime, key, fraction, seed))
+    with cached(daytime_opens(emails).select(*key, "open_hour", "x1", "x2")) as daytime:
+        sample = checkpointed(sample_fraction(daytime, key, fraction, seed))
     scaled = standardize(sample, {"x1": "z1", "x2": "z2"}).drop("x1", "x2")
     return with_row_id(scaled, ["open_hour", *key])
 
 
 def split_histograms(rows: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
     """Each split's rows and share per bin, on bins common to both so that they can be compared."""
-    values = stack_numbers(rows, columns, "column_name", keep=["split"])
     sides = {f"{split}_rows": F.col("split") == split for split in SPLITS}
     column = Window.partitionBy("column_name")
     shares = {
         f"{split}_share": F.try_divide(f"{split}_rows", F.sum(f"{split}_rows").over(column))
         for split in SPLITS
     }
-    return histogram(values, ["column_name"], bins, sides).withColumns(shares).drop("n", "density")
+    bars = column_histograms(rows, dict.fromkeys(columns, bins), sides)
+    return bars.withColumns(shares).drop("n", "density")
 
 
 def predicted_hours(predictions: DataFrame, counted: str) -> DataFrame:

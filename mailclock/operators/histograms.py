@@ -11,9 +11,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailclock.functions.features import all_finite
+from mailclock.functions.features import all_finite, is_finite
 from mailclock.operators.joins import attach_summary
-from mailclock.operators.summaries import fill_gaps, value_counts
+from mailclock.operators.summaries import fill_gaps, size_of, value_counts
 
 MAX_AUTOMATIC_BINS = 50
 
@@ -29,13 +29,18 @@ def _bounds(smallest: Column, largest: Column) -> list[Column]:
     return [(smallest - margin).alias("lo"), (largest + margin).alias("hi")]
 
 
-def _tabulate(ranged: DataFrame, by: Sequence[str], counts: Mapping[str, Column]) -> DataFrame:
-    """Count rows that carry their ``value`` and their group's ``lo``, ``hi`` and ``bins``."""
+def _column_bounds(df: DataFrame, columns: Sequence[str]) -> list[tuple[Column, Column]]:
+    """``lo`` and ``hi`` of each column's finite values, as constants."""
+    finite = [F.when(is_finite(column), F.col(column)) for column in columns]
+    found = df.select([F.struct(_bounds(F.min(value), F.max(value))) for value in finite]).first()
+    return [(F.lit(lo).cast("double"), F.lit(hi).cast("double")) for lo, hi in found]
+
+
+def _all_bars(occupied: DataFrame, by: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Complete the counts of the occupied bins, which carry their ``lo``, ``hi`` and ``bins``."""
     lo, hi, bins, number = F.col("lo"), F.col("hi"), F.col("bins"), F.col("bin")
-    filled = ranged.groupBy(*by, lo, hi, bins, bin_of(F.col("value"), lo, hi, bins).alias("bin"))
-    table = filled.agg(*(count.alias(name) for name, count in counts.items()))
     group_size = F.sum("n").over(Window.partitionBy(*by))
-    return fill_gaps(table, by, "bin", list(counts), 0, bins - 1).select(
+    return fill_gaps(occupied, by, "bin", counts, 0, bins - 1).select(
         *by,
         number,
         (lo + (hi - lo) * number / bins).alias("bin_lo"),
@@ -45,21 +50,44 @@ def _tabulate(ranged: DataFrame, by: Sequence[str], counts: Mapping[str, Column]
     )
 
 
-def histogram(
-    values: DataFrame,
-    by: Sequence[str],
-    bins: Column | int = 10,
-    subsets: Mapping[str, Column] | None = None,
+def _tabulate(ranged: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
+    """Count rows that carry their ``value`` and their group's ``lo``, ``hi`` and ``bins``."""
+    layout = [F.col("lo"), F.col("hi"), F.col("bins")]
+    occupied = ranged.groupBy(*by, *layout, bin_of(F.col("value"), *layout).alias("bin"))
+    return _all_bars(occupied.agg(size_of(weight).alias("n")), by, ["n"])
+
+
+def column_histograms(
+    df: DataFrame, bins: Mapping[str, int], subsets: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """A histogram of the finite column ``value`` for each group, over the group's own range.
+    """A histogram of the finite values of each column in ``bins``, by ``column_name``.
 
-    ``bins`` may depend on the group. Each of ``subsets`` adds a count of the rows that meet its
-    condition. It takes one pass for the ranges and one for the counts; no rows are shuffled.
+    Each of ``subsets`` adds a count of the rows that meet its condition. It takes one pass for all
+    ranges and one for all counts; no rows are shuffled.
     """
+    bounds = _column_bounds(df, list(bins))
+    numbers = [
+        F.when(is_finite(column), bin_of(F.col(column), lo, hi, bins[column]))
+        for column, (lo, hi) in zip(bins, bounds)
+    ]
+    counts = {"n": F.count("*")} | {name: F.count_if(c) for name, c in (subsets or {}).items()}
+    lows, highs = zip(*bounds)
+    of_columns = {"column_name": bins, "lo": lows, "hi": highs, "bins": bins.values()}
+    layout = {name: F.array(*map(F.lit, each))[F.col("place")] for name, each in of_columns.items()}
+    occupied = (
+        df.select("*", F.posexplode(F.array(numbers)).alias("place", "bin"))
+        .where("bin IS NOT NULL")
+        .groupBy("place", "bin")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .withColumns(layout)
+    )
+    return _all_bars(occupied, ["column_name"], list(counts))
+
+
+def histogram(values: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:
+    """A histogram of the finite column ``value`` for each group, over the group's own range."""
     ranges = values.groupBy(*by).agg(*_bounds(F.min("value"), F.max("value")))
-    ranged = attach_summary(values, ranges.withColumn("bins", F.lit(bins)), by)
-    extra = {name: F.count_if(condition) for name, condition in (subsets or {}).items()}
-    return _tabulate(ranged, by, {"n": F.count("*"), **extra})
+    return _tabulate(attach_summary(values, ranges, by).withColumn("bins", F.lit(bins)), by)
 
 
 def histogram_of_counts(
@@ -82,7 +110,7 @@ def histogram_of_counts(
         F.ceil((F.col("hi") - F.col("lo")) / (2 * spread / F.cbrt("size")))
     )
     chosen = F.coalesce(F.lit(bins), F.least(suggested, F.lit(MAX_AUTOMATIC_BINS))).cast("int")
-    return _tabulate(described.withColumn("bins", chosen), by, {"n": F.sum("n")})
+    return _tabulate(described.withColumn("bins", chosen), by, "n")
 
 
 def value_gaps(df: DataFrame, column: str) -> DataFrame:
@@ -95,26 +123,33 @@ def value_gaps(df: DataFrame, column: str) -> DataFrame:
 
 
 def joint_grid(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str], bins: int = 20
+    df: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str],
+    bins: int = 20,
+    weight: str | None = None,
 ) -> DataFrame:
     """Rows ``n`` per group and occupied cell ``<column>_bin``, on a grid common to all groups."""
     rows = df.where(all_finite(columns))
-    ranges = rows.select([F.struct(_bounds(F.min(c), F.max(c))) for c in columns]).first()
     cell = [
-        bin_of(F.col(column), F.lit(lo).cast("double"), F.lit(hi), bins).alias(f"{column}_bin")
-        for column, (lo, hi) in zip(columns, ranges)
+        bin_of(F.col(column), lo, hi, bins).alias(f"{column}_bin")
+        for column, (lo, hi) in zip(columns, _column_bounds(rows, columns))
     ]
-    return rows.groupBy(*by, *cell).agg(F.count("*").alias("n"))
+    return rows.groupBy(*by, *cell).agg(size_of(weight).alias("n"))
 
 
 def pair_grid(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str], bins: int = 20
+    df: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str],
+    bins: int = 20,
+    weight: str | None = None,
 ) -> DataFrame:
     """A scatter-plot matrix as counts: ``column_a, column_b, by, bin_a, bin_b, n``."""
     pairs = [f"'{a}', '{b}', {a}_bin, {b}_bin" for a, b in combinations(columns, 2)]
     panels = f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_a, column_b, bin_a, bin_b)"
     return (
-        joint_grid(df, columns, by, bins)
+        joint_grid(df, columns, by, bins, weight)
         .selectExpr(*by, "n", panels)
         .groupBy("column_a", "column_b", *by, "bin_a", "bin_b")
         .agg(F.sum("n").alias("n"))

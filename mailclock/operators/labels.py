@@ -54,18 +54,23 @@ def _how_many(conditions: Sequence[Column]) -> Column:
 
 
 def label_customers(
-    emails: DataFrame, rule: ResponderRule = DEFAULT_RULE, carry: Sequence[str] = ()
+    emails: DataFrame,
+    rule: ResponderRule = DEFAULT_RULE,
+    carry: Sequence[str] = (),
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per customer with the label and the counts behind it, in a single aggregation.
 
     ``block_0`` to ``block_2`` count the fast opens per block. ``carry`` names customer attributes
-    to keep. All counts are combined before the shuffle, so a customer's size does not matter.
+    to keep, and ``also`` adds aggregates. All counts are combined before the shuffle, so a
+    customer's size does not matter.
     """
     fast_block = F.when(F.col("delay") < rule.within, F.col("open_block"))
     counts = emails.groupBy("customer_id", *carry).agg(
         F.count("*").alias("n_emails"),
         F.count(fast_block).alias("n_fast"),
         *(F.count_if(fast_block == b).alias(name) for b, name in zip(BLOCKS, BLOCK_COLUMNS)),
+        *also,
     )
     n_emails, n_fast = F.col("n_emails"), F.col("n_fast")
     n_fast_blocks = _how_many([F.col(name) > 0 for name in BLOCK_COLUMNS])
@@ -164,20 +169,20 @@ def funnel(labels: DataFrame, rule: ResponderRule = DEFAULT_RULE) -> DataFrame:
 
 
 def threshold_sweep(
-    emails: DataFrame, limits: Sequence[int] = range(15, 121, 15), rule: ResponderRule = DEFAULT_RULE
+    emails: DataFrame,
+    limits: Sequence[int] = range(15, 121, 15),
+    rule: ResponderRule = DEFAULT_RULE,
 ) -> DataFrame:
     """The label under other limits than ``rule.within``, all of them in one pass."""
     tried = sorted({*limits, rule.within})
     customers = emails.groupBy("customer_id").agg(
         F.count("*").alias("n_emails"),
         *(F.expr(f"count_if(delay < {limit}) AS fast_{limit}") for limit in tried),
-        F.array([F.expr(f"min(delay) FILTER (WHERE open_block = {b})") for b in BLOCKS]).alias(
-            "quickest_by_block"
-        ),
+        *(F.expr(f"min(delay) FILTER (WHERE open_block = {b}) AS quickest_{b}") for b in BLOCKS),
     )
 
     def label_under(limit: int) -> Column:
-        n_blocks = _how_many([F.col("quickest_by_block")[block] < limit for block in BLOCKS])
+        n_blocks = _how_many([F.expr(f"quickest_{block} < {limit}") for block in BLOCKS])
         return rule.label(F.col("n_emails"), F.col(f"fast_{limit}"), n_blocks)
 
     labelled = customers.withColumns({f"label_{limit}": label_under(limit) for limit in tried})

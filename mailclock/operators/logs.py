@@ -14,6 +14,7 @@ from mailclock.functions.features import all_finite
 from mailclock.operators.emails import drop_invalid_opens, with_open_time, with_timing
 from mailclock.operators.joins import enrich, hot_keys
 from mailclock.operators.labels import DEFAULT_RULE, ResponderRule, label_customers
+from mailclock.runtime import checkpointed
 from mailclock.schema import FEATURES, MAX_SLOTS, SLOTS
 
 EMAIL_KEY = ["customer_id", "slot"]
@@ -33,11 +34,10 @@ def _entry(clock: str) -> Column:
 
 
 def _both_logs(sends: DataFrame, opens: DataFrame, send: Column, opened: Column) -> DataFrame:
-    return (
-        _keyed(sends)
-        .select(*EMAIL_KEY, send.alias("send"))
-        .unionByName(_keyed(opens).select(*EMAIL_KEY, opened.alias("open")), True)
-    )
+    """The rows of both logs by e-mail, with one of the columns ``send`` and ``open`` filled."""
+    sent = _keyed(sends).select(*EMAIL_KEY, send.alias("send"))
+    read = _keyed(opens).select(*EMAIL_KEY, opened.alias("open"))
+    return sent.unionByName(read, allowMissingColumns=True)
 
 
 def customer_opens(opens: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def first_entries(sends: DataFrame, opens: DataFrame) -> DataFrame:
     arrival does not matter to it, so it also runs on streams.
     """
     entries = _both_logs(sends, opens, _entry("sent_clock"), _entry("open_clock"))
-    firsts = entries.groupBy(EMAIL_KEY).agg(F.min("send").alias("send"), F.min("open").alias("open"))
+    firsts = entries.groupBy(EMAIL_KEY).agg(*(F.min(side).alias(side) for side in ("send", "open")))
     return firsts.selectExpr(
         *EMAIL_KEY,
         "send IS NOT NULL AS is_sent",
@@ -94,7 +94,9 @@ def label_logs(
     sends: DataFrame, opens: DataFrame, recipients: DataFrame, rule: ResponderRule = DEFAULT_RULE
 ) -> DataFrame:
     """Timed, labelled e-mails of customers with finite features, however many each has."""
-    emails = drop_invalid_opens(with_timing(matched_clocks(sends, opens)))
+    timed = drop_invalid_opens(with_timing(matched_clocks(sends, opens)))
+    timing = ["open_minute", "open_hour", "delay", "open_block"]
+    emails = checkpointed(timed.select(*EMAIL_KEY, *timing))
     customers = (
         label_customers(emails, rule)
         .select("customer_id", "fast_responder")

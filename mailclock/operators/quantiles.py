@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from mailclock.functions.features import edges_below, is_finite
 from mailclock.operators.reshape import stack_numbers
 from mailclock.operators.summaries import total, value_counts
-from mailclock.runtime import cached
+from mailclock.runtime import checkpointed
 
 # The first pass needs no range: its intervals are even on a logarithmic scale, which makes a few
 # thousand for a normal column and under 300,000 for all doubles.
@@ -42,12 +42,8 @@ def _first_interval(value: Column) -> Column:
 
 
 def _count_intervals(values: DataFrame, interval_no: Column) -> list[tuple[float, float, int]]:
-    counts = (
-        values.where(interval_no.isNotNull())
-        .groupBy(interval_no.alias("interval_no"))
-        .agg(F.min("value"), F.max("value"), F.sum("weight"))
-    )
-    return sorted(counts.drop("interval_no").collect())
+    counts = values.groupBy(interval_no).agg(F.min("value"), F.max("value"), F.sum("weight"))
+    return sorted(row[1:] for row in counts.collect() if row[0] is not None)
 
 
 def _holding(rank: int, counts: Iterable[tuple[float, float, int]], below: int) -> Interval:
@@ -83,16 +79,16 @@ def select_ranks(
 ) -> tuple[int, dict[int, Interval]]:
     """The number ``n`` of finite values, and the run of equal values at each of ``ranks(n)``.
 
-    Ranks count from 0. A row counts ``weight`` times.
+    Ranks count from 0. A row counts ``weight`` times. ``df`` is read once per pass, so one that is
+    costly to compute should be cached or checkpointed.
     """
     times = F.col(weight) if weight else F.lit(1)
-    finite = df.select(value.cast("double").alias("value"), times.alias("weight"))
-    with cached(finite.where(is_finite("value"))) as values:
-        counts = _count_intervals(values, _first_interval(F.col("value")))
-        n = sum(size for _, _, size in counts)
-        found = {rank: _holding(rank, counts, 0) for rank in ranks(n) if 0 <= rank < n}
-        while unsettled := {rank: at for rank, at in found.items() if at.lo < at.hi}:
-            found |= _narrow(values, unsettled)
+    values = df.select(value.cast("double").alias("value"), times.alias("weight"))
+    counts = _count_intervals(values.where(is_finite("value")), _first_interval(F.col("value")))
+    n = sum(size for _, _, size in counts)
+    found = {rank: _holding(rank, counts, 0) for rank in ranks(n) if 0 <= rank < n}
+    while unsettled := {rank: at for rank, at in found.items() if at.lo < at.hi}:
+        found |= _narrow(values, unsettled)
     return n, found
 
 
@@ -122,7 +118,7 @@ def cut_points(df: DataFrame, columns: Sequence[str], n_bins: int) -> dict[str,
     """Per column, the lower ends of all but the first of ``n_bins`` about equally filled bins.
 
     Unlike a sketch's, they do not depend on the order of the rows. One pass serves all columns;
-    only a column that is too crowded for its intervals takes more.
+    only a column whose values crowd into too few intervals takes more.
     """
     counted = (
         stack_numbers(df, columns, "name")
@@ -134,9 +130,10 @@ def cut_points(df: DataFrame, columns: Sequence[str], n_bins: int) -> dict[str,
     def cuts(column: str) -> list[float]:
         counts = sorted(row[2:] for row in counted if row.name == column)
         n, levels = sum(size for _, _, size in counts), [i / n_bins for i in range(1, n_bins)]
-        if any(lo < hi and size > max(n / n_bins, n_bins) for lo, hi, size in counts):
+        found = {_holding(int(level * n), counts, 0) for level in levels if n}
+        if len(found) < n_bins // 2 and any(at.lo < at.hi for at in found):
             return exact_quantiles(df, column, levels)
-        return [_holding(int(level * n), counts, 0).lo for level in levels if n]
+        return [at.lo for at in found]
 
     return {column: sorted(set(cuts(column))) for column in columns}
 
@@ -168,7 +165,7 @@ def approx_quantiles(
 
 def below_quantile(df: DataFrame, column: str, level: float = 0.2) -> DataFrame:
     """The rows strictly below the column's own exact quantile, which is added as ``threshold``."""
-    [quantile] = exact_quantiles(value_counts(df, column), "value", [level], "n")
+    [quantile] = exact_quantiles(checkpointed(value_counts(df, column)), "value", [level], "n")
     threshold = F.lit(quantile).cast("double")
     return df.where(F.col(column) < threshold).withColumn("threshold", threshold)
 
@@ -178,7 +175,8 @@ def quantile_bin(df: DataFrame, column: str, n_bins: int, weight: str | None = N
 
     Bins are right-closed, and tied edges leave a bin empty.
     """
-    inner = exact_quantiles(df, column, [i / n_bins for i in range(1, n_bins)], weight)
+    counts = checkpointed(value_counts(df, column, weight=weight))
+    inner = exact_quantiles(counts, "value", [i / n_bins for i in range(1, n_bins)], "n")
     return edges_below(F.col(column), inner)
 
 

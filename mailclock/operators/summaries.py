@@ -15,10 +15,17 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def value_counts(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+def size_of(weight: str | None) -> Column:
+    """The number of rows, each counting ``weight`` times if that is given."""
+    return F.sum(weight) if weight else F.count("*")
+
+
+def value_counts(
+    df: DataFrame, column: str, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """How often each non-null value occurs in each group: ``by, value, n``."""
     present = df.where(F.col(column).isNotNull())
-    return present.groupBy(*by, F.col(column).alias("value")).agg(F.count("*").alias("n"))
+    return present.groupBy(*by, F.col(column).alias("value")).agg(size_of(weight).alias("n"))
 
 
 def block_counts(block: Column) -> list[Column]:

@@ -23,6 +23,7 @@ from mailclock.operators.waits import (
     with_best_minute,
 )
 from mailclock.plans.inputs import read_emails, read_labelled
+from mailclock.runtime import checkpointed
 from mailclock.sources.tables import read_table
 
 
@@ -67,7 +68,8 @@ def per_email_wait_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def planned_hour_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each policy's predicted times spread over their range, in hours."""
-    return predicted_hours(_plans(spark, data_dir), "n_plans")
+    predictions = checkpointed(_plans(spark, data_dir).select("policy", "prediction"))
+    return predicted_hours(predictions, "n_plans")
 
 
 def asymmetric_loss_gradients(spark: SparkSession, data_dir: str) -> DataFrame:

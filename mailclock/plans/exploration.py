@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mailclock.jobs.exploration import run_exploration
 from mailclock.jobs.preparation import label_splits
 from mailclock.operators import charts
-from mailclock.operators.emails import drop_invalid_opens, habitual_daytime_opens, readable_emails
+from mailclock.operators.emails import drop_invalid_opens, readable_emails
 from mailclock.operators.labels import label_history
 from mailclock.operators.logs import customer_opens
 from mailclock.operators.quantiles import approx_quantiles
@@ -15,7 +15,6 @@ from mailclock.operators.sampling import train_rows, with_split
 from mailclock.operators.summaries import approx_reach, hour_ranking
 from mailclock.plans.inputs import read_emails, read_history, read_labelled
 from mailclock.runtime import output_folder
-from mailclock.schema import FEATURES
 from mailclock.sources.tables import read_table
 
 
@@ -84,18 +83,17 @@ def open_hour_box_by_x2_quartile(spark: SparkSession, data_dir: str) -> DataFram
 
 def email_pair_grid_by_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise distributions of the features and the delay in each block of the day."""
-    return charts.email_pair_grid(read_emails(spark, data_dir), "open_block", [*FEATURES, "delay"])
+    return charts.block_pair_grid(read_emails(spark, data_dir))
 
 
 def email_pair_grid_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise distributions of the features among fast responders and among the others."""
-    return charts.email_pair_grid(label_history(read_history(spark, data_dir)), "fast_responder")
+    return charts.label_pair_grid(charts.customer_summary(read_emails(spark, data_dir)))
 
 
 def habitual_pair_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features separate morning from evening readers, without fast responders and nights."""
-    habitual = habitual_daytime_opens(label_history(read_history(spark, data_dir)))
-    return charts.email_pair_grid(habitual, "open_block")
+    return charts.habitual_pair_grid(charts.customer_summary(read_emails(spark, data_dir)))
 
 
 def feature_correlations_by_label(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from mailclock.plans.inputs_sql import HISTOGRAM, HISTORY_EMAILS, SEGMENTS
+from mailclock.plans.inputs_sql import HISTOGRAM, HISTORY_EMAILS, SEGMENTS, block_of, hour_of
 from mailclock.schema import FEATURES
 
 
@@ -170,6 +170,16 @@ WITH {HISTORY_EMAILS}, {_values("emails", ["delay"], "open_block")}, {_CURVES}
 SELECT grp AS open_block, point_no, n AS n_emails, grid_value, density FROM curves
 """
 
+# What approx_customers_by_open_hour estimates.
+EXACT_CUSTOMERS_BY_OPEN_HOUR = f"""
+SELECT period_kind, period_no, count(*) AS n_rows, count(DISTINCT customer_id) AS n_customers
+FROM (SELECT customer_id, unnest(['hour', 'block']) AS period_kind,
+             unnest([open_hour, {block_of("open_hour")}]) AS period_no
+      FROM (SELECT customer_id, {hour_of("open_clock")} AS open_hour FROM mail_opens)
+      WHERE customer_id IS NOT NULL AND open_hour >= 0)
+GROUP BY ALL
+"""
+
 _COMPARED = [*FEATURES, "n_sent", "open_minute", "open_block", "fast_responder"]
 
 TRAIN_TEST_DISTRIBUTIONS = f"""

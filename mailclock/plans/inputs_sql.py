@@ -27,7 +27,8 @@ def minute_of(clock: str) -> str:
 
 def block_of(hour: str) -> str:
     """The block of the day."""
-    return f"CASE WHEN {hour} BETWEEN 7 AND 12 THEN 1 WHEN {hour} BETWEEN 13 AND 23 THEN 2 ELSE 0 END"
+    return f"""CASE WHEN {hour} BETWEEN 7 AND 12 THEN 1
+                    WHEN {hour} BETWEEN 13 AND 23 THEN 2 ELSE 0 END"""
 
 
 def wrapped(minutes: str) -> str:

@@ -69,6 +69,5 @@ def x2_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's segment by half of x2 and fast-responder label."""
-    customers = charts.customer_summary(read_emails(spark, data_dir))
-    segmented = charts.with_segment(customers, charts.x2_bin(customers, 2))
+    segmented = charts.customer_segments(charts.customer_summary(read_emails(spark, data_dir)))
     return segmented.select("customer_id", "x2_half", "fast_responder", "segment")

@@ -13,8 +13,8 @@ FROM mail_history
 
 MELT_CLOCK_COLUMNS = f"""
 WITH {SLOT_ROWS}
-SELECT customer_id, 'ts' || slot AS column_name, 'sent' AS kind, slot, sent_clock AS clock FROM slots
-UNION ALL SELECT customer_id, 'to' || slot, 'open', slot, open_clock FROM slots
+SELECT customer_id, 'ts' || slot AS column_name, 'sent' AS kind, slot, sent_clock AS clock
+FROM slots UNION ALL SELECT customer_id, 'to' || slot, 'open', slot, open_clock FROM slots
 """
 
 UNPIVOT_EMAILS = f"""
@@ -51,6 +51,28 @@ STANDARDIZE_FEATURES = f"""
 SELECT customer_id, {_z_score("x1")} AS z1, {_z_score("x2")} AS z2 FROM recipients
 """
 
+# The next two take the drawn split as the table sides(customer_id, split).
+PREPARED_EMAILS_GIVEN_SPLIT = f"""
+WITH {HISTORY_EMAILS},
+kept AS (
+    SELECT * FROM readable JOIN sides USING (customer_id) WHERE open_hour >= 0 OR split = 'test'),
+relabelled AS (
+    SELECT customer_id, (count(*) >= 4 AND 2 * count(*) FILTER (delay < 60) >= count(*)
+        AND count(DISTINCT open_block) FILTER (delay < 60) >= 2)::INT AS fast_responder
+    FROM kept GROUP BY customer_id)
+SELECT split, customer_id, x1, x2, x3, open_minute, open_hour, delay, open_block, fast_responder,
+       n_sent
+FROM kept JOIN relabelled USING (customer_id)
+"""
+
+CLOCK_AUDIT_GIVEN_SPLIT = f"""
+WITH {HISTORY_EMAILS}
+SELECT split, open_hour, count(*) AS n_emails, count(*) FILTER (sent_minute < 0) AS sent_before_day,
+       count(*) FILTER (sent_minute BETWEEN 0 AND 1439) AS sent_in_day,
+       count(*) FILTER (sent_minute > 1439) AS sent_after_day
+FROM readable JOIN sides USING (customer_id) GROUP BY ALL
+"""
+
 PREPARED_CSV_ROUND_TRIP = """
 SELECT customer_id, split, x1, x2, x3, n_sent, open_minute, open_block, fast_responder
 FROM labelled_emails

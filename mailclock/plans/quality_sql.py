@@ -41,10 +41,10 @@ verdicts AS (
         WHEN NOT is_valid THEN 'bad_header'
         WHEN count(*) <> n_columns THEN 'cell_count'
         WHEN bool_or(value IS NOT NULL AND NOT coalesce(CASE
-            WHEN name IN ('X1', 'X2') THEN isfinite(TRY_CAST(value AS DOUBLE)) AND regexp_full_match(
-                value, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-            WHEN name IN ('X3', 'M') THEN TRY_CAST(value AS INT) IS NOT NULL AND regexp_full_match(
-                value, '[+-]?[0-9]+')
+            WHEN name IN ('X1', 'X2') THEN isfinite(TRY_CAST(value AS DOUBLE))
+                AND regexp_full_match(value, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+            WHEN name IN ('X3', 'M') THEN TRY_CAST(value AS INT) IS NOT NULL
+                AND regexp_full_match(value, '[+-]?[0-9]+')
             ELSE true END, false)) THEN 'bad_number' END AS reason
     FROM named_cells JOIN headers USING (file_name)
     GROUP BY file_name, line_no, is_valid, n_columns)"""
@@ -106,7 +106,8 @@ SLOT_COUNT_AUDIT = f"""
 WITH {SLOT_ROWS}
 SELECT customer_id, CASE
          WHEN n_sent IS NULL OR n_sent NOT BETWEEN 1 AND 15 THEN 'bad_m'
-         WHEN bool_or(slot > n_sent AND coalesce(sent_clock, open_clock) IS NOT NULL) THEN 'beyond_m'
+         WHEN bool_or(slot > n_sent AND coalesce(sent_clock, open_clock) IS NOT NULL)
+           THEN 'beyond_m'
          WHEN bool_or(slot <= n_sent AND sent_clock IS NULL) THEN 'missing_send'
          WHEN bool_or(slot <= n_sent AND open_clock IS NULL) THEN 'missing_open' END AS problem,
        n_sent AS m, count(sent_clock)::INT AS n_sends, count(open_clock)::INT AS n_opens,

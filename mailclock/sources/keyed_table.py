@@ -34,7 +34,7 @@ class KeyedTable:
     changes and not what the table holds. Readers take each key's newest row and ignore folders
     without Spark's completion marker: a job that stops while writing leaves the previous version
     readable. After ``max_changes`` versions, a snapshot of all rows keeps reading cheap. A table
-    that is ``insert_only`` never gets a key twice, so it needs neither snapshots nor a shuffle.
+    that is ``insert_only`` never gets a key twice, so it is read without a shuffle.
 
     Nothing is overwritten or deleted; :meth:`superseded` names what a retention job may remove.
     There must be one writer at a time.
@@ -87,8 +87,7 @@ class KeyedTable:
         Writing the last version again replaces it, as happens when a stream replays a batch.
         """
         self._write(rows, version, "changes", note, remove)
-        n_changes = sum(not write.is_snapshot for write in self._live())
-        if n_changes >= self.max_changes and not self.insert_only:
+        if sum(not write.is_snapshot for write in self._live()) >= self.max_changes:
             self._write(self.read(), version, "snapshot", note)
 
     def superseded(self) -> list[str]:

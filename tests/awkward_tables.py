@@ -75,8 +75,8 @@ def _exports(draws: random.Random) -> list[tuple]:
         return ["X1", "X2", "X3", "M", *(f"{kind}{j}" for j in slots for kind in ("TS", "TO"))]
 
     numbers = [
-        *("", "NaN", "nan", "+3", "-0", "007", "1.", ".5", "-1.5E+2", "1e999", "1e-999", " 1", "1 "),
-        *("Infinity", "0x1F", "1d", "1_0", "１", ".", "-", "1e", "2147483648", "-2147483648"),
+        *("", "NaN", "nan", "+3", "-0", "007", "1.", ".5", "-1.5E+2", "1e999", "1e-999", " 1"),
+        *("1 ", "Infinity", "0x1F", "1d", "1_0", "１", ".", "-", "1e", "2147483648", "-2147483648"),
     ]
     headers = {
         "plain.csv": header(range(1, 16)),

@@ -11,10 +11,10 @@ from mailclock.operators.densities import kernel_density
 from mailclock.operators.histograms import histogram, histogram_of_counts
 from mailclock.operators.spread import pair_correlations
 from mailclock.plans import exploration, exploration_sql, labels_sql
-from mailclock.plans.inputs_sql import HISTORY_EMAILS, block_of, hour_of
+from mailclock.plans.inputs_sql import HISTORY_EMAILS
 from mailclock.plans.preparation import split_customers
 from mailclock.runtime import local_table
-from tests.helpers import assert_same_table, run_sql
+from tests.helpers import assert_same_table, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +29,8 @@ def test_a_constant_column_gets_a_range_of_one_unit(spark):
 
 def test_equal_quartiles_fall_back_to_the_square_root_rule(spark):
     counts = local_table(spark, value=[0, 10, 20], n=[1, 24, 1])
-    assert [row.n for row in histogram_of_counts(counts).orderBy("bin").collect()] == [1, 0, 24, 0, 1]
+    bars = histogram_of_counts(counts).orderBy("bin").collect()
+    assert [bar.n for bar in bars] == [1, 0, 24, 0, 1]
 
 
 def test_a_curve_is_complete_across_an_empty_stretch(spark):
@@ -59,17 +60,10 @@ def test_estimated_quantiles_are_within_their_rank_error(spark, sample_dir, emai
 
 
 def test_estimated_reach_is_within_five_percent(spark, sample_dir):
-    exact = run_sql(
-        f"""SELECT kind, number, count(*) AS n, count(DISTINCT customer_id) AS customers FROM (
-                SELECT customer_id, unnest(['hour', 'block']) AS kind,
-                       unnest([h, {block_of("h")}]) AS number
-                FROM (SELECT customer_id, {hour_of("open_clock")} AS h FROM mail_opens)
-                WHERE customer_id IS NOT NULL AND h >= 0) GROUP BY ALL""",
-        sample_dir,
-    )
+    exact = rows_of(run_sql(exploration_sql.EXACT_CUSTOMERS_BY_OPEN_HOUR, sample_dir))
     expected = {
-        (row["kind"], row["number"]): (row["n"], pytest.approx(row["customers"], rel=0.05, abs=2))
-        for row in exact.to_pylist()
+        (kind, number): (n_rows, pytest.approx(n_customers, rel=0.05, abs=2))
+        for kind, number, n_rows, n_customers in exact
     }
     found = exploration.approx_customers_by_open_hour(spark, sample_dir).collect()
     assert {row[:2]: row[2:] for row in found} == expected

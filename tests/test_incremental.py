@@ -130,10 +130,11 @@ def test_schedule_loads_may_repeat_and_come_in_any_order(spark, awkward_dir, fol
     for load in (third, first, second, first):
         schedule.merge(load)
     assert schedule.table.written(3).count() == 0
-    assert_same_table(schedule.current(), run_sql(incremental_sql.UPSERT_SEND_SCHEDULE, awkward_dir))
+    in_one_load = run_sql(incremental_sql.UPSERT_SEND_SCHEDULE, awkward_dir)
+    assert_same_table(schedule.current(), in_one_load)
 
 
-def test_profiles_go_on_after_a_stop_and_take_in_a_grown_month(spark, data_dir, folder, monkeypatch):
+def test_profiles_resume_and_take_in_a_grown_month(spark, data_dir, folder, monkeypatch):
     sql, table = incremental_sql.INCREMENTAL_OPEN_PROFILES, OpenProfiles(spark, folder).table
     deliver(data_dir, 0)
     with stopping_at_write(monkeypatch, 4):

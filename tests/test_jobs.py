@@ -16,6 +16,7 @@ from mailclock.plans import modelling, modelling_sql, preparation, quality, qual
 from mailclock.plans.catalog import all_queries
 from mailclock.plans.inputs import read_history, read_labelled
 from mailclock.plans.inputs_sql import HISTORY_EMAILS, WAIT_METRICS
+from mailclock.plans.preparation_sql import CLOCK_AUDIT_GIVEN_SPLIT, PREPARED_EMAILS_GIVEN_SPLIT
 from mailclock.schema import PREPARED_COLUMNS
 from mailclock.sources.exports import read_export_lines, read_wide_csv
 from mailclock.sources.splits import read_prepared
@@ -25,17 +26,6 @@ from tests.helpers import assert_same_table, rows_of, run_sql
 
 POLICIES = {"baseline", "regression_forest", "block_forest", "boosting"}
 
-PREPARED = f"""
-WITH {HISTORY_EMAILS},
-kept AS (
-    SELECT * FROM readable JOIN sides USING (customer_id) WHERE open_hour >= 0 OR split = 'test'),
-relabelled AS (
-    SELECT customer_id, (count(*) >= 4 AND 2 * count(*) FILTER (delay < 60) >= count(*)
-        AND count(DISTINCT open_block) FILTER (delay < 60) >= 2)::INT AS fast_responder
-    FROM kept GROUP BY customer_id)
-SELECT split, {", ".join(PREPARED_COLUMNS)} FROM kept JOIN relabelled USING (customer_id)
-"""
-
 
 def file_names(folder: str) -> set[str]:
     return {path.name for path in Path(folder).glob("part-*")}
@@ -107,20 +97,16 @@ def test_only_train_is_cleaned_and_a_rerun_replaces_both_tables(spark, awkward_d
     sides = preparation.split_customers(spark, awkward_dir).toArrow()
     for _ in range(2):
         returned = preparation.prepare_train_test(spark, awkward_dir, folder)
-    assert_same_table(returned, run_sql(f"{PREPARED} WHERE open_hour >= 0", awkward_dir, sides=sides))
+    valid = f"{PREPARED_EMAILS_GIVEN_SPLIT} WHERE open_hour >= 0"
+    assert_same_table(returned, run_sql(valid, awkward_dir, sides=sides))
     stored = read_prepared(spark, folder)
-    assert_same_table(stored, run_sql(PREPARED, awkward_dir, sides=sides))
+    assert_same_table(stored, run_sql(PREPARED_EMAILS_GIVEN_SPLIT, awkward_dir, sides=sides))
     assert rows_of(stored.where("open_hour < 0").select("split").distinct()) == [("test",)]
 
     part = next(Path(folder, "train").glob("part-*.csv"))
     assert part.read_text().splitlines()[0] == ",".join(PREPARED_COLUMNS)
-    audit = f"""WITH {HISTORY_EMAILS} SELECT split, open_hour, count(*) AS n_emails,
-        count(*) FILTER (sent_minute < 0) AS sent_before_day,
-        count(*) FILTER (sent_minute BETWEEN 0 AND 1439) AS sent_in_day,
-        count(*) FILTER (sent_minute > 1439) AS sent_after_day
-        FROM readable JOIN sides USING (customer_id) GROUP BY ALL"""
     stored_audit = spark.read.parquet(f"{folder}/clock_audit.parquet")
-    assert_same_table(stored_audit, run_sql(audit, awkward_dir, sides=sides))
+    assert_same_table(stored_audit, run_sql(CLOCK_AUDIT_GIVEN_SPLIT, awkward_dir, sides=sides))
 
 
 def test_both_sides_can_be_cleaned_and_stored_as_parquet(spark, awkward_dir, folder):
@@ -154,8 +140,8 @@ def test_boosting_wins_the_comparison_and_every_report_is_stored(spark, sample_d
     def stored(name):
         return spark.read.parquet(f"{folder}/policies/{name}.parquet")
 
-    from_residuals = f"SELECT policy, count(*) AS n_customers, {WAIT_METRICS} FROM r GROUP BY policy"
-    assert_same_table(comparison, run_sql(from_residuals, folder, r=stored("residuals").toArrow()))
+    metrics = f"SELECT policy, count(*) AS n_customers, {WAIT_METRICS} FROM r GROUP BY policy"
+    assert_same_table(comparison, run_sql(metrics, folder, r=stored("residuals").toArrow()))
     for name in ("propensity_coefficients", "propensity_validation"):
         assert_same_table(stored(name), run_sql(getattr(modelling_sql, name.upper()), sample_dir))
     assert stored("block_forest_oob").first().oob_accuracy > 0.6

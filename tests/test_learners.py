@@ -158,8 +158,8 @@ def test_out_of_bag_scores_equal_a_tree_by_tree_count(steps):
 def test_a_tied_vote_goes_to_the_morning(spark):
     trees = [Tree.from_flat([0, 1], [1, 2], [1.5 / 100, 1.51 / 100])] * 100
     model = OpenBlockModel(FeatureGrid({"x": [1.0]}), trees)
-    found = model.transform(local_table(spark, x=[0.0, 1.0])).select("predicted_block", "prediction")
-    assert rows_of(found) == [(1, 435), (2, 795)]
+    found = model.transform(local_table(spark, x=[0.0, 1.0]))
+    assert rows_of(found.select("predicted_block", "prediction")) == [(1, 435), (2, 795)]
 
 
 def test_quantile_leaves_hold_their_own_quantiles(steps):
@@ -196,10 +196,8 @@ def test_a_fold_is_predicted_without_its_own_labels(spark, small_dir):
     folded = read_labelled(spark, small_dir).withColumn("fold", F.expr("int(customer_id % 2)"))
     changed = folded.withColumn("open_minute", F.expr("open_minute + 200 * (1 - fold)"))
     candidates = [AsymmetricBoostingRegressor(n_trees=2)]
-    before, after = (
-        dict(out_of_fold_predictions(rows, candidates, 2).groupBy("fold").avg("prediction").collect())
-        for rows in (folded, changed)
-    )
+    predicted = (out_of_fold_predictions(rows, candidates, 2) for rows in (folded, changed))
+    before, after = (dict(rows.groupBy("fold").avg("prediction").collect()) for rows in predicted)
     assert after[0] == pytest.approx(before[0])
     assert after[1] > before[1] + 50
 
@@ -220,5 +218,7 @@ def test_baseline_draws_anew_for_identical_rows_and_needs_daytime_opens(spark):
 
 @pytest.mark.parametrize(("penalty", "expected"), [(100, 546), (1, 843), (0.01, 1140)])
 def test_personal_time_is_the_expectile(spark, penalty, expected):
-    opens = local_table(spark, customer_id=[1] * 3, open_minute=[540, 1146, 5], open_block=[1, 2, 0])
+    opens = local_table(
+        spark, customer_id=[1] * 3, open_minute=[540, 1146, 5], open_block=[1, 2, 0]
+    )
     assert personal_times(opens, penalty).first() == pytest.approx((1, 2, expected, expected - 15))
