@@ -12,7 +12,8 @@ from mailclock.jobs.preparation import run_preparation
 from mailclock.models.baseline import RandomPeakPolicy
 from mailclock.models.boosting import AsymmetricBoostingRegressor
 from mailclock.models.forest import OpenBlockForest, OpenTimeForest
-from mailclock.models.propensity import PropensityClassifier
+from mailclock.models.propensity import PropensityClassifier, PropensityModel
+from mailclock.models.tuning import learning_curve
 from mailclock.operators.charts import predicted_hours
 from mailclock.operators.emails import daytime_opens
 from mailclock.operators.sampling import held_out_rows, train_rows
@@ -87,6 +88,19 @@ def run_modelling(
     return overwrite_table(wait_metrics(residuals, ["policy"]), output_dir, "policy_comparison")
 
 
+def run_learning_curve(emails: DataFrame, folder: str) -> DataFrame:
+    """Boost tree by tree, saving each stage, and return the loss after each.
+
+    Run again after a stop, it keeps the saved propensity model and goes on with the next tree.
+    """
+    propensity = PropensityModel.load_or_fit(
+        PropensityClassifier(), train_rows(emails), f"{folder}/propensity"
+    )
+    scored = propensity.transform(emails)
+    learner = AsymmetricBoostingRegressor(progress_dir=f"{folder}/boosting")
+    return learning_curve(scored, learner.fit(daytime_opens(train_rows(scored))))
+
+
 def run_study(history: DataFrame, work_dir: str) -> DataFrame:
     """Preparation and modelling in one go; they exchange only the stored train and test tables.
 

@@ -8,18 +8,16 @@ from mailclock.models.recommender import SendTimeModel, SendTimeRecommender
 from mailclock.sources.tables import overwrite_table
 
 
-def publish_model(train: DataFrame, folder: str, refit: bool = True) -> SendTimeModel:
-    """Fit the model, save it as a new version in ``<folder>/models``, and return it as loaded.
-
-    With ``refit=False``, a model is only fitted if none is there yet.
-    """
-    spark, models = train.sparkSession, f"{folder}/models"
-    if refit or SendTimeModel.load_latest(spark, models) is None:
-        SendTimeRecommender().fit(train).save_version(spark, models)
-    return SendTimeModel.load_latest(spark, models)
+def current_model(train: DataFrame, folder: str) -> SendTimeModel:
+    """The latest model in ``<folder>/models``, fitted on ``train`` if there is none yet."""
+    return SendTimeModel.load_or_fit(SendTimeRecommender(), train, f"{folder}/models")
 
 
 def run_recommendation(train: DataFrame, recipients: DataFrame, folder: str) -> DataFrame:
-    """Publish a new model and overwrite ``recommendations`` with its time for every recipient."""
-    model = publish_model(train, folder)
-    return overwrite_table(model.recommend(recipients), folder, "recommendations")
+    """Save a new model and overwrite ``recommendations`` with its time for every recipient.
+
+    Scoring uses the model as loaded, so the table shows what any later user of the model gets.
+    """
+    SendTimeRecommender().fit(train).save_version(train.sparkSession, f"{folder}/models")
+    recommendations = current_model(train, folder).recommend(recipients)
+    return overwrite_table(recommendations, folder, "recommendations")

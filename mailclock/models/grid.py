@@ -40,7 +40,7 @@ class FeatureGrid:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], max_bins: int) -> FeatureGrid:
-        """About equally filled bins. A feature with few values gets one bin for each."""
+        """About equally filled bins; a feature with few values gets fewer than ``max_bins``."""
         edges = cut_points(rows, features, max_bins)
         return cls({name: inner or [0.0] for name, inner in edges.items()})
 

@@ -8,7 +8,7 @@ from typing import Any, Self
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from mailclock.sources.files import matching_paths, read_text, write_text
 
@@ -50,6 +50,14 @@ class FittedModel(Model, MLReadable, MLWritable):
         versions = _saved_versions(spark, folder)
         return cls.load(f"{folder}/v{max(versions)}") if versions else None
 
+    @classmethod
+    def load_or_fit(cls, learner: Learner, dataset: DataFrame, folder: str) -> Self:
+        """The latest version in ``folder``; only if there is none is one fitted and saved."""
+        spark = dataset.sparkSession
+        if not _saved_versions(spark, folder):
+            learner.fit(dataset).save_version(spark, folder)
+        return cls.load_latest(spark, folder)
+
     def write(self) -> MLWriter:
         return _JsonWriter(self)
 

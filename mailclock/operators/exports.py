@@ -88,7 +88,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its ``cells`` in the history's order and the ``reason`` to reject it.
 
     The reason is null for a good line, or the first of ``bad_header``, ``cell_count`` and
-    ``bad_number``. Empty cells and ``NaN`` are missing values; clock text rejects nothing.
+    ``bad_number``; only then is ``line_text`` kept. Empty cells and ``NaN`` are missing values, and
+    clock text rejects nothing.
     """
 
     def cell_at(position: Column) -> Column:
@@ -114,6 +115,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .withColumn("texts", F.split("line_text", ","))
         .withColumn("cells", F.transform("positions", cell_at))
         .withColumn("reason", evaluated_once(reason))
+        .withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
         .select("file_name", "line_no", "line_text", "cells", "reason")
     )
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mailclock.jobs.profiles import OpenProfiles
-from mailclock.jobs.recommendation import publish_model
+from mailclock.jobs.recommendation import current_model
 from mailclock.jobs.schedule import SendSchedule, delivery_loads
 from mailclock.operators.sampling import train_rows
 from mailclock.plans.inputs import read_labelled
@@ -64,7 +64,7 @@ def stream_recommend_send_times(
 ) -> DataFrame:
     """Store a send time for each arriving recipient, from a model that is fitted only once."""
     folder = output_folder(spark, output_dir)
-    model = publish_model(train_rows(read_labelled(spark, data_dir)), folder, refit=False)
+    model = current_model(train_rows(read_labelled(spark, data_dir)), folder)
     recipients = stream_table(spark, data_dir, "recipients")
     return recommendations_job(recipients, model, folder).catch_up()
 

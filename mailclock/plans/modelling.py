@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailclock.functions.loss import Objective
-from mailclock.jobs.modelling import run_modelling, run_study
+from mailclock.jobs.modelling import run_learning_curve, run_modelling, run_study
 from mailclock.jobs.recommendation import run_recommendation
 from mailclock.models import tuning
 from mailclock.models.baseline import RandomPeakPolicy
@@ -106,9 +106,7 @@ def boosting_learning_curve(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The boosting loss tree by tree, to see whether ten are enough. Resumes after a stop."""
-    scored = with_propensity(read_labelled(spark, data_dir))
-    learner = AsymmetricBoostingRegressor(progress_dir=output_folder(spark, output_dir))
-    return tuning.learning_curve(scored, learner.fit(daytime_opens(train_rows(scored))))
+    return run_learning_curve(read_labelled(spark, data_dir), output_folder(spark, output_dir))
 
 
 def segment_boosted_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,17 +23,18 @@ def _with_origin(scan: DataFrame) -> DataFrame:
     )
 
 
-def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_wide_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read well-formed exports that share one header into a wide history.
 
     Customers are numbered from 1 in file order and slots from 1 by their numeric suffix. The first
     malformed line stops the job; :func:`read_export_lines` is the way in for files of mixed
-    layout or doubtful quality.
+    layout or doubtful quality. With ``multiline``, quoted cells may hold line breaks, but each file
+    is then read by a single task.
     """
     header = spark.read.csv(path, header=True).columns
     slots = paired_slots(header, "TS", "TO")
     schema = ", ".join(f"`{name}` {EXPORT_TYPES.get(name, 'STRING')}" for name in header)
-    scan = spark.read.csv(
+    scan = spark.read.option("multiLine", multiline).csv(
         path, schema, header=True, enforceSchema=False, nullValue="NaN", mode="FAILFAST"
     )
     keyed = with_row_id(_with_origin(scan), ["path", "block", "place"], "customer_id")

@@ -91,9 +91,9 @@ class KeyedTable:
             self._write(self.read(), version, "snapshot", note)
 
     def superseded(self) -> list[str]:
-        """The complete folders that reading the current rows no longer needs."""
-        live = self._live()
-        return [write.path for write in self._writes() if write not in live]
+        """The complete folders that neither reading nor a replay of the last version needs."""
+        needed = {*self._live(), *self._live(before=self.next_version() - 1)}
+        return [write.path for write in self._writes() if write not in needed]
 
     def _writes(self) -> list[_Write]:
         return sorted(map(_Write.of, complete_folders(self.spark, f"{self.path}/*")))
