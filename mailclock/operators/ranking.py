@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailclock.runtime import shuffle_partitions
+
 
 def roc_auc(cases: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
     """The exact area under the ROC curve per group: ``n_positive, n_negative, auc``.
@@ -27,6 +29,7 @@ def roc_auc(cases: DataFrame, label: str, score: str, by: Sequence[str] = ()) ->
     ranges = (
         scores.repartitionByRange(*by, score)
         .withColumn("range_no", F.spark_partition_id())
+        .repartitionById(shuffle_partitions(cases.sparkSession), "range_no")
         .withColumn("beaten", F.sum(negative).over(inside) - negative / 2)
         .groupBy(*by, "range_no")
         .agg(*class_sizes, F.sum(positive * F.col("beaten")).alias("wins"))
