@@ -14,7 +14,7 @@ from mailclock.operators.exports import accepted_customers, check_lines, rejecte
 from mailclock.operators.labels import DEFAULT_RULE, ResponderRule, label_history
 from mailclock.operators.sampling import TRAIN_SHARE, with_split
 from mailclock.operators.summaries import total
-from mailclock.runtime import cached, concurrently, local_table
+from mailclock.runtime import concurrently, local_table
 from mailclock.schema import PREPARED_COLUMNS, SPLITS, TEST, TRAIN
 from mailclock.sources.exports import read_export_lines
 from mailclock.sources.splits import read_prepared, unfinished_splits, write_prepared
@@ -45,9 +45,13 @@ class Prepared(NamedTuple):
 
 def ingest_exports(lines: DataFrame, folder: str) -> Ingested:
     """Store the good lines as ``mail_history`` and set the others aside in ``rejected_lines``."""
-    with cached(check_lines(lines)) as checked:
-        history = overwrite_table(accepted_customers(checked), folder, "mail_history")
-        return Ingested(history, overwrite_table(rejected_lines(checked), folder, "rejected_lines"))
+    checked = check_lines(lines)
+    history, rejected = concurrently(
+        lines.sparkSession,
+        lambda: overwrite_table(accepted_customers(checked), folder, "mail_history"),
+        lambda: overwrite_table(rejected_lines(checked), folder, "rejected_lines"),
+    )
+    return Ingested(history, rejected)
 
 
 def label_splits(

@@ -1,4 +1,4 @@
-"""Finding and renaming columns by their names."""
+"""Finding, renaming and pinning columns by their names."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 class SlotPair(NamedTuple):
@@ -52,3 +53,12 @@ def select_matching(df: DataFrame, pattern: str, invert: bool = False) -> DataFr
 def prefix_columns(df: DataFrame, prefix: str, columns: Iterable[str]) -> DataFrame:
     """Put ``prefix`` before the names of ``columns``."""
     return df.withColumnsRenamed({name: prefix + name for name in columns})
+
+
+def pin_column(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, but a later filter on the costly column ``name`` does not compute it again.
+
+    Spark pushes a filter down by copying the column's whole derivation into it, and with array
+    functions that rebuilds the array for every element. No filter passes a generator's output.
+    """
+    return df.withColumn(name, F.explode(F.array(name)))

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailclock.functions.barrier import evaluated_once
 from mailclock.functions.features import is_finite
+from mailclock.operators.columns import pin_column
 from mailclock.operators.joins import attach_summary
 from mailclock.operators.ordering import with_row_id
 from mailclock.schema import CLOCK_COLUMNS, EXPORT_TYPES, MAX_SLOTS
@@ -84,24 +84,26 @@ def check_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def _cell(position: Column) -> Column:
+    """The cell of the split line ``texts`` at a position; null if it is empty or ``NaN``."""
+    text = F.get("texts", position.cast("int") - 1)
+    return F.when(~text.isin("", "NaN"), text)
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Every data line with its ``cells`` in the history's order and the ``reason`` to reject it.
+    """Every data line with its file's ``positions`` and the ``reason`` to reject it.
 
     The reason is null for a good line, or the first of ``bad_header``, ``cell_count`` and
-    ``bad_number``; only then is ``line_text`` kept. Empty cells and ``NaN`` are missing values, and
-    clock text rejects nothing.
+    ``bad_number``. Numbers may be missing, and clock text rejects nothing.
     """
 
-    def cell_at(position: Column) -> Column:
-        text = F.get("texts", position.cast("int") - 1)
-        return F.when(~text.isin("", "NaN"), text)
-
-    def is_bad_number(place: int, data_type: str) -> Column:
-        text = F.col("cells")[place]
+    def is_bad_number(name: str, data_type: str) -> Column:
+        text = F.col(name)
         fits = text.rlike(_NUMBER_FORMATS[data_type]) & is_finite(text.try_cast(data_type))
         return text.isNotNull() & ~fits.eqNullSafe(True)
 
-    bad_numbers = F.array([is_bad_number(*number) for number in enumerate(EXPORT_TYPES.values())])
+    numbers = {name: _cell(F.col("positions")[place]) for place, name in enumerate(EXPORT_TYPES)}
+    bad_numbers = F.array([is_bad_number(*number) for number in EXPORT_TYPES.items()])
     reason = (
         F.when(F.col("positions").isNull(), "bad_header")
         .when(F.size("texts") != F.col("n_columns"), "cell_count")
@@ -113,10 +115,10 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return (
         attach_summary(lines.where(_is_data_line()), layouts, ["file_name"], "left")
         .withColumn("texts", F.split("line_text", ","))
-        .withColumn("cells", F.transform("positions", cell_at))
-        .withColumn("reason", evaluated_once(reason))
-        .withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
-        .select("file_name", "line_no", "line_text", "cells", "reason")
+        .withColumns(numbers)
+        .withColumn("reason", reason)
+        .transform(pin_column, "reason")
+        .select("file_name", "line_no", "line_text", "positions", "reason")
     )
 
 
@@ -130,8 +132,14 @@ def accepted_customers(checked: DataFrame) -> DataFrame:
     """The good lines as a wide history, numbered from 1 by file name and then by line."""
     types = {name.lower(): data_type for name, data_type in EXPORT_TYPES.items()}
     types |= dict.fromkeys(CLOCK_COLUMNS, "STRING")
-    accepted = checked.where(F.col("reason").isNull()).select("file_name", "line_no", "cells")
-    return with_row_id(accepted, ["file_name", "line_no"], "customer_id").selectExpr(
+    accepted = checked.where(F.col("reason").isNull())
+    # A line is smaller than its cells, so it is taken apart only after the shuffle.
+    numbered = (
+        with_row_id(accepted, ["file_name", "line_no"], "customer_id")
+        .withColumn("texts", F.split("line_text", ","))
+        .withColumn("cells", F.transform("positions", _cell))
+    )
+    return numbered.selectExpr(
         "customer_id",
         "file_name",
         "line_no",

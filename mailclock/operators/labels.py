@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailclock.functions.barrier import evaluated_once
 from mailclock.functions.clock import (
     BLOCKS,
     clock_hour,
@@ -20,6 +19,7 @@ from mailclock.functions.clock import (
     is_readable,
     wrapped_delay,
 )
+from mailclock.operators.columns import pin_column
 from mailclock.operators.emails import FAST_MINUTES, complete_customers, customer_columns
 from mailclock.operators.reshape import with_clock_arrays
 from mailclock.operators.summaries import total
@@ -122,8 +122,8 @@ def label_history(
         with_clock_arrays(customers, ids)
         .withColumn("emails", F.zip_with("sends", "opens", parse))
         .withColumn("fast_blocks", fast_blocks)
-        .withColumn("label", label)
-        .withColumn("fast_responder", evaluated_once(F.col("label")))
+        .withColumn("fast_responder", label)
+        .transform(pin_column, "fast_responder")
         .selectExpr(*ids, "fast_responder", "slots", "posexplode_outer(emails) AS (place, email)")
         .where(email.isNotNull())
         .select(

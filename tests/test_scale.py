@@ -70,7 +70,7 @@ def test_scans_read_only_what_a_query_needs(spark, small_dir):
 def test_filters_do_not_repeat_array_work(spark, small_dir):
     assert physical_plan(labels.habitual_opens(spark, small_dir)).count("zip_with(") == 1
     rejected = physical_plan(quality.export_rejected_lines(spark, small_dir))
-    assert not re.search(r"Filter .*lambdafunction", rejected)
+    assert rejected.count("split(") == 1
 
 
 def test_the_last_emails_are_limited_before_the_shuffle_by_customer(spark, small_dir):
