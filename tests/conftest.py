@@ -8,6 +8,7 @@ import pytest
 
 from mailclock.session import build_session
 from tests import awkward_tables
+from tests.helpers import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -72,6 +73,5 @@ def set_conf(spark):
 
 @pytest.fixture
 def as_if_large(set_conf):
-    """Plan as for large tables: no automatic broadcasts, and no merging of small partitions."""
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for key, value in AS_IF_LARGE.items():
+        set_conf(key, value)

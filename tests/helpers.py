@@ -11,6 +11,12 @@ from pyspark.sql import DataFrame
 
 from mailclock.schema import TABLES
 
+# Plan as for large tables: no automatic broadcasts, and no merging of small partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def run_sql(sql: str, data_dir: str, **views: pa.Table) -> pa.Table:
     """The result of DuckDB SQL over the tables in ``data_dir`` and any further ``views``."""

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import importlib
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from mailclock.plans.catalog import all_queries
-from tests.helpers import assert_same_table, physical_plan, run_sql
+from tests.helpers import AS_IF_LARGE, assert_same_table, physical_plan, run_sql
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -18,24 +19,53 @@ STATEMENTS = {
 }
 
 
+def run_selected(request, spark, data_dir):
+    """Run the queries of the selected tests that use this fixture; small ones run well together."""
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
+        return result.toArrow()
+
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [item.callspec.params["name"] for item in users]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_dir):
+    return run_selected(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_dir):
+    session = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        session.conf.set(key, value)
+    return run_selected(request, session, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, sample_dir, name):
-    result = QUERIES[name](spark, sample_dir)
-    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
-    assert_same_table(result, run_sql(STATEMENTS[name], sample_dir))
+def test_on_sample_tables(on_sample, sample_dir, name):
+    assert_same_table(on_sample[name].result(), run_sql(STATEMENTS[name], sample_dir))
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables(spark, awkward_dir, name):
+def test_on_awkward_tables(on_awkward, awkward_dir, name):
     expected = run_sql(STATEMENTS[name], awkward_dir)
     assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, awkward_dir), expected)
+    assert_same_table(on_awkward[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir).toArrow()
+def test_on_empty_tables(on_empty, empty_dir, name):
+    result = on_empty[name].result()
     if name == "propensity_coefficients":
         assert result["n_cases"].to_pylist() == [0, 0, 0]
     elif name in STATEMENTS:
