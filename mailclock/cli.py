@@ -19,9 +19,15 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return all_queries()[args.query](spark, args.data_dir, **stored)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    common.add_argument("--conf", action="append", type=_setting, default=[], metavar="KEY=VALUE")
     common.add_argument("--rows", type=int, default=20, help="how many result rows to print")
     common.add_argument("--save", help="write the result as Parquet to this new folder instead")
 
@@ -55,7 +61,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         if "output_dir" not in inspect.signature(all_queries()[args.query]).parameters:
             parser.error(f"{args.query} stores no tables; use --save to keep its result")
 
-    result = args.action(build_session(args.master), args)
+    result = args.action(build_session(args.master, dict(args.conf)), args)
     if args.save:
         result.write.parquet(args.save)
     else:

@@ -28,7 +28,8 @@ from mailclock.schema import FEATURES
 
 _TREE_SCHEMA = "tree BIGINT, lo ARRAY<BIGINT>, hi ARRAY<BIGINT>, values ARRAY<DOUBLE>"
 
-# The mean block of the trees is above this where they find the evening more likely.
+# The trees' mean block is above this where the evening is more likely. The margin keeps rounding
+# errors from deciding a tie.
 _BLOCK_BOUNDARY = (MORNING + EVENING) / 2 + 1e-12
 
 

@@ -114,6 +114,7 @@ def grow_tree(
         chosen = np.argsort(-best, kind="stable")[: min(room, np.count_nonzero(best > 0))]
         feature, last_left = np.divmod(options[chosen].argmax(axis=1), gains.shape[2])
 
+        # A split leaf keeps its number for the left part; the right part is appended.
         lefts, rights = nodes[chosen], lo.shape[1] + np.arange(len(chosen))
         lo, hi = np.hstack([lo, lo[:, lefts]]), np.hstack([hi, hi[:, lefts]])
         hi[feature, lefts] = lo[feature, rights] = last_left + 1

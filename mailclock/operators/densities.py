@@ -23,12 +23,14 @@ _CURVE = ["size", "bandwidth", "start", "stop"]
 
 
 def _curve_layout(size: Column, deviation: Column, lo: Column, hi: Column) -> list[Column]:
+    """The columns of ``_CURVE``; all but the size are null for a constant group."""
     bandwidth = F.when(lo < hi, deviation * F.pow(size, -0.2))
     layout = [size, bandwidth, lo - 3 * bandwidth, hi + 3 * bandwidth]
     return [column.alias(name) for column, name in zip(layout, _CURVE)]
 
 
 def _with_layout(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The values of the groups that have a curve, each with that curve's layout."""
     layouts = values.groupBy(*by).agg(
         *_curve_layout(F.count("*"), F.stddev_samp("value"), F.min("value"), F.max("value"))
     )

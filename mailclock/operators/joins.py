@@ -42,6 +42,7 @@ def _spread_join(
     spread_by: Column | str,
     how: str,
 ) -> DataFrame:
+    """Join on the keys and a salt, which is 0 except where ``is_hot`` holds."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copied dimension rows.")
     salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(SALTS))).otherwise(0)
@@ -71,7 +72,7 @@ def enrich(
 def attach_summary(
     rows: DataFrame, summary: DataFrame, by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a ``summary`` that has one row per group and usually, not always, few.
+    """Join ``rows`` to a ``summary`` with one row per group, when groups are likely to be few.
 
     A summary that proves to be small is broadcast, so the rows are not shuffled at all. With more
     groups than that, the rows of large groups are spread by the task that read them.

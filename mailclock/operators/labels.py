@@ -29,8 +29,11 @@ BLOCK_COLUMNS = tuple(f"block_{block}" for block in BLOCKS)
 
 @dataclass(frozen=True)
 class ResponderRule:
-    """At least ``min_emails`` e-mails, ``min_rate`` of them opened in under ``within`` minutes,
-    and those fast opens in at least ``min_blocks`` blocks of the day, night included."""
+    """What makes a customer a fast responder.
+
+    They have at least ``min_emails`` e-mails and open at least ``min_rate`` of them in under
+    ``within`` minutes. Those fast opens fall in at least ``min_blocks`` blocks, night included.
+    """
 
     within: int = FAST_MINUTES
     min_rate: float = 0.5
@@ -175,6 +178,7 @@ def threshold_sweep(
 ) -> DataFrame:
     """The label under other limits than ``rule.within``, all of them in one pass."""
     tried = sorted({*limits, rule.within})
+    # A block has a fast open exactly if its quickest open is fast.
     customers = emails.groupBy("customer_id").agg(
         F.count("*").alias("n_emails"),
         *(F.expr(f"count_if(delay < {limit}) AS fast_{limit}") for limit in tried),

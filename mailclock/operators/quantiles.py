@@ -38,15 +38,18 @@ class Interval(NamedTuple):
 def _first_interval(value: Column) -> Column:
     """A number that is shared by the values of one sign within about 1% of each other."""
     magnitude = F.floor(F.log2(F.abs(value)) * _INTERVALS_PER_DOUBLING)
+    # Zero has no logarithm. The three signs keep their intervals apart.
     return 3 * F.zeroifnull(magnitude) + F.signum(value).cast("long")
 
 
 def _count_intervals(values: DataFrame, interval_no: Column) -> list[tuple[float, float, int]]:
+    """The smallest value, largest value and size of each occupied interval, in ascending order."""
     counts = values.groupBy(interval_no).agg(F.min("value"), F.max("value"), F.sum("weight"))
     return sorted(row[1:] for row in counts.collect() if row[0] is not None)
 
 
 def _holding(rank: int, counts: Iterable[tuple[float, float, int]], below: int) -> Interval:
+    """The interval that holds ``rank``, given that ``below`` values come before ``counts``."""
     for lo, hi, size in counts:
         if rank < below + size:
             return Interval(lo, hi, below, size)

@@ -66,7 +66,8 @@ def rank_policies(metrics: DataFrame) -> DataFrame:
 def _reading_spans(opens: DataFrame, by: Sequence[str]) -> DataFrame:
     """Cut each customer's day into spans: sent in ``[start, stop)``, an e-mail is read at ``read``.
 
-    Every distinct open minute ends one span. After the last comes tomorrow's earliest.
+    Every distinct open minute ends one span. After the last comes tomorrow's earliest, which also
+    takes the place of an impossibly late open such as 99:00.
     """
     minute = F.col("open_minute").cast("long")
     habits = opens.groupBy(*by, "customer_id").agg(
@@ -95,6 +96,7 @@ def sweep_send_minutes(opens: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     start, stop, read = F.col("start"), F.col("stop"), F.col("read")
     limits = (*SHORT_WAITS, LONG_WAIT + 1)
+    # Each sum gets its amount from a span's minute ``since`` until the span's end.
     sums = {
         "n_customers": (start, F.lit(1)),
         "reads": (start, read),
@@ -124,6 +126,7 @@ def sweep_send_minutes(opens: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     day = fill_gaps(changes, by, "send_minute", list(sums), last=MINUTES_PER_DAY - 1)
     day = day.withColumns({name: F.sum(name).over(so_far) for name in sums})
 
+    # A wait is read - minute, so its sums follow from those of the read times and their squares.
     n, reads = F.col("n_customers"), F.col("reads")
     squared_waits = F.col("squares") - minute * (2.0 * reads - minute * n)
     return day.select(

@@ -1,5 +1,8 @@
-"""Stored tables that are kept current. Run again with the same ``output_dir``, each takes in what
-has arrived since, also after a stop, and returns the table as it then is."""
+"""Stored tables that are kept current.
+
+Run again with the same ``output_dir``, also after a stop, each query takes in what has arrived
+since and returns the table as it then is.
+"""
 
 from __future__ import annotations
 

@@ -59,6 +59,7 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     inside_folder = F.substr("path", F.lit(len(qualified_uri(spark, folder)) + 2))
     top_entry = F.substring_index(inside_folder, "/", 1)
+    # In a path, a plus sign stands for itself and not for a space.
     file_name = F.url_decode(F.replace(top_entry, F.lit("+"), F.lit("%2B")))
     in_file_order = Window.partitionBy("file_name").orderBy(F.length("path"), "path", "block")
     lines_before = F.sum("n_lines").over(in_file_order) - F.col("n_lines")

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that serves ``path``, and the path as that system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -16,7 +18,7 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     """The absolute, percent-encoded form in which Spark reports the paths that it reads."""
     file_system, location = _locate(spark, path)
     _, absolute = _locate(spark, file_system.makeQualified(location).toString())
-    return absolute.toUri().toString()
+    return absolute.toUri().toString().rstrip("/")
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

@@ -190,10 +190,12 @@ def test_a_loaded_model_predicts_exactly_as_the_fitted_one(spark, awkward_dir, f
 
 
 def test_command_line(spark, small_dir, export_files, folder, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    settings = {}
+    monkeypatch.setattr(cli, "build_session", lambda _, given: settings.update(given) or spark)
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())
-    cli.main(["run", "label_funnel", small_dir, "--save", f"{folder}/funnel"])
+    cli.main(["run", "label_funnel", small_dir, "--save", f"{folder}/funnel", "--conf", "a=b=c"])
+    assert settings == {"a": "b=c"}
     assert spark.read.parquet(f"{folder}/funnel").count() == 4
     cli.main(["prepare", export_files, f"{folder}/prepared"])
     assert "n_rejected" in capsys.readouterr().out
