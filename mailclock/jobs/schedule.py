@@ -25,10 +25,10 @@ class SendSchedule:
     def merge(self, load: DataFrame) -> None:
         """Store the revisions of ``load`` that are newer than what the schedule has."""
         revision = F.struct("planned_at", "plan_id")
-        stored = self.table.read().select(*PLAN_KEY, revision.alias("stored"))
+        stored = self.table.read(wanted=load.select(PLAN_KEY))
         newer = (
             newest_revisions(load)
-            .join(stored, PLAN_KEY, "left")
+            .join(stored.select(*PLAN_KEY, revision.alias("stored")), PLAN_KEY, "left")
             .where(F.col("stored").isNull() | (revision > F.col("stored")))
         )
         self.table.upsert(newer, self.table.next_version())

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that bear a key with a large share of the rows, and broadcast only what is bounded."""
 
 from __future__ import annotations
 
@@ -17,6 +17,9 @@ SALTS = 1024
 # A summary of up to this many rows is sent to every executor.
 MAX_BROADCAST_ROWS = 100_000
 
+# A key filter has at most this many words of 64 bits, however many keys it stands for.
+KEY_FILTER_WORDS = 1 << 20
+
 
 def hot_keys(df: DataFrame, key: Column | str, min_rows: int = 10_000) -> list[Any]:
     """The keys with at least ``min_rows`` rows and a thousandth of all rows.
@@ -83,3 +86,17 @@ def attach_summary(
     group = F.xxhash64(*by)
     is_hot = group.isin(hot_keys(rows, group))
     return _spread_join(rows, checkpointed(summary), by, is_hot, F.spark_partition_id(), how)
+
+
+def narrow_to_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that agree with some row of ``keys`` in its columns, and all rows of a few others.
+
+    The keys set bits in a bitmap of fixed size, which is broadcast, so ``rows`` are thinned out
+    without being shuffled. Ten million keys let about a seventh of the other keys through.
+    """
+    hashed = F.xxhash64(*keys.columns)
+    word, bit = F.pmod(hashed, F.lit(KEY_FILTER_WORDS)), F.shiftrightunsigned(hashed, 58)
+    words = keys.select(word.alias("_word"), bit.cast("int").alias("_bit")).groupBy("_word")
+    bitmap = words.agg(F.expr("bit_or(shiftleft(1L, _bit)) AS _bits"))
+    is_set = (F.col("_word") == word) & (F.bit_get("_bits", bit.cast("int")) == 1)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mailclock.operators.joins import narrow_to_keys
 from mailclock.sources.files import complete_folders, marking_writer, matching_paths
 
 
@@ -30,7 +31,7 @@ class _Write(NamedTuple):
 class KeyedTable:
     """The sink of the incremental jobs, for clusters without a table format that has MERGE.
 
-    Each version is a new folder with only the rows that changed, so an update costs what it
+    Each version is a new folder with only the rows that changed, so an update writes what it
     changes and not what the table holds. Readers take each key's newest row and ignore folders
     without Spark's completion marker: a job that stops while writing leaves the previous version
     readable. After ``max_changes`` versions, a snapshot of all rows keeps reading cheap. A table
@@ -65,10 +66,16 @@ class KeyedTable:
         """The number after the last complete version."""
         return max(self.versions(), default=-1) + 1
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version."""
+    def read(self, before: int | None = None, wanted: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a version.
+
+        ``wanted`` holds values of some key columns. Most other keys are then left out as the files
+        are scanned, so that looking up a batch does not shuffle the whole table.
+        """
         writes = self._live(before)
         rows = self._scan(writes)
+        if writes and wanted is not None:
+            rows = narrow_to_keys(rows, wanted)
         if len(writes) > 1 and not self.insert_only:
             values = [name for name in (*self.columns, "_removed") if name not in self.keys]
             rows = rows.groupBy(self.keys).agg(*(F.max_by(v, "_version").alias(v) for v in values))

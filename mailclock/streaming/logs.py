@@ -79,10 +79,9 @@ def labels_job(sends: DataFrame, opens: DataFrame, folder: str) -> StreamJob:
 
     def apply(matched: DataFrame, batch_no: int) -> None:
         _store_delays(delays, matched, batch_no)
-        touched = delays.written(batch_no).select("customer_id").distinct()
-        # When few customers are touched, Spark moves this filter below both aggregations.
-        counted = label_customers(delays.read()).join(touched, "customer_id", "left_semi")
-        changed = touched.join(counted, "customer_id", "left")
+        touched = delays.written(batch_no).select("customer_id")
+        counted = label_customers(delays.read(wanted=touched))
+        changed = touched.distinct().join(counted, "customer_id", "left")
         labels.upsert(changed, batch_no, remove=F.col("n_emails").isNull())
 
     return updating(matched_clocks(sends, opens), folder, "labels", apply, labels.read)
@@ -119,9 +118,13 @@ def policy_waits_job(opens: DataFrame, revisions: DataFrame, folder: str) -> Str
     plans = checkpointed(current_plans(revisions).select(*PLAN_KEY, "prediction"))
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        stored = residuals.read(before=batch_no).withColumnRenamed("residual", "stored")
-        found = plan_residuals(plans, open_minutes(batch)).join(stored, PLAN_KEY, "left")
-        residuals.upsert(found.where("stored IS NULL OR residual < stored"), batch_no)
+        stored = residuals.read(before=batch_no, wanted=batch.select("customer_id"))
+        shorter = (
+            plan_residuals(plans, open_minutes(batch))
+            .join(stored.withColumnRenamed("residual", "stored"), PLAN_KEY, "left")
+            .where("stored IS NULL OR residual < stored")
+        )
+        residuals.upsert(shorter, batch_no)
         waits.upsert(wait_metrics(residuals.read(), ["policy"]), batch_no)
 
     return updating(opens, folder, "waits", apply, waits.read)

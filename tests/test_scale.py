@@ -52,6 +52,17 @@ def test_a_summary_is_broadcast_only_while_it_is_small(skewed, monkeypatch):
     assert largest_task_share(large) < 0.25
 
 
+@pytest.mark.parametrize(("words", "most_keys"), [(1 << 20, 110), (16, 3000)])
+def test_a_key_filter_keeps_whole_keys_and_every_wanted_one(
+    spark, skewed, monkeypatch, words, most_keys
+):
+    monkeypatch.setattr(joins, "KEY_FILTER_WORDS", words)
+    kept = joins.narrow_to_keys(skewed, spark.range(100).toDF("key"))
+    sizes = dict(kept.groupBy("key").count().collect())
+    assert sizes.keys() >= set(range(100)) and len(sizes) <= most_keys
+    assert sizes.pop(0) == 20_000 and set(sizes.values()) == {2}
+
+
 def test_preparation_does_not_shuffle_the_history(spark, small_dir):
     prepared = label_splits(with_split(read_history(spark, small_dir)))
     timed = preparation.email_timing_features(spark, small_dir)
