@@ -22,8 +22,9 @@ def stream_table(
     """The same table as a stream of its files, oldest first."""
     # A file stream refuses the path of a single file but takes a pattern that matches it.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    # By default, Spark skips a file whose date is a week before that of the newest it has seen.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="100000d")
+    return reader.schema(TABLES[name]).parquet(pattern)
 
 
 def overwrite_table(df: DataFrame, folder: str, name: str) -> DataFrame:

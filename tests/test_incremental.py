@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -101,6 +102,15 @@ def test_a_late_bad_first_open_removes_the_email_and_its_customer(spark, tmp_pat
         assert rows_of(labels) == expected
 
 
+def test_a_file_that_arrives_with_an_old_date_is_not_skipped(spark, data_dir, folder):
+    deliver(data_dir, 0)
+    incremental.stream_prepare_history(spark, data_dir, folder)
+    deliver(data_dir, 1)
+    os.utime(f"{data_dir}/mail_history.parquet/part-1.parquet", (0, 0))
+    stored = incremental.stream_prepare_history(spark, data_dir, folder)
+    assert_same_table(stored, run_sql(incremental_sql.STREAM_PREPARE_HISTORY, data_dir))
+
+
 def test_a_running_stream_follows_its_input_file_by_file(spark, awkward_dir, folder):
     logs = [stream_table(spark, awkward_dir, name, 1) for name in ("mail_sends", "mail_opens")]
     job = delays_job(*logs, folder)
