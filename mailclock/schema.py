@@ -50,3 +50,8 @@ TABLES = {
         "plan_id BIGINT, customer_id BIGINT, policy STRING, prediction DOUBLE, planned_at TIMESTAMP"
     ),
 }
+
+
+def column_names(schema: str) -> list[str]:
+    """The names in a flat schema such as ``"id BIGINT, name STRING"``."""
+    return [column.split()[0] for column in schema.split(",")]

@@ -7,9 +7,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from mailclock.operators.joins import narrow_to_keys
+from mailclock.schema import column_names
 from mailclock.sources.files import complete_folders, marking_writer, matching_paths
 
 
@@ -54,7 +54,7 @@ class KeyedTable:
         self.path = path
         self.schema = schema
         self.keys = list(keys)
-        self.columns = StructType.fromDDL(schema).names
+        self.columns = column_names(schema)
         self.max_changes = max_changes
         self.insert_only = insert_only
 

@@ -1,29 +1,35 @@
 """The tables of a mailing system, each stored as ``<data_dir>/<name>.parquet``.
 
-A table may be one file or a folder of files. Schemas are declared, so that opening a table costs
-no pass over it and a stream can start before its first file arrives.
+A table may be one file or a folder of files, also in subfolders such as ``day=2024-01-31``. Schemas
+are declared, so that opening a table costs no pass over it and a stream can start before its first
+file arrives.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailclock.schema import TABLES
+from mailclock.schema import TABLES, column_names
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in :data:`mailclock.schema.TABLES`."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One of the tables in :data:`mailclock.schema.TABLES`, with exactly its declared columns."""
+    table = spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return table.selectExpr(*column_names(TABLES[name]))
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """The same table as a stream of its files, oldest first."""
+    """The same table as a stream of its files, oldest first. The files must hold all columns."""
     # A file stream refuses the path of a single file but takes a pattern that matches it.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    # By default, Spark skips a file whose date is a week before that of the newest it has seen.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="100000d")
+    reader = spark.readStream.options(
+        maxFilesPerTrigger=files_per_batch,
+        recursiveFileLookup=True,
+        # By default, Spark skips a file whose date is a week before that of the newest it has seen.
+        maxFileAge="100000d",
+    )
     return reader.schema(TABLES[name]).parquet(pattern)
 
 

@@ -111,6 +111,15 @@ def test_a_file_that_arrives_with_an_old_date_is_not_skipped(spark, data_dir, fo
     assert_same_table(stored, run_sql(incremental_sql.STREAM_PREPARE_HISTORY, data_dir))
 
 
+def test_a_table_in_daily_folders_reads_and_streams_the_same(spark, awkward_dir, tmp_path, folder):
+    opens = read_table(spark, awkward_dir, "mail_opens")
+    by_day = opens.withColumn("day", F.dayofweek("received_at"))
+    by_day.write.parquet(f"{tmp_path}/mail_opens.parquet", partitionBy="day")
+    assert_same_table(read_table(spark, str(tmp_path), "mail_opens"), opens)
+    days = incremental.stream_daily_open_blocks(spark, str(tmp_path), folder)
+    assert_same_table(days, run_sql(incremental_sql.STREAM_DAILY_OPEN_BLOCKS, awkward_dir))
+
+
 def test_a_running_stream_follows_its_input_file_by_file(spark, awkward_dir, folder):
     logs = [stream_table(spark, awkward_dir, name, 1) for name in ("mail_sends", "mail_opens")]
     job = delays_job(*logs, folder)
