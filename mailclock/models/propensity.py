@@ -64,15 +64,19 @@ class PropensityClassifier(Learner):
     """Unpenalised logistic regression of ``fast_responder`` on ``x1`` and ``x3_flag``.
 
     It is fitted on e-mail rows but counts each customer once. With three coefficients, MLlib's
-    reweighted least squares reaches the exact maximum in about six passes.
+    reweighted least squares reaches the exact maximum in about seven passes.
     """
 
-    max_iterations: int = 25
+    max_iterations: int = 40
+    tolerance: float = 1e-9
 
     def _fit(self, dataset: DataFrame) -> PropensityModel:
         features = ["x1", "x3_flag"]
         regression = GeneralizedLinearRegression(
-            family="binomial", labelCol="fast_responder", maxIter=self.max_iterations
+            family="binomial",
+            labelCol="fast_responder",
+            maxIter=self.max_iterations,
+            tol=self.tolerance,
         )
         assembler = VectorAssembler(inputCols=features, outputCol="features")
         weights = [0.0] * (1 + len(features))

@@ -46,7 +46,7 @@ def _all_bars(occupied: DataFrame, by: Sequence[str], counts: Sequence[str]) ->
         (lo + (hi - lo) * number / bins).alias("bin_lo"),
         (lo + (hi - lo) * (number + 1) / bins).alias("bin_hi"),
         *counts,
-        (F.col("n") / (group_size * ((hi - lo) / bins))).alias("density"),
+        F.try_divide("n", group_size * ((hi - lo) / bins)).alias("density"),
     )
 
 

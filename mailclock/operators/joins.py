@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from mailclock.runtime import checkpointed
 
-# At most this many keys are treated as hot, and each is spread over this many partitions.
+# A key is hot from this many rows and a thousandth of all, so there are at most 1,000 such keys.
+MIN_HOT_ROWS = 10_000
 MAX_HOT_KEYS = 1000
+
+# The rows of a hot key are spread over this many partitions.
 SALTS = 1024
 
 # A summary of up to this many rows is sent to every executor.
@@ -21,8 +24,8 @@ MAX_BROADCAST_ROWS = 100_000
 KEY_FILTER_WORDS = 1 << 20
 
 
-def hot_keys(df: DataFrame, key: Column | str, min_rows: int = 10_000) -> list[Any]:
-    """The keys with at least ``min_rows`` rows and a thousandth of all rows.
+def hot_keys(df: DataFrame, key: Column | str) -> list[Any]:
+    """The keys that have too many rows for one task.
 
     One pass over the key column with a frequent-items sketch, and no shuffle. The answer only
     decides how a join is spread, never what it returns.
@@ -34,7 +37,8 @@ def hot_keys(df: DataFrame, key: Column | str, min_rows: int = 10_000) -> list[A
         .selectExpr("count(*)", f"approx_top_k(key, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})")
         .first()
     )
-    return [value for value, count in frequent if count >= max(min_rows, n_rows / MAX_HOT_KEYS)]
+    limit = max(MIN_HOT_ROWS, n_rows / MAX_HOT_KEYS)
+    return [value for value, count in frequent if count >= limit]
 
 
 def _spread_join(

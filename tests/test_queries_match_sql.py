@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from mailclock.operators import joins
 from mailclock.plans.catalog import all_queries
 from tests.helpers import AS_IF_LARGE, assert_same_table, physical_plan, run_sql
 
@@ -70,3 +71,22 @@ def test_on_empty_tables(on_empty, empty_dir, name):
         assert result["n_cases"].to_pylist() == [0, 0, 0]
     elif name in STATEMENTS:
         assert_same_table(result, run_sql(STATEMENTS[name], empty_dir))
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "ingest_history_exports",
+        "export_rejected_lines",
+        "feature_density_by_x3",
+        "planned_hour_distribution",
+        "match_sends_to_opens",
+        "prepare_logged_emails",
+        "asymmetric_loss_gradients",
+    ],
+)
+def test_with_hot_keys_and_summaries_too_large_to_broadcast(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 30)
+    assert_same_table(QUERIES[name](spark, awkward_dir), run_sql(STATEMENTS[name], awkward_dir))
