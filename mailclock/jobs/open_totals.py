@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailclock.operators.logs import OPEN_ENTRY, distinct_opens
+from mailclock.operators.logs import OPEN_ENTRY
 from mailclock.sources.keyed_table import KeyedTable
 
 _ENTRY_SCHEMA = "customer_id BIGINT, slot BIGINT, open_clock STRING, logged_at TIMESTAMP"
@@ -46,9 +46,14 @@ class OpenTotals:
         self.table.upsert(changed, version, note=note)
 
     def _unseen(self, load: DataFrame, version: int) -> DataFrame:
-        entries = distinct_opens(load)
+        """The distinct entries of ``load`` that the ledger lacks, found with a single shuffle."""
         # Parquet statistics skip the ledger's files from before the load's oldest entry.
         oldest = load.select(F.min("logged_at")).scalar()
         counted = self.ledger.read(before=version).where(F.col("logged_at") >= oldest)
-        same_entry = [entries[column].eqNullSafe(counted[column]) for column in OPEN_ENTRY]
-        return entries.join(counted, same_entry, "left_anti")
+        return (
+            load.select(*OPEN_ENTRY, F.lit(False).alias("seen"))
+            .union(counted.select(*OPEN_ENTRY, F.lit(True)))
+            .groupBy(OPEN_ENTRY)
+            .agg(F.bool_or("seen").alias("seen"))
+            .where("NOT seen")
+        )

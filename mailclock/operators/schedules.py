@@ -45,18 +45,21 @@ def plan_residuals(plans: DataFrame, minutes: DataFrame) -> DataFrame:
     return paired.select(*PLAN_KEY, "prediction", F.array_min(waits).alias("residual"))
 
 
+def _planned_emails(plans: DataFrame, opens: DataFrame) -> DataFrame:
+    """Each plan with the first open of every e-mail of its customer."""
+    return enrich(first_opens(opens), plans, "customer_id", hot_keys(opens, "customer_id"), "slot")
+
+
 def email_wait_metrics(plans: DataFrame, opens: DataFrame) -> DataFrame:
     """Wait metrics per policy over every opened e-mail rather than each customer's best."""
-    counts = first_opens(opens).groupBy("customer_id", "open_minute").count()
     wait = wait_minutes(F.col("open_minute"), F.col("prediction"))
-    waits = counts.join(plans, "customer_id").withColumn("residual", wait)
-    return wait_metrics(waits, ["policy"], weight="count", counted="n_emails")
+    waits = _planned_emails(plans, opens).withColumn("residual", wait)
+    return wait_metrics(waits, ["policy"], counted="n_emails")
 
 
 def plan_losses(plans: DataFrame, opens: DataFrame, penalty: float = LATE_PENALTY) -> DataFrame:
     """The asymmetric loss and its derivatives for each plan and daytime open of its customer."""
-    emails = daytime_opens(first_opens(opens))
-    paired = enrich(emails, plans, "customer_id", hot_keys(opens, "customer_id"), "slot")
+    paired = daytime_opens(_planned_emails(plans, opens))
     actual, prediction = F.col("open_minute"), F.col("prediction")
     gradient, hessian = asymmetric_grad_hess(actual, prediction, penalty)
     return paired.select(

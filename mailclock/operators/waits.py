@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailclock.functions.clock import MINUTES_PER_DAY, SLACK_MINUTES, wait_minutes
+from mailclock.operators.ordering import with_row_id
 from mailclock.operators.summaries import fill_gaps, total
 
 # Reports give the percentage of waits under one and two hours, and over eight.
@@ -30,27 +31,23 @@ def shortest_waits(
 def wait_metrics(
     residuals: DataFrame,
     by: Sequence[str] = (),
-    weight: str | None = None,
     counted: str = "n_customers",
     also: Sequence[Column] = (),
 ) -> DataFrame:
     """Number, mean and root mean square of the residuals, and the short and long percentages.
 
-    A row counts ``weight`` times. ``also`` adds aggregates of the caller's to the same pass.
+    ``also`` adds aggregates of the caller's to the same pass.
     """
-    wait, times = F.col("residual"), F.col(weight) if weight else F.lit(1)
-
-    def mean(value: Column) -> Column:
-        return F.sum(value * times) / F.sum(times)
+    wait = F.col("residual")
 
     def percent(condition: Column) -> Column:
-        return mean(condition.cast("long") * 100)
+        return F.avg(condition.cast("int") * 100)
 
     return residuals.groupBy(*by).agg(
-        total(times).alias(counted),
+        F.count("*").alias(counted),
         *also,
-        mean(wait).alias("mae"),
-        F.sqrt(mean(wait * wait)).alias("rmse"),
+        F.avg(wait).alias("mae"),
+        F.sqrt(F.avg(wait * wait)).alias("rmse"),
         *(percent(wait < limit).alias(f"pct_under_{limit}") for limit in SHORT_WAITS),
         percent(wait > LONG_WAIT).alias(f"pct_over_{LONG_WAIT}"),
     )
@@ -59,8 +56,8 @@ def wait_metrics(
 def rank_policies(metrics: DataFrame) -> DataFrame:
     """Add ``mae_rank`` to a table of one row per policy; ties go by name."""
     # Rounding keeps the order of a floating-point sum from deciding between equal policies.
-    best_first = Window.orderBy(F.round("mae", 9), "policy")
-    return metrics.withColumn("mae_rank", F.row_number().over(best_first))
+    ranked = with_row_id(metrics, [F.round("mae", 9), "policy"], "mae_rank")
+    return ranked.select(*metrics.columns, F.col("mae_rank").cast("int"))
 
 
 def _reading_spans(opens: DataFrame, by: Sequence[str]) -> DataFrame:
