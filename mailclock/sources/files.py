@@ -8,7 +8,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves ``path``, and the path as that system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -16,14 +16,14 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The absolute, percent-encoded form in which Spark reports the paths that it reads."""
-    file_system, location = _locate(spark, path)
-    _, absolute = _locate(spark, file_system.makeQualified(location).toString())
+    file_system, location = locate(spark, path)
+    _, absolute = locate(spark, file_system.makeQualified(location).toString())
     return absolute.toUri().toString().rstrip("/")
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
 
 
@@ -40,10 +40,10 @@ def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all."""
-    file_system, target = _locate(spark, path)
+    file_system, target = locate(spark, path)
     if file_system.exists(target):
         raise FileExistsError(path)
-    _, draft = _locate(spark, f"{target.getParent().toString()}/_draft-{uuid.uuid4().hex}")
+    _, draft = locate(spark, f"{target.getParent().toString()}/_draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())
@@ -55,7 +55,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
