@@ -36,6 +36,14 @@ from mailclock.llm.words import (
 GRAM_CHARS = (3, 4, 5)
 BUCKET_BITS = 21
 
+# A shorter text is filled up with zero vectors, so that one unusual word cannot decide its score.
+MIN_WORDS = 64
+
+# The size from which a vector of zeros starts to grow, and how many standard errors a subword's
+# gradient must measure for a full step.
+_SEED_SIZE = 1e-4
+_FULL_EVIDENCE = 4
+
 
 @dataclass(frozen=True)
 class Training:
@@ -47,10 +55,9 @@ class Training:
     max_examples: int = 20_000
     max_bytes: int = 32 << 20
     dimensions: int = 8
-    steps: int = 100
-    rate: float = 0.1
-    # An L1 penalty on the vectors, per example, so that subwords that prove nothing stay at zero.
-    sparsity: float = 0.01
+    steps: int = 60
+    vector_rate: float = 0.7
+    softmax_rate: float = 0.14
     seed: int = SEED
 
 
@@ -68,15 +75,18 @@ class _Bags(NamedTuple):
 
     members: np.ndarray
     bounds: np.ndarray
+    min_size: int = 1
 
     def mean(self, table: np.ndarray) -> np.ndarray:
-        """The mean of each bag's values; 0 for an empty bag."""
-        return run_sums(table.take(self.members), self.bounds) / np.maximum(np.diff(self.bounds), 1)
+        """The mean of each bag's values, with zeros added up to ``min_size``."""
+        sizes = np.diff(self.bounds)
+        return run_sums(table.take(self.members), self.bounds) / np.maximum(sizes, self.min_size)
 
     def backward(self, gradient: np.ndarray, n_rows: int) -> np.ndarray:
         """The gradient of the table, from that of :meth:`mean`."""
         sizes = np.diff(self.bounds)
-        return np.bincount(self.members, np.repeat(gradient / np.maximum(sizes, 1), sizes), n_rows)
+        shares = np.repeat(gradient / np.maximum(sizes, self.min_size), sizes)
+        return np.bincount(self.members, shares, n_rows)
 
 
 def _bags_of_words(batches: Iterable[pa.Array]) -> tuple[_Bags, pa.Array]:
@@ -88,7 +98,7 @@ def _bags_of_words(batches: Iterable[pa.Array]) -> tuple[_Bags, pa.Array]:
         counts.append(words.counts)
     coded = pa.concat_arrays(found).dictionary_encode()
     members = coded.indices.to_numpy().astype(np.int64)
-    return _Bags(members, bounds_of(np.concatenate(counts))), coded.dictionary
+    return _Bags(members, bounds_of(np.concatenate(counts)), MIN_WORDS), coded.dictionary
 
 
 def _bags_of_subwords(words: pa.Array) -> _Bags:
@@ -115,31 +125,51 @@ def _toxic_chance(texts: _Bags, words: _Bags, model: ToxicityModel) -> np.ndarra
     return (1 + np.tanh((texts.mean(words.mean(projected)) + np.diff(model.bias)) / 2)) / 2
 
 
+class _Smoothed:
+    """The running mean of a gradient, in units of the running root mean square of its noise."""
+
+    def __init__(self, memory: float):
+        self._memory, self._mean, self._square, self._weight = memory, 0.0, 0.0, 0.0
+
+    def add(self, gradient: np.ndarray, noise: np.ndarray) -> np.ndarray:
+        """Take in one step and return the new value."""
+        self._mean = 0.7 * self._mean + 0.3 * gradient
+        self._square = self._memory * self._square + noise * noise
+        self._weight = self._memory * self._weight + 1
+        return (self._mean / (np.sqrt(self._square / self._weight) + 1e-12)).astype(np.float32)
+
+
 def _fit(texts: _Bags, words: _Bags, toxic: np.ndarray, settings: Training) -> ToxicityModel:
-    """Minimise the cross-entropy of the whole sample with Adam."""
+    """Descend on the cross-entropy of the whole sample, in the vectors and the softmax at once.
+
+    There are far more subwords than examples, and plain steps would just memorise the texts. So a
+    vector moves in proportion to its own size and to how clearly its gradient stands out from noise.
+    Subwords with steady evidence then grow exponentially, and the others stay near zero.
+    """
+    random, sign = np.random.default_rng(settings.seed), np.array([-1, 1], np.float32)
     buckets, rows = np.unique(words.members, return_inverse=True)
     words = _Bags(rows, words.bounds)
-    model = ToxicityModel(
-        buckets,
-        vectors=np.zeros((len(buckets), settings.dimensions), np.float32),
-        weights=np.random.default_rng(settings.seed).standard_normal((settings.dimensions, 2), "f4"),
-        bias=np.log(np.bincount(toxic, minlength=2) + 1).astype(np.float32),
-    )
-    parameters, sign = model[1:], np.array([-1, 1], np.float32)
-    momenta, scales = [np.zeros_like(p) for p in parameters], np.zeros(len(parameters))
-    for step in range(1, settings.steps + 1):
-        errors = _toxic_chance(texts, words, model) - toxic
+    vectors = np.zeros((len(buckets), settings.dimensions), np.float32)
+    weights = random.standard_normal((settings.dimensions, 2), np.float32)
+    bias = np.log(np.bincount(toxic, minlength=2) + 1).astype(np.float32)
+    model = ToxicityModel(buckets, vectors, weights, bias)
+
+    def by_bucket(errors: np.ndarray) -> np.ndarray:
         by_word = texts.backward(errors, len(words.bounds) - 1)
-        by_bucket = words.backward(by_word, len(buckets)).astype(np.float32)
-        gradients = (
-            np.outer(by_bucket, model.weights @ sign),
-            np.outer(by_bucket @ model.vectors, sign),
-            errors.sum() * sign,
-        )
-        for i, (parameter, gradient) in enumerate(zip(parameters, gradients)):
-            momenta[i] += 0.1 * (gradient - momenta[i])
-            scales[i] += 0.1 * (np.square(gradient).max(initial=0) - scales[i])
-            parameter -= momenta[i] * float(settings.rate / np.sqrt(scales[i] * (1 - 0.9**step) + 1e-20))
+        return words.backward(by_word, len(buckets)).astype(np.float32)
+
+    evidence, layers = _Smoothed(0.9), [(weights, _Smoothed(0.99)), (bias, _Smoothed(0.99))]
+    for _ in range(settings.steps if len(toxic) else 0):
+        errors = _toxic_chance(texts, words, model) - toxic
+        # The mean error is left to the bias. Errors with random signs show what mere noise gives.
+        pull = by_bucket(errors - errors.mean())
+        noise = by_bucket(errors * random.choice(sign, len(errors)))
+        strength = np.clip(evidence.add(pull, noise) / _FULL_EVIDENCE, -1, 1)
+        gradients = np.outer(pull @ vectors, sign), errors.sum() * sign
+        direction = np.outer(strength, np.sign(weights @ sign))
+        vectors -= settings.vector_rate * direction * (np.abs(vectors) + _SEED_SIZE)
+        for (values, smoothed), gradient in zip(layers, gradients):
+            values -= settings.softmax_rate * smoothed.add(gradient, gradient)
     return model
 
 
@@ -190,7 +220,7 @@ def _score(batches: Iterable[pa.RecordBatch], model: ToxicityModel) -> Iterator[
     model = model._replace(vectors=np.pad(model.vectors, [(0, 1), (0, 0)]))
     for batch in small_batches(batches):
         texts, distinct = _bags_of_words([batch["text"]])
-        buckets, bounds = _bags_of_subwords(distinct)
+        buckets, bounds, _ = _bags_of_subwords(distinct)
         scores = _toxic_chance(texts, _Bags(row_of[buckets], bounds), model)
         yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
 

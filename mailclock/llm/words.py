@@ -112,7 +112,7 @@ class Words:
 
     def read(self, positions: np.ndarray, n_bytes: np.ndarray | int) -> np.ndarray:
         """Up to eight bytes of ``data`` from each position, as one integer."""
-        overlapping = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
+        overlapping = np.ndarray(len(self.data[7:]), "<u8", self.data, strides=(1,))
         return overlapping[positions] & _LOW_BYTES[n_bytes]
 
     def hash_bytes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
