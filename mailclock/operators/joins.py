@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailclock.runtime import checkpointed
+from mailclock.runtime import checkpointed, sketch_group
 
 # A key is hot from this many rows and a thousandth of all, so there are at most 1,000 such keys.
 MIN_HOT_ROWS = 10_000
@@ -27,18 +27,21 @@ KEY_FILTER_WORDS = 1 << 20
 def hot_keys(df: DataFrame, key: Column | str) -> list[Any]:
     """The keys that have too many rows for one task.
 
-    One pass over the key column with a frequent-items sketch, and no shuffle. The answer only
-    decides how a join is spread, never what it returns.
+    One pass over the key column makes a frequent-items sketch per task. A bounded number of sketches
+    are merged at a time, and their counts are then summed by key. The answer only decides how a
+    join is spread, never what it returns.
     """
-    n_rows, frequent = (
-        df.select(F.col(key) if isinstance(key, str) else key)
-        .toDF("key")
-        .where("key IS NOT NULL")
-        .selectExpr("count(*)", f"approx_top_k(key, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})")
-        .first()
+    keys = df.select(F.col(key) if isinstance(key, str) else key).toDF("key").dropna()
+    merged = keys.withColumn("group", sketch_group()).groupBy("group").agg(
+        F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS}) AS top"),
+        F.expr("count(*) AS count"),
     )
-    limit = max(MIN_HOT_ROWS, n_rows / MAX_HOT_KEYS)
-    return [value for value, count in frequent if count >= limit]
+    # The null item counts all rows.
+    items = merged.selectExpr("inline(concat(top, array(struct(NULL AS item, count))))")
+    totals = items.groupBy("item").agg(F.sum("count").alias("count"))
+    counts = dict(totals.orderBy(F.desc("count"), "item").take(MAX_HOT_KEYS + 1))
+    limit = max(MIN_HOT_ROWS, counts.pop(None, 0) / MAX_HOT_KEYS)
+    return [value for value, count in counts.items() if count >= limit]
 
 
 def _spread_join(

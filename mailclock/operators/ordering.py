@@ -1,31 +1,37 @@
-"""Numbering the rows of a table of any size."""
+"""Row numbers and running totals over a table of any size."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailclock.runtime import checkpointed, local_table
+from mailclock.sources.scratch import Scratch
 
 # monotonically_increasing_id() keeps the partition above its lowest 33 bits and the row in them.
 _ROW_BITS = 33
 
 
 def with_row_id(
-    df: DataFrame, order_by: Sequence[Column | str], name: str = "row_no", start: int = 1
+    df: DataFrame,
+    order_by: Sequence[Column | str],
+    name: str = "row_no",
+    start: int = 1,
+    keep: Callable[[DataFrame], DataFrame] = checkpointed,
 ) -> DataFrame:
     """Number the rows without gaps in the order of ``order_by``, which should be unique.
 
     A window over the whole table would run in one task. Instead, each range of the order is sorted
-    and counted by its own task, and only the sizes of the ranges are added up centrally.
+    and counted by its own task, and only the sizes of the ranges are added up centrally. ``keep``
+    stores the sorted rows, from which the result is read.
     """
     ranges = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     # Range bounds come from a sample, so the counting and the numbering must see the same run.
-    placed = checkpointed(ranges.withColumn("_place", F.monotonically_increasing_id()))
+    placed = keep(ranges.withColumn("_place", F.monotonically_increasing_id()))
     placed = placed.withColumn("_range", F.shiftright("_place", _ROW_BITS))
 
     sizes = dict(sorted(placed.groupBy("_range").count().collect()))
@@ -37,3 +43,33 @@ def with_row_id(
     )
     row_id = F.col("_place") + F.col("_shift")
     return placed.join(F.broadcast(shifts), "_range").select(row_id.alias(name), *df.columns)
+
+
+def with_running_total(
+    rows: DataFrame,
+    name: str,
+    weight: Column,
+    order: Sequence[Column | str],
+    scratch: Scratch,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Add the summed ``weight`` of all earlier rows of the same group, for few but large groups.
+
+    The order, which must be unique, is cut into ranges. Each range is summed by a task of its own,
+    and only the totals of the ranges are brought together.
+    """
+    ranges = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+    # Range bounds come from a sample, so the totals and the rows must come from the same run.
+    ranges = scratch.store(ranges)
+
+    def sum_before(value: Column, group: Sequence[str], key: Sequence[Column | str]) -> Column:
+        window = Window.partitionBy(*group).orderBy(*key)
+        return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)) - value
+
+    cell = [*by, "_range"]
+    totals = ranges.groupBy(*cell).agg(F.sum(weight).alias("_total"))
+    offsets = totals.select(*cell, sum_before(F.col("_total"), by, ["_range"]).alias("_offset"))
+    within = ranges.withColumn(name, sum_before(weight, cell, order))
+    # There are no more cells than ranges and groups together.
+    shifted = within.join(F.broadcast(offsets), cell)
+    return shifted.withColumn(name, F.col(name) + F.col("_offset")).drop("_range", "_offset")

@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailclock.functions.features import edges_below, is_finite
+from mailclock.operators.ordering import with_running_total
 from mailclock.operators.reshape import stack_numbers
 from mailclock.operators.summaries import total, value_counts
-from mailclock.runtime import checkpointed
+from mailclock.runtime import cached, checkpointed, sketch_group
+from mailclock.sources.scratch import Scratch
 
 # The first pass needs no range: its intervals are even on a logarithmic scale, which makes a few
 # thousand for a normal column and under 300,000 for all doubles.
@@ -118,27 +120,26 @@ def exact_quantiles(
 
 
 def cut_points(df: DataFrame, columns: Sequence[str], n_bins: int) -> dict[str, list[float]]:
-    """Per column, the lower ends of all but the first of ``n_bins`` about equally filled bins.
+    """Per column, the lower ends of all but the first of at most ``n_bins`` bins.
 
-    Unlike a sketch's, they do not depend on the order of the rows. One pass serves all columns;
-    only a column whose values crowd into too few intervals takes more.
+    The bins hold about equally many rows, but no value counts for more rows than there are distinct
+    values per bin. So a frequent value uses up at most one bin, and with no more values than bins
+    each has its own, however rare it is. Only the order of the values matters, not their scale.
     """
-    counted = (
-        stack_numbers(df, columns, "name")
-        .groupBy("name", _first_interval(F.col("value")))
-        .agg(F.min("value"), F.max("value"), F.count("*"))
-        .collect()
-    )
+    counts = stack_numbers(df, columns, "name").groupBy("name", "value").count()
+    with Scratch(df.sparkSession) as scratch, cached(counts):
 
-    def cuts(column: str) -> list[float]:
-        counts = sorted(row[2:] for row in counted if row.name == column)
-        n, levels = sum(size for _, _, size in counts), [i / n_bins for i in range(1, n_bins)]
-        found = {_holding(int(level * n), counts, 0) for level in levels if n}
-        if len(found) < n_bins // 2 and any(at.lo < at.hi for at in found):
-            return exact_quantiles(df, column, levels)
-        return [at.lo for at in found]
+        def by_column(aggregate: Column) -> Column:
+            found = dict(counts.groupBy("name").agg(aggregate).collect())
+            return F.coalesce(*(F.when(F.col("name") == c, found.get(c, 1)) for c in columns))
 
-    return {column: sorted(set(cuts(column))) for column in columns}
+        weight = F.least("count", F.greatest(F.floor(by_column(F.count("*")) / n_bins), F.lit(1)))
+        before, whole = F.col("before"), by_column(F.sum(weight))
+        ranked = with_running_total(counts, "before", weight, ["value"], scratch, by=["name"])
+        # A value begins a bin if its stretch of the total weight holds a multiple of the bin size.
+        to_next_bin = F.pmod(-before * n_bins, whole)
+        edges = ranked.where((before > 0) & (to_next_bin < weight * n_bins)).collect()
+    return {name: sorted(edge.value for edge in edges if edge.name == name) for name in columns}
 
 
 def approx_quantiles(
@@ -147,23 +148,24 @@ def approx_quantiles(
     percents: Sequence[int] = (20, 25, 50, 75),
     rank_error: float = 0.0005,
 ) -> DataFrame:
-    """Estimates for several columns in one pass: ``column_name, pct, n, estimate``."""
-    levels = [percent / 100 for percent in percents]
-
-    def sketch(column: str) -> Column:
-        value = F.when(is_finite(column), F.col(column).cast("double"))
-        estimates = F.percentile_approx(value, levels, math.ceil(1 / rank_error))
-        return F.struct(
-            F.lit(column).alias("column_name"),
-            F.count(value).alias("n"),
-            F.map_from_arrays(F.lit(list(percents)), estimates).alias("estimates"),
-        )
+    """Estimates for several columns in one pass: ``column_name, pct, n, estimate``.
 
-    return (
-        df.agg(F.array([sketch(column) for column in columns]).alias("sketches"))
-        .select(F.inline("sketches"))
-        .select("column_name", "n", F.explode("estimates").alias("pct", "estimate"))
+    Each task makes a KLL sketch, and these are merged in two levels. With a confidence of 99%, the
+    rank of an estimate is off by at most the share ``rank_error``.
+    """
+    size = min(math.ceil((2.3 / rank_error) ** 1.03), 65_535)
+    values = stack_numbers(df, columns, "column_name").withColumn("group", sketch_group())
+    groups = values.groupBy("column_name", "group").agg(
+        F.count("*").alias("n"), F.kll_sketch_agg_double("value", size).alias("sketch")
+    )
+    merged = groups.groupBy("column_name").agg(
+        F.sum("n").alias("n"), F.kll_merge_agg_double("sketch").alias("sketch")
+    )
+    levels = F.lit([percent / 100 for percent in percents])
+    estimates = F.map_from_arrays(
+        F.lit(list(percents)), F.kll_sketch_get_quantile_double("sketch", levels)
     )
+    return merged.select("column_name", "n", F.explode(estimates).alias("pct", "estimate"))
 
 
 def below_quantile(df: DataFrame, column: str, level: float = 0.2) -> DataFrame:

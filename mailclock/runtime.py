@@ -11,9 +11,11 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MAX_CONCURRENT_ACTIONS = 8
+SKETCHES_PER_MERGE = 1024
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -67,6 +69,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def sketch_group() -> Column:
+    """A number shared by neighbouring tasks, so that no one task has to merge the sketches of all."""
+    return F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

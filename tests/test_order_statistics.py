@@ -54,6 +54,14 @@ def test_cut_points_fill_bins_evenly_however_rows_are_stored(spark):
         assert np.bincount(np.digitize(values, cuts[name])) == pytest.approx([2500] * 8, rel=0.05)
 
 
+def test_cut_points_keep_rare_values_and_ignore_a_shift(spark):
+    x = COLUMNS["normal"]
+    df = local_table(spark, x=x, shifted=x + 10, code=[0] * (len(x) - 3) + [1, 7, 99], same=0 * x)
+    cuts = cut_points(df, df.columns, 64)
+    assert len(cuts["x"]) == 63 and cuts["shifted"] == [edge + 10 for edge in cuts["x"]]
+    assert (cuts["code"], cuts["same"]) == ([1, 7, 99], [])
+
+
 def test_weights_count_as_repeated_rows(spark):
     values, weights = _RANDOM.normal(size=500), _RANDOM.integers(0, 30, 500)
     found = exact_quantiles(local_table(spark, x=values, n=weights), "x", [0, 0.3, 0.5, 1], "n")
