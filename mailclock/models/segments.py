@@ -11,7 +11,7 @@ from mailclock.operators.emails import daytime_opens
 from mailclock.operators.quantiles import quantile_bin
 from mailclock.operators.sampling import train_rows
 from mailclock.operators.summaries import total, value_counts
-from mailclock.operators.waits import sweep_send_minutes
+from mailclock.operators.waits import reading_habits, sweep_send_minutes
 from mailclock.schema import SPLITS
 
 SEGMENT = ["x3", "x2_half"]
@@ -20,7 +20,8 @@ SEGMENT = ["x3", "x2_half"]
 def best_minute_by_segment(emails: DataFrame) -> DataFrame:
     """Each segment's send minute with the lowest mean wait on train, and that wait on test."""
     segmented = emails.withColumn("x2_half", quantile_bin(train_rows(emails), "x2", 2))
-    sweep = sweep_send_minutes(segmented, ["split", *SEGMENT])
+    groups = ["split", *SEGMENT]
+    sweep = sweep_send_minutes(reading_habits(segmented, groups), groups)
     of = {split: F.col("split") == split for split in SPLITS}
     minutes = sweep.groupBy(*SEGMENT, "send_minute").agg(
         *(total(F.when(of[s], F.col("n_customers"))).alias(f"{s}_customers") for s in SPLITS),

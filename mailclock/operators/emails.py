@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +17,21 @@ from mailclock.functions.clock import (
     wrapped_delay,
 )
 from mailclock.functions.features import all_finite
-from mailclock.operators.reshape import clock_cells, unpivot_pairs
+from mailclock.operators.columns import pin_column
+from mailclock.operators.reshape import clock_cells, unpivot_pairs, with_clock_arrays
 from mailclock.schema import FEATURES
 
 # An e-mail opened in less than this many minutes was opened at once.
 FAST_MINUTES = 60
 
 
+class Hours(NamedTuple):
+    """The hours of the day from ``start`` up to, but without, ``end``."""
+
+    start: int = 7
+    end: int = 24
+
+
 def complete_customers(history: DataFrame) -> DataFrame:
     """The customers whose features and number of e-mails are all finite; ``m`` is ``n_sent``."""
     return history.where(all_finite([*FEATURES, "m"])).withColumnRenamed("m", "n_sent")
@@ -80,6 +90,36 @@ def valid_emails(history: DataFrame) -> DataFrame:
     return drop_invalid_opens(readable_emails(history))
 
 
+def nested_emails(history: DataFrame, keep_negative: Column | bool = False) -> DataFrame:
+    """One row per complete customer, with the parallel arrays ``slots`` and ``emails``.
+
+    An e-mail has ``sent_minute``, ``open_minute`` and ``open_hour``. It is null if a clock is not
+    readable, or if its open hour is negative and ``keep_negative`` does not hold. Whatever is wanted
+    per customer can be worked out inside such a row, without a shuffle and also on a stream.
+    """
+
+    def parse(sent: Column, opened: Column) -> Column:
+        hour = clock_hour(opened, checked=True)
+        usable = is_readable(opened) & is_readable(sent) & ((hour >= 0) | keep_negative)
+        times = F.struct(
+            clock_minute(sent, checked=True).alias("sent_minute"),
+            clock_minute(opened, checked=True).alias("open_minute"),
+            hour.alias("open_hour"),
+        )
+        return F.when(usable, times)
+
+    customers = complete_customers(history)
+    arrays = with_clock_arrays(customers, customer_columns(customers))
+    return arrays.withColumn("emails", F.zip_with("sends", "opens", parse)).drop("sends", "opens")
+
+
+def history_habits(history: DataFrame) -> DataFrame:
+    """The sorted, distinct ``minutes`` of each customer's valid opens, if there are any."""
+    minutes = F.sort_array(F.array_distinct(F.array_compact("emails.open_minute")))
+    habits = nested_emails(history).select("customer_id", minutes.alias("minutes"))
+    return pin_column(habits, "minutes").where("size(minutes) > 0")
+
+
 def same_day_opens(emails: DataFrame) -> DataFrame:
     """The e-mails opened on the day they were sent."""
     return emails.where("same_day")
@@ -90,9 +130,15 @@ def fast_opens(emails: DataFrame, within: int = FAST_MINUTES) -> DataFrame:
     return emails.where(F.col("delay") < within)
 
 
-def daytime_opens(emails: DataFrame) -> DataFrame:
-    """The e-mails opened from 07:00 until midnight; night opens are too few to plan for."""
-    return emails.where(F.col("open_block") > NIGHT)
+def daytime_opens(emails: DataFrame, hours: Hours | None = None) -> DataFrame:
+    """The e-mails opened from 07:00 until midnight; night opens are too few to plan for.
+
+    Other ``hours`` go by ``open_hour``, or by ``open_minute`` where the rows have no hour.
+    """
+    if hours is None:
+        return emails.where(F.col("open_block") > NIGHT)
+    hour = F.expr("open_hour" if "open_hour" in emails.columns else "floor(open_minute / 60)")
+    return emails.where((hour >= hours.start) & (hour < hours.end))
 
 
 def habitual_daytime_opens(labelled: DataFrame) -> DataFrame:

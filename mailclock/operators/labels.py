@@ -11,17 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailclock.functions.clock import (
-    BLOCKS,
-    clock_hour,
-    clock_minute,
-    day_block,
-    is_readable,
-    wrapped_delay,
-)
+from mailclock.functions.clock import BLOCKS, day_block, wrapped_delay
 from mailclock.operators.columns import pin_column
-from mailclock.operators.emails import FAST_MINUTES, complete_customers, customer_columns
-from mailclock.operators.reshape import with_clock_arrays
+from mailclock.operators.emails import FAST_MINUTES, nested_emails
 from mailclock.operators.summaries import total
 
 BLOCK_COLUMNS = tuple(f"block_{block}" for block in BLOCKS)
@@ -56,75 +48,94 @@ def _how_many(conditions: Sequence[Column]) -> Column:
     return sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))
 
 
-def label_customers(
+def count_fast_opens(
     emails: DataFrame,
     rule: ResponderRule = DEFAULT_RULE,
     carry: Sequence[str] = (),
     also: Sequence[Column] = (),
+    weight: Column | int = 1,
 ) -> DataFrame:
-    """One row per customer with the label and the counts behind it, in a single aggregation.
+    """Per customer, ``n_emails`` and the fast opens per block in ``block_0`` to ``block_2``.
 
-    ``block_0`` to ``block_2`` count the fast opens per block. ``carry`` names customer attributes
-    to keep, and ``also`` adds aggregates. All counts are combined before the shuffle, so a
-    customer's size does not matter.
+    A row counts ``weight`` times. ``carry`` names customer attributes to keep, and ``also`` adds
+    aggregates. All counts are combined before the shuffle, so a customer's size does not matter.
     """
     fast_block = F.when(F.col("delay") < rule.within, F.col("open_block"))
-    counts = emails.groupBy("customer_id", *carry).agg(
-        F.count("*").alias("n_emails"),
-        F.count(fast_block).alias("n_fast"),
-        *(F.count_if(fast_block == b).alias(name) for b, name in zip(BLOCKS, BLOCK_COLUMNS)),
+    return emails.groupBy("customer_id", *carry).agg(
+        total(F.lit(weight)).alias("n_emails"),
+        *(total(F.when(fast_block == b, weight)).alias(c) for b, c in zip(BLOCKS, BLOCK_COLUMNS)),
         *also,
     )
-    n_emails, n_fast = F.col("n_emails"), F.col("n_fast")
+
+
+def with_label(counts: DataFrame, rule: ResponderRule = DEFAULT_RULE) -> DataFrame:
+    """Add the label, and the figures behind it, to the counts of :func:`count_fast_opens`."""
+    n_emails, n_fast = F.col("n_emails"), F.expr(" + ".join(BLOCK_COLUMNS))
     n_fast_blocks = _how_many([F.col(name) > 0 for name in BLOCK_COLUMNS])
     return counts.withColumns(
         {
-            "fast_rate": n_fast / n_emails,
+            "n_fast": n_fast,
+            "fast_rate": F.try_divide(n_fast, n_emails),
             "n_fast_blocks": n_fast_blocks,
             "fast_responder": rule.label(n_emails, n_fast, n_fast_blocks),
         }
     )
 
 
-def label_history(
-    history: DataFrame, rule: ResponderRule = DEFAULT_RULE, keep_negative: Column | bool = False
+def label_customers(
+    emails: DataFrame,
+    rule: ResponderRule = DEFAULT_RULE,
+    carry: Sequence[str] = (),
+    also: Sequence[Column] = (),
 ) -> DataFrame:
-    """One timed row per valid e-mail of a wide history, with its customer's ``fast_responder``.
+    """One row per customer with the label and the counts behind it, in a single aggregation."""
+    return with_label(count_fast_opens(emails, rule, carry, also), rule)
 
-    A wide row holds all of a customer's e-mails, so the label is worked out inside the row before
-    it is unfolded. That needs no shuffle and no state, and works the same on a stream. Customers
-    for whom ``keep_negative`` holds keep their negative open hours, also for the label.
-    """
 
-    def parse(sent: Column, opened: Column) -> Column:
-        hour = clock_hour(opened, checked=True)
-        usable = is_readable(opened) & is_readable(sent) & ((hour >= 0) | keep_negative)
-        times = F.struct(
-            clock_minute(sent, checked=True).alias("sent_minute"),
-            clock_minute(opened, checked=True).alias("open_minute"),
-            hour.alias("open_hour"),
-        )
-        return F.when(usable, times)
+def _delay(email: Column) -> Column:
+    return wrapped_delay(email["sent_minute"], email["open_minute"])
+
 
-    def delay(email: Column) -> Column:
-        return wrapped_delay(email["sent_minute"], email["open_minute"])
+def _fast_blocks(emails: str, rule: ResponderRule) -> Column:
+    """The block of each fast open in an array of e-mails."""
+    fast = F.filter(emails, lambda email: _delay(email) < rule.within)
+    return F.transform(fast, lambda email: day_block(email["open_hour"]))
 
-    def block(email: Column) -> Column:
-        return day_block(email["open_hour"])
 
-    customers = complete_customers(history)
-    ids = customer_columns(customers)
-    fast_blocks = F.transform(F.filter("emails", lambda email: delay(email) < rule.within), block)
-    label = rule.label(
-        F.size(F.array_compact("emails")),
-        F.size("fast_blocks"),
-        F.size(F.array_distinct("fast_blocks")),
+def label_history_customers(history: DataFrame, rule: ResponderRule = DEFAULT_RULE) -> DataFrame:
+    """:func:`label_customers` of a wide history's valid e-mails, without a shuffle."""
+    valid = nested_emails(history).select("customer_id", F.array_compact("emails").alias("emails"))
+    mailed = pin_column(valid, "emails").where("size(emails) > 0")
+    counts = mailed.withColumn("fast_blocks", _fast_blocks("emails", rule)).selectExpr(
+        "customer_id",
+        "bigint(size(emails)) AS n_emails",
+        *(f"bigint(size(filter(fast_blocks, b -> b = {b}))) AS block_{b}" for b in BLOCKS),
     )
-    email = F.col("email")
+    return with_label(counts, rule)
+
+
+def label_history(
+    history: DataFrame,
+    rule: ResponderRule = DEFAULT_RULE,
+    keep_negative: Column | bool = False,
+    list_dropped: bool = False,
+) -> DataFrame:
+    """One timed row per valid e-mail of a wide history, with its customer's ``fast_responder``.
+
+    The label is worked out inside the wide row before it is unfolded. Customers for whom
+    ``keep_negative`` holds keep their negative open hours, also for the label. With
+    ``list_dropped``, those of the others are listed too, but have a null label and count for none.
+    """
+
+    def is_kept(email: Column) -> Column:
+        return email.isNotNull() & ((email["open_hour"] >= 0) | keep_negative)
+
+    customers, email = nested_emails(history, list_dropped or keep_negative), F.col("email")
+    ids = customers.drop("slots", "emails").columns
+    label = rule.label(F.size("kept"), F.size("fast_blocks"), F.size(F.array_distinct("fast_blocks")))
     return (
-        with_clock_arrays(customers, ids)
-        .withColumn("emails", F.zip_with("sends", "opens", parse))
-        .withColumn("fast_blocks", fast_blocks)
+        customers.withColumn("kept", F.filter("emails", is_kept))
+        .withColumn("fast_blocks", _fast_blocks("kept", rule))
         .withColumn("fast_responder", label)
         .transform(pin_column, "fast_responder")
         .selectExpr(*ids, "fast_responder", "slots", "posexplode_outer(emails) AS (place, email)")
@@ -133,10 +144,10 @@ def label_history(
             *ids,
             F.expr("slots[place] AS slot"),
             "email.*",
-            delay(email).alias("delay"),
+            _delay(email).alias("delay"),
             (email["open_minute"] >= email["sent_minute"]).alias("same_day"),
-            block(email).alias("open_block"),
-            "fast_responder",
+            day_block(email["open_hour"]).alias("open_block"),
+            F.when(is_kept(email), F.col("fast_responder")).alias("fast_responder"),
         )
     )
 

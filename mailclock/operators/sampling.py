@@ -59,19 +59,30 @@ def train_size(n_customers: int, train_share: float = TRAIN_SHARE) -> int:
     return math.floor(Fraction(str(train_share)) * n_customers)
 
 
-def with_split(
+def split_of(
     customers: DataFrame,
     key: str = "customer_id",
     train_share: float = TRAIN_SHARE,
     seed: int = SEED,
-) -> DataFrame:
-    """Add ``split``: train for exactly ``floor(train_share * n)`` customers, test for the rest.
+) -> Column:
+    """Train for exactly ``floor(train_share * n)`` customers, and test for the rest.
 
-    The table must have one row per customer, so that nobody's e-mails end up on both sides.
+    The table must have one row per customer. The result is an expression of ``key`` alone, so it
+    also splits their e-mails without a join, and nobody's end up on both sides.
     """
     draw = uniform("split", key, seed=seed)
     in_train = among_smallest(customers, draw, [key], lambda n: train_size(n, train_share))
-    return customers.withColumn("split", F.when(in_train, TRAIN).otherwise(TEST))
+    return F.when(in_train, TRAIN).otherwise(TEST)
+
+
+def with_split(
+    customers: DataFrame,
+    key: str = "customer_id",
+    train_share: float = TRAIN_SHARE,
+    seed: int = SEED,
+) -> DataFrame:
+    """Add ``split`` by :func:`split_of`."""
+    return customers.withColumn("split", split_of(customers, key, train_share, seed))
 
 
 def train_rows(df: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from mailclock.functions.loss import LATE_PENALTY, asymmetric_grad_hess, asymmet
 from mailclock.operators.emails import daytime_opens
 from mailclock.operators.joins import enrich, hot_keys
 from mailclock.operators.logs import customer_opens, first_opens
-from mailclock.operators.waits import wait_metrics
+from mailclock.operators.waits import reading_habits, shortest_wait, wait_metrics
 
 PLAN_KEY = ["policy", "customer_id"]
 
@@ -34,15 +34,13 @@ def current_plans(revisions: DataFrame) -> DataFrame:
 
 def open_minutes(opens: DataFrame) -> DataFrame:
     """The set of ``minutes`` at which each customer has opened; clock text bounds its size."""
-    minutes = F.collect_set("open_minute").alias("minutes")
-    return customer_opens(opens).groupBy("customer_id").agg(minutes)
+    return reading_habits(customer_opens(opens))
 
 
 def plan_residuals(plans: DataFrame, minutes: DataFrame) -> DataFrame:
     """Each plan's shortest wait until one of its customer's :func:`open_minutes`."""
-    waits = F.transform("minutes", lambda minute: wait_minutes(minute, F.col("prediction")))
-    paired = plans.join(minutes, "customer_id")
-    return paired.select(*PLAN_KEY, "prediction", F.array_min(waits).alias("residual"))
+    residual = shortest_wait(F.col("prediction")).alias("residual")
+    return plans.join(minutes, "customer_id").select(*PLAN_KEY, "prediction", residual)
 
 
 def _planned_emails(plans: DataFrame, opens: DataFrame) -> DataFrame:

@@ -12,13 +12,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailclock.functions.clock import MINUTES_PER_DAY, SLACK_MINUTES, wait_minutes
-from mailclock.operators.ordering import with_row_id
 from mailclock.operators.summaries import fill_gaps, total
 
 # Reports give the percentage of waits under one and two hours, and over eight.
 SHORT_WAITS = (60, 120)
 LONG_WAIT = 480
 
+_BANDS = {
+    **{f"under_{limit}": f"residual < {limit}" for limit in SHORT_WAITS},
+    f"over_{LONG_WAIT}": f"residual > {LONG_WAIT}",
+}
+WAIT_SUMS = ("minutes", "squares", *_BANDS)
+
 
 def shortest_waits(
     scored: DataFrame, by: Sequence[str] = (), slack: int = SLACK_MINUTES
@@ -28,6 +33,33 @@ def shortest_waits(
     return scored.groupBy(*by, "customer_id").agg(F.min(wait).alias("residual"))
 
 
+def shortest_wait(prediction: Column) -> Column:
+    """The residual of a row that holds all the ``minutes`` at which its customer has opened."""
+    return F.array_min(F.transform("minutes", lambda minute: wait_minutes(minute, prediction)))
+
+
+def wait_sums(
+    residuals: DataFrame, by: Sequence[str], weight: Column, also: Sequence[Column] = ()
+) -> DataFrame:
+    """``n_customers`` and :data:`WAIT_SUMS`, which add up over parts of the residuals."""
+    wait = F.col("residual").cast("double")
+    return residuals.groupBy(*by).agg(
+        total(weight).alias("n_customers"),
+        *also,
+        F.sum(weight * wait).alias("minutes"),
+        F.sum(weight * wait * wait).alias("squares"),
+        *(total(F.when(F.expr(holds), weight)).alias(band) for band, holds in _BANDS.items()),
+    )
+
+
+def with_wait_metrics(sums: DataFrame) -> DataFrame:
+    """Add the mean, the root mean square and the percentages that follow from :func:`wait_sums`."""
+    n = F.nullifzero("n_customers")
+    # Sums that have been corrected may round to just under 0.
+    means = {"mae": F.col("minutes") / n, "rmse": F.sqrt(F.abs(F.col("squares") / n))}
+    return sums.withColumns(means | {f"pct_{band}": 100 * F.col(band) / n for band in _BANDS})
+
+
 def wait_metrics(
     residuals: DataFrame,
     by: Sequence[str] = (),
@@ -38,38 +70,30 @@ def wait_metrics(
 
     ``also`` adds aggregates of the caller's to the same pass.
     """
-    wait = F.col("residual")
-
-    def percent(condition: Column) -> Column:
-        return F.avg(condition.cast("int") * 100)
-
-    return residuals.groupBy(*by).agg(
-        F.count("*").alias(counted),
-        *also,
-        F.avg(wait).alias("mae"),
-        F.sqrt(F.avg(wait * wait)).alias("rmse"),
-        *(percent(wait < limit).alias(f"pct_under_{limit}") for limit in SHORT_WAITS),
-        percent(wait > LONG_WAIT).alias(f"pct_over_{LONG_WAIT}"),
-    )
+    metrics = with_wait_metrics(wait_sums(residuals, by, F.lit(1), also))
+    return metrics.drop(*WAIT_SUMS).withColumnRenamed("n_customers", counted)
 
 
 def rank_policies(metrics: DataFrame) -> DataFrame:
     """Add ``mae_rank`` to a table of one row per policy; ties go by name."""
     # Rounding keeps the order of a floating-point sum from deciding between equal policies.
-    ranked = with_row_id(metrics, [F.round("mae", 9), "policy"], "mae_rank")
-    return ranked.select(*metrics.columns, F.col("mae_rank").cast("int"))
+    best_first = Window.orderBy(F.round("mae", 9), "policy")
+    return metrics.withColumn("mae_rank", F.row_number().over(best_first))
+
+
+def reading_habits(opens: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The sorted, distinct ``minutes`` at which each customer has opened; clock text bounds them."""
+    minutes = F.sort_array(F.collect_set("open_minute")).alias("minutes")
+    return opens.groupBy(*by, "customer_id").agg(minutes)
 
 
-def _reading_spans(opens: DataFrame, by: Sequence[str]) -> DataFrame:
+def _reading_spans(habits: DataFrame, by: Sequence[str]) -> DataFrame:
     """Cut each customer's day into spans: sent in ``[start, stop)``, an e-mail is read at ``read``.
 
     Every distinct open minute ends one span. After the last comes tomorrow's earliest, which also
     takes the place of an impossibly late open such as 99:00.
     """
-    minute = F.col("open_minute").cast("long")
-    habits = opens.groupBy(*by, "customer_id").agg(
-        F.sort_array(F.collect_set(minute)).alias("minutes")
-    )
+    habits = habits.withColumn("minutes", F.col("minutes").cast("array<long>"))
     minutes, place = F.col("minutes"), F.col("place")
     previous, upcoming = F.get(minutes, place - 1), F.get(minutes, place)
     return (
@@ -84,9 +108,11 @@ def _reading_spans(opens: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def sweep_send_minutes(opens: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def sweep_send_minutes(habits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The wait metrics of sending everything at minute 0, at minute 1, ... at minute 1439.
 
+    ``habits`` has the form of :func:`reading_habits`.
+
     Trying each minute on each customer would multiply the input by 1,440. A customer's wait only
     falls by one per minute until it jumps at their next open, so each span records what it adds to
     the sums where it begins and takes back where it ends. Running totals over the day do the rest.
@@ -104,7 +130,7 @@ def sweep_send_minutes(opens: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     minute = F.col("send_minute")
     turning_points = F.array_distinct(F.array(stop, *(since for since, _ in sums.values())))
     changes = (
-        _reading_spans(opens, by)
+        _reading_spans(habits, by)
         .withColumn("send_minute", F.explode(turning_points))
         .where((minute <= stop) & (minute < MINUTES_PER_DAY))
         .groupBy(*by, minute.cast("int").alias("send_minute"))

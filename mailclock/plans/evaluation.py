@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mailclock.functions.clock import SLACK_MINUTES
 from mailclock.models.segments import best_minute_by_segment
 from mailclock.operators.charts import predicted_hours
+from mailclock.operators.emails import history_habits
 from mailclock.operators.schedules import (
     current_plans,
     email_wait_metrics,
@@ -17,12 +18,12 @@ from mailclock.operators.schedules import (
 )
 from mailclock.operators.waits import (
     rank_policies,
-    shortest_waits,
+    shortest_wait,
     sweep_send_minutes,
     wait_metrics,
     with_best_minute,
 )
-from mailclock.plans.inputs import read_emails, read_labelled
+from mailclock.plans.inputs import read_history, read_labelled
 from mailclock.runtime import checkpointed
 from mailclock.sources.tables import read_table
 
@@ -35,14 +36,13 @@ def fixed_time_policy_metrics(
     spark: SparkSession, data_dir: str, send_minute: int = 8 * 60
 ) -> DataFrame:
     """If everyone is mailed at 08:00, how soon do customers open?"""
-    prediction = F.lit(send_minute + SLACK_MINUTES)
-    emails = read_emails(spark, data_dir).withColumn("prediction", prediction)
-    return wait_metrics(shortest_waits(emails))
+    residual = shortest_wait(F.lit(send_minute + SLACK_MINUTES)).alias("residual")
+    return wait_metrics(history_habits(read_history(spark, data_dir)).select(residual))
 
 
 def send_time_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every minute of the day as the one send time for all customers, with the best marked."""
-    return with_best_minute(sweep_send_minutes(read_emails(spark, data_dir)))
+    return with_best_minute(sweep_send_minutes(history_habits(read_history(spark, data_dir))))
 
 
 def best_send_time_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from mailclock.operators.emails import fast_opens, habitual_daytime_opens
 from mailclock.operators.labels import (
     fast_block_matrix,
     funnel,
-    label_customers,
     label_history,
+    label_history_customers,
     threshold_sweep,
 )
 from mailclock.operators.summaries import block_shares
@@ -20,19 +20,19 @@ from mailclock.plans.inputs import read_emails, read_history, read_labelled
 
 def fast_responder_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the customers who open e-mails at once, at different times of day."""
-    return label_customers(read_emails(spark, data_dir)).select(
+    return label_history_customers(read_history(spark, data_dir)).select(
         "customer_id", "n_emails", "n_fast", "fast_rate", "n_fast_blocks", "fast_responder"
     )
 
 
 def fast_open_block_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """For customers who mostly open fast, their fast opens in each block of the day."""
-    return fast_block_matrix(label_customers(read_emails(spark, data_dir)))
+    return fast_block_matrix(label_history_customers(read_history(spark, data_dir)))
 
 
 def label_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers are left after each condition of the fast-responder label."""
-    return funnel(label_customers(read_emails(spark, data_dir)))
+    return funnel(label_history_customers(read_history(spark, data_dir)))
 
 
 def label_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

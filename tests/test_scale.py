@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from mailclock.jobs.preparation import label_splits
 from mailclock.operators import joins
 from mailclock.operators.logs import widen_logs
+from mailclock.operators.quantiles import approx_quantiles
 from mailclock.operators.sampling import with_split
-from mailclock.plans import labels, preparation, quality
+from mailclock.plans import evaluation, labels, preparation, quality
 from mailclock.plans.inputs import read_history, read_logs
 from mailclock.runtime import cached, shared_folder
+from mailclock.sources.files import matching_paths
+from mailclock.sources.scratch import Scratch, stored
 from tests.helpers import assert_same_table, physical_plan
 
 
@@ -69,6 +72,28 @@ def test_preparation_does_not_shuffle_the_history(spark, small_dir):
     assert "Exchange" not in physical_plan(prepared) + physical_plan(timed)
 
 
+def test_figures_per_customer_are_worked_out_inside_the_wide_row(spark, small_dir):
+    assert "Exchange" not in physical_plan(labels.fast_responder_labels(spark, small_dir))
+    queries = (labels.fast_open_block_matrix, labels.label_funnel)
+    for query in (*queries, evaluation.fixed_time_policy_metrics, evaluation.send_time_sweep):
+        plan = physical_plan(query(spark, small_dir))
+        assert "hashpartitioning(customer_id" not in plan and plan.count("zip_with(") == 1
+
+
+def test_sketches_of_many_tasks_are_merged_in_two_levels(skewed, monkeypatch):
+    monkeypatch.setattr("mailclock.runtime.SKETCHES_PER_MERGE", 2)
+    assert joins.hot_keys(skewed, "key") == [0]
+    [median] = approx_quantiles(skewed, ["id"], [50]).collect()
+    assert (median.n, median.estimate) == (60_000, pytest.approx(30_000, abs=60))
+
+
+def test_scratch_tables_are_removed_and_stored_ones_stay(spark):
+    with Scratch(spark) as scratch:
+        passing = scratch.store(spark.range(3))
+        lasting, [file, *_] = stored(passing), passing.inputFiles()
+    assert lasting.count() == 3 and not matching_paths(spark, file)
+
+
 def test_scans_read_only_what_a_query_needs(spark, small_dir):
     assert "ReadSchema: struct<customer_id:bigint>" in physical_plan(
         preparation.split_customers(spark, small_dir)
