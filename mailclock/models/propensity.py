@@ -7,17 +7,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailclock.functions.features import in_levels
+from mailclock.models.logistic import fit_logistic
 from mailclock.models.stages import FittedModel, Learner
 from mailclock.operators.ranking import accuracy, roc_auc
 from mailclock.operators.sampling import train_rows
-from mailclock.runtime import checkpointed, local_table
+from mailclock.runtime import cached, local_table
+
+# A value of x1 is extreme if it lies this many ranges of the middle 80% from the median.
+_FENCE = 100
 
 
 def customer_cases(emails: DataFrame, also: Sequence[str] = ()) -> DataFrame:
@@ -63,29 +66,32 @@ class PropensityModel(FittedModel):
 class PropensityClassifier(Learner):
     """Unpenalised logistic regression of ``fast_responder`` on ``x1`` and ``x3_flag``.
 
-    It is fitted on e-mail rows but counts each customer once. With three coefficients, MLlib's
-    reweighted least squares reaches the exact maximum in about seven passes.
+    It is fitted on e-mail rows but counts each customer once. If the maximum of the likelihood is
+    not reached, it raises ``ArithmeticError`` rather than return other weights.
     """
 
-    max_iterations: int = 40
-    tolerance: float = 1e-9
+    max_iterations: int = 100
+    tolerance: float = 1e-12
 
     def _fit(self, dataset: DataFrame) -> PropensityModel:
-        features = ["x1", "x3_flag"]
-        regression = GeneralizedLinearRegression(
-            family="binomial",
-            labelCol="fast_responder",
-            maxIter=self.max_iterations,
-            tol=self.tolerance,
-        )
-        assembler = VectorAssembler(inputCols=features, outputCol="features")
-        weights = [0.0] * (1 + len(features))
-        cases = assembler.transform(customer_cases(dataset)).select("features", "fast_responder")
-        cases = checkpointed(cases)
-        if n_cases := cases.count():
-            fitted = regression.fit(cases)
-            weights = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
-        return PropensityModel(dict(zip(["intercept", *features], weights)), n_cases)
+        with cached(customer_cases(dataset).select("x1", "x3_flag", "fast_responder")) as cases:
+            summary = "percentile_approx(x1, array(0, 0.1, 0.5, 0.9, 1), 100)"
+            n_cases, quantiles = cases.selectExpr("count(*)", summary).first()
+            weights = self._weights(cases, quantiles) if n_cases else [0.0] * 3
+        return PropensityModel(dict(zip(["intercept", "x1", "x3_flag"], weights)), n_cases)
+
+    def _weights(self, cases: DataFrame, quantiles: Sequence[float]) -> list[float]:
+        lowest, low, centre, high, highest = quantiles
+        spread = high - low or 1.0
+        x1 = f"((x1 - {centre!r}D) / {spread!r}D)"
+        fit = partial(fit_logistic, cases, "fast_responder", self.max_iterations, self.tolerance)
+        # One extreme value can hold Newton's steps back for hundreds of passes. A first fit with such
+        # values drawn in lands where they no longer matter, provided that they follow the trend.
+        weights = fit(["1D", f"greatest(-{_FENCE}, least({x1}, {_FENCE}))", "x3_flag"])
+        if max(highest - centre, centre - lowest) > _FENCE * spread:
+            weights = fit(["1D", x1, "x3_flag"], hint=weights)
+        intercept, slope, flag = weights.tolist()
+        return [intercept - slope * centre / spread, slope / spread, flag]
 
 
 def with_propensity(emails: DataFrame) -> DataFrame:
