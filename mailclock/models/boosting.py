@@ -2,12 +2,14 @@
 
 The training rows are read twice, for the grid and for the counts per cell and label. Each tree
 then costs one Spark aggregation over those counts, in which the loss is a column expression.
-Several settings, and several training sets, share these aggregations.
+Several settings, and several training sets, share these aggregations. Three sums per occupied cell
+come back from each, and the two usual features have at most 255 * 255 cells.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -16,27 +18,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailclock.functions.draws import SEED, uniform
 from mailclock.functions.loss import LATE_PENALTY, Objective, asymmetric_objective
 from mailclock.models.ensemble import TreeEnsembleModel
-from mailclock.models.grid import FeatureGrid, count_cells, look_up
+from mailclock.models.grid import MAX_BINS, FeatureGrid, count_cells
 from mailclock.models.stages import Learner
 from mailclock.models.trees import TreeLimits, grow_tree
-from mailclock.runtime import cached
+from mailclock.runtime import cached, local_table
 
 TIMING_FEATURES = ("x2", "fast_prob")
 
-# One list of models per training set, with one model per variant.
-Models = list[list[TreeEnsembleModel]]
+_CELLS_PER_PAGE = 512
 
 
 @dataclass(eq=False)
 class AsymmetricBoostingRegressor(Learner):
     """Newton boosting of the open minute under the asymmetric loss.
 
-    ``objective`` replaces that loss by the user's own. ``subsample`` is the share of the counts
-    per cell and label that each tree sees. With ``progress_dir``, the model is saved there after
-    every tree, and a later fit on the same rows and settings goes on from the last one saved.
+    ``objective`` replaces that loss by the user's own. With ``progress_dir``, the model is saved
+    there after every tree, and a later fit on the same rows goes on from the last one saved. It
+    refuses to if any setting but the number of trees has changed.
     """
 
     features: Sequence[str] = TIMING_FEATURES
@@ -46,13 +46,26 @@ class AsymmetricBoostingRegressor(Learner):
     penalty: float = LATE_PENALTY
     objective: Objective | None = None
     init: float = 0.0
-    subsample: float = 1.0
     max_leaves: int = 32
     min_leaf_rows: int = 20
-    max_bins: int = 64
-    seed: int = SEED
+    max_bins: int = MAX_BINS
     progress_dir: str | None = None
 
+    def derivatives(self, actual: Column, prediction: Column) -> tuple[Column, Column]:
+        """The gradient and the hessian of the loss."""
+        return (self.objective or asymmetric_objective(self.penalty))(actual, prediction)
+
+    def settings(self) -> dict:
+        """What decides the next tree, in JSON's types."""
+        plain = ("label", "rate", "penalty", "init", "max_leaves", "min_leaf_rows", "max_bins")
+        loss = [str(part) for part in self.derivatives(F.col("actual"), F.col("prediction"))]
+        values = {name: getattr(self, name) for name in plain}
+        return {"features": list(self.features), "loss": loss, **values}
+
+    def start(self, grid: FeatureGrid) -> TreeEnsembleModel:
+        """The model before its first tree."""
+        return TreeEnsembleModel(grid, [], self.init, self.settings())
+
     def fit_variants(self, dataset: DataFrame, changes: Sequence[dict]) -> list[TreeEnsembleModel]:
         """One model per set of changed settings, for little more than the cost of one.
 
@@ -60,7 +73,8 @@ class AsymmetricBoostingRegressor(Learner):
         """
         grid = FeatureGrid.fit(dataset, self.features, self.max_bins)
         variants = [replace(self, **change) for change in changes]
-        [models] = boost(count_cells(grid.with_cell(dataset), self.label), grid, variants)
+        models = [variant.start(grid) for variant in variants]
+        boost(count_cells(grid.with_cell(dataset), self.label), variants, [models])
         return models
 
     def _fit(self, dataset: DataFrame) -> TreeEnsembleModel:
@@ -69,73 +83,75 @@ class AsymmetricBoostingRegressor(Learner):
 
         spark = dataset.sparkSession
         model = TreeEnsembleModel.load_latest(spark, self.progress_dir)
-        if model is None:
-            grid = FeatureGrid.fit(dataset, self.features, self.max_bins)
-            model = TreeEnsembleModel(grid, [], self.init)
+        model = model or self.start(FeatureGrid.fit(dataset, self.features, self.max_bins))
+        if changed := [k for k, value in self.settings().items() if model.settings.get(k) != value]:
+            raise ValueError(f"The model in {self.progress_dir} has other settings: {changed}")
         del model.trees[self.n_trees :]
-        counts = count_cells(model.grid.with_cell(dataset), self.label)
         save = partial(model.save_version, spark, self.progress_dir)
-        boost(counts, model.grid, [self], models=[[model]], after_tree=save)
+        boost(count_cells(model.grid.with_cell(dataset), self.label), [self], [[model]], save)
         return model
 
 
-def _newton_sums(variant: AsymmetricBoostingRegressor, score: Column) -> list[Column]:
+def _newton_sums(variant: AsymmetricBoostingRegressor, number: int) -> list[Column]:
     """Rows, hessian and negative gradient: a leaf's weighted mean is then its Newton step."""
-    objective = variant.objective or asymmetric_objective(variant.penalty)
-    gradient, hessian = objective(F.col("label"), score)
-    n = F.col("n")
-    if variant.subsample < 1:
-        draw = uniform("subsample", "cell", "label", "tree_no", seed=variant.seed)
-        n = F.when(draw < variant.subsample, n).otherwise(0)
-    return [F.sum(n), F.sum(n * hessian), -F.sum(n * gradient)]
-
-
-def _add_trees(
-    models: Models, variants: Sequence[AsymmetricBoostingRegressor], per_cell: pa.Table
-) -> None:
-    """Give every model its next tree, from the cells' :func:`_newton_sums` for each variant."""
-    grid = models[0][0].grid
-    numbers, *columns = (column.to_numpy() for column in per_cell.columns)
-    set_of, cells = np.divmod(numbers, grid.size)
-    by_variant = np.split(np.array(columns, float), len(variants))
-    for set_no, of_set in enumerate(models):
-        own = set_of == set_no
-        for model, variant, sums in zip(of_set, variants, by_variant):
-            limits = TreeLimits(variant.max_leaves, variant.min_leaf_rows)
-            tree = grow_tree(grid.shape, cells[own], sums[:, own], limits)
-            model.trees.append(tree.scaled(variant.rate))
+    score, n = F.expr(f"scores_{number}[place % {_CELLS_PER_PAGE}]"), F.col("n")
+    gradient, hessian = variant.derivatives(F.col("label"), score)
+    sums = {"rows": F.sum(n), "weight": F.sum(n * hessian), "total": -F.sum(n * gradient)}
+    return [column.alias(f"{name}_{number}") for name, column in sums.items()]
+
+
+def _with_scores(counts: DataFrame, scores: np.ndarray) -> DataFrame:
+    """Add, for each variant, the page of its ``scores`` that holds the row's ``place``."""
+    # Pages of cells make a far smaller query plan than a row for every cell.
+    bounds = np.append(np.arange(0, scores.shape[1], _CELLS_PER_PAGE), scores.shape[1])
+    pages = {f"scores_{i}": pa.ListArray.from_arrays(bounds, row) for i, row in enumerate(scores)}
+    pages = local_table(counts.sparkSession, page=np.arange(len(bounds) - 1), **pages)
+    return counts.join(F.broadcast(pages), F.expr(f"place DIV {_CELLS_PER_PAGE} = page"))
+
+
+@contextmanager
+def _numbered_cells(counts: DataFrame) -> Iterator[tuple[DataFrame, np.ndarray, np.ndarray]]:
+    """The cached counts with their cell's ``place`` among the occupied ones, and those in order."""
+    spark, key = counts.sparkSession, ["set_no", "cell"]
+    with cached(counts):
+        occupied = counts.select(key).distinct().toArrow().sort_by([(k, "ascending") for k in key])
+        set_no, cell = (column.to_numpy() for column in occupied.columns)
+        lists = local_table(spark, set_no=[set_no], cell=[cell], place=[np.arange(len(cell))])
+        places = lists.select(F.inline(F.arrays_zip(*lists.columns)))
+        placed = counts.join(F.broadcast(places), key).drop(*key)
+        # Once the counts are partitioned by cell, no tree needs a shuffle.
+        with cached(placed.repartition(spark.sparkContext.defaultParallelism, "place")) as by_place:
+            yield by_place, set_no, cell
 
 
 def boost(
     counts: DataFrame,
-    grid: FeatureGrid,
     variants: Sequence[AsymmetricBoostingRegressor],
-    n_sets: int = 1,
-    models: Models | None = None,
+    models: Sequence[Sequence[TreeEnsembleModel]],
     after_tree: Callable[[], None] | None = None,
-) -> Models:
-    """Boost every variant on every training set in ``counts``, or add trees to given ``models``.
+) -> None:
+    """Add trees to ``models``, which has a list for each training set, with one per variant.
 
-    The cells of training set ``i`` are numbered from ``i * grid.size``.
+    With several training sets, ``counts`` names each row's set in ``set_no``.
     """
-    if models is None:
-        models = [[TreeEnsembleModel(grid, [], v.init) for v in variants] for _ in range(n_sets)]
-    names = [f"score_{i}" for i in range(len(variants))]
-    sums = [s for v, name in zip(variants, names) for s in _newton_sums(v, F.col(name))]
-    aggregates = [aggregate.alias(f"sum_{i}") for i, aggregate in enumerate(sums)]
-
-    # Once the counts are partitioned by cell, no tree needs a shuffle.
-    n_partitions = counts.sparkSession.sparkContext.defaultParallelism
-    with cached(counts.repartition(n_partitions, "cell")) as by_cell:
-        for tree_no in range(len(models[0][0].trees), variants[0].n_trees):
-            scored = look_up(by_cell, dict(zip(names, score_tables(models))))
-            per_cell = scored.withColumn("tree_no", F.lit(tree_no)).groupBy("cell").agg(*aggregates)
-            _add_trees(models, variants, per_cell.toArrow().sort_by("cell"))
+    counts = counts if len(models) > 1 else counts.withColumn("set_no", F.lit(0))
+    sums = [column for i, variant in enumerate(variants) for column in _newton_sums(variant, i)]
+    with _numbered_cells(counts) as (by_place, set_no, cell):
+        scores, fits = np.zeros((len(variants), len(cell))), []
+        for number, of_set in enumerate(models):
+            own = slice(*np.searchsorted(set_no, [number, number + 1]))
+            bins = np.array(np.unravel_index(cell[own], of_set[0].grid.shape))
+            for i, model in enumerate(of_set):
+                scores[i, own] = sum((tree.predict(bins) for tree in model.trees), model.base)
+                fits.append((i, own, bins, model))
+
+        for _ in range(len(models[0][0].trees), variants[0].n_trees):
+            found = _with_scores(by_place, scores).groupBy("place").agg(*sums).toArrow()
+            found = np.array(found.sort_by("place").columns[1:], float)
+            for i, own, bins, model in fits:
+                limits = TreeLimits(variants[i].max_leaves, variants[i].min_leaf_rows)
+                tree = grow_tree(bins, found[3 * i : 3 * i + 3, own], limits)
+                model.trees.append(tree.scaled(variants[i].rate))
+                scores[i, own] += model.trees[-1].predict(bins)
             if after_tree:
                 after_tree()
-    return models
-
-
-def score_tables(models: Models) -> list[np.ndarray]:
-    """Per variant, the predictions for the cells of all training sets."""
-    return [np.stack([model.table() for model in of_variant]) for of_variant in zip(*models)]

@@ -1,42 +1,75 @@
-"""The fitted form of the forests and of boosting."""
+"""A sum of small trees, scored in the JVM without a shuffle, and so also on a stream.
+
+Every bin of a feature has a bit for each leaf that the trees' thresholds let it reach. Over all
+features, the AND of these bits leaves one per tree: the row's leaf (Lucchese and others, 2015).
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any, Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from mailclock.models.grid import FeatureGrid, look_up
+from mailclock.models.grid import FeatureGrid
 from mailclock.models.stages import FittedModel
 from mailclock.models.trees import Tree
 
+_LEAVES_PER_MASK = 32
+
+
+def _array_sql(values: np.ndarray, data_type: str) -> str:
+    """A constant array, which Spark plans much faster from one string than from its elements."""
+    return f"CAST(split('{','.join(map(str, values.ravel().tolist()))}', ',') AS ARRAY<{data_type}>)"
+
+
+def _in_masks(by_leaf: np.ndarray) -> np.ndarray:
+    """The entries of one tree's leaves, filled up with zeros and cut into whole masks."""
+    padding = np.zeros((-len(by_leaf) % _LEAVES_PER_MASK, *by_leaf.shape[1:]), by_leaf.dtype)
+    return np.concatenate([by_leaf, padding]).reshape(-1, _LEAVES_PER_MASK, *by_leaf.shape[1:])
+
 
 @dataclass(eq=False)
 class TreeEnsembleModel(FittedModel):
     """Adds ``prediction``: ``base`` plus the sum of the trees, null unless the features are finite.
 
-    The trees are added up per cell beforehand, so a row costs one lookup however many there are.
+    ``settings`` records how the trees were fitted.
     """
 
     grid: FeatureGrid = field(repr=False)
     trees: list[Tree] = field(repr=False)
     base: float = 0.0
+    settings: dict[str, Any] = field(default_factory=dict)
+
+    def prediction(self, cell: str = "cell", n_trees: int | None = None) -> Column:
+        """The prediction for a column of the grid's cells, optionally by the first trees only."""
+        trees, base = self.trees[:n_trees], F.lit(float(self.base))
+        if not trees:
+            return F.when(F.col(cell).isNotNull(), base)
 
-    def table(self, n_trees: int | None = None) -> np.ndarray:
-        """The prediction for every cell of the grid, optionally by the first trees only."""
-        start = np.full(self.grid.shape, float(self.base))
-        return sum((tree.table() for tree in self.trees[:n_trees]), start)
+        bits = 1 << np.arange(_LEAVES_PER_MASK)
+        values = np.concatenate([_in_masks(tree.values[tree.leaves()]) for tree in trees])
+        by_feature = []
+        for feature, (bin_sql, n_bins) in enumerate(zip(self.grid.bins_sql(cell), self.grid.shape)):
+            masks = bits @ np.concatenate([_in_masks(t.reachable(feature, n_bins)) for t in trees])
+            table = _array_sql(masks.T, "BIGINT")
+            by_feature.append(f"slice({table}, {bin_sql} * {len(masks)} + 1, {len(masks)})")
+        reached = reduce("zip_with({}, {}, (a, b) -> a & b)".format, by_feature)
+        value = f"{_array_sql(values, 'DOUBLE')}[{_LEAVES_PER_MASK} * i + bit_count(mask - 1)]"
+        found = F.expr(f"transform({reached}, (mask, i) -> if(mask = 0, 0D, {value}))")
+        return F.aggregate(found, base, lambda total, part: total + part)
 
     def to_state(self) -> dict[str, Any]:
         trees = [tree.flat() for tree in self.trees]
-        return {"edges": self.grid.edges, "trees": trees, "base": self.base}
+        return dict(edges=self.grid.edges, trees=trees, base=self.base, settings=self.settings)
 
     @classmethod
     def from_state(cls, state: dict[str, Any]) -> Self:
         trees = [Tree.from_flat(**tree) for tree in state["trees"]]
-        return cls(FeatureGrid(state["edges"]), trees, state["base"])
+        return cls(FeatureGrid(state["edges"]), trees, state["base"], state["settings"])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return look_up(self.grid.with_cell(dataset), {"prediction": self.table()}).drop("cell")
+        return self.grid.with_cell(dataset).withColumn("prediction", self.prediction()).drop("cell")

@@ -1,45 +1,192 @@
 """Random forests for the minute and for the block of an open, with out-of-bag scoring.
 
 MLlib's forests do not reveal which rows a tree has seen, which out-of-bag scoring needs, and read
-the data again for every level of depth. Here Spark deals the rows to the trees and sums each
-tree's share per grid cell in one pass; every tree is then grown by its own task from those sums.
+the data again for every level of depth. Here rows are counted per cell and label in one pass, each
+tree draws its own weights for those counts, and a task per tree grows it from its sums per cell.
+
+Nothing but the data limits a tree, so a forest may be large. It stays a table and is never
+collected or broadcast: blocks of trees meet blocks of cells, and rows look up their cell's vote.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
+from itertools import pairwise
+from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from mailclock.functions.clock import EVENING, MORNING, block_send_minute
-from mailclock.functions.draws import SEED, choice, hashed, uniform
-from mailclock.models.ensemble import TreeEnsembleModel
-from mailclock.models.grid import FeatureGrid, count_cells
-from mailclock.models.stages import Learner
+from mailclock.functions.draws import SEED, choice
+from mailclock.models.grid import MAX_BINS, FeatureGrid, count_cells
+from mailclock.models.stages import FittedModel, Learner
 from mailclock.models.trees import Tree, TreeLimits, grow_tree
-from mailclock.operators.copies import expand_copies
 from mailclock.operators.emails import daytime_opens
+from mailclock.operators.joins import attach_summary
+from mailclock.runtime import checkpointed, shuffle_partitions
 from mailclock.schema import FEATURES
 
-_TREE_SCHEMA = "tree BIGINT, lo ARRAY<BIGINT>, hi ARRAY<BIGINT>, values ARRAY<DOUBLE>"
+# Identical rows are handled in chunks, and chunks in blocks, of about these sizes.
+ROWS_PER_CHUNK = 50_000
+ROWS_PER_BLOCK = 5_000_000
+MIN_BLOCKS = 16
+
+# A voting task holds about this many cells, and trees with about this many nodes.
+CELLS_PER_VOTE = 200_000
+NODES_PER_VOTE = 4_000_000
+
+_SUMS_SCHEMA = "tree INT, cell ARRAY<BIGINT>, rows ARRAY<BIGINT>, total ARRAY<DOUBLE>"
+_TREE_SCHEMA = (
+    "tree INT, feature ARRAY<INT>, threshold ARRAY<INT>, left ARRAY<INT>, values ARRAY<DOUBLE>"
+)
 
 # The trees' mean block is above this where the evening is more likely. The margin keeps rounding
 # errors from deciding a tie.
 _BLOCK_BOUNDARY = (MORNING + EVENING) / 2 + 1e-12
 
 
+class Bootstrap(NamedTuple):
+    """Every tree draws every row a Poisson number of times, with the mean ``share``.
+
+    So ``n`` identical rows need a single draw with ``n`` times that mean. The draws depend only on
+    what a block of counts holds, and are made again when its rows are scored out of bag.
+    """
+
+    n_trees: int
+    share: float
+    seed: int
+
+    def draws(self, block: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
+        """Slices of a block, each with how often its counts are drawn, by count and tree."""
+        random = np.random.default_rng((self.seed, block["block"][0].as_py()))
+        block = block.sort_by([(name, "ascending") for name in ("cell", "label", "n")])
+        n = block["n"].to_numpy()
+        starts = np.flatnonzero(np.diff(np.cumsum(n) // ROWS_PER_CHUNK, prepend=-1))
+        for start, end in pairwise([*starts, len(n)]):
+            means = self.share * n[start:end, None]
+            yield block[start:end], random.poisson(means, (end - start, self.n_trees))
+
+    def sums(self, block: pa.Table) -> pa.Table:
+        """Per tree, the cells that it has drawn from, with their ``rows`` and label ``total``."""
+        tables = []
+        for counts, drawn in self.draws(block):
+            cells, starts = np.unique(counts["cell"].to_numpy(), return_index=True)
+            rows = np.add.reduceat(drawn, starts).T
+            totals = np.add.reduceat(drawn * counts["label"].to_numpy()[:, None], starts).T
+            tree, cell = np.nonzero(rows)
+            trees, bounds = np.unique(tree, return_index=True)
+            lists = {"cell": cells[cell], "rows": rows[tree, cell], "total": totals[tree, cell]}
+            bounds = np.append(bounds, len(tree))
+            lists = {name: pa.ListArray.from_arrays(bounds, flat) for name, flat in lists.items()}
+            tables.append(pa.table({"tree": trees.astype(np.int32), **lists}))
+        return pa.concat_tables(tables)
+
+    def out_of_bag(self, block: pa.Table, votes: pa.Table) -> Iterator[pa.RecordBatch]:
+        """Per row, its ``label`` and the number and mean vote of the trees that did not draw it."""
+        votes = votes.sort_by("cell")
+        trees, cells = pc.list_flatten(votes["trees"][:1]).to_numpy(), votes["cell"].to_numpy()
+        by_cell = pc.list_flatten(votes["votes"]).to_numpy().reshape(len(cells), len(trees))
+        random = np.random.default_rng((self.seed, block["block"][0].as_py(), 1))
+        for counts, drawn in self.draws(block):
+            # Each draw from a count falls on any of its rows.
+            n, drawn = counts["n"].to_numpy(), drawn[:, trees]
+            count, tree = np.divmod(np.repeat(np.arange(drawn.size), drawn.ravel()), len(trees))
+            is_unseen = np.ones((n.sum(), len(trees)), bool)
+            is_unseen[(np.cumsum(n) - n)[count] + random.integers(n[count]), tree] = False
+            own_votes = by_cell[np.repeat(np.searchsorted(cells, counts["cell"].to_numpy()), n)]
+            n_unseen = is_unseen.sum(axis=1)
+            mean = (own_votes * is_unseen).sum(axis=1) / np.maximum(n_unseen, 1)
+            yield pa.record_batch(
+                {
+                    "label": np.repeat(counts["label"].to_numpy(), n),
+                    "n_trees": n_unseen,
+                    "prediction": pa.array(mean, mask=n_unseen == 0),
+                }
+            )
+
+
+def _grow(sums: pa.Table, shape: Sequence[int], limits: TreeLimits, seed: int) -> pa.Table:
+    cells, rows, totals = (pc.list_flatten(sums[c]).to_numpy() for c in ("cell", "rows", "total"))
+    cells, place = np.unique(cells, return_inverse=True)
+    by_cell = np.array([np.bincount(place, layer) for layer in (rows, rows, totals)])
+    number = sums["tree"][:1]
+    bins = np.array(np.unravel_index(cells, shape))
+    tree = grow_tree(bins, by_cell, limits, (seed, number[0].as_py(), 2))
+    return pa.table({"tree": number, **{name: [part] for name, part in tree._asdict().items()}})
+
+
+def _vote(cells: pa.Table, trees: pa.Table, shape: Sequence[int]) -> pa.Table:
+    trees, bins = trees.sort_by("tree"), np.array(np.unravel_index(cells["cell"].to_numpy(), shape))
+    votes = np.empty((cells.num_rows, trees.num_rows))
+    for i in range(trees.num_rows):
+        tree = Tree.from_flat(**{name: trees[name][i].values for name in Tree._fields})
+        votes[:, i] = tree.predict(bins)
+    lists = {"trees": np.tile(trees["tree"].to_numpy(), len(votes)), "votes": votes.ravel()}
+    bounds = np.arange(len(votes) + 1) * trees.num_rows
+    lists = {name: pa.ListArray.from_arrays(bounds, flat) for name, flat in lists.items()}
+    return pa.table({"cell": cells["cell"], **lists})
+
+
+def _dealt_by(rows: DataFrame, number: str) -> GroupedData:
+    """Group by a small number. Such groups are costly for their size, so tasks take them in turn."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), number).groupBy(number)
+
+
+@dataclass(eq=False)
+class ForestModel(FittedModel):
+    """Adds ``prediction``, the trees' mean; null without trees or finite features."""
+
+    grid: FeatureGrid = field(repr=False)
+    trees: DataFrame = field(repr=False)
+
+    def votes(self, cells: DataFrame) -> DataFrame:
+        """The ``votes`` of some of the ``trees`` for a ``cell``, in as many rows as that takes."""
+        cells = checkpointed(cells.select("cell").distinct()).where("cell IS NOT NULL")
+        n_trees, n_nodes = self.trees.selectExpr("count(*)", "nvl(sum(size(left)), 0)").first()
+        n_tasks = cells.sparkSession.sparkContext.defaultParallelism
+        n_blocks = max(math.ceil(cells.count() / CELLS_PER_VOTE), 1)
+        wanted = max(n_nodes / NODES_PER_VOTE, n_tasks / n_blocks)
+        n_groups, shape = max(min(math.ceil(wanted), n_trees), 1), self.grid.shape
+
+        def tiled(rows: DataFrame, own: str, step: int, n_copies: int) -> GroupedData:
+            tiles = f"explode(sequence({own}, {own} + {step * (n_copies - 1)}, {step}))"
+            return _dealt_by(rows.withColumn("tile", F.expr(tiles)), "tile")
+
+        of_cells = tiled(cells, f"pmod(hash(cell), {n_blocks}) * {n_groups}", 1, n_groups)
+        of_trees = tiled(self.trees, f"tree % {n_groups}", n_groups, n_blocks)
+        return of_cells.cogroup(of_trees).applyInArrow(
+            lambda cells, trees: _vote(cells, trees, shape),
+            "cell BIGINT, trees ARRAY<INT>, votes ARRAY<DOUBLE>",
+        )
+
+    def to_state(self) -> dict[str, Any]:
+        return {"edges": self.grid.edges, "trees": self.trees}
+
+    @classmethod
+    def from_state(cls, state: dict[str, Any]) -> Self:
+        return cls(FeatureGrid(state["edges"]), state["trees"])
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        binned = self.grid.with_cell(dataset)
+        total = F.aggregate("votes", F.lit(0.0), lambda total, vote: total + vote)
+        mean = F.try_divide(F.sum(total), F.sum(F.size("votes"))).alias("prediction")
+        means = self.votes(binned).groupBy("cell").agg(mean)
+        return attach_summary(binned.drop("prediction"), means, ["cell"], "left").drop("cell")
+
+
 @dataclass(eq=False)
 class OpenTimeForest(Learner):
     """A regression forest for the open minute.
 
-    With so few features, the trees are made to differ by small bootstraps and by trying a single
-    random feature per node. The bootstrap is balanced (Davison, Hinkley and Schechtman, 1986):
-    every row is dealt ``n_trees * sample_share`` times, each time to a random tree.
+    With so few features, the trees are made to differ by small, independent bootstraps and by trying
+    a single random feature per node. On tiny inputs, a tree that draws no row is left out.
     """
 
     features: Sequence[str] = (*FEATURES, "fast_prob")
@@ -48,91 +195,58 @@ class OpenTimeForest(Learner):
     sample_share: float = 0.1
     min_split_rows: int = 100
     features_per_node: int = 1
-    max_leaves: int = 4096
-    max_bins: int = 32
+    max_bins: int = MAX_BINS
     seed: int = SEED
 
     @property
-    def deals_per_row(self) -> float:
-        """How many times a row is dealt, on average."""
-        return round(self.n_trees * self.sample_share, 9)
-
-    def with_bags(self, counts: DataFrame) -> DataFrame:
-        """Expand ``cell, label, n`` to rows, each with the ``bag`` of trees it is dealt to."""
-        deals = range(math.ceil(self.deals_per_row))
-        trees = [choice(f"deal {deal}", "row", among=self.n_trees) for deal in deals]
-        n_deals = F.floor(self.deals_per_row + uniform("deals", "row")).cast("int")
-        return (
-            expand_copies(counts, ["cell"])
-            .withColumn("row", hashed("bag", "cell", "label", "copy", seed=self.seed))
-            .withColumn("bag", F.slice(F.array(trees), 1, n_deals))
-            .drop("row", "copy")
+    def bootstrap(self) -> Bootstrap:
+        """How the trees draw their rows."""
+        return Bootstrap(self.n_trees, self.sample_share, self.seed)
+
+    def blocks(self, dataset: DataFrame, grid: FeatureGrid) -> DataFrame:
+        """The rows as ``block, cell, label, n``, with large counts spread over several blocks."""
+        counts = checkpointed(count_cells(grid.with_cell(dataset), self.label))
+        n_blocks = MIN_BLOCKS + (counts.agg(F.sum("n")).first()[0] or 0) // ROWS_PER_BLOCK
+        first = F.explode(F.sequence(F.lit(0), F.col("n") - 1, F.lit(ROWS_PER_CHUNK)))
+        return counts.withColumn("first", first).select(
+            choice("block", "cell", "first", among=n_blocks).alias("block"),
+            "cell",
+            "label",
+            F.least(F.col("n") - F.col("first"), F.lit(ROWS_PER_CHUNK)).alias("n"),
         )
 
-    def out_of_bag(self, dataset: DataFrame, model: TreeEnsembleModel) -> DataFrame:
+    def out_of_bag(self, dataset: DataFrame, model: ForestModel) -> DataFrame:
         """``label``, ``n_trees`` and their mean ``prediction`` over the trees that lack the row.
 
         ``dataset`` must hold the rows that this forest fitted ``model`` on, in any order.
         """
-        trees = model.trees
-
-        def add_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                cells = batch["cell"].to_numpy()
-                votes = np.stack([tree.table().take(cells) for tree in trees], axis=1)
-                bounds = np.arange(0, votes.size + 1, len(trees), dtype=np.int32)
-                by_tree = pa.ListArray.from_arrays(bounds, votes.ravel())
-                voted = batch.append_column("votes", by_tree)
-                yield voted.append_column("all_votes", pa.array(votes.sum(axis=1)))
-
-        counts = count_cells(model.grid.with_cell(dataset), self.label)
-        voted = counts.mapInArrow(
-            add_votes, "cell INT, label DOUBLE, n BIGINT, votes ARRAY<DOUBLE>, all_votes DOUBLE"
-        )
-        deals = range(math.ceil(self.deals_per_row))
-        own_votes = sum(F.expr(f"coalesce(votes[get(bag, {deal})], 0)") for deal in deals)
-        n_others = self.n_trees - F.size("bag")
-        prediction = F.try_divide((F.col("all_votes") - own_votes) * self.n_trees, n_others)
-        rows = self.with_bags(voted).withColumn("bag", F.array_distinct("bag"))
-        return rows.select("label", n_others.alias("n_trees"), prediction.alias("prediction"))
-
-    def _fit(self, dataset: DataFrame) -> TreeEnsembleModel:
-        grid = FeatureGrid.fit(dataset, self.features, self.max_bins)
-        shape, seed = grid.shape, self.seed
-        limits = TreeLimits(self.max_leaves, 1, self.min_split_rows, self.features_per_node)
-
-        def grow(sums: pa.Table) -> pa.Table:
-            number = sums["tree"][0].as_py()
-            cells, rows, totals = (sums[name].to_numpy() for name in ("cell", "rows", "total"))
-            tree = grow_tree(shape, cells, np.array([rows, rows, totals]), limits, (seed, number))
-            return pa.Table.from_pylist([{"tree": number, **tree.flat()}])
-
-        n_tasks = min(self.n_trees, dataset.sparkSession.sparkContext.defaultParallelism)
-        grown = (
-            self.with_bags(count_cells(grid.with_cell(dataset), self.label))
-            .select(F.explode_outer("bag").alias("tree"), "cell", "label")
-            .where("tree IS NOT NULL")
-            .groupBy("tree", "cell")
-            .agg(F.count("*").alias("rows"), F.sum("label").alias("total"))
-            .repartitionById(n_tasks, "tree")
-            .groupBy("tree")
-            .applyInArrow(grow, _TREE_SCHEMA)
+        blocks, bootstrap = self.blocks(dataset, model.grid), self.bootstrap
+        parts = F.sort_array(F.collect_list(F.struct("trees", "votes")))
+        lists = [F.flatten(parts[name]).alias(name) for name in ("trees", "votes")]
+        votes = model.votes(blocks).groupBy("cell").agg(*lists)
+        votes = blocks.select("block", "cell").distinct().join(votes, "cell")
+        # Renaming gives the columns identities of their own, apart from those of the blocks.
+        votes = votes.toDF(*votes.columns)
+        return (
+            _dealt_by(blocks, "block")
+            .cogroup(_dealt_by(votes, "block"))
+            .applyInArrow(
+                lambda block, votes: pa.Table.from_batches(bootstrap.out_of_bag(block, votes)),
+                "label DOUBLE, n_trees BIGINT, prediction DOUBLE",
+            )
         )
-        trees = {
-            number.as_py(): Tree.from_flat(*(part.values for part in parts))
-            for number, *parts in zip(*grown.toArrow().columns)
-        }
-        return self._average(grid, trees)
 
-    def _average(self, grid: FeatureGrid, grown: dict[int, Tree]) -> TreeEnsembleModel:
-        """The trees' mean. On tiny inputs, a tree that was dealt no row votes for their middle."""
-        middle = np.mean([tree.values.mean() for tree in grown.values()] or [0.0])
-        stump = Tree.from_flat([0] * len(grid.shape), grid.shape, [middle])
-        trees = [grown.get(number, stump) for number in range(self.n_trees)]
-        return TreeEnsembleModel(grid, [tree.scaled(1 / self.n_trees) for tree in trees])
+    def _fit(self, dataset: DataFrame) -> ForestModel:
+        grid, bootstrap = FeatureGrid.fit(dataset, self.features, self.max_bins), self.bootstrap
+        limits = TreeLimits(None, 1, self.min_split_rows, self.features_per_node)
+        grow = partial(_grow, shape=grid.shape, limits=limits, seed=self.seed)
+        blocks = _dealt_by(self.blocks(dataset, grid), "block")
+        sums = blocks.applyInArrow(lambda block: bootstrap.sums(block), _SUMS_SCHEMA)
+        trees = _dealt_by(sums, "tree").applyInArrow(lambda sums: grow(sums), _TREE_SCHEMA)
+        return ForestModel(grid, checkpointed(trees))
 
 
-class OpenBlockModel(TreeEnsembleModel):
+class OpenBlockModel(ForestModel):
     """Adds ``predicted_block``, the morning on a tie, and that block's start as ``prediction``."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:

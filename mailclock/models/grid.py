@@ -1,9 +1,8 @@
 """The grid of feature bins on which the tree models work.
 
 Trees only ever compare a feature with one of its bin edges, so rows in the same cell of the grid
-are alike to them. With the few features of this domain the grid is small, and that decides the
-design: one aggregation reduces any amount of data to counts per cell and label, all learning works
-on those counts, and a fitted model is a table with one prediction per cell.
+are alike to them. One aggregation reduces any amount of data to counts per occupied cell and label,
+and all learning works on those counts. Empty cells cost nothing, however many there are.
 """
 
 from __future__ import annotations
@@ -12,20 +11,14 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailclock.functions.features import is_finite
 from mailclock.operators.quantiles import cut_points
-from mailclock.runtime import local_table
 
-# This bounds everything that is collected or broadcast per model, to 8 MB per number and cell.
-MAX_CELLS = 1 << 20
-
-_CELLS_PER_PAGE = 512
+MAX_BINS = 255
 
 
 @dataclass(frozen=True)
@@ -34,64 +27,44 @@ class FeatureGrid:
 
     edges: Mapping[str, Sequence[float]]
 
-    def __post_init__(self) -> None:
-        if self.size > MAX_CELLS:
-            raise ValueError(f"{self.shape} bins are too many cells; use fewer bins or features.")
-
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], max_bins: int) -> FeatureGrid:
-        """About equally filled bins; a feature with few values gets fewer than ``max_bins``."""
-        edges = cut_points(rows, features, max_bins)
-        return cls({name: inner or [0.0] for name, inner in edges.items()})
+        """Bins by :func:`cut_points`, so a feature with few values gets one for each."""
+        return cls(cut_points(rows, features, max_bins))
 
     @property
     def shape(self) -> tuple[int, ...]:
         """The number of bins of each feature."""
         return tuple(len(edges) + 1 for edges in self.edges.values())
 
-    @property
-    def size(self) -> int:
-        """The number of cells."""
-        return math.prod(self.shape)
-
-    def with_cell(self, rows: DataFrame) -> DataFrame:
-        """Add ``cell``, the index into the flattened grid; null unless the features are finite."""
+    def with_cell(self, rows: DataFrame, name: str = "cell") -> DataFrame:
+        """Add the index into the flattened grid; it is null unless the features are finite."""
         values = {
-            f"_value_{name}": F.when(is_finite(name), F.col(name).cast("double"))
-            for name in self.edges
+            f"_value_{feature}": F.when(is_finite(feature), F.col(feature).cast("double"))
+            for feature in self.edges
         }
-        bins = [f"_bin_{name}" for name in self.edges]
+        bins = [f"_bin_{feature}" for feature in self.edges]
+        # Bucketizer needs two bins, so a constant feature gets a second, which is folded back.
         bucketizer = Bucketizer(
-            splitsArray=[[-math.inf, *edges, math.inf] for edges in self.edges.values()],
+            splitsArray=[[-math.inf, *(edges or [0]), math.inf] for edges in self.edges.values()],
             inputCols=list(values),
             outputCols=bins,
         )
         cell = F.lit(0)
-        for name, n_bins in zip(bins, self.shape):
-            cell = cell * n_bins + F.col(name)
+        for column, n_bins in zip(bins, self.shape):
+            cell = cell * n_bins + F.col(column).cast("long") % n_bins
         binned = bucketizer.transform(rows.withColumns(values))
-        return binned.select(*rows.columns, cell.cast("int").alias("cell"))
+        return binned.select(*rows.columns, cell.alias(name))
 
+    def bins_sql(self, cell: str) -> list[str]:
+        """For each feature, an SQL expression of its bin in a column of cells."""
+        strides = [math.prod(self.shape[i + 1 :]) for i in range(len(self.shape))]
+        return [f"int({cell} DIV {stride} % {n})" for stride, n in zip(strides, self.shape)]
 
-def count_cells(rows: DataFrame, label: str) -> DataFrame:
-    """The training data as ``cell, label, n``. A label in minutes bounds its size."""
-    labelled = rows.select("cell", F.col(label).cast("double").alias("label"))
+
+def count_cells(rows: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
+    """The training data as ``by, cell, label, n``. A label in minutes bounds its size."""
+    labelled = rows.select(*by, "cell", F.col(label).cast("double").alias("label"))
     # Counting only complete rows, rather than filtering them first, bins every row just once.
     complete = F.count(F.col("cell") + F.col("label"))
-    return labelled.groupBy("cell", "label").agg(complete.alias("n")).where("n > 0")
-
-
-def look_up(rows: DataFrame, tables: Mapping[str, np.ndarray]) -> DataFrame:
-    """Add one column per table with its entry for the row's ``cell``. Works on streams too."""
-    flat = {name: table.ravel() for name, table in tables.items()}
-    size = len(next(iter(flat.values())))
-    # Pages of cells make a far smaller query plan than a row for every cell.
-    bounds = np.append(np.arange(0, size, _CELLS_PER_PAGE), size).astype(np.int32)
-    pages = local_table(
-        rows.sparkSession,
-        _page=np.arange(len(bounds) - 1),
-        **{f"_all_{name}": pa.ListArray.from_arrays(bounds, table) for name, table in flat.items()},
-    )
-    paged = rows.join(F.broadcast(pages), F.expr(f"cell DIV {_CELLS_PER_PAGE} = _page"), "left")
-    entries = {name: F.expr(f"_all_{name}[cell % {_CELLS_PER_PAGE}]") for name in tables}
-    return paged.withColumns(entries).drop(*pages.columns)
+    return labelled.groupBy(*by, "cell", "label").agg(complete.alias("n")).where("n > 0")

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
+from typing import Any, Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailclock.models.boosting import TIMING_FEATURES, AsymmetricBoostingRegressor, boost
-from mailclock.models.grid import FeatureGrid, count_cells, look_up
+from mailclock.models.ensemble import TreeEnsembleModel
+from mailclock.models.grid import MAX_BINS, FeatureGrid, count_cells
 from mailclock.models.stages import FittedModel, Learner
 from mailclock.runtime import checkpointed
 
@@ -24,12 +26,21 @@ def _pinball(actual: Column, prediction: Column, level: float) -> tuple[Column,
 class QuantileModel(FittedModel):
     """Adds one column per quantile, such as ``q10``; a higher level is never predicted lower."""
 
-    edges: dict[str, list[float]] = field(repr=False)
-    tables: dict[str, list[float]] = field(repr=False)
+    levels: dict[str, TreeEnsembleModel]
+
+    def to_state(self) -> dict[str, Any]:
+        return {name: model.to_state() for name, model in self.levels.items()}
+
+    @classmethod
+    def from_state(cls, state: dict[str, Any]) -> Self:
+        return cls({name: TreeEnsembleModel.from_state(own) for name, own in state.items()})
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        tables = {name: np.array(table) for name, table in self.tables.items()}
-        return look_up(FeatureGrid(self.edges).with_cell(dataset), tables).drop("cell")
+        models = list(self.levels.values())
+        uncrossed = F.sort_array(F.array([model.prediction() for model in models]))
+        found = models[0].grid.with_cell(dataset).withColumn("_quantiles", uncrossed)
+        columns = {name: F.col("_quantiles")[i] for i, name in enumerate(self.levels)}
+        return found.withColumns(columns).drop("cell", "_quantiles")
 
 
 @dataclass(eq=False)
@@ -45,7 +56,7 @@ class QuantileTreeRegressor(Learner):
     percents: Sequence[int] = (10, 50, 90)
     max_leaves: int = 32
     min_leaf_rows: int = 200
-    max_bins: int = 64
+    max_bins: int = MAX_BINS
 
     def _fit(self, dataset: DataFrame) -> QuantileModel:
         levels = {f"q{percent}": percent / 100 for percent in sorted(self.percents)}
@@ -54,25 +65,6 @@ class QuantileTreeRegressor(Learner):
         counts = checkpointed(count_cells(grid.with_cell(dataset), self.label))
         overall = counts.agg(quantiles).first()[0] or [0.0] * len(levels)
 
-        leaves = dict(zip(levels, self._leaf_tables(counts, grid, levels.values(), overall)))
-        per_leaf = (
-            look_up(counts, leaves)
-            .select("label", "n", F.posexplode(F.array(*leaves)).alias("level_no", "leaf"))
-            .groupBy("level_no", "leaf")
-            .agg(quantiles)
-        )
-        leaf_values = np.zeros((len(levels), self.max_leaves))
-        for level_no, leaf, found in per_leaf.collect():
-            leaf_values[level_no, leaf] = found[level_no]
-
-        tables = [values[leaf.ravel()] for values, leaf in zip(leaf_values, leaves.values())]
-        uncrossed = np.sort(tables, axis=0).tolist()
-        return QuantileModel(dict(grid.edges), dict(zip(levels, uncrossed)))
-
-    def _leaf_tables(
-        self, counts: DataFrame, grid: FeatureGrid, levels: Sequence[float], starts: Sequence[float]
-    ) -> list[np.ndarray]:
-        """Per level, the number of the leaf that each cell belongs to."""
         first_steps = [
             AsymmetricBoostingRegressor(
                 n_trees=1,
@@ -81,7 +73,17 @@ class QuantileTreeRegressor(Learner):
                 max_leaves=self.max_leaves,
                 min_leaf_rows=self.min_leaf_rows,
             )
-            for level, start in zip(levels, starts)
+            for level, start in zip(levels.values(), overall)
         ]
-        [models] = boost(counts, grid, first_steps)
-        return [model.trees[0].leaf_table() for model in models]
+        grown = [step.start(grid) for step in first_steps]
+        boost(counts, first_steps, [grown])
+
+        # Until its quantile is known, a leaf holds its own number.
+        trees = [model.trees[0] for model in grown]
+        trees = [tree._replace(values=np.arange(len(tree.left), dtype=float)) for tree in trees]
+        models = [TreeEnsembleModel(grid, [tree]) for tree in trees]
+        leaves = F.array([model.prediction().cast("int") for model in models])
+        placed = counts.select("label", "n", F.posexplode(leaves).alias("level_no", "leaf"))
+        for level_no, leaf, found in placed.groupBy("level_no", "leaf").agg(quantiles).collect():
+            trees[level_no].values[leaf] = found[level_no]
+        return QuantileModel(dict(zip(levels, models)))

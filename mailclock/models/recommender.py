@@ -14,7 +14,7 @@ from mailclock.models.boosting import AsymmetricBoostingRegressor
 from mailclock.models.ensemble import TreeEnsembleModel
 from mailclock.models.propensity import PropensityClassifier, PropensityModel
 from mailclock.models.stages import FittedModel, Learner
-from mailclock.operators.emails import daytime_opens
+from mailclock.operators.emails import Hours, daytime_opens
 from mailclock.schema import FEATURES
 
 
@@ -22,11 +22,13 @@ from mailclock.schema import FEATURES
 class SendTimeModel(FittedModel):
     """Adds ``fast_prob``, ``prediction`` and ``send_minute``, null unless all features are finite.
 
-    Scoring needs neither a shuffle nor Python, and works the same on a stream.
+    Scoring needs neither a shuffle nor Python, and works the same on a stream. ``training`` records
+    how many rows it learnt from and how they were chosen; the timing model has its own settings.
     """
 
     propensity: PropensityModel
     timing: TreeEnsembleModel
+    training: dict[str, Any] = field(default_factory=dict)
 
     def recommend(self, recipients: DataFrame) -> DataFrame:
         """One row per recipient with only the key and the three added columns."""
@@ -35,12 +37,13 @@ class SendTimeModel(FittedModel):
         )
 
     def to_state(self) -> dict[str, Any]:
-        return {"propensity": self.propensity.to_state(), "timing": self.timing.to_state()}
+        models = {"propensity": self.propensity.to_state(), "timing": self.timing.to_state()}
+        return {**models, "training": self.training}
 
     @classmethod
     def from_state(cls, state: dict[str, Any]) -> Self:
         propensity = PropensityModel.from_state(state["propensity"])
-        return cls(propensity, TreeEnsembleModel.from_state(state["timing"]))
+        return cls(propensity, TreeEnsembleModel.from_state(state["timing"]), state["training"])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         fast_prob = F.when(all_finite(FEATURES), self.propensity.probability())
@@ -50,11 +53,21 @@ class SendTimeModel(FittedModel):
 
 @dataclass(eq=False)
 class SendTimeRecommender(Learner):
-    """Fits the propensity on labelled e-mails, then the timing model on their daytime opens."""
+    """Fits the propensity on labelled e-mails, then the timing model on their opens in ``hours``.
+
+    By default those are the daytime opens.
+    """
 
     timing: AsymmetricBoostingRegressor = field(default_factory=AsymmetricBoostingRegressor)
+    hours: Hours | None = None
+
+    def fit_timing(self, scored: DataFrame) -> TreeEnsembleModel:
+        """The timing model alone, from e-mails that already carry ``fast_prob``."""
+        return self.timing.fit(daytime_opens(scored, self.hours))
 
     def _fit(self, dataset: DataFrame) -> SendTimeModel:
         propensity = PropensityClassifier().fit(dataset)
-        timing = self.timing.fit(daytime_opens(propensity.transform(dataset)))
-        return SendTimeModel(propensity, timing)
+        timing = self.fit_timing(propensity.transform(dataset))
+        sizes = dataset.selectExpr("count(*) AS n_rows", "count(DISTINCT customer_id) AS n_customers")
+        training = {"hours": list(self.hours or Hours()), **sizes.first().asDict()}
+        return SendTimeModel(propensity, timing, training)

@@ -26,13 +26,16 @@ class Learner(Estimator):
 
 @dataclass(eq=False)
 class FittedModel(Model, MLReadable, MLWritable):
-    """A model whose dataclass fields are saved as one JSON document, whole or not at all."""
+    """A model whose dataclass fields are saved whole or not at all.
+
+    They make one JSON document. A DataFrame among them is stored beside it, before it is written.
+    """
 
     def __post_init__(self) -> None:
         super().__init__()
 
     def to_state(self) -> dict[str, Any]:
-        """Everything that the model needs to predict, in JSON's types."""
+        """Everything that the model needs to predict, in JSON's types or as whole DataFrames."""
         return asdict(self)
 
     @classmethod
@@ -81,7 +84,11 @@ class _JsonWriter(MLWriter):
         self.model = model
 
     def saveImpl(self, path: str) -> None:
-        document = {"class": _class_name(type(self.model)), "state": self.model.to_state()}
+        state = self.model.to_state()
+        tables = [name for name, value in state.items() if isinstance(value, DataFrame)]
+        for name in tables:
+            state.pop(name).write.parquet(f"{path}/{name}", mode="overwrite")
+        document = {"class": _class_name(type(self.model)), "state": state, "tables": tables}
         write_text(self.sparkSession, f"{path}/{_MODEL_FILE}", json.dumps(document))
 
 
@@ -94,4 +101,6 @@ class _JsonReader(MLReader):
         document = json.loads(read_text(self.sparkSession, f"{path}/{_MODEL_FILE}"))
         if document["class"] != _class_name(self.model_class):
             raise ValueError(f"{path} holds a {document['class']}.")
-        return self.model_class.from_state(document["state"])
+        read = self.sparkSession.read.parquet
+        tables = {name: read(f"{path}/{name}") for name in document["tables"]}
+        return self.model_class.from_state(document["state"] | tables)

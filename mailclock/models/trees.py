@@ -1,52 +1,59 @@
-"""Choosing a tree's splits from the sums that Spark has made for each cell of a feature grid."""
+"""Choosing a tree's splits from the sums that Spark has made for each occupied cell of a grid."""
 
 from __future__ import annotations
 
-import itertools
-import sys
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 from numpy.typing import ArrayLike
-from pyspark import cloudpickle
 
-# Tasks carry this module with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Histograms are built for this many nodes at a time, which bounds memory but not the tree.
+_NODES_PER_PASS = 1024
 
 
 class Tree(NamedTuple):
-    """A tree as its leaves: along feature ``f``, leaf ``i`` has bins ``lo[f, i]:hi[f, i]``."""
+    """A tree as one entry per node, with the root first.
 
-    lo: np.ndarray
-    hi: np.ndarray
+    A cell goes from a node to its child ``left`` if its bin of ``feature`` is below ``threshold``,
+    and otherwise to ``left + 1``. A leaf has a ``left`` of 0.
+    """
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
     values: np.ndarray
 
     @classmethod
-    def from_flat(cls, lo: ArrayLike, hi: ArrayLike, values: ArrayLike) -> Tree:
+    def from_flat(cls, **parts: ArrayLike) -> Tree:
         """The inverse of :meth:`flat`."""
-        values = np.asarray(values, float)
-        return cls(*(np.reshape(np.asarray(ends), (-1, len(values))) for ends in (lo, hi)), values)
+        return cls(*(np.asarray(parts[name]) for name in cls._fields))
 
     def flat(self) -> dict[str, list]:
-        """The tree as three plain lists, to be stored or sent."""
-        return {name: part.ravel().tolist() for name, part in self._asdict().items()}
-
-    def leaf_table(self) -> np.ndarray:
-        """The number of each cell's leaf, in the shape of the grid."""
-        # A leaf is marked at its corners with alternating signs, and running sums fill it in.
-        marks = np.zeros(self.hi.max(axis=1) + 1, np.int32)
-        numbers = np.arange(len(self.values), dtype=np.int32)
-        for upper in itertools.product((False, True), repeat=marks.ndim):
-            corner = np.where(np.array(upper)[:, None], self.hi, self.lo)
-            marks[tuple(corner)] += (-1) ** sum(upper) * numbers
-        for axis in range(marks.ndim):
-            marks.cumsum(axis, out=marks)
-        return marks[(slice(-1),) * marks.ndim]
-
-    def table(self) -> np.ndarray:
-        """The tree's value for every cell, in the shape of the grid."""
-        return self.values[self.leaf_table()]
+        """The tree as plain lists, to be stored."""
+        return {name: part.tolist() for name, part in self._asdict().items()}
+
+    def leaves(self) -> np.ndarray:
+        """The nodes that are leaves."""
+        return np.flatnonzero(self.left == 0)
+
+    def predict(self, bins: np.ndarray) -> np.ndarray:
+        """The value of each cell, given its bins in one row per feature."""
+        node, moving = np.zeros(bins.shape[1], int), np.arange(bins.shape[1])
+        while len(moving := moving[self.left[node[moving]] > 0]):
+            at = node[moving]
+            node[moving] = self.left[at] + (bins[self.feature[at], moving] >= self.threshold[at])
+        return self.values[node]
+
+    def reachable(self, feature: int, n_bins: int) -> np.ndarray:
+        """By leaf and bin of one feature, whether a cell with that bin can end in that leaf."""
+        reaches = np.ones((len(self.left), n_bins), bool)
+        for node in np.flatnonzero(self.left):
+            left, threshold = self.left[node], self.threshold[node]
+            reaches[left : left + 2] = reaches[node]
+            if self.feature[node] == feature:
+                reaches[left, threshold:] = reaches[left + 1, :threshold] = False
+        return reaches[self.leaves()]
 
     def scaled(self, factor: float) -> Tree:
         """The same tree with its values multiplied."""
@@ -56,7 +63,7 @@ class Tree(NamedTuple):
 class TreeLimits(NamedTuple):
     """When a tree stops growing. ``features_per_node`` are tried at random; by default all."""
 
-    max_leaves: int
+    max_leaves: int | None = None
     min_leaf_rows: int = 1
     min_split_rows: int = 2
     features_per_node: int | None = None
@@ -67,7 +74,7 @@ def _split_gains(
 ) -> np.ndarray:
     """By node, feature and bin, the error saved by a split after that bin; -1 if not allowed."""
     shape = (node.max() + 1, len(bins), bins.max() + 1)
-    place = np.ravel_multi_index((node, np.arange(len(bins))[:, None], bins), shape).ravel()
+    place = ((node * shape[1] + np.arange(shape[1])[:, None]) * shape[2] + bins).ravel()
     per_bin = [np.bincount(place, np.tile(layer, len(bins)), np.prod(shape)) for layer in sums]
     left = np.reshape(per_bin, (3, *shape)).cumsum(axis=-1)
     rows, weight, total = np.stack([left, left[..., -1:] - left], axis=1)
@@ -82,46 +89,52 @@ def _split_gains(
     return np.where(allowed, gains, -1.0)
 
 
+def _draw_features(
+    node: np.ndarray, bins: np.ndarray, n_features: int, random: np.random.Generator
+) -> np.ndarray:
+    """Random features in a column for each node. Those that are constant in it are drawn last."""
+    any_cell = np.zeros(node.max() + 1, int)
+    any_cell[node] = np.arange(len(node))
+    is_constant = np.array([np.bincount(node, row != row[any_cell][node]) == 0 for row in bins])
+    return (random.random(is_constant.shape) + is_constant).argsort(axis=0)[:n_features]
+
+
 def grow_tree(
-    shape: Sequence[int],
-    cells: np.ndarray,
-    sums: np.ndarray,
-    limits: TreeLimits,
-    seed: Sequence[int] = (0,),
+    bins: np.ndarray, sums: np.ndarray, limits: TreeLimits, seed: Sequence[int] = (0,)
 ) -> Tree:
     """Grow a weighted least-squares tree level by level; the last leaves go to the best gains.
 
-    ``sums`` has three layers with an entry for each of ``cells``: rows, weight, and weight times
-    target. A leaf holds its weighted mean target. With two target values, the splits are those of
-    the Gini index.
+    ``bins`` has a row per feature and a column per cell. ``sums`` has three such rows: the cells'
+    rows, weight, and weight times target. A leaf holds its weighted mean target. With two target
+    values, the splits are those of the Gini index.
     """
-    random = np.random.default_rng(seed)
-    bins = np.array(np.unravel_index(cells, shape))
-    lo, hi = np.zeros((len(shape), 1), int), np.array(shape)[:, None]
-    leaf = np.zeros(len(cells), int)
-    untried = np.ones(len(cells), bool)
-
-    while untried.any() and (room := limits.max_leaves - lo.shape[1]) > 0:
-        nodes, node = np.unique(leaf[untried], return_inverse=True)
-        gains = _split_gains(node, bins[:, untried], sums[:, untried], limits)
+    random, n_cells = np.random.default_rng(seed), bins.shape[1]
+    max_nodes = 2 * (limits.max_leaves or max(n_cells, 1)) - 1
+    feature, threshold, left = np.zeros((3, max_nodes), np.int32)
+    leaf, n_tried, n_nodes = np.zeros(n_cells, int), 0, 1
+
+    while n_cells and n_tried < n_nodes < max_nodes:
+        first, n_tried = n_tried, min(n_nodes, n_tried + _NODES_PER_PASS)
+        cells = np.flatnonzero((leaf >= first) & (leaf < n_tried))
+        node, own_bins = leaf[cells] - first, bins.take(cells, axis=1)
+        tried = np.indices((len(bins), n_tried - first))[0]
         if limits.features_per_node:
-            # Features that cannot split a node are drawn last.
-            draws = random.random(gains.shape[:2]) + (gains.max(axis=2) < 0)
-            gains[draws.argsort().argsort() >= limits.features_per_node] = -1
+            tried = _draw_features(node, own_bins, limits.features_per_node, random)
+            own_bins = np.take_along_axis(own_bins, tried.take(node, axis=1), axis=0)
+        gains = _split_gains(node, own_bins, sums.take(cells, axis=1), limits)
 
-        options = gains.reshape(len(nodes), -1)
+        options, room = gains.reshape(len(gains), -1), (max_nodes - n_nodes) // 2
         best = options.max(axis=1)
         chosen = np.argsort(-best, kind="stable")[: min(room, np.count_nonzero(best > 0))]
-        feature, last_left = np.divmod(options[chosen].argmax(axis=1), gains.shape[2])
-
-        # A split leaf keeps its number for the left part; the right part is appended.
-        lefts, rights = nodes[chosen], lo.shape[1] + np.arange(len(chosen))
-        lo, hi = np.hstack([lo, lo[:, lefts]]), np.hstack([hi, hi[:, lefts]])
-        hi[feature, lefts] = lo[feature, rights] = last_left + 1
-        right_of = np.zeros(lo.shape[1], int)
-        right_of[lefts] = rights
-        untried = right_of[leaf] > 0
-        leaf = np.where((bins >= hi[:, leaf]).any(axis=0), right_of[leaf], leaf)
-
-    _, weight, total = (np.bincount(leaf, layer, lo.shape[1]) for layer in sums)
-    return Tree(lo, hi, total / np.where(weight > 0, weight, np.inf))
+        attempt, last_left = np.divmod(options[chosen].argmax(axis=1), gains.shape[2])
+        feature[first + chosen], threshold[first + chosen] = tried[attempt, chosen], last_left + 1
+        left[first + chosen] = n_nodes + 2 * np.arange(len(chosen))
+        n_nodes += 2 * len(chosen)
+
+        cells = cells[left[leaf[cells]] > 0]
+        at = leaf[cells]
+        leaf[cells] = left[at] + (bins[feature[at], cells] >= threshold[at])
+
+    _, weight, total = (np.bincount(leaf, layer, n_nodes) for layer in sums)
+    values = total / np.where(weight > 0, weight, np.inf)
+    return Tree(feature[:n_nodes], threshold[:n_nodes], left[:n_nodes], values)

@@ -10,7 +10,6 @@ import random
 from collections.abc import Sequence
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,11 +17,12 @@ from pyspark.sql import functions as F
 from mailclock.functions.clock import NIGHT, wait_minutes
 from mailclock.functions.draws import SEED, choice
 from mailclock.functions.loss import LATE_PENALTY, Objective, asymmetric_grad_hess, asymmetric_loss
-from mailclock.models.boosting import AsymmetricBoostingRegressor, boost, score_tables
+from mailclock.models.boosting import AsymmetricBoostingRegressor, boost
 from mailclock.models.ensemble import TreeEnsembleModel
-from mailclock.models.grid import FeatureGrid, count_cells, look_up
+from mailclock.models.grid import FeatureGrid, count_cells
 from mailclock.models.propensity import PropensityClassifier, customer_cases
-from mailclock.operators.emails import daytime_opens
+from mailclock.operators.emails import Hours, daytime_opens
+from mailclock.operators.quantiles import cut_points
 from mailclock.operators.sampling import held_out_rows, train_rows
 from mailclock.operators.waits import shortest_waits, wait_metrics
 from mailclock.runtime import checkpointed, concurrently, local_table
@@ -32,11 +32,10 @@ PENALTY_RANGE = (1, 1000)
 RATE_RANGE = (0.1, 0.5)
 
 
-def _predict_with_each(binned: DataFrame, tables: Sequence[np.ndarray], name: str) -> DataFrame:
-    """Repeat each row once per table, with the table's position in ``name`` and its prediction."""
-    columns = {f"_by_{i}": table for i, table in enumerate(tables)}
-    each = F.posexplode(F.array(*columns)).alias(name, "prediction")
-    return look_up(binned, columns).select(*binned.columns, each)
+def _predict_with_each(binned: DataFrame, predictions: Column, name: str) -> DataFrame:
+    """Repeat each row for each of an array of predictions, with its position in ``name``."""
+    # The outer form keeps Spark from computing the array once more to test it for emptiness.
+    return binned.select("*", F.posexplode_outer(predictions).alias(name, "prediction"))
 
 
 def _is_late() -> Column:
@@ -51,8 +50,9 @@ def learning_curve(
     binned = model.grid.with_cell(daytime_opens(scored))
     loss = asymmetric_loss(F.col("open_minute"), F.col("prediction"), penalty)
     of = {split: F.col("split") == split for split in SPLITS}
+    by_stage = F.array([model.prediction(n_trees=n_trees) for n_trees in stages])
     curve = (
-        _predict_with_each(binned, [model.table(n_trees) for n_trees in stages], "round_no")
+        _predict_with_each(binned, by_stage, "round_no")
         .groupBy("round_no")
         .agg(
             *(F.count_if(of[split]).alias(f"{split}_rows") for split in SPLITS),
@@ -72,7 +72,7 @@ def sweep_penalties(scored: DataFrame, penalties: Sequence[int] = (1, 10, 100, 1
     binned = models[0].grid.with_cell(held_out_rows(scored))
     by_day, prediction = F.col("open_block") > NIGHT, F.col("prediction")
     customers = (
-        _predict_with_each(binned, score_tables([models]), "variant")
+        _predict_with_each(binned, F.array([model.prediction() for model in models]), "variant")
         .groupBy("variant", "customer_id")
         .agg(
             F.min(wait_minutes(F.col("open_minute"), prediction)).alias("residual"),
@@ -105,34 +105,50 @@ def draw_candidates(n_candidates: int = 4, seed: int = SEED) -> list[AsymmetricB
     return [AsymmetricBoostingRegressor(), *drawn]
 
 
+def _fold_grids(
+    training: DataFrame, probabilities: Sequence[Column], learner: AsymmetricBoostingRegressor
+) -> list[FeatureGrid]:
+    """For each fold, the grid of the other folds' rows with their own propensity, in one pass."""
+    columns = {
+        f"{name} {i}": F.when(F.col("fold") != i, own if name == "fast_prob" else F.col(name))
+        for i, own in enumerate(probabilities)
+        for name in learner.features
+    }
+    edges = cut_points(training.withColumns(columns), list(columns), learner.max_bins)
+    return [
+        FeatureGrid({name: edges[f"{name} {i}"] for name in learner.features})
+        for i in range(len(probabilities))
+    ]
+
+
 def out_of_fold_predictions(
-    folded: DataFrame, candidates: Sequence[AsymmetricBoostingRegressor], n_folds: int
+    folded: DataFrame,
+    candidates: Sequence[AsymmetricBoostingRegressor],
+    n_folds: int,
+    hours: Hours | None = None,
 ) -> DataFrame:
-    """Each row once per ``candidate``, predicted by models that saw no label of the row's ``fold``.
+    """Each row once per ``candidate``, predicted by models that saw no row of its ``fold``.
 
-    That includes the propensity. All candidates and folds are boosted together and share their bin
-    edges, so the candidates must agree in their features and numbers of bins and trees.
+    That includes the propensity and the bin edges. All candidates are boosted together, on opens in
+    ``hours``, so they must agree in their features and numbers of bins and trees.
     """
-    fold, left_out, common = F.col("fold"), F.col("left_out"), candidates[0]
+    fold, folds, common = F.col("fold"), range(n_folds), candidates[0]
     cases = checkpointed(customer_cases(folded, also=["fold"]))
-    fits = [partial(PropensityClassifier().fit, cases.where(fold != i)) for i in range(n_folds)]
+    fits = [partial(PropensityClassifier().fit, cases.where(fold != i)) for i in folds]
     probabilities = [model.probability() for model in concurrently(folded.sparkSession, *fits)]
 
-    training_sets = (
-        daytime_opens(folded)
-        .select("*", F.posexplode(F.array(probabilities)).alias("left_out", "fast_prob"))
-        .where(left_out != fold)
-    )
-    own_probability = F.coalesce(*(F.when(fold == i, p) for i, p in enumerate(probabilities)))
-    held_out = folded.withColumn("fast_prob", own_probability)
-    grid = FeatureGrid.fit(daytime_opens(held_out), common.features, common.max_bins)
-
-    def binned(rows: DataFrame, set_no: Column) -> DataFrame:
-        return grid.with_cell(rows).withColumn("cell", set_no * grid.size + F.col("cell"))
+    binned, grids = folded, _fold_grids(daytime_opens(folded, hours), probabilities, common)
+    for i in folds:
+        binned = grids[i].with_cell(binned.withColumn("fast_prob", probabilities[i]), f"cell_{i}")
+    each_set = F.posexplode(F.array([f"cell_{i}" for i in folds])).alias("set_no", "cell")
+    training = daytime_opens(binned, hours).select("*", each_set).where("set_no != fold")
+    models = [[candidate.start(grid) for candidate in candidates] for grid in grids]
+    boost(count_cells(training, common.label, ["set_no"]), candidates, models)
 
-    counts = count_cells(binned(training_sets, left_out), common.label)
-    models = boost(counts, grid, candidates, n_sets=n_folds)
-    return _predict_with_each(binned(held_out, fold), score_tables(models), "candidate")
+    of_fold = [F.array([model.prediction(f"cell_{i}") for model in models[i]]) for i in folds]
+    own = F.coalesce(*(F.when(fold == i, of_fold[i]) for i in folds))
+    predicted = _predict_with_each(binned, own, "candidate")
+    return predicted.select(*folded.columns, "candidate", "prediction")
 
 
 def cross_validate(
@@ -140,6 +156,7 @@ def cross_validate(
     candidates: Sequence[AsymmetricBoostingRegressor],
     n_folds: int = 5,
     seed: int = SEED,
+    hours: Hours | None = None,
 ) -> DataFrame:
     """The mean wait of each candidate on each fold of customers, marking the best on average.
 
@@ -147,7 +164,7 @@ def cross_validate(
     """
     folded = train.withColumn("fold", choice("fold", "customer_id", among=n_folds, seed=seed))
     key = ["candidate", "fold"]
-    waits = shortest_waits(out_of_fold_predictions(folded, candidates, n_folds), key)
+    waits = shortest_waits(out_of_fold_predictions(folded, candidates, n_folds, hours), key)
     trials = local_table(
         train.sparkSession,
         candidate=pa.array(range(len(candidates)), "int32"),
@@ -200,5 +217,5 @@ def reweighted_predictions(scored: DataFrame) -> DataFrame:
     balanced, plain = AsymmetricBoostingRegressor().fit_variants(
         train, [{"objective": hour_balanced_objective(train)}, {}]
     )
-    tables = {"prediction": balanced.table(), "unweighted_prediction": plain.table()}
-    return look_up(plain.grid.with_cell(held_out_rows(scored)), tables).drop("cell")
+    both = {"prediction": balanced.prediction(), "unweighted_prediction": plain.prediction()}
+    return plain.grid.with_cell(held_out_rows(scored)).withColumns(both).drop("cell")

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
+from functools import cache
 
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
-from mailclock.models import boosting
+from mailclock.models import boosting, forest
 from mailclock.models.baseline import RandomPeakModel, RandomPeakPolicy, whole_minute_of_day
 from mailclock.models.boosting import AsymmetricBoostingRegressor
 from mailclock.models.ensemble import TreeEnsembleModel
 from mailclock.models.forest import OpenBlockForest, OpenBlockModel, OpenTimeForest
-from mailclock.models.grid import FeatureGrid, count_cells
+from mailclock.models.grid import FeatureGrid
 from mailclock.models.intervals import QuantileTreeRegressor
 from mailclock.models.propensity import PropensityClassifier, PropensityModel
 from mailclock.models.segments import personal_times
@@ -41,6 +43,10 @@ def minutes_by_x(rows) -> np.ndarray:
     return rows.toArrow()["open_minute"].to_numpy().reshape(4, -1)
 
 
+def stump(low: float, high: float) -> Tree:
+    return Tree.from_flat(feature=[0] * 3, threshold=[1] * 3, left=[1, 0, 0], values=[0, low, high])
+
+
 def test_the_first_split_is_the_best_of_all():
     random = np.random.default_rng(3)
     weights, targets = random.integers(1, 9, (6, 7)), random.normal(size=(6, 7))
@@ -52,7 +58,8 @@ def test_the_first_split_is_the_best_of_all():
         return (weights * (targets - fitted) ** 2).sum()
 
     best = min(error(bins <= cut) for bins in np.indices((6, 7)) for cut in range(bins.max()))
-    fitted = grow_tree((6, 7), np.arange(42), sums, TreeLimits(2)).table()
+    cells = np.indices((6, 7)).reshape(2, 42)
+    fitted = grow_tree(cells, sums, TreeLimits(2)).predict(cells).reshape(6, 7)
     assert (weights * (targets - fitted) ** 2).sum() == pytest.approx(best)
 
 
@@ -69,21 +76,43 @@ def test_the_first_split_is_the_best_of_all():
 )
 def test_leaves_keep_their_limits_and_tile_the_grid(limits, n_leaves, smallest):
     sums = np.array([[10] * 64, [10] * 64, np.random.default_rng(4).normal(size=64)])
-    tree = grow_tree((8, 8), np.arange(64), sums, limits)
-    assert len(tree.values) == n_leaves
-    assert 10 * (tree.hi - tree.lo).prod(axis=0).min() >= smallest
-    assert (tree.hi - tree.lo).prod(axis=0).sum() == 64
-    for leaf, (lo, hi) in enumerate(zip(tree.lo.T, tree.hi.T)):
-        assert (tree.leaf_table()[lo[0] : hi[0], lo[1] : hi[1]] == leaf).all()
+    cells = np.indices((8, 8)).reshape(2, 64)
+    tree = grow_tree(cells, sums, limits)
+    holds = tree.reachable(0, 8)[:, cells[0]] & tree.reachable(1, 8)[:, cells[1]]
+    assert len(tree.leaves()) == n_leaves
+    assert 10 * holds.sum(axis=1).min() >= smallest
+    assert (holds.sum(axis=0) == 1).all()
+    leaf_means = (holds @ sums[2]) / (holds @ sums[1])
+    assert tree.predict(cells) == pytest.approx(leaf_means @ holds)
+
+
+def test_scoring_in_spark_equals_walking_the_trees(spark):
+    random = np.random.default_rng(5)
+    cells, ones = random.integers(0, 255, (4, 3000)), np.ones(3000)
+    sums = np.array([ones, ones, random.normal(size=3000)])
+    trees = [grow_tree(cells, sums, TreeLimits(n_leaves)) for n_leaves in (1, 32, 33, 100)]
+    model = TreeEnsembleModel(FeatureGrid(dict.fromkeys("abcd", range(1, 255))), trees, 7.0)
+    unseen = random.integers(0, 255, (4, 500))
+    rows = local_table(spark, i=range(500), **dict(zip("abcd", unseen)))
+    found = [row.prediction for row in model.transform(rows).orderBy("i").collect()]
+    assert found == pytest.approx(7 + sum(tree.predict(unseen) for tree in trees))
+
+
+def test_only_the_rows_per_node_stop_a_forest_tree(spark):
+    rows = spark.range(10_000).selectExpr("id % 100 AS a", "id DIV 100 AS b", "id AS open_minute")
+    model = OpenTimeForest(["a", "b"], n_trees=1, sample_share=200).fit(rows)
+    assert model.trees.first().left.count(0) == 10_000
+    assert model.transform(rows).where("abs(prediction - open_minute) < 1e-9").count() == 10_000
 
 
-def test_a_grid_refuses_to_grow_without_bound():
-    with pytest.raises(ValueError, match="too many cells"):
-        FeatureGrid({name: list(range(255)) for name in "abc"})
+def test_a_flag_on_one_row_in_a_hundred_is_split_on(spark):
+    rows = spark.range(100_000).selectExpr("int(id % 100 = 0) AS x", "500 + 700 * x AS open_minute")
+    model = AsymmetricBoostingRegressor(["x"], n_trees=1, rate=1).fit(rows)
+    assert predictions_by_x(model, rows) == pytest.approx([500, 1200])
 
 
 def test_only_finite_features_get_a_prediction(spark):
-    tree = Tree.from_flat([0, 1], [1, 2], [5, 7])
+    tree = stump(5, 7)
     model = TreeEnsembleModel(FeatureGrid({"x": [1.0]}), [tree], 100)
     rows = local_table(spark, i=range(6), x=[-1e300, 1.0, 1e300, math.nan, math.inf, None])
     found = model.transform(rows).orderBy("i").collect()
@@ -103,13 +132,12 @@ def test_boosting_takes_the_users_loss_and_fits_variants_together(steps):
     def squared_error_of_double(actual, prediction):
         return prediction - 2 * actual, F.lit(1.0)
 
-    changes = [{"objective": squared_error_of_double}, {"init": 9.0}, {"subsample": 0.5}]
+    changes = [{"objective": squared_error_of_double}, {"init": 9.0}]
     models = AsymmetricBoostingRegressor(["x"], n_trees=1, rate=1).fit_variants(steps, changes)
-    own, plain, sampled = (predictions_by_x(model, steps) for model in models)
+    own, plain = (predictions_by_x(model, steps) for model in models)
     means = minutes_by_x(steps).mean(axis=1)
     assert own == pytest.approx(2 * means)
     assert plain == pytest.approx(means)
-    assert sampled != pytest.approx(means) and sampled == pytest.approx(means, abs=15)
 
 
 def test_boosting_goes_on_from_the_last_saved_tree(steps, folder, monkeypatch):
@@ -129,35 +157,57 @@ def test_boosting_goes_on_from_the_last_saved_tree(steps, folder, monkeypatch):
         resumed = learner.fit(steps)
     assert len(grown) == 2 + 1 + 3
     in_one_go = AsymmetricBoostingRegressor(["x"], n_trees=5).fit(steps)
-    assert resumed.table() == pytest.approx(in_one_go.table())
+    assert predictions_by_x(resumed, steps) == pytest.approx(predictions_by_x(in_one_go, steps))
 
+    for change in ({"penalty": 10}, {"rate": 0.1}, {"objective": lambda y, p: (p - y, F.lit(1))}):
+        with pytest.raises(ValueError, match="other settings"):
+            replace(learner, **change).fit(steps)
 
-def test_a_forest_finds_the_levels_however_rows_are_stored(steps):
-    forest = OpenTimeForest(["x"], n_trees=20, sample_share=0.5, min_split_rows=10)
-    found = predictions_by_x(forest.fit(steps), steps)
+
+def test_a_forest_finds_the_levels_however_rows_are_stored_and_scored(steps, monkeypatch):
+    learner = OpenTimeForest(["x"], n_trees=20, sample_share=0.5, min_split_rows=10)
+    found = predictions_by_x(learner.fit(steps), steps)
     assert found == pytest.approx(minutes_by_x(steps).mean(axis=1), abs=2)
-    assert predictions_by_x(forest.fit(steps.repartition(3)), steps) == pytest.approx(found)
+    monkeypatch.setattr(forest, "CELLS_PER_VOTE", 1)
+    monkeypatch.setattr(forest, "NODES_PER_VOTE", 20)
+    monkeypatch.setattr("mailclock.operators.joins.MAX_BROADCAST_ROWS", 1)
+    assert predictions_by_x(learner.fit(steps.repartition(3)), steps) == pytest.approx(found)
 
 
 def test_out_of_bag_scores_equal_a_tree_by_tree_count(steps):
-    forest = OpenTimeForest(["x"], n_trees=5, sample_share=0.7, min_split_rows=10)
-    model = forest.fit(steps)
-    votes = [5 * tree.table() for tree in model.trees]
-    bagged = forest.with_bags(count_cells(model.grid.with_cell(steps), "open_minute")).collect()
-    assert np.mean([len(row.bag) for row in bagged]) == pytest.approx(3.5, abs=0.06)
-
-    dealt = [row.label for row in bagged for t in row.bag if (t, row.cell) == (0, bagged[0].cell)]
-    assert votes[0][bagged[0].cell] == pytest.approx(np.mean(dealt))
-
-    unseen = [[votes[t][row.cell] for t in range(5) if t not in row.bag] for row in bagged]
-    expected = [(row.label, len(found), np.mean(found)) for row, found in zip(bagged, unseen)]
-    scored = forest.out_of_bag(steps, model).collect()
+    rows = steps.distinct()
+    learner = OpenTimeForest(["x"], n_trees=5, sample_share=0.7, min_split_rows=10)
+    model = learner.fit(rows)
+    blocks = learner.blocks(rows, model.grid).toArrow()
+    numbers = blocks["block"].to_numpy()
+    parts = [p for n in set(numbers) for p in learner.bootstrap.draws(blocks.filter(numbers == n))]
+    cells, labels = (np.concatenate([part[name] for part, _ in parts]) for name in ("cell", "label"))
+    drawn = np.concatenate([weights for _, weights in parts])
+    # With independent bootstraps, a row's draws over all trees are Poisson too.
+    assert (drawn.sum(axis=1).mean(), drawn.sum(axis=1).var()) == pytest.approx((3.5, 3.5), rel=0.2)
+
+    same_cell = cells[:, None] == cells
+    votes = (same_cell @ (drawn * labels[:, None])) / (same_cell @ drawn)
+    unseen = [own[weights == 0] for own, weights in zip(votes, drawn)]
+    expected = [(y, len(v), v.mean() if len(v) else -1) for y, v in zip(labels, unseen)]
+    scored = learner.out_of_bag(rows, model).fillna(-1).collect()
     assert np.array(sorted(scored)) == pytest.approx(np.array(sorted(expected)))
 
 
+def test_identical_rows_are_in_and_out_of_bag_independently(spark, monkeypatch):
+    monkeypatch.setattr(forest, "ROWS_PER_CHUNK", 700)
+    rows = spark.range(20_000).selectExpr("1 AS x", "600 AS open_minute")
+    learner = OpenTimeForest(["x"])
+    n_trees = learner.out_of_bag(rows, learner.fit(rows)).toArrow()["n_trees"].to_numpy()
+    unseen = math.exp(-0.1)
+    assert len(n_trees) == 20_000
+    assert n_trees.mean() == pytest.approx(100 * unseen, abs=0.1)
+    assert n_trees.var() == pytest.approx(100 * unseen * (1 - unseen), rel=0.05)
+
+
 def test_a_tied_vote_goes_to_the_morning(spark):
-    trees = [Tree.from_flat([0, 1], [1, 2], [1.5 / 100, 1.51 / 100])] * 100
-    model = OpenBlockModel(FeatureGrid({"x": [1.0]}), trees)
+    trees = spark.createDataFrame([{"tree": i, **stump(1.5, 1.51).flat()} for i in range(100)])
+    model = OpenBlockModel(FeatureGrid({"x": [1.0]}), trees.withColumn("tree", F.expr("int(tree)")))
     found = model.transform(local_table(spark, x=[0.0, 1.0]))
     assert rows_of(found.select("predicted_block", "prediction")) == [(1, 435), (2, 795)]
 
@@ -192,14 +242,57 @@ def test_propensity_bears_data_without_a_single_maximum(spark, labels):
     assert np.mean([row.fast_prob for row in scored]) == pytest.approx(np.mean(labels), abs=0.01)
 
 
-def test_a_fold_is_predicted_without_its_own_labels(spark, small_dir):
+def with_case(spark, rows, x1: float, label: int):
+    case = local_table(spark, customer_id=[-1], x1=[x1], x3=[1], fast_responder=[label])
+    return rows.select(case.columns).union(case)
+
+
+@pytest.mark.parametrize("x1", [1e12, 1e200])
+def test_an_extreme_case_that_follows_the_trend_moves_no_weight(spark, small_dir, x1):
+    rows = read_labelled(spark, small_dir)
+    found = PropensityClassifier().fit(with_case(spark, rows, x1, 1)).weights
+    assert found == pytest.approx(PropensityClassifier().fit(rows).weights, abs=1e-9)
+
+
+def test_an_extreme_case_against_the_trend_is_fitted_or_refused(spark, small_dir):
+    rows = read_labelled(spark, small_dir)
+    cases = with_case(spark, rows, 1e6, 0).distinct()
+    scored = PropensityClassifier().fit(cases).transform(cases)
+    slopes = [f"avg((fast_prob - fast_responder) * {term})" for term in ("1", "x1", "x3_flag")]
+    assert scored.selectExpr(*slopes).first() == pytest.approx((0, 0, 0), abs=1e-9)
+    with pytest.raises(ArithmeticError, match="too large"):
+        PropensityClassifier().fit(with_case(spark, rows, 1e200, 0))
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        PropensityClassifier(max_iterations=2).fit(rows)
+
+
+@pytest.fixture(scope="module")
+def predict_folds(spark, small_dir):
+    """The predictions for folds 0 and 1 after a change to the rows of fold 0."""
     folded = read_labelled(spark, small_dir).withColumn("fold", F.expr("int(customer_id % 2)"))
-    changed = folded.withColumn("open_minute", F.expr("open_minute + 200 * (1 - fold)"))
-    candidates = [AsymmetricBoostingRegressor(n_trees=2)]
-    predicted = (out_of_fold_predictions(rows, candidates, 2) for rows in (folded, changed))
-    before, after = (dict(rows.groupBy("fold").avg("prediction").collect()) for rows in predicted)
-    assert after[0] == pytest.approx(before[0])
-    assert after[1] > before[1] + 50
+
+    @cache
+    def predict(column: str = "fold", value: str = "fold") -> list[np.ndarray]:
+        changed = folded.withColumn(column, F.expr(f"if(fold = 0, {value}, {column})"))
+        found = out_of_fold_predictions(changed, [AsymmetricBoostingRegressor(n_trees=2)], 2)
+        found = np.array(rows_of(found.select("fold", "customer_id", "prediction")))
+        return [found[found[:, 0] == fold, 2] for fold in (0, 1)]
+
+    return predict
+
+
+@pytest.mark.parametrize(
+    ("column", "value"),
+    [
+        ("open_minute", "open_minute + 200"),
+        ("fast_responder", "int(x2 > 0)"),
+        ("open_block", "int(x2 > 0)"),
+    ],
+)
+def test_a_fold_is_predicted_without_its_own_labels(predict_folds, column, value):
+    before, after = predict_folds(), predict_folds(column, value)
+    assert after[0] == pytest.approx(before[0], abs=1e-9)
+    assert np.abs(after[1] - before[1]).mean() > 5
 
 
 def test_baseline_draws_outside_the_day_become_midnight(spark):
