@@ -11,6 +11,7 @@ from mailclock.operators.logs import OPEN_ENTRY
 from mailclock.sources.keyed_table import KeyedTable
 
 _ENTRY_SCHEMA = "customer_id BIGINT, slot BIGINT, open_clock STRING, logged_at TIMESTAMP"
+_LOG_WEEK = "unix_seconds(logged_at) DIV (7 * 24 * 3600)"
 
 
 class OpenTotals:
@@ -31,25 +32,18 @@ class OpenTotals:
             OPEN_ENTRY,
             max_changes=1024,
             insert_only=True,
+            partition=F.expr(_LOG_WEEK),
         )
 
     def add(self, load: DataFrame, version: int, note: str = "") -> None:
         """Count the entries of ``load`` that no earlier version has counted."""
         self.ledger.upsert(self._unseen(load, version), version)
-
-        keys = self.table.keys
-        sums = [name for name in self.table.columns if name not in keys]
-        before = self.table.read(before=version).select(*keys, F.struct(sums).alias("before"))
-        totals = {name: F.col(name) + F.zeroifnull(f"before.{name}") for name in sums}
         additions = self.summarise(self.ledger.written(version))
-        changed = additions.join(before, keys, "left").withColumns(totals)
-        self.table.upsert(changed, version, note=note)
+        self.table.upsert(self.table.plus(additions, version), version, note=note)
 
     def _unseen(self, load: DataFrame, version: int) -> DataFrame:
         """The distinct entries of ``load`` that the ledger lacks, found with a single shuffle."""
-        # Parquet statistics skip the ledger's files from before the load's oldest entry.
-        oldest = load.select(F.min("logged_at")).scalar()
-        counted = self.ledger.read(before=version).where(F.col("logged_at") >= oldest)
+        counted = self.ledger.read(before=version, wanted=load.select(OPEN_ENTRY))
         return (
             load.select(*OPEN_ENTRY, F.lit(False).alias("seen"))
             .union(counted.select(*OPEN_ENTRY, F.lit(True)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mailclock.functions.clock import utc_date
 from mailclock.jobs.open_totals import OpenTotals
 from mailclock.operators.emails import drop_invalid_opens
-from mailclock.operators.logs import customer_opens
+from mailclock.operators.logs import OPEN_ENTRY, customer_opens
 from mailclock.operators.summaries import block_counts, with_morning_share
 from mailclock.sources.keyed_table import KeyedTable
 
@@ -49,15 +49,19 @@ class OpenProfiles:
 def monthly_loads(opens: DataFrame) -> dict[str, DataFrame]:
     """The log cut by UTC month of ``received_at``, oldest first.
 
-    A load's name holds its month and its size, so a month that has grown is a new load.
+    A load's name holds its month and a digest of its entries, in whatever order they are stored. So
+    any other delivery for that month is a new load.
     """
     received = F.col("received_at")
+    # A hash skips nulls, so the places of the nulls are hashed as well.
+    entry = F.xxhash64(*OPEN_ENTRY, *(F.isnull(name) for name in OPEN_ENTRY))
+    digest = F.pmod(F.sum(entry.cast("decimal(38, 0)")), F.lit(2**63 - 1)).cast("long")
     months = opens.groupBy(F.trunc(utc_date(received), "month")).agg(
-        F.count("*"), F.unix_micros(F.min(received)), F.unix_micros(F.max(received))
+        digest, F.unix_micros(F.min(received)), F.unix_micros(F.max(received))
     )
     return {
-        f"{month:%Y-%m}-rows-{size}": opens.where(
+        f"{month:%Y-%m}-{digest:016x}": opens.where(
             received.between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
         )
-        for month, size, first, last in sorted(months.collect())
+        for month, digest, first, last in sorted(months.collect())
     }

@@ -37,6 +37,9 @@ class KeyedTable:
     readable. After ``max_changes`` versions, a snapshot of all rows keeps reading cheap. A table
     that is ``insert_only`` never gets a key twice, so it is read without a shuffle.
 
+    ``partition`` is an integer expression of the keys with few values, such as a week. Each value
+    gets a subfolder, and a lookup opens only those that its keys need.
+
     Nothing is overwritten or deleted; :meth:`superseded` names what a retention job may remove.
     There must be one writer at a time.
     """
@@ -49,6 +52,7 @@ class KeyedTable:
         keys: Sequence[str],
         max_changes: int = 16,
         insert_only: bool = False,
+        partition: Column | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -57,6 +61,7 @@ class KeyedTable:
         self.columns = column_names(schema)
         self.max_changes = max_changes
         self.insert_only = insert_only
+        self.partition = None if partition is None else F.zeroifnull(partition)
 
     def versions(self) -> dict[int, str]:
         """The complete versions, each with the note that it was written with."""
@@ -73,7 +78,7 @@ class KeyedTable:
         are scanned, so that looking up a batch does not shuffle the whole table.
         """
         writes = self._live(before)
-        rows = self._scan(writes)
+        rows = self._scan(writes, wanted)
         if writes and wanted is not None:
             rows = narrow_to_keys(rows, wanted)
         if len(writes) > 1 and not self.insert_only:
@@ -83,8 +88,23 @@ class KeyedTable:
 
     def written(self, version: int) -> DataFrame:
         """The rows that one version inserted, updated or removed."""
-        attempts = [w for w in self._writes() if w.version == version and not w.is_snapshot]
-        return self._scan(attempts[-1:]).select(self.columns)
+        return self._changes(version).select(self.columns)
+
+    def differences(self, version: int) -> DataFrame:
+        """The rows that a version brought, with ``sign`` 1, and those that it displaced, with -1."""
+        changes = self._changes(version)
+        keys = changes.select(self.keys)
+        displaced = self.read(before=version, wanted=keys).join(keys, self.keys, "left_semi")
+        brought = changes.where("NOT _removed").selectExpr(*self.columns, "1 AS sign")
+        return brought.union(displaced.selectExpr(*self.columns, "-1 AS sign"))
+
+    def plus(self, additions: DataFrame, version: int) -> DataFrame:
+        """``additions``, one row per key, with that key's values before a version added to them."""
+        sums = [name for name in additions.columns if name not in self.keys]
+        before = self.read(before=version, wanted=additions.select(self.keys))
+        before = before.select(*self.keys, F.struct(sums).alias("_before"))
+        totals = {name: F.col(name) + F.zeroifnull(f"_before.{name}") for name in sums}
+        return additions.join(before, self.keys, "left").withColumns(totals).drop("_before")
 
     def upsert(
         self, rows: DataFrame, version: int, remove: Column | None = None, note: str = ""
@@ -111,10 +131,18 @@ class KeyedTable:
         start = max((w.version for w in by_version.values() if w.is_snapshot), default=0)
         return [write for write in by_version.values() if write.version >= start]
 
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
+    def _changes(self, version: int) -> DataFrame:
+        attempts = [w for w in self._writes() if w.version == version and not w.is_snapshot]
+        return self._scan(attempts[-1:])
+
+    def _scan(self, writes: Sequence[_Write], wanted: DataFrame | None = None) -> DataFrame:
+        paths = [write.path for write in writes]
+        if paths and wanted is not None and self.partition is not None:
+            parts = ",".join(str(part) for (part,) in wanted.select(self.partition).distinct().collect())
+            paths = [p for path in paths for p in matching_paths(self.spark, f"{path}/_part={{{parts}}}")]
         reader = self.spark.read.schema(f"{self.schema}, _removed BOOLEAN, _version BIGINT")
-        rows = reader.parquet(*(write.path for write in writes))
-        return rows if writes else rows.limit(0)
+        rows = reader.parquet(*paths, recursiveFileLookup=True)
+        return rows if paths else rows.limit(0)
 
     def _write(
         self, rows: DataFrame, version: int, kind: str, note: str, remove: Column | None = None
@@ -126,4 +154,8 @@ class KeyedTable:
         prefix = f"{self.path}/{version:010d}"
         earlier = map(_Write.of, matching_paths(self.spark, f"{prefix}_*"))
         attempt = max((write.attempt for write in earlier), default=0) + 1
-        marking_writer(stamped).parquet(f"{prefix}_{attempt}_{kind}_{note}")
+        writer = marking_writer(stamped)
+        if self.partition is not None:
+            by_part = stamped.withColumn("_part", self.partition).hint("rebalance", "_part")
+            writer = marking_writer(by_part).partitionBy("_part")
+        writer.parquet(f"{prefix}_{attempt}_{kind}_{note}")

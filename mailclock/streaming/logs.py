@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from mailclock.functions.clock import clock_hour, clock_minute, day_block, utc_date, wrapped_delay
 from mailclock.jobs.open_totals import OpenTotals
-from mailclock.operators.labels import label_customers
+from mailclock.operators.joins import narrow_to_keys
+from mailclock.operators.labels import BLOCK_COLUMNS, count_fast_opens, with_label
 from mailclock.operators.logs import EMAIL_KEY, matched_clocks
 from mailclock.operators.schedules import PLAN_KEY, current_plans, open_minutes, plan_residuals
 from mailclock.operators.summaries import block_counts, with_morning_share
-from mailclock.operators.waits import wait_metrics
+from mailclock.operators.waits import WAIT_SUMS, wait_sums, with_wait_metrics
 from mailclock.runtime import checkpointed
 from mailclock.sources.keyed_table import KeyedTable
 from mailclock.streaming.job import StreamJob, updating
@@ -26,7 +27,8 @@ _DELAYS = (
     "customer_id BIGINT, slot BIGINT, sent_minute INT, open_minute INT, delay INT, open_block INT"
 )
 _LABELS = (
-    "customer_id BIGINT, n_emails BIGINT, n_fast BIGINT, n_fast_blocks INT, fast_responder INT"
+    "customer_id BIGINT, n_emails BIGINT, n_fast BIGINT, n_fast_blocks INT, fast_responder INT,"
+    " block_0 BIGINT, block_1 BIGINT, block_2 BIGINT"
 )
 _DAYS = (
     "log_date DATE, n_unreadable BIGINT, n_negative BIGINT,"
@@ -35,7 +37,8 @@ _DAYS = (
 _RESIDUALS = "policy STRING, customer_id BIGINT, residual DOUBLE"
 _WAITS = (
     "policy STRING, n_customers BIGINT, mae DOUBLE, rmse DOUBLE,"
-    " pct_under_60 DOUBLE, pct_under_120 DOUBLE, pct_over_480 DOUBLE"
+    " pct_under_60 DOUBLE, pct_under_120 DOUBLE, pct_over_480 DOUBLE,"
+    " minutes DOUBLE, squares DOUBLE, under_60 BIGINT, under_120 BIGINT, over_480 BIGINT"
 )
 
 
@@ -70,8 +73,8 @@ def delays_job(sends: DataFrame, opens: DataFrame, folder: str) -> StreamJob:
 def labels_job(sends: DataFrame, opens: DataFrame, folder: str) -> StreamJob:
     """Keep every customer's fast-responder label.
 
-    The state is per e-mail, so a shared mailbox is spread like any other customers. A batch counts
-    the customers that it touched anew from their stored delays.
+    The state is per e-mail, so a shared mailbox is spread like any other customers. A batch only
+    adds to a customer's stored counts what its own e-mails have changed.
     """
     spark = sends.sparkSession
     delays = KeyedTable(spark, f"{folder}/labels-delays", _DELAYS, EMAIL_KEY)
@@ -79,12 +82,12 @@ def labels_job(sends: DataFrame, opens: DataFrame, folder: str) -> StreamJob:
 
     def apply(matched: DataFrame, batch_no: int) -> None:
         _store_delays(delays, matched, batch_no)
-        touched = delays.written(batch_no).select("customer_id")
-        counted = label_customers(delays.read(wanted=touched))
-        changed = touched.distinct().join(counted, "customer_id", "left")
-        labels.upsert(changed, batch_no, remove=F.col("n_emails").isNull())
+        changes = count_fast_opens(delays.differences(batch_no), weight=F.col("sign"))
+        counted = with_label(labels.plus(changes, batch_no))
+        labels.upsert(counted, batch_no, remove=F.col("n_emails") == 0)
 
-    return updating(matched_clocks(sends, opens), folder, "labels", apply, labels.read)
+    matched = matched_clocks(sends, opens)
+    return updating(matched, folder, "labels", apply, lambda: labels.read().drop(*BLOCK_COLUMNS))
 
 
 def _daily_counts(entries: DataFrame) -> DataFrame:
@@ -110,7 +113,7 @@ def daily_blocks_job(opens: DataFrame, folder: str) -> StreamJob:
 def policy_waits_job(opens: DataFrame, revisions: DataFrame, folder: str) -> StreamJob:
     """Keep the wait metrics of each policy in ``revisions``, which must not change between runs.
 
-    A residual can only fall, so the stored residuals are all the state there is.
+    A residual can only fall. A batch stores those that do, and corrects each policy's sums by them.
     """
     spark = opens.sparkSession
     residuals = KeyedTable(spark, f"{folder}/waits-residuals", _RESIDUALS, PLAN_KEY)
@@ -118,13 +121,15 @@ def policy_waits_job(opens: DataFrame, revisions: DataFrame, folder: str) -> Str
     plans = checkpointed(current_plans(revisions).select(*PLAN_KEY, "prediction"))
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        stored = residuals.read(before=batch_no, wanted=batch.select("customer_id"))
+        readers = batch.select("customer_id")
+        stored = residuals.read(before=batch_no, wanted=readers)
         shorter = (
-            plan_residuals(plans, open_minutes(batch))
+            plan_residuals(narrow_to_keys(plans, readers), open_minutes(batch))
             .join(stored.withColumnRenamed("residual", "stored"), PLAN_KEY, "left")
             .where("stored IS NULL OR residual < stored")
         )
         residuals.upsert(shorter, batch_no)
-        waits.upsert(wait_metrics(residuals.read(), ["policy"]), batch_no)
+        changes = wait_sums(residuals.differences(batch_no), ["policy"], F.col("sign"))
+        waits.upsert(with_wait_metrics(waits.plus(changes, batch_no)), batch_no)
 
-    return updating(opens, folder, "waits", apply, waits.read)
+    return updating(opens, folder, "waits", apply, lambda: waits.read().drop(*WAIT_SUMS))

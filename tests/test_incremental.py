@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from mailclock import schema
 from mailclock.jobs.profiles import OpenProfiles
 from mailclock.jobs.schedule import SendSchedule, delivery_loads
 from mailclock.models.recommender import SendTimeModel
@@ -171,6 +172,24 @@ def test_profiles_resume_and_take_in_a_grown_month(spark, data_dir, folder, monk
     assert_same_table(OpenProfiles(spark, folder).current(), run_sql(sql, data_dir))
 
 
+def test_different_loads_of_equal_month_and_size_both_count_once(spark, folder):
+    profiles, when = OpenProfiles(spark, folder), TABLES["mail_opens"][0][3]
+    for customer in (1, 2, 1, 2):
+        entry = (customer, 1, "08:00", when, when)
+        profiles.catch_up(spark.createDataFrame([entry], schema.TABLES["mail_opens"]))
+    assert rows_of(profiles.current()) == [(1, 0, 1, 0, 480, 1), (2, 0, 1, 0, 480, 1)]
+    assert list(profiles.table.versions()) == [0, 1]
+
+
+def test_a_lookup_opens_only_the_partitions_of_its_keys(spark, folder):
+    table = KeyedTable(spark, folder, "k BIGINT", ["k"], partition=F.expr("k DIV 10"))
+    table.upsert(spark.range(50).toDF("k"), 0)
+    found = table.read(wanted=spark.range(19, 21).toDF("k"))
+    assert rows_of(found) == [(19,), (20,)] and len(found.inputFiles()) == 2
+    assert table.read(wanted=spark.range(0).toDF("k")).count() == 0
+    assert table.read().count() == 50
+
+
 def test_keyed_table_inserts_updates_removes_and_snapshots(spark, folder):
     table = KeyedTable(spark, folder, "k INT, v STRING", ["k"], max_changes=3)
     steps = [
@@ -186,6 +205,7 @@ def test_keyed_table_inserts_updates_removes_and_snapshots(spark, folder):
         assert rows_of(table.read()) == expected
     assert rows_of(table.read(before=2)) == steps[1][1]
     assert len(table.superseded()) == 3
+    assert set(rows_of(table.differences(1))) == {(1, None, 1), (1, "a", -1), (2, "b", -1)}
 
 
 def test_keyed_table_ignores_a_write_that_did_not_finish(spark, folder):
