@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from mailclock.functions.draws import SEED
 from mailclock.operators.audits import range_counts, split_overlap
-from mailclock.operators.emails import readable_emails
 from mailclock.operators.exports import accepted_customers, check_lines, rejected_lines
 from mailclock.operators.labels import DEFAULT_RULE, ResponderRule, label_history
 from mailclock.operators.sampling import TRAIN_SHARE, with_split
 from mailclock.operators.summaries import total
-from mailclock.runtime import concurrently, local_table
+from mailclock.runtime import cached, concurrently, local_table
 from mailclock.schema import PREPARED_COLUMNS, SPLITS, TEST, TRAIN
 from mailclock.sources.exports import read_export_lines
+from mailclock.sources.files import complete_folders, marking_writer
+from mailclock.sources.scratch import Scratch
 from mailclock.sources.splits import read_prepared, unfinished_splits, write_prepared
 from mailclock.sources.tables import overwrite_table
 
@@ -45,15 +46,28 @@ class Prepared(NamedTuple):
 
 def ingest_exports(lines: DataFrame, folder: str) -> Ingested:
     """Store the good lines as ``mail_history`` and set the others aside in ``rejected_lines``."""
-    checked = check_lines(lines)
-    history, rejected = concurrently(
-        lines.sparkSession,
-        lambda: overwrite_table(accepted_customers(checked), folder, "mail_history"),
-        lambda: overwrite_table(rejected_lines(checked), folder, "rejected_lines"),
-    )
+    spark = lines.sparkSession
+    with Scratch(spark) as scratch:
+        checked = scratch.store(check_lines(lines))
+        history, rejected = concurrently(
+            spark,
+            lambda: overwrite_table(accepted_customers(checked, scratch), folder, "mail_history"),
+            lambda: overwrite_table(rejected_lines(checked), folder, "rejected_lines"),
+        )
     return Ingested(history, rejected)
 
 
+def _readable_emails(customers: DataFrame, clean_test: bool, rule: ResponderRule) -> DataFrame:
+    """All readable e-mails. Those that cleaning removes have a null label."""
+    keep_negative = False if clean_test else F.col("split") == TEST
+    emails = label_history(customers, rule, keep_negative, list_dropped=True)
+    return emails.select("split", *PREPARED_COLUMNS, "sent_minute")
+
+
+def _cleaned(readable: DataFrame) -> DataFrame:
+    return readable.where("fast_responder IS NOT NULL").drop("sent_minute")
+
+
 def label_splits(
     customers: DataFrame, clean_test: bool = False, rule: ResponderRule = DEFAULT_RULE
 ) -> DataFrame:
@@ -62,13 +76,12 @@ def label_splits(
     Negative open hours are removed from train. Test keeps them unless ``clean_test`` is set, as a
     model will meet them in use.
     """
-    keep_negative = False if clean_test else F.col("split") == TEST
-    return label_history(customers, rule, keep_negative).select("split", *PREPARED_COLUMNS)
+    return _cleaned(_readable_emails(customers, clean_test, rule))
 
 
-def _clock_audit(customers: DataFrame) -> DataFrame:
+def _clock_audit(emails: DataFrame) -> DataFrame:
     """E-mails per split and open hour before cleaning, and where their sent minutes lie."""
-    hours = readable_emails(customers).groupBy("split", "open_hour")
+    hours = emails.groupBy("split", "open_hour")
     audit = hours.agg(F.count("*").alias("n_emails"), *range_counts(F.col("sent_minute")))
     return audit.withColumnsRenamed(
         {"n_below": "sent_before_day", "n_inside": "sent_in_day", "n_above": "sent_after_day"}
@@ -79,6 +92,7 @@ def run_preparation(
     history: DataFrame,
     folder: str,
     *,
+    rule: ResponderRule = DEFAULT_RULE,
     fmt: str = "csv",
     clean_test: bool = False,
     train_share: float = TRAIN_SHARE,
@@ -87,18 +101,21 @@ def run_preparation(
 ) -> Prepared:
     """Split the customers, label their e-mails, and overwrite ``train``, ``test`` and the audit.
 
-    The history is never shuffled. The split depends on the customer ids alone, so with ``resume``
-    a table that an earlier run wrote completely is kept. Fails if a customer turns out to be in
-    both stored tables.
+    The clocks are read once and never shuffled. The split depends on the customer ids alone, so with
+    ``resume`` a table that an earlier run with the same settings wrote completely is kept. Fails if
+    a customer turns out to be in both stored tables.
     """
-    spark = history.sparkSession
+    spark, audit_path = history.sparkSession, f"{folder}/clock_audit.parquet"
     customers = with_split(history, train_share=train_share, seed=seed)
     splits = unfinished_splits(spark, folder) if resume else SPLITS
-    _, audit = concurrently(
-        spark,
-        lambda: write_prepared(label_splits(customers, clean_test), folder, fmt, splits),
-        lambda: overwrite_table(_clock_audit(customers), folder, "clock_audit"),
-    )
+    if splits or not complete_folders(spark, audit_path):
+        with cached(_readable_emails(customers, clean_test, rule)) as readable:
+            concurrently(
+                spark,
+                lambda: write_prepared(_cleaned(readable), folder, fmt, splits),
+                lambda: marking_writer(_clock_audit(readable)).parquet(audit_path, "overwrite"),
+            )
+    audit = spark.read.parquet(audit_path)
     emails = read_prepared(spark, folder, fmt)
     sizes = split_overlap(emails).first()
     if sizes.has_leak:
@@ -106,18 +123,26 @@ def run_preparation(
     return Prepared(customers, emails, audit, sizes)
 
 
-def prepare_exports(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def prepare_exports(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    *,
+    rule: ResponderRule = DEFAULT_RULE,
+    in_pieces: bool = False,
+) -> DataFrame:
     """Validate a folder of CSV exports, store train and test tables, and report the run.
 
-    The report is one row that accounts for every line and every e-mail.
+    The report is one row that accounts for every file, every line and every e-mail.
     """
-    lines = read_export_lines(spark, input_dir)
-    ingested = ingest_exports(lines, output_dir)
-    prepared = run_preparation(ingested.history, output_dir)
+    with Scratch(spark) as scratch:
+        lines = read_export_lines(spark, input_dir, in_pieces, scratch.store)
+        n_files = lines.where("line_no = 1").count()
+        ingested = ingest_exports(lines, output_dir)
+    prepared = run_preparation(ingested.history, output_dir, rule=rule)
 
     split, negative = F.col("split"), F.when(F.col("open_hour") < 0, F.col("n_emails"))
     counts = [
-        lines.agg(F.count_distinct("file_name").alias("n_files")),
         ingested.rejected.agg(F.count("*").alias("n_rejected")),
         prepared.customers.agg(
             F.count("*").alias("n_customers"),
@@ -130,7 +155,7 @@ def prepare_exports(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
         ),
     ]
     # Customers without e-mails are in no stored table, so the split's own counts take precedence.
-    report = prepared.sizes.asDict()
+    report = prepared.sizes.asDict() | {"n_files": n_files}
     for found in concurrently(spark, *(count.first for count in counts)):
         report |= found.asDict()
     row = local_table(spark, **{name: [report[name]] for name in _REPORT_COLUMNS})

@@ -15,6 +15,7 @@ from mailclock.operators.columns import pin_column
 from mailclock.operators.joins import attach_summary
 from mailclock.operators.ordering import with_row_id
 from mailclock.schema import CLOCK_COLUMNS, EXPORT_TYPES, MAX_SLOTS
+from mailclock.sources.scratch import Scratch
 
 _NUMBER_FORMATS = {
     "DOUBLE": r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z",
@@ -128,14 +129,14 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return rejected.select("file_name", "line_no", "reason", "line_text")
 
 
-def accepted_customers(checked: DataFrame) -> DataFrame:
+def accepted_customers(checked: DataFrame, scratch: Scratch) -> DataFrame:
     """The good lines as a wide history, numbered from 1 by file name and then by line."""
     types = {name.lower(): data_type for name, data_type in EXPORT_TYPES.items()}
     types |= dict.fromkeys(CLOCK_COLUMNS, "STRING")
     accepted = checked.where(F.col("reason").isNull())
     # A line is smaller than its cells, so it is taken apart only after the shuffle.
     numbered = (
-        with_row_id(accepted, ["file_name", "line_no"], "customer_id")
+        with_row_id(accepted, ["file_name", "line_no"], "customer_id", keep=scratch.store)
         .withColumn("texts", F.split("line_text", ","))
         .withColumn("cells", F.transform("positions", _cell))
     )

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailclock.operators.columns import paired_slots
 from mailclock.operators.joins import attach_summary
 from mailclock.operators.ordering import with_row_id
-from mailclock.runtime import checkpointed
+from mailclock.runtime import checkpointed, local_table
 from mailclock.schema import EXPORT_TYPES
-from mailclock.sources.files import qualified_uri
+from mailclock.sources.files import overlooked_paths, qualified_uri
+
+_SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 
 
 def _with_origin(scan: DataFrame) -> DataFrame:
@@ -23,6 +29,11 @@ def _with_origin(scan: DataFrame) -> DataFrame:
     )
 
 
+def _refuse_overlooked(spark: SparkSession, folder: str) -> None:
+    if paths := overlooked_paths(spark, folder):
+        raise ValueError(f"Spark would skip these for their names; rename or move them: {paths}")
+
+
 def read_wide_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read well-formed exports that share one header into a wide history.
 
@@ -31,6 +42,7 @@ def read_wide_csv(spark: SparkSession, path: str, multiline: bool = False) -> Da
     layout or doubtful quality. With ``multiline``, quoted cells may hold line breaks, but each file
     is then read by a single task.
     """
+    _refuse_overlooked(spark, path)
     header = spark.read.csv(path, header=True).columns
     slots = paired_slots(header, "TS", "TO")
     schema = ", ".join(f"`{name}` {EXPORT_TYPES.get(name, 'STRING')}" for name in header)
@@ -46,21 +58,45 @@ def read_wide_csv(spark: SparkSession, path: str, multiline: bool = False) -> Da
     )
 
 
-def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the exports in ``folder``, as ``file_name, line_no, line_text``.
+def _unescaped(text: Column) -> Column:
+    # In a path, a plus sign stands for itself and not for a space.
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
 
-    An export is a file, or a subfolder with the consecutive pieces of one long file. Text that is
-    not UTF-8 becomes null. A long file is read by many tasks: a line's number is its place in its
-    block plus the lines of the blocks before, so only block sizes are ever sorted.
+def _export_name(spark: SparkSession, folder: str, in_pieces: bool) -> Column:
+    """The name of the export that the file at ``path`` belongs to."""
+    # Spark spells a local path sometimes with one slash after the scheme, sometimes with three.
+    root = re.sub(_SCHEME_AND_HOST, "", qualified_uri(spark, folder))
+    path = F.regexp_replace("path", _SCHEME_AND_HOST, "")
+    relative = _unescaped(F.substr(path, F.lit(len(root) + 2)))
+    if not in_pieces:
+        return relative
+    escaped = F.regexp_extract(relative, "^file_name=([^/]+)/", 1)
+    return F.when(escaped != "", _unescaped(escaped)).otherwise(relative)
+
+
+def read_export_lines(
+    spark: SparkSession,
+    folder: str,
+    in_pieces: bool = False,
+    keep: Callable[[DataFrame], DataFrame] = checkpointed,
+) -> DataFrame:
+    """Every line of the exports under ``folder``, as ``file_name, line_no, line_text``.
+
+    Each file is one export, named by its path within the folder. With ``in_pieces``, a subfolder
+    ``file_name=<name>``, as Spark's writers make it, holds the consecutive pieces of one export.
+    An empty file has one empty line, and text that is not UTF-8 becomes null. Data under a name
+    that Spark would skip, such as ``_late.csv``, is refused.
+
+    A long file is read by many tasks: a line's number is its place in its block plus the lines of
+    the blocks before, so only block sizes are ever sorted. ``keep`` stores the lines as read.
     """
+    _refuse_overlooked(spark, folder)
     scan = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     # Two scans of the same files may cut them into different blocks, so there is only one.
-    lines = checkpointed(_with_origin(scan))
+    lines = keep(_with_origin(scan))
 
-    inside_folder = F.substr("path", F.lit(len(qualified_uri(spark, folder)) + 2))
-    top_entry = F.substring_index(inside_folder, "/", 1)
-    # In a path, a plus sign stands for itself and not for a space.
-    file_name = F.url_decode(F.replace(top_entry, F.lit("+"), F.lit("%2B")))
+    file_name = _export_name(spark, folder, in_pieces)
     in_file_order = Window.partitionBy("file_name").orderBy(F.length("path"), "path", "block")
     lines_before = F.sum("n_lines").over(in_file_order) - F.col("n_lines")
     blocks = (
@@ -72,8 +108,11 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     text = F.try_validate_utf8("value")
     without_ending = F.when(F.col("value").endswith("\r"), F.left(text, F.length(text) - 1))
-    return attach_summary(lines, blocks, ["path", "block"]).select(
+    numbered = attach_summary(lines, blocks, ["path", "block"]).select(
         "file_name",
         (F.col("place") + F.col("shift")).alias("line_no"),
         without_ending.otherwise(text).alias("line_text"),
     )
+    files = local_table(spark, path=pa.array(scan.inputFiles(), pa.string()))
+    empty = files.select(file_name.alias("file_name")).subtract(blocks.select("file_name"))
+    return numbered.union(keep(empty).selectExpr("file_name", "1L", "''"))

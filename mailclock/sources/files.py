@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import re
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -27,6 +29,20 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
 
 
+def overlooked_paths(spark: SparkSession, folder: str) -> list[str]:
+    """What holds data under ``folder`` but has a name that makes Spark's readers skip it."""
+    found, level = [], folder.rstrip("/")
+    file_system, _ = locate(spark, folder)
+    while file_system.globStatus(locate(spark, f"{level}/*")[1]):
+        for status in file_system.globStatus(locate(spark, f"{level}/{{_*,.*,*._COPYING_}}")[1]):
+            path = status.getPath()
+            is_harmless = re.fullmatch(r"\..*\.crc|_.*=.*", path.getName())
+            if not is_harmless and file_system.getContentSummary(path).getLength():
+                found.append(path.toString())
+        level += "/*"
+    return sorted(found)
+
+
 def marking_writer(df: DataFrame) -> DataFrameWriter:
     """A writer that marks its folder as complete, even where the cluster turns markers off."""
     return df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -61,3 +77,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def pin_settings(spark: SparkSession, path: str, settings: dict) -> None:
+    """Record settings in a small file at the first call, and refuse any others from then on."""
+    text = json.dumps(settings, sort_keys=True)
+    if not matching_paths(spark, path):
+        write_text(spark, path, text)
+    elif (pinned := read_text(spark, path)) != text:
+        raise ValueError(f"{path} has other settings: {pinned}")
