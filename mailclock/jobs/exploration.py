@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mailclock.operators import charts
 from mailclock.operators.audits import range_counts, table_profile
-from mailclock.operators.emails import habitual_daytime_opens, readable_emails
+from mailclock.operators.emails import readable_emails
 from mailclock.operators.labels import funnel, label_customers, label_history
 from mailclock.operators.sampling import train_rows, with_split
 from mailclock.operators.summaries import block_shares, hour_ranking
@@ -48,8 +48,6 @@ def _timing_charts(train: DataFrame, emails: DataFrame) -> Charts:
 
 
 def _label_charts(emails: DataFrame, customers: DataFrame) -> Charts:
-    habitual = habitual_daytime_opens(emails)
-    labels = ["fast_responder", "open_block"]
     return {
         "parallel_coordinates": lambda: charts.parallel_coordinates(emails),
         "open_hour_boxes_by_x2_quartile": lambda: charts.x2_quartile_boxes(emails),
@@ -57,10 +55,9 @@ def _label_charts(emails: DataFrame, customers: DataFrame) -> Charts:
         "x2_bins": lambda: charts.x2_bins(customers),
         "label_funnel": lambda: funnel(label_customers(emails)),
         "pair_grid_by_label": lambda: charts.label_pair_grid(customers),
-        "feature_densities_by_label": lambda: charts.class_densities(emails, labels, FEATURES),
+        "email_feature_densities": lambda: charts.email_feature_densities(customers),
         "correlations_by_label": lambda: charts.label_correlations(customers),
         "habitual_pair_grid": lambda: charts.habitual_pair_grid(customers),
-        "habitual_densities": lambda: charts.class_densities(habitual, ["open_block"], FEATURES),
     }
 
 

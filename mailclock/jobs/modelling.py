@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +14,16 @@ from mailclock.models.baseline import RandomPeakPolicy
 from mailclock.models.boosting import AsymmetricBoostingRegressor
 from mailclock.models.forest import OpenBlockForest, OpenTimeForest
 from mailclock.models.propensity import PropensityClassifier, PropensityModel
+from mailclock.models.recommender import SendTimeRecommender
 from mailclock.models.tuning import learning_curve
 from mailclock.operators.charts import predicted_hours
 from mailclock.operators.emails import daytime_opens
+from mailclock.operators.labels import DEFAULT_RULE, ResponderRule
 from mailclock.operators.sampling import held_out_rows, train_rows
 from mailclock.operators.waits import shortest_waits, wait_metrics
 from mailclock.runtime import cached, concurrently
 from mailclock.schema import FEATURES, PREPARED_COLUMNS
+from mailclock.sources.files import pin_settings
 from mailclock.sources.splits import read_prepared
 from mailclock.sources.tables import overwrite_table
 
@@ -31,7 +35,7 @@ def _as_policy(name: str, predicted: DataFrame) -> DataFrame:
     return predicted.select(F.lit(name).alias("policy"), "customer_id", "open_minute", prediction)
 
 
-def _predict_policies(scored: DataFrame, folder: str) -> DataFrame:
+def _predict_policies(scored: DataFrame, folder: str, learner: SendTimeRecommender) -> DataFrame:
     """The test predictions of the four policies, fitted side by side with their diagnostics."""
     train, test = train_rows(scored), held_out_rows(scored)
 
@@ -49,8 +53,7 @@ def _predict_policies(scored: DataFrame, folder: str) -> DataFrame:
         return _as_policy("block_forest", model.transform(test))
 
     def boosting() -> DataFrame:
-        model = AsymmetricBoostingRegressor().fit(daytime_opens(train))
-        predictions = _as_policy("boosting", model.transform(test))
+        predictions = _as_policy("boosting", learner.fit_timing(train).transform(test))
         overwrite_table(predicted_hours(predictions, "n_emails"), folder, "boosting_hours")
         return predictions
 
@@ -63,6 +66,7 @@ def run_modelling(
     prepared_dir: str,
     output_dir: str,
     *,
+    learner: SendTimeRecommender | None = None,
     fmt: str = "csv",
     columns: Sequence[str] = PREPARED_COLUMNS,
 ) -> DataFrame:
@@ -70,8 +74,9 @@ def run_modelling(
 
     Besides that comparison, ``output_dir`` gets the propensity model's coefficients and validation,
     the block forest's out-of-bag accuracy, boosting's predicted hours, and every policy's residual
-    for each test customer.
+    for each test customer. ``learner`` sets the penalty, rate and hours of the boosted policy.
     """
+    learner = learner or SendTimeRecommender()
     stored = read_prepared(spark, prepared_dir, fmt, columns)
     with cached(stored.select(*_MODEL_INPUTS)) as emails:
         propensity = PropensityClassifier().fit(train_rows(emails))
@@ -81,7 +86,7 @@ def run_modelling(
             overwrite_table(propensity.validate(emails), output_dir, "propensity_validation")
 
         def store_residuals() -> DataFrame:
-            predictions = _predict_policies(propensity.transform(emails), output_dir)
+            predictions = _predict_policies(propensity.transform(emails), output_dir, learner)
             return overwrite_table(shortest_waits(predictions, ["policy"]), output_dir, "residuals")
 
         _, residuals = concurrently(spark, report_propensity, store_residuals)
@@ -101,15 +106,22 @@ def run_learning_curve(emails: DataFrame, folder: str) -> DataFrame:
     return learning_curve(scored, learner.fit(daytime_opens(train_rows(scored))))
 
 
-def run_study(history: DataFrame, work_dir: str) -> DataFrame:
+def run_study(
+    history: DataFrame,
+    work_dir: str,
+    *,
+    rule: ResponderRule = DEFAULT_RULE,
+    learner: SendTimeRecommender | None = None,
+) -> DataFrame:
     """Preparation and modelling in one go; they exchange only the stored train and test tables.
 
-    A work folder belongs to one version of the history. Run again after a stop, the job keeps the
-    tables that were written completely and writes the others anew.
+    A work folder belongs to one version of the history and one ``rule``; another rule is refused.
+    Run again after a stop, the job keeps the tables that were written completely.
     """
-    prepared_dir = f"{work_dir}/prepared"
-    customers = run_preparation(history, prepared_dir, resume=True).customers
-    comparison = run_modelling(history.sparkSession, prepared_dir, f"{work_dir}/policies")
+    spark, prepared_dir = history.sparkSession, f"{work_dir}/prepared"
+    pin_settings(spark, f"{work_dir}/rule.json", asdict(rule))
+    customers = run_preparation(history, prepared_dir, rule=rule, resume=True).customers
+    comparison = run_modelling(spark, prepared_dir, f"{work_dir}/policies", learner=learner)
 
     held_out = F.lit(held_out_rows(customers).count()).cast("long")
     metrics = comparison.drop("policy").columns

@@ -1,23 +1,133 @@
-"""Fit and save the send-time model, and apply it to the audience."""
+"""Fit, tune or retrain the send-time model, and apply it to the audience.
+
+The *active* model of a folder is the last version that was completely saved in its ``models``.
+Scoring always uses it as loaded, so a stored table shows what any later user of the model gets.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from mailclock.jobs.preparation import run_preparation
+from mailclock.models.boosting import AsymmetricBoostingRegressor
 from mailclock.models.recommender import SendTimeModel, SendTimeRecommender
+from mailclock.models.tuning import cross_validate, draw_candidates
+from mailclock.operators.emails import Hours
+from mailclock.operators.labels import DEFAULT_RULE, ResponderRule
+from mailclock.operators.sampling import held_out_rows, split_of, train_rows
+from mailclock.operators.waits import shortest_waits
+from mailclock.runtime import cached
+from mailclock.sources.scratch import Scratch
 from mailclock.sources.tables import overwrite_table
 
+_COMPARISON = (
+    "model STRING, train_customers BIGINT, train_rows BIGINT, test_rows BIGINT,"
+    " n_customers BIGINT, mae DOUBLE, is_active BOOLEAN, n_recommended BIGINT"
+)
+
 
 def current_model(train: DataFrame, folder: str) -> SendTimeModel:
-    """The latest model in ``<folder>/models``, fitted on ``train`` if there is none yet."""
+    """The active model, fitted on ``train`` if there is none yet."""
     return SendTimeModel.load_or_fit(SendTimeRecommender(), train, f"{folder}/models")
 
 
-def run_recommendation(train: DataFrame, recipients: DataFrame, folder: str) -> DataFrame:
-    """Save a new model and overwrite ``recommendations`` with its time for every recipient.
+def store_recommendations(recipients: DataFrame, folder: str) -> DataFrame:
+    """Overwrite ``recommendations`` with the active model's time for every recipient."""
+    model = SendTimeModel.load_latest(recipients.sparkSession, f"{folder}/models")
+    return overwrite_table(model.recommend(recipients), folder, "recommendations")
+
 
-    Scoring uses the model as loaded, so the table shows what any later user of the model gets.
+def run_recommendation(
+    train: DataFrame, recipients: DataFrame, folder: str, learner: SendTimeRecommender | None = None
+) -> DataFrame:
+    """Fit a new active model, with the settings of ``learner``, and store its recommendations."""
+    model = (learner or SendTimeRecommender()).fit(train)
+    model.save_version(train.sparkSession, f"{folder}/models")
+    return store_recommendations(recipients, folder)
+
+
+def run_tuning(
+    history: DataFrame,
+    recipients: DataFrame,
+    folder: str,
+    *,
+    rule: ResponderRule = DEFAULT_RULE,
+    hours: Hours = Hours(),
+    candidates: Sequence[AsymmetricBoostingRegressor] | None = None,
+) -> DataFrame:
+    """Label a history, cross-validate on its train side, and recommend with the refitted winner.
+
+    Every run writes ``prepared``, ``trials`` and ``recommendations`` anew and saves a new active
+    model. The returned recommendations carry the winner's settings and its mean waits.
     """
-    SendTimeRecommender().fit(train).save_version(train.sparkSession, f"{folder}/models")
-    recommendations = current_model(train, folder).recommend(recipients)
-    return overwrite_table(recommendations, folder, "recommendations")
+    spark, candidates = history.sparkSession, candidates or draw_candidates()
+    emails = run_preparation(history, f"{folder}/prepared", rule=rule).emails
+    with cached(train_rows(emails)) as train:
+        trials = overwrite_table(cross_validate(train, candidates, hours=hours), folder, "trials")
+        waits = sorted(trials.groupBy("candidate", "is_best").avg("mae").collect())
+        [(best, _, cv_mae)] = [row for row in waits if row.is_best]
+        model = SendTimeRecommender(candidates[best], hours).fit(train)
+    model.training["rule"] = asdict(rule)
+    model.save_version(spark, f"{folder}/models")
+
+    residuals = shortest_waits(current_model(train, folder).transform(held_out_rows(emails)))
+    figures = {
+        "penalty": candidates[best].penalty,
+        "rate": candidates[best].rate,
+        "cv_mae": cv_mae,
+        "default_cv_mae": waits[0][-1],
+        "test_mae": residuals.agg(F.avg("residual")).first()[0],
+    }
+    stored = store_recommendations(recipients, folder)
+    return stored.select(
+        "customer_id",
+        F.col("prediction").isNotNull().alias("is_scorable"),
+        *stored.drop("customer_id").columns,
+        *(F.lit(figure).cast("double").alias(name) for name, figure in figures.items()),
+    )
+
+
+def run_retraining(
+    emails: DataFrame,
+    first_train: DataFrame,
+    recipients: DataFrame,
+    folder: str,
+    learner: SendTimeRecommender | None = None,
+) -> DataFrame:
+    """Fit on 70% of the customers of labelled ``emails``, and judge by the waits of the others.
+
+    The new model is saved in ``challengers`` and becomes active only if its mean wait is lower than
+    that of the current one, which is fitted on ``first_train`` if there is none. The job stores both
+    models' ``residuals``, the active one's ``recommendations``, and the returned ``comparison``.
+    """
+    spark, learner = emails.sparkSession, learner or SendTimeRecommender()
+    models = {"current": current_model(first_train, folder)}
+    with Scratch(spark) as scratch:
+        emails = scratch.store(emails)
+        emails = emails.withColumn("split", split_of(emails.select("customer_id").distinct()))
+        learner.fit(train_rows(emails)).save_version(spark, f"{folder}/challengers")
+        models["retrained"] = SendTimeModel.load_latest(spark, f"{folder}/challengers")
+
+        test = held_out_rows(emails)
+        old, new = (m.transform(test).withColumn("model", F.lit(name)) for name, m in models.items())
+        residuals = overwrite_table(shortest_waits(old.union(new), ["model"]), folder, "residuals")
+        n_test = test.count()
+
+    waits = dict.fromkeys(models, (0, None))
+    waits |= residuals.groupBy("model").agg(F.struct(F.count("*"), F.avg("residual"))).collect()
+    (n_customers, old_mae), (_, new_mae) = waits.values()
+    active = "retrained" if n_customers and new_mae < old_mae else "current"
+    if active == "retrained":
+        models[active].save_version(spark, f"{folder}/models")
+    n_recommended = store_recommendations(recipients, folder).dropna().count()
+
+    rows = [
+        (name, model.training["n_customers"], model.training["n_rows"], n_test, *waits[name])
+        + ((True, n_recommended) if name == active else (False, 0))
+        for name, model in models.items()
+    ]
+    return overwrite_table(spark.createDataFrame(rows, _COMPARISON), folder, "comparison")

@@ -12,13 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailclock.functions.clock import EVENING, MORNING
+from mailclock.functions.clock import EVENING, MORNING, NIGHT
 from mailclock.functions.draws import SEED
 from mailclock.functions.features import cross_segment
 from mailclock.operators.densities import (
     binned_kernel_density,
     kernel_density,
     kernel_density_of_counts,
+    weighted_kernel_density,
 )
 from mailclock.operators.emails import daytime_opens
 from mailclock.operators.histograms import (
@@ -81,6 +82,22 @@ def class_densities(rows: DataFrame, labels: Sequence[str], features: Sequence[s
     return curves.withColumnRenamed("n", "n_values")
 
 
+def email_feature_densities(customers: DataFrame) -> DataFrame:
+    """Exact curves of each feature by block, by label, and by block for habitual daytime readers."""
+    groups = [
+        ("block", NIGHT, "n_emails - n_morning - n_evening"),
+        ("block", MORNING, "n_morning"),
+        ("block", EVENING, "n_evening"),
+        ("label", "fast_responder", "n_emails"),
+        ("habitual", MORNING, "n_morning * (1 - fast_responder)"),
+        ("habitual", EVENING, "n_evening * (1 - fast_responder)"),
+    ]
+    rows = ", ".join(f"'{kind}', {number}, {n_emails}" for kind, number, n_emails in groups)
+    grouped = customers.selectExpr("*", f"stack({len(groups)}, {rows}) AS (group_kind, group_no, n)")
+    values = stack_numbers(grouped.where("n > 0"), FEATURES, "feature", grouped.columns[-3:])
+    return _counting_emails(weighted_kernel_density(values, ["group_kind", "group_no", "feature"]))
+
+
 def timing_histograms(emails: DataFrame) -> DataFrame:
     """Density histograms of the delay, the minute sent and the hour opened."""
     values = emails.unpivot([], ["delay", "sent_minute", "open_hour"], "series", "value")

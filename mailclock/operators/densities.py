@@ -70,6 +70,16 @@ def kernel_density(values: DataFrame, by: Sequence[str], points: int = 100) -> D
     return _sum_kernels(_with_layout(values, by).withColumn("n", F.lit(1)), by, points)
 
 
+def weighted_kernel_density(values: DataFrame, by: Sequence[str], points: int = 100) -> DataFrame:
+    """The same where each ``value`` counts ``n`` times, which takes a third pass."""
+    n, offset = F.col("n"), F.col("value") - F.col("mean")
+    means = values.groupBy(*by).agg((F.sum(n * F.col("value")) / F.sum(n)).alias("mean"))
+    deviation = F.sqrt(F.try_divide(F.sum(n * offset * offset), F.sum(n) - 1))
+    layout = _curve_layout(F.sum(n), deviation, F.min("value"), F.max("value"))
+    layouts = attach_summary(values, means, by).groupBy(*by).agg(*layout)
+    return _sum_kernels(attach_summary(values, layouts.where("bandwidth > 0"), by), by, points)
+
+
 def binned_kernel_density(
     values: DataFrame, by: Sequence[str], points: int = 100, bins_per_bandwidth: int = 32
 ) -> DataFrame:

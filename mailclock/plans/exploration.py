@@ -106,6 +106,11 @@ def open_hour_density_by_segment(spark: SparkSession, data_dir: str) -> DataFram
     return charts.segment_hour_densities(label_history(read_history(spark, data_dir)))
 
 
+def email_feature_densities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact curves of the features by block of the day, by label, and for habitual readers."""
+    return charts.email_feature_densities(charts.customer_summary(read_emails(spark, data_dir)))
+
+
 def delay_density_by_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact density curves of the delay in each block of the day."""
     return charts.delay_densities(read_emails(spark, data_dir))

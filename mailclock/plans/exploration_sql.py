@@ -165,6 +165,21 @@ vals AS (
 SELECT name AS group_kind, grp AS group_no, point_no, n AS n_emails, grid_value, density FROM curves
 """
 
+EMAIL_FEATURE_DENSITIES = f"""
+WITH {HISTORY_EMAILS},
+grouped AS (
+    SELECT {{kind: 'block', number: open_block}} AS grp, * FROM labelled
+    UNION ALL SELECT {{kind: 'label', number: fast_responder}}, * FROM labelled
+    UNION ALL SELECT {{kind: 'habitual', number: open_block}}, * FROM labelled
+    WHERE fast_responder = 0 AND open_block > 0),
+vals AS (
+    SELECT unnest(['x1', 'x2', 'x3']) AS name, grp, unnest([x1, x2, x3]) AS v FROM grouped),
+{_CURVES}
+SELECT grp.kind AS group_kind, grp.number AS group_no, name AS feature, point_no, n AS n_emails,
+       grid_value, density
+FROM curves
+"""
+
 DELAY_DENSITY_BY_BLOCK = f"""
 WITH {HISTORY_EMAILS}, {_values("emails", ["delay"], "open_block")}, {_CURVES}
 SELECT grp AS open_block, point_no, n AS n_emails, grid_value, density FROM curves

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mailclock.functions.loss import Objective
 from mailclock.jobs.modelling import run_learning_curve, run_modelling, run_study
-from mailclock.jobs.recommendation import run_recommendation
+from mailclock.jobs.recommendation import run_recommendation, run_retraining, run_tuning
 from mailclock.models import tuning
 from mailclock.models.baseline import RandomPeakPolicy
 from mailclock.models.boosting import AsymmetricBoostingRegressor
@@ -17,9 +17,9 @@ from mailclock.models.propensity import PropensityClassifier, feature_aucs, with
 from mailclock.models.segments import boost_segments, personal_times
 from mailclock.operators.charts import predicted_hours
 from mailclock.operators.emails import daytime_opens
-from mailclock.operators.logs import customer_opens, distinct_opens
+from mailclock.operators.logs import customer_opens, distinct_opens, label_logs
 from mailclock.operators.sampling import held_out_rows, train_rows
-from mailclock.plans.inputs import read_history, read_labelled
+from mailclock.plans.inputs import read_history, read_labelled, read_logs
 from mailclock.runtime import output_folder
 from mailclock.sources.splits import write_prepared
 from mailclock.sources.tables import read_table
@@ -134,7 +134,7 @@ def open_time_quantile_intervals(spark: SparkSession, data_dir: str) -> DataFram
     """An interval for the open minute of each test e-mail, to show where a later send is safe."""
     train, test = _scored_splits(spark, data_dir)
     model = QuantileTreeRegressor().fit(daytime_opens(train))
-    return model.transform(test).select(*_OPEN, *model.tables)
+    return model.transform(test).select(*_OPEN, *model.levels)
 
 
 def reweighted_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,3 +167,20 @@ def recommend_send_times(
     train = train_rows(read_labelled(spark, data_dir))
     recipients = read_table(spark, data_dir, "recipients")
     return run_recommendation(train, recipients, output_folder(spark, output_dir))
+
+
+def tune_and_recommend(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Label the history, tune the boosted model, and store the winner's time for every recipient."""
+    history, recipients = read_history(spark, data_dir), read_table(spark, data_dir, "recipients")
+    return run_tuning(history, recipients, output_folder(spark, output_dir))
+
+
+def retrain_from_logs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Retrain on the live logs, and use the new model only if held-out customers wait less."""
+    sends, opens, recipients = read_logs(spark, data_dir)
+    first_train, folder = train_rows(read_labelled(spark, data_dir)), output_folder(spark, output_dir)
+    return run_retraining(label_logs(sends, opens, recipients), first_train, recipients, folder)

@@ -10,7 +10,7 @@ import pytest
 from mailclock.operators.densities import kernel_density
 from mailclock.operators.histograms import histogram, histogram_of_counts
 from mailclock.operators.spread import pair_correlations
-from mailclock.plans import exploration, exploration_sql, labels_sql
+from mailclock.plans import exploration, exploration_sql, labels_sql, quality_sql
 from mailclock.plans.inputs_sql import HISTORY_EMAILS
 from mailclock.plans.preparation import split_customers
 from mailclock.runtime import local_table
@@ -112,14 +112,47 @@ def test_the_report_looks_at_opens_of_training_customers_only(spark, sample_dir,
         sample_dir,
         train=split_customers(spark, sample_dir).where("split = 'train'").toArrow(),
     )
+    of_m = "column_name = 'm'"
     over_train = {
         "timing_histograms": exploration_sql.TIMING_DENSITY_HISTOGRAMS,
         "open_hour_counts": exploration_sql.OPEN_HOUR_COUNTS,
         "delay_boxes_by_block": exploration_sql.DELAY_BOX_BY_BLOCK,
         "open_hour_densities_by_segment": exploration_sql.OPEN_HOUR_DENSITY_BY_SEGMENT,
         "label_funnel": labels_sql.LABEL_FUNNEL,
+        "emails_sent_histogram": f"FROM ({exploration_sql.FEATURE_HISTOGRAMS}) WHERE {of_m}",
+        "fast_tail_histogram": exploration_sql.FAST_TAIL_DENSITY,
+        "delay_gaps": exploration_sql.DELAY_VALUE_GAPS,
+        "open_hour_boxes_by_emails_sent": exploration_sql.OPEN_HOUR_BOX_BY_EMAILS_SENT,
+        "pair_grid_by_block": exploration_sql.EMAIL_PAIR_GRID_BY_BLOCK,
+        "delay_densities_by_block": exploration_sql.DELAY_DENSITY_BY_BLOCK,
+        "open_hour_boxes_by_x2_quartile": exploration_sql.OPEN_HOUR_BOX_BY_X2_QUARTILE,
+        "x2_bins": labels_sql.X2_QUANTILE_BINS,
+        "pair_grid_by_label": exploration_sql.EMAIL_PAIR_GRID_BY_LABEL,
+        "email_feature_densities": exploration_sql.EMAIL_FEATURE_DENSITIES,
+        "correlations_by_label": exploration_sql.FEATURE_CORRELATIONS_BY_LABEL,
+        "habitual_pair_grid": exploration_sql.HABITUAL_PAIR_GRID,
+    }
+    over_everyone = {
+        "column_profile": quality_sql.HISTORY_PROFILE,
+        "feature_histograms": f"FROM ({exploration_sql.FEATURE_HISTOGRAMS}) WHERE NOT {of_m}",
+        "feature_grid_by_x3": exploration_sql.FEATURE_PAIR_GRID_BY_X3,
+        "feature_densities_by_x3": exploration_sql.FEATURE_DENSITY_BY_X3,
     }
     for chart, sql in over_train.items():
-        assert_same_table(stored[chart], run_sql(sql, folder, mail_history=train))
-    everyone = run_sql(exploration_sql.FEATURE_PAIR_GRID_BY_X3, sample_dir)
-    assert_same_table(stored["feature_grid_by_x3"], everyone)
+        assert_same_table(stored.pop(chart), run_sql(sql, folder, mail_history=train))
+    for chart, sql in over_everyone.items():
+        assert_same_table(stored.pop(chart), run_sql(sql, sample_dir))
+
+    readable = run_sql(f"WITH {HISTORY_EMAILS} FROM readable", folder, mail_history=train)
+    sent, hours = (readable[name].to_numpy() for name in ("sent_minute", "open_hour"))
+    in_range = np.bincount(np.digitize(sent, [0, 1440]), minlength=3)
+    assert stored.pop("sent_minute_range").first() == tuple(in_range)
+    _, early, morning, evening, late = np.bincount(np.digitize(hours, [0, 7, 13, 24]), minlength=5)
+    shares = stored.pop("block_shares").first()
+    assert (shares.n_night, shares.n_morning, shares.n_evening) == (early + late, morning, evening)
+    assert shares.morning_share == pytest.approx(morning / (morning + evening))
+    key = ["customer_id", "slot", "open_hour"]
+    sample = rows_of(stored.pop("parallel_coordinates").select(key))
+    assert len(sample) == round(Fraction(int(morning + evening), 20))
+    assert set(sample) <= set(rows_of(readable.select(key)))
+    assert not stored

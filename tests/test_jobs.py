@@ -8,16 +8,23 @@ import numpy as np
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from mailclock import cli
-from mailclock.jobs.preparation import prepare_exports, run_preparation
+from mailclock.jobs.modelling import run_study
+from mailclock.jobs.preparation import ingest_exports, prepare_exports, run_preparation
+from mailclock.jobs.recommendation import run_recommendation, run_retraining, run_tuning
+from mailclock.models.boosting import AsymmetricBoostingRegressor
 from mailclock.models.recommender import SendTimeModel, SendTimeRecommender
+from mailclock.operators.emails import Hours
+from mailclock.operators.labels import ResponderRule, label_history
+from mailclock.operators.sampling import train_rows, with_split
 from mailclock.plans import modelling, modelling_sql, preparation, quality, quality_sql
 from mailclock.plans.catalog import all_queries
 from mailclock.plans.inputs import read_history, read_labelled
 from mailclock.plans.inputs_sql import HISTORY_EMAILS, WAIT_METRICS
 from mailclock.plans.preparation_sql import CLOCK_AUDIT_GIVEN_SPLIT, PREPARED_EMAILS_GIVEN_SPLIT
-from mailclock.schema import PREPARED_COLUMNS
+from mailclock.schema import PREPARED_COLUMNS, TABLES
 from mailclock.sources.exports import read_export_lines, read_wide_csv
 from mailclock.sources.splits import read_prepared
 from mailclock.sources.tables import read_table
@@ -75,6 +82,49 @@ def test_the_export_report_accounts_for_every_line_and_email(
     assert report.shared_customers == 0 < report.n_dropped < report.n_negative
 
 
+EXPORTS = {
+    "empty.csv": "",
+    "jan/a.csv": "X1,X2,X3,M,TS1,TO1\n1,2,0,1,08:00,09:00\n",
+    "jan/b.csv": "TO1,TS1,M,X3,X2,X1\n11:00,10:00,1,0,4,3\n",
+    "z 100%+.csv": "X1,X2,X3,M,TS0,TO0\n5,6,0,1,12:00,13:00\n",
+    "é.csv": "X1,X2,X3,M,TS1,TO1\n7,8,0,1,14:00,15:00\n9,10,0,1,16:00,17:00\n",
+}
+
+
+@pytest.mark.parametrize("in_pieces", [False, True])
+def test_each_export_keeps_its_own_header_and_name(spark, tmp_path, folder, in_pieces):
+    exports = tmp_path / "exports"
+    lines = [(name, *line) for name, text in EXPORTS.items() for line in enumerate(text.split("\n"), 1)]
+    lines = spark.createDataFrame(lines, TABLES["export_lines"])
+    if in_pieces:
+        pieces = lines.coalesce(1).drop("line_no").write.option("maxRecordsPerFile", 1)
+        pieces.partitionBy("file_name").text(str(exports))
+    else:
+        (exports / "jan").mkdir(parents=True)
+        for name, text in EXPORTS.items():
+            (exports / name).write_text(text)
+
+    report = prepare_exports(spark, str(exports), folder, in_pieces=in_pieces).first()
+    assert (report.n_files, report.n_customers, report.n_rejected) == (5, 5, 0)
+    history = spark.read.parquet(f"{folder}/mail_history.parquet")
+    assert_same_table(history, ingest_exports(lines, f"{folder}/from-lines").history)
+    assert rows_of(history.select("customer_id", "file_name", "x1", "ts1")) == [
+        (1, "jan/a.csv", 1, "08:00"),
+        (2, "jan/b.csv", 3, "10:00"),
+        (3, "z 100%+.csv", 5, "12:00"),
+        (4, "é.csv", 7, "14:00"),
+        (5, "é.csv", 9, "16:00"),
+    ]
+
+
+@pytest.mark.parametrize("name", ["_late.csv", "jan/.late.csv", "jan/_old/a.csv"])
+def test_an_export_that_spark_would_skip_is_refused(spark, tmp_path, name):
+    (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+    (tmp_path / name).write_text(EXPORTS["jan/a.csv"])
+    with pytest.raises(ValueError, match="would skip"):
+        read_export_lines(spark, str(tmp_path))
+
+
 def test_plain_csv_source_numbers_customers_in_file_order(spark, tmp_path, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", "300")
     header = "M,TO0,TO1,TS0,TS1,X1,X2,X3\n"
@@ -164,6 +214,8 @@ def test_the_study_keeps_complete_tables_and_redoes_partial_ones(spark, sample_d
     counts = {(row.split_customers, row.n_customers) for row in rows.values()}
     assert counts == {(n - 7 * n // 10, sizes.test_customers)}
     assert rows["boosting"].mae < min(rows["baseline"].mae, rows["regression_forest"].mae)
+    with pytest.raises(ValueError, match="other settings"):
+        run_study(read_history(spark, sample_dir), folder, rule=ResponderRule(within=30))
 
 
 def test_every_recipient_gets_a_row_from_the_saved_model(spark, sample_dir, folder):
@@ -181,6 +233,48 @@ def test_every_recipient_gets_a_row_from_the_saved_model(spark, sample_dir, fold
     assert rows.prediction[scorable].between(420, 660).mean() >= 0.8
 
 
+def test_recommendations_come_from_the_tuned_candidate(spark, sample_dir, folder):
+    history, recipients = read_history(spark, sample_dir), read_table(spark, sample_dir, "recipients")
+    rule, hours = ResponderRule(within=30, min_blocks=1), Hours(6, 22)
+    candidates = [AsymmetricBoostingRegressor(penalty=penalty) for penalty in (1, 200)]
+    result = run_tuning(history, recipients, folder, rule=rule, hours=hours, candidates=candidates)
+    [figures] = result.select(result.columns[-5:]).distinct().collect()
+    assert figures.penalty == 200 and max(figures.cv_mae, figures.test_mae) < figures.default_cv_mae
+    assert spark.read.parquet(f"{folder}/trials.parquet").count() == 10
+
+    saved = SendTimeModel.load_latest(spark, f"{folder}/models")
+    assert saved.timing.settings["penalty"] == 200
+    assert (saved.training["hours"], saved.training["rule"]["within"]) == ([6, 22], 30)
+    train = label_history(train_rows(with_split(history)), rule)
+    expected = SendTimeRecommender(candidates[1], hours).fit(train).recommend(recipients)
+    assert_same_table(spark.read.parquet(f"{folder}/recommendations.parquet"), expected)
+
+
+def test_a_retrained_model_is_used_only_if_it_is_better(spark, folder):
+    def opening_at(minute):
+        features = ("double(id % 7) AS x1", "0D AS x2", "1 AS x3", "int(id % 2) AS fast_responder")
+        opens = (f"{minute} AS open_minute", "1 AS open_block")
+        return spark.range(100).selectExpr("id AS customer_id", *features, *opens)
+
+    recipients = opening_at(0).limit(3).withColumn("x1", F.nullifzero("x1"))
+    exact = SendTimeRecommender(AsymmetricBoostingRegressor(n_trees=1, rate=1))
+    run_recommendation(opening_at(500), recipients, folder, exact)
+
+    def retrain():
+        return rows_of(run_retraining(opening_at(700), opening_at(500), recipients, folder, exact))
+
+    assert retrain() == [
+        ("current", 100, 100, 30, 30, 215, False, 0),
+        ("retrained", 70, 70, 30, 30, 15, True, 2),
+    ]
+    assert retrain() == [
+        ("current", 70, 70, 30, 30, 15, True, 2),
+        ("retrained", 70, 70, 30, 30, 15, False, 0),
+    ]
+    stored = spark.read.parquet(f"{folder}/recommendations.parquet")
+    assert rows_of(stored.select("customer_id", "send_minute")) == [(0, None), (1, 685), (2, 685)]
+
+
 def test_a_loaded_model_predicts_exactly_as_the_fitted_one(spark, awkward_dir, folder):
     fitted = SendTimeRecommender().fit(read_labelled(spark, awkward_dir))
     fitted.save(folder)
