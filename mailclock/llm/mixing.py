@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from mailclock.functions.draws import SEED, uniform
 from mailclock.llm.columns import count_words, free_name
-from mailclock.llm.tables import broadcast_if_small, with_lookup, with_running_total
+from mailclock.llm.tables import broadcast_if_small, with_lookup
+from mailclock.operators.ordering import with_running_total
 from mailclock.runtime import local_table
 from mailclock.sources.scratch import Scratch, stored
 
