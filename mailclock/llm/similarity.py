@@ -7,7 +7,9 @@ them all:
 1. Equal texts become one *node*.
 2. Every node is compared with the first node of each of its buckets. That joins a group of near
    copies, however large, with work in proportion to its size.
-3. Where a bucket still spans several components, all its pairs across components are compared.
+3. A bucket that is still crowded mostly holds texts that just share a passage. Those whose other
+   shingles are too many for any link, as a count of the shingles proves, leave it.
+4. Where a bucket still spans several components, all its pairs across components are compared.
 
 Both comparisons run on *tiles*, each of two blocks of bounded size, so a large bucket is spread over
 many tasks. Texts are sent only to those members of a tile that have a close sketch in it.
@@ -34,6 +36,7 @@ from mailclock.llm.minhash import (
     shingle_sets,
     sketch_distances,
 )
+from mailclock.llm.tables import broadcast_if_small
 from mailclock.llm.words import Words, bounds_of, flat_bytes, pieces, ranges, small_batches
 from mailclock.operators.joins import narrow_to_keys
 from mailclock.sources.scratch import Scratch
@@ -174,15 +177,44 @@ def _star_tiles(followers: DataFrame) -> DataFrame:
     return followers.select(tile, sides).distinct().withColumn("label", F.col("node"))
 
 
-def _crossing_tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """Tiles that cover all pairs of each bucket, but for those within its heaviest component."""
+def _divided_buckets(members: DataFrame) -> DataFrame:
+    """The buckets with several components: the heaviest, its blocks, and the blocks of the rest."""
     parts = members.groupBy("bucket", "label").agg(F.sum("weight").alias("weight"))
     buckets = parts.groupBy("bucket").agg(
         F.max_by("label", "weight").alias("main"),
         F.ceil(F.max("weight") / BLOCK_WEIGHT).alias("n_main"),
         F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_WEIGHT).alias("n_rest"),
     )
-    divided = members.join(scratch.store(buckets.where("n_rest > 0")), "bucket")
+    return buckets.where("n_rest > 0")
+
+
+def _list_shingles(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        shingles, bounds = shingle_sets(Words(batch["text"]), width)
+        listed = pa.ListArray.from_arrays(bounds, shingles.view(np.int64))
+        yield pa.record_batch({"node": batch["node"], "label": batch["label"], "shingles": listed})
+
+
+def _linkable(
+    members: DataFrame, candidates: DataFrame, rule: Resemblance, scratch: Scratch
+) -> DataFrame:
+    """The members that share enough shingles for a link with all other components put together."""
+    texts = members.select("node", "label").distinct().join(candidates, "node")
+    listed = texts.select("node", "label", "text").mapInArrow(
+        partial(_list_shingles, width=rule.shingle_words),
+        "node long, label long, shingles array<long>",
+    )
+    shingles = listed.selectExpr("node", "label", "size(shingles) n", "explode(shingles) shingle")
+    holders = shingles.groupBy("shingle").agg((F.min("label") != F.max("label")).alias("several"))
+    common = scratch.store(holders.where("several").select("shingle"))
+    shared = shingles.join(broadcast_if_small(common), "shingle").groupBy("node", "n").count()
+    enough = scratch.store(shared.where(f"100 * count >= {rule.percent}L * n").select("node"))
+    return members.join(enough, "node", "left_semi").select(members.columns)
+
+
+def _crossing_tiles(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Tiles that cover all pairs of each bucket, but for those within its heaviest component."""
+    divided = members.join(buckets, "bucket")
     is_main, n_main, n_rest = F.col("label") == F.col("main"), F.col("n_main"), F.col("n_rest")
     own = F.when(is_main, n_rest + _block(n_main)).otherwise(_block(n_rest))
     n_opposite = F.when(is_main, n_rest).otherwise(n_rest + n_main)
@@ -217,7 +249,13 @@ def similarity_classes(texts: DataFrame, rule: Resemblance, scratch: Scratch) ->
 
     labels = connected_components(_links(stars, candidates, rule), scratch)
     members = scratch.store(with_labels(followers.select("bucket", "node", "weight"), labels))
-    late_links = scratch.store(_links(_crossing_tiles(members, scratch), candidates, rule))
+    buckets = scratch.store(_divided_buckets(members))
+    # The tiles of a bucket grow with the square of its blocks.
+    if not (crowded := buckets.where("n_rest > 1")).isEmpty():
+        inside, outside = (members.join(crowded, "bucket", how) for how in ("semi", "anti"))
+        members = scratch.store(outside.union(_linkable(inside, candidates, rule, scratch)))
+        buckets = scratch.store(_divided_buckets(members))
+    late_links = scratch.store(_links(_crossing_tiles(members, buckets), candidates, rule))
     if not late_links.isEmpty():
         labels = connected_components(labels.union(late_links), scratch)
     return with_labels(nodes, labels).select("fingerprint", "n_shingles", "label")
