@@ -2,10 +2,12 @@
 
 An item is cut into *windows* of words, and a window is a set of shingles. A document that contains
 the window contains all of them, so with shingles ordered by their rarity in the corpus, the prefix
-that has to be joined is just the rarest one. A match fixes where the window would have to lie. Bounds
-on length and position discard what cannot fit, and the words at that place are compared exactly.
+that has to be joined is just the rarest one. A match fixes where the window would have to lie.
+Bounds on length and position discard what cannot fit, and the words at that place are compared
+exactly.
 
-No text is shuffled. A bitmap of bounded size keeps documents from emitting shingles that no item has.
+No text is shuffled. A bitmap of bounded size keeps documents from emitting shingles that no item
+has.
 """
 
 from __future__ import annotations
@@ -55,7 +57,7 @@ class _ShingleFilter:
         self._widths = widths
 
     def search(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each width of shingle, the first word and the hash of those that may be in the table."""
+        """For each width, the first word and the hash of the shingles that may be in the table."""
         one = np.uint64(1)
         for width in self._widths:
             first, _ = words.runs(width)
@@ -186,13 +188,13 @@ def benchmark_overlap(
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit``, ``item_ids`` and ``contaminated``.
 
-    ``benchmark`` has ``item_id`` and ``text``. Words are runs of ASCII letters, digits and non-ASCII
-    characters, with A-Z in lower case. An item shorter than a window is one window. A word is hit if
-    it lies in an occurrence of any window. ``item_ids`` are the distinct ids of those windows, as
-    sorted strings; an item with a null id hits words but is not listed.
+    ``benchmark`` has ``item_id`` and ``text``. Words are runs of ASCII letters, digits and
+    non-ASCII characters, with A-Z in lower case. An item shorter than a window is one window. A
+    word is hit if it lies in an occurrence of any window. ``item_ids`` are the distinct ids of
+    those windows, as sorted strings; an item with a null id hits words but is not listed.
 
-    Null and wordless texts match nothing on either side. Repeated rows get the same answer, and rows
-    that share an id but not their text are judged apart. Exactly the limit is contaminated.
+    Null and wordless texts match nothing on either side. Repeated rows get the same answer, and
+    rows that share an id but not their text are judged apart. Exactly the limit is contaminated.
     """
     return _overlaps(docs, benchmark, rule).drop("document")
 
@@ -200,7 +202,7 @@ def benchmark_overlap(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()
 ) -> DataFrame:
-    """The rows, with all their columns, that :func:`benchmark_overlap` does not call contaminated."""
+    """The rows, with all their columns, that :func:`benchmark_overlap` finds uncontaminated."""
     key = free_name(docs, "document")
     bad = _overlaps(docs, benchmark, rule).where("contaminated")
     bad = broadcast_if_small(stored(bad.select(F.col("document").alias(key)).distinct()))

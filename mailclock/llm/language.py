@@ -77,7 +77,7 @@ class LanguageModel:
 
 
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the hashed n-grams that start in or just before a word, and the text bounds."""
+    """For each length, the hashed n-grams that start in or just before a word, and text bounds."""
     words = Words(texts)
     in_word = words.data != SPACE
     positions = np.flatnonzero(in_word[:-1] | in_word[1:])
@@ -130,7 +130,9 @@ def _normalised(weights: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=-1, keepdims=True)
 
 
-def _read_texts(batches: Iterable[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
+def _read_texts(
+    batches: Iterable[pa.RecordBatch], model: LanguageModel
+) -> Iterator[pa.RecordBatch]:
     """Replace ``text`` by ``page_votes``, the chance of each language from the text alone."""
     for batch in small_batches(batches):
         scores = model.log_likelihoods(batch["text"])
@@ -193,7 +195,8 @@ def _fuse(
     for batch in batches:
         votes = [batch[f"{level}_votes"].flatten().to_numpy() for level in (*_LEVELS, "page")]
         votes = [level.reshape(-1, n) for level in votes]
-        prior = np.array([by_country.get(suffix, overall) for suffix in batch["suffix"].to_pylist()])
+        suffixes = batch["suffix"].to_pylist()
+        prior = np.array([by_country.get(suffix, overall) for suffix in suffixes])
         # A level adds only the votes that the next does not hold, so that none counts twice.
         for outer, inner in pairwise(votes):
             prior = _normalised(fusion.smoothing * prior + np.maximum(outer - inner, 0))
@@ -218,8 +221,8 @@ def identify_languages(
 ) -> DataFrame:
     """Per row of ``pages``, which has ``page_id``, ``url`` and ``html``: its likeliest ``lang``.
 
-    ``confidence`` is that language's posterior. ``text_lang``, ``declared_lang`` and ``host_lang`` say
-    what each kind of evidence suggests alone. Other input columns are left out.
+    ``confidence`` is that language's posterior. ``text_lang``, ``declared_lang`` and ``host_lang``
+    say what each kind of evidence suggests alone. Other input columns are left out.
 
     Missing evidence favours no language: null or wordless markup, a null or malformed URL, and a
     declared language that the model does not know. With none at all, a page gets the commonest
@@ -233,7 +236,8 @@ def identify_languages(
         for declared, votes in totals.collect():
             by_declared[declared] = votes
 
-        placed = evidence.join(_votes_by_host(evidence, n_languages, scratch), list(_LEVELS), "left")
+        hosts = _votes_by_host(evidence, n_languages, scratch)
+        placed = evidence.join(hosts, list(_LEVELS), "left")
         none = F.array_repeat(F.lit(0.0), n_languages)
         filled = {f"{level}_votes": F.coalesce(f"{level}_votes", none) for level in _LEVELS}
         fused = placed.withColumns({**filled, "page_id": F.col("page_id").cast("long")}).mapInArrow(

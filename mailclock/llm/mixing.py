@@ -97,11 +97,11 @@ def _with_copies(docs: DataFrame, mixture: Mixture, name: str) -> DataFrame:
 
 
 def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """Per row: ``doc_id``, its words (``size``), the columns of :func:`source_rates` and ``copies``.
+    """Per row: ``doc_id``, ``size`` in words, the columns of :func:`source_rates`, ``copies``.
 
     A row gets the whole part of its source's rate in copies, and one more with the probability of
-    the fraction. That draw is a hash of the document, so reruns and repeated rows agree. A null text
-    has no words, and an empty table gives an empty plan.
+    the fraction. That draw is a hash of the document, so reruns and repeated rows agree. A null
+    text has no words, and an empty table gives an empty plan.
     """
     planned = _with_copies(docs.select("doc_id", "text", "source"), mixture, "plan")
     return planned.select("doc_id", count_words("text").alias("size"), "plan.*")

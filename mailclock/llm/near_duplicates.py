@@ -12,7 +12,7 @@ from mailclock.sources.scratch import Scratch, stored
 
 
 def _grouped(docs: DataFrame, rule: Resemblance) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, its ``document`` key and its group's ``first`` document."""
+    """Per row: ``doc_id``, ``n_shingles``, its ``document`` key, and its group's ``first``."""
     rows = docs.select(
         "doc_id", document_key().alias("document"), fingerprint("text").alias("fingerprint")
     )

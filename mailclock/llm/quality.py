@@ -128,7 +128,7 @@ def _cleaning(text: Column, rules: QualityRules) -> Column:
 def _with_findings(docs: DataFrame, name: str, rules: QualityRules) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     findings = F.struct(_text_counts(text).alias("counts"), _cleaning(text, rules).alias("lines"))
-    # Behind a generator the findings are computed once, whatever later refers to or filters by them.
+    # Behind a generator the findings are computed once, however they are used or filtered later.
     return docs.withColumn(name, F.explode(F.array(findings)))
 
 
@@ -144,8 +144,8 @@ def _verdicts(findings: Column, rules: QualityRules) -> tuple[Column, Column]:
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """One row per row of ``docs``, with its ``doc_id``; other input columns are left out.
 
-    Of the text as it came: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a
-    word that equal an earlier one), ``n_repeat_words`` and ``base_failed`` (too short or too
+    Of the text as it came: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with
+    a word that equal an earlier one), ``n_repeat_words`` and ``base_failed`` (too short or too
     repetitive). Of the cleaning: ``kept``, the lines removed for each fault, and ``clean_text``.
 
     A null text counts as empty and is rejected. A value exactly at a limit passes.

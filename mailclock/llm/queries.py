@@ -60,16 +60,17 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot, for shards of nearly equal bytes that keep copies together."""
+    """Each document's shard and slot, in shards of about equal bytes that keep copies together."""
     outlines = read_corpus_table(spark, data_dir, "documents").select(
         "doc_id",
         text_size().alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         fingerprint("text").alias("content"),
     )
-    return shard_rows(outlines, F.col("size"), F.col("content"), N_SHARDS).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    sharded = shard_rows(outlines, F.col("size"), F.col("content"), N_SHARDS)
+    # Only sharding by key could say where a document would go if there were one more shard.
+    place = ["'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"]
+    return sharded.selectExpr("doc_id", "size", "text_crc32", *place)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +99,7 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the long passages that an earlier one holds, and how much that was."""
 
     def n_bytes(spans: str) -> Column:
-        total = F.aggregate(spans, F.lit(0), lambda total, span: total + span["end"] - span["start"])
+        total = F.aggregate(spans, F.lit(0), lambda n, span: n + span["end"] - span["start"])
         return total.cast("long").alias(f"{spans}_bytes")
 
     cut = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))

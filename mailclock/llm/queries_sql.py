@@ -4,6 +4,9 @@ _LOWER = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghi
 _WORD = r"'[^\x20\x09-\x0D]+'"
 _PLAIN_WORD = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
 
+# Every run of ``size`` of the words ``w``.
+_RUNS = "[array_to_string(w[i:i + size - 1], ' ') FOR i IN range(1, len(w) - size + 2)]"
+
 BENCHMARK_CONTAMINATION = f"""
 WITH docs AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, regexp_extract_all({_LOWER}, {_PLAIN_WORD}) AS w
@@ -13,11 +16,11 @@ WITH docs AS MATERIALIZED (
     FROM benchmark
 ), windows AS (
     SELECT item_id, size,
-           unnest([array_to_string(w[i:i + size - 1], ' ') FOR i IN range(1, len(w) - size + 2)]) run
+           unnest({_RUNS}) AS run
     FROM items WHERE size > 0
 ), runs AS (
     SELECT row_no, size, unnest(range(1, len(w) - size + 2)) AS start,
-           unnest([array_to_string(w[i:i + size - 1], ' ') FOR i IN range(1, len(w) - size + 2)]) run
+           unnest({_RUNS}) AS run
     FROM docs JOIN (SELECT DISTINCT size FROM windows) ON size <= len(w)
 ), hit_words AS (
     SELECT row_no, CAST(item_id AS VARCHAR) AS item, unnest(range(start, start + size)) AS place
@@ -28,17 +31,17 @@ WITH docs AS MATERIALIZED (
     FROM hit_words GROUP BY row_no
 )
 SELECT doc_id, len(w) AS n_words, coalesce(n, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
-       sha256(coalesce(items, '')) AS items_sha256, n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+       sha256(coalesce(items, '')) AS items_sha256,
+       n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
 FROM docs LEFT JOIN hits USING (row_no)
 """
 
 NEAR_DUPLICATES = f"""
 WITH RECURSIVE docs AS (
-    SELECT doc_id, regexp_extract_all({_LOWER}, {_WORD}) AS w FROM documents
+    SELECT doc_id, regexp_extract_all({_LOWER}, {_WORD}) AS w, least(len(w), 3) AS size
+    FROM documents
 ), shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id,
-           unnest([array_to_string(w[i:i + 2], ' ') FOR i IN range(1, greatest(len(w) - 1, 2))]) shingle
-    FROM docs WHERE len(w) > 0
+    SELECT DISTINCT doc_id, unnest({_RUNS}) AS shingle FROM docs WHERE len(w) > 0
 ), sizes AS (
     SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id
 ), shared AS (
@@ -84,7 +87,8 @@ FROM docs LEFT JOIN repeats USING (row_no)
 # could be left with, if all before that place are full.
 MIX_TARGETS = f"""
 WITH docs AS (
-    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), {_WORD})) AS size FROM documents
+    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), {_WORD})) AS size
+    FROM documents
 ), sources AS (
     SELECT source, CAST(sum(size) AS BIGINT) AS source_size,
            [5, 2, 1][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight

@@ -1,9 +1,10 @@
 """Shards of nearly equal bytes that keep linked documents together.
 
 This is balanced label propagation (Ugander and Backstrom, 2013). Linked documents start in evenly
-filled shards. In each round a document asks for the shard that holds most of its neighbours, and the
-requests between each two shards are granted, best first, up to a quota that keeps every shard within
-its capacity. Documents without links cut no edge anywhere, so they fill the room that is left.
+filled shards. In each round a document asks for the shard that holds most of its neighbours, and
+the requests between each two shards are granted, best first, up to a quota that keeps every shard
+within its capacity. Documents without links cut no edge anywhere, so they fill the room that is
+left.
 
 Only figures per pair of shards reach the driver, and no Python runs on the executors.
 """

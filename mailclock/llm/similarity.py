@@ -1,8 +1,8 @@
 """Classes of similar texts: the components of the graph that links texts by Jaccard similarity.
 
 Texts that share a MinHash band lie in one *bucket* and are candidates. A candidate pair must pass
-the odd sketches and then the full shingle sets. Pairs are never listed, since components do not need
-them all:
+the odd sketches and then the full shingle sets. Pairs are never listed, since components do not
+need them all:
 
 1. Equal texts become one *node*.
 2. Every node is compared with the first node of each of its buckets. That joins a group of near
@@ -11,8 +11,8 @@ them all:
    shingles are too many for any link, as a count of the shingles proves, leave it.
 4. Where a bucket still spans several components, all its pairs across components are compared.
 
-Both comparisons run on *tiles*, each of two blocks of bounded size, so a large bucket is spread over
-many tasks. Texts are sent only to those members of a tile that have a close sketch in it.
+Both comparisons run on *tiles*, each of two blocks of bounded size, so a large bucket is spread
+over many tasks. Texts are sent only to those members of a tile that have a close sketch in it.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ from mailclock.llm.words import Words, bounds_of, flat_bytes, pieces, ranges, sm
 from mailclock.operators.joins import narrow_to_keys
 from mailclock.sources.scratch import Scratch
 
-# A node weighs its shingles and a fixed amount, which bounds a block's texts and its number of nodes.
+# A node weighs its shingles and a fixed amount, which bounds a block's bytes and its nodes.
 BLOCK_WEIGHT = 500_000
 NODE_WEIGHT = 250
 

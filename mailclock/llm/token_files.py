@@ -1,12 +1,12 @@
 """A corpus as one compact stream of token ids, in the order of its document ids.
 
 Ids are replaced by their rank in frequency over the whole corpus, so the commonest take one byte,
-and are packed with :mod:`mailclock.llm.varbyte`. A folder of token files holds three tables. Parquet
-only frames them, which makes them splittable and lets a write survive a lost executor.
+and are packed with :mod:`mailclock.llm.varbyte`. A folder of token files holds three tables.
+Parquet only frames them, which makes them splittable and lets a write survive a lost executor.
 
 - ``ranks``: the ``token_id`` and ``count`` of each ``rank``.
-- ``blocks``: consecutive documents of one ``part`` of the stream, from token ``offset`` of that part:
-  their ``doc_ids`` and ``lengths``, and the ``control`` and ``data`` bytes of their ranks.
+- ``blocks``: consecutive documents of one ``part`` of the stream, from token ``offset`` of that
+  part: their ``doc_ids`` and ``lengths``, and the ``control`` and ``data`` bytes of their ranks.
 - ``parts``: the ``start`` of each ``part`` in the stream. It is written last.
 """
 
@@ -100,8 +100,8 @@ def write_token_files(
 ) -> None:
     """Encode every whole text, append ``end_id`` to each, and write the stream into a new folder.
 
-    ``tokenizer_path`` is a JSON file of the ``tokenizers`` library on the machine that calls this; by
-    default :data:`DEFAULT_TOKENIZER` in the folder that ``TOKENIZER_DIR`` names.
+    ``tokenizer_path`` is a JSON file of the ``tokenizers`` library on the machine that calls this;
+    by default :data:`DEFAULT_TOKENIZER` in the folder that ``TOKENIZER_DIR`` names.
 
     Every row is written, also a repeated one. A null text counts as empty and is just the end id.
     Null ids come last, and equal ids are ordered by a hash of their tokens. Equally frequent tokens

@@ -119,7 +119,8 @@ def _bags_of_subwords(words: pa.Array) -> _Bags:
 def _toxic_chance(texts: _Bags, words: _Bags, model: ToxicityModel) -> np.ndarray:
     """The softmax of two classes depends only on the difference of their logits.
 
-    That difference is linear, so the vectors are projected first and then averaged as plain numbers.
+    That difference is linear, so the vectors are projected first and then averaged as plain
+    numbers.
     """
     projected = model.vectors @ np.diff(model.weights).ravel()
     return (1 + np.tanh((texts.mean(words.mean(projected)) + np.diff(model.bias)) / 2)) / 2
@@ -143,8 +144,8 @@ def _fit(texts: _Bags, words: _Bags, toxic: np.ndarray, settings: Training) -> T
     """Descend on the cross-entropy of the whole sample, in the vectors and the softmax at once.
 
     There are far more subwords than examples, and plain steps would just memorise the texts. So a
-    vector moves in proportion to its own size and to how clearly its gradient stands out from noise.
-    Subwords with steady evidence then grow exponentially, and the others stay near zero.
+    vector moves in proportion to its own size and to how clearly its gradient stands out from
+    noise. Subwords with steady evidence then grow exponentially, and the others stay near zero.
     """
     random, sign = np.random.default_rng(settings.seed), np.array([-1, 1], np.float32)
     buckets, rows = np.unique(words.members, return_inverse=True)
@@ -228,8 +229,8 @@ def _score(batches: Iterable[pa.RecordBatch], model: ToxicityModel) -> Iterator[
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: ``doc_id``, the ``score`` of its whole text from 0 to 1, and ``predicted``.
 
-    ``predicted`` is 1 from a score of 0.5 on. Only the text is an input. A null or wordless text gets
-    the score of the softmax's bias alone. Other columns are left out, and nothing is shuffled.
+    ``predicted`` is 1 from a score of 0.5 on. Only the text is an input. A null or wordless text
+    gets the score of the softmax's bias alone. Other columns are left out, and nothing is shuffled.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     scored = texts.mapInArrow(partial(_score, model=model), "doc_id long, score double")

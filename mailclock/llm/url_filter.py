@@ -38,7 +38,7 @@ def _usual_spelling(address: Column) -> Column:
 
 
 def _references(html: str) -> Column:
-    """The ``targets`` of a page's canonical links and refreshes, and the ``base`` they start from."""
+    """The ``targets`` of a page's canonical links and refreshes, and their ``base`` address."""
 
     def target(tag: Column) -> Column:
         is_canonical = attribute(tag, "rel").rlike(r"(?i)(?:^|\s)canonical(?:\s|$)")
@@ -85,9 +85,8 @@ def _rulings(addresses: DataFrame, rules: DataFrame, scratch: Scratch) -> DataFr
     rules = scratch.store(rules.where(F.col("action").isin(ALLOW, BLOCK) & (F.col("host") != "")))
     # No suffix with more labels than the deepest rule can match.
     deepest = rules.selectExpr("max(size(split(host, '[.]')))").first()[0] or 1
-    host = F.col("address.host")
-    depths = F.sequence(F.lit(1), F.least(F.size(F.split(host, "[.]")), F.lit(deepest)))
-    suffixes = F.transform(depths, lambda n: F.call_function("substring_index", host, F.lit("."), -n))
+    depths = f"sequence(1, least(size(split(address.host, '[.]')), {deepest}))"
+    suffixes = F.expr(f"transform({depths}, n -> substring_index(address.host, '.', -n))")
     fitting = (
         addresses.select("address", F.explode(suffixes).alias("host"))
         .join(broadcast_if_small(rules), "host")
@@ -100,8 +99,9 @@ def _rulings(addresses: DataFrame, rules: DataFrame, scratch: Scratch) -> DataFr
 
 
 def _spread_blocks(aliases: DataFrame, rulings: DataFrame, scratch: Scratch) -> DataFrame:
-    """Per ``address`` in a component with a blocked one, the first of those: ``blocked_through``."""
-    allowed, blocked = (rulings.where(F.col("action") == a).select("address") for a in (ALLOW, BLOCK))
+    """Per ``address`` that is connected to blocked ones, the first of them: ``blocked_through``."""
+    allowed = rulings.where(F.col("action") == ALLOW).select("address")
+    blocked = rulings.where(F.col("action") == BLOCK).select("address")
     links = aliases.join(allowed, "address", "left_anti")
     links = links.join(allowed.toDF("alias"), "alias", "left_anti")
     members = connected_components(links, scratch).withColumnRenamed("node", "address")
@@ -112,22 +112,23 @@ def _spread_blocks(aliases: DataFrame, rulings: DataFrame, scratch: Scratch) ->
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
-    """Per row of ``pages``: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``blocked_through``.
-
-    ``pages`` has ``page_id``, ``url`` and ``html``. ``redirects``, if a crawler kept them, has ``url``
-    and ``target``. ``rules`` has ``action`` (allow or block), ``host`` and ``path`` and may be of any
-    size. A rule fits its host and all subdomains if the page's path starts with its own. The longest
-    fitting rule decides, and among equally long ones an allow. A page that no rule fits is allowed,
-    unless it is an alias of a blocked address, which then is its ``blocked_through``. That address
-    need not be among the pages.
-
-    A null URL, or one without ``://``, has an empty host and path, no rule and no aliases. Null markup
-    has no links, and a malformed link is skipped. A rule without a host or a known action is ignored;
-    its null path is empty. Repeated rows and ids are judged one by one; other columns are left out.
+    """Per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_through``.
+
+    ``pages`` has ``page_id``, ``url`` and ``html``. ``redirects``, if a crawler kept them, has
+    ``url`` and ``target``. ``rules`` has ``action`` (allow or block), ``host`` and ``path`` and may
+    be of any size. A rule fits its host and all subdomains if the page's path starts with its own.
+    The longest fitting rule decides, and among equally long ones an allow. A page that no rule fits
+    is allowed, unless it is an alias of a blocked address, which then is its ``blocked_through``.
+    That address need not be among the pages.
+
+    A null URL, or one without ``://``, has an empty host and path, no rule and no aliases. Null
+    markup has no links, and a malformed link is skipped. A rule without a host or a known action is
+    ignored; its null path is empty. Repeated rows and ids are judged one by one; other columns are
+    left out.
     """
     with Scratch(pages.sparkSession) as scratch:
-        found = F.inline(F.array(_references("html")))
-        pages = scratch.store(pages.select("page_id", "url", _address("url").alias("address"), found))
+        found = _address("url").alias("address"), F.inline(F.array(_references("html")))
+        pages = scratch.store(pages.select("page_id", "url", *found))
         aliases = scratch.store(_aliases(pages, redirects))
         addresses = pages.select("address").union(aliases.selectExpr("stack(2, address, alias)"))
         rulings = scratch.store(_rulings(addresses, rules, scratch))

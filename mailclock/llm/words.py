@@ -35,7 +35,9 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def polynomial_hashes(values: np.ndarray, first: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+def polynomial_hashes(
+    values: np.ndarray, first: np.ndarray, length: np.ndarray | int
+) -> np.ndarray:
     """A hash of the ``length`` well-mixed 64-bit ``values`` from each ``first`` on."""
 
     def powers(base: int) -> np.ndarray:
@@ -84,7 +86,7 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def small_batches(
     batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose ``column`` takes at most ``max_bytes`` plus one whole value."""
+    """The same rows in batches whose ``column`` takes at most ``max_bytes`` plus one value."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         group = bounds_of(sizes)[:-1] // max_bytes
@@ -136,7 +138,7 @@ class Words:
         return ranges(self.bounds[:-1], n_runs), n_runs
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The hashed runs of ``width`` words and the bounds of the texts. Fewer words are one run."""
+        """The hashed runs of ``width`` words and the text bounds. Fewer words are one run."""
         widths = np.clip(self.counts, 1, width)
         first, n_runs = self.runs(widths)
         return self.hash_runs(first, np.repeat(widths, n_runs)), bounds_of(n_runs)

@@ -16,16 +16,17 @@ ITEM = words(15, "item")
 
 
 def assert_matches_sql(spark, data_dir):
-    expected = corpus.by_sql(queries_sql.BENCHMARK_CONTAMINATION, data_dir, "documents", "benchmark")
+    sql = queries_sql.BENCHMARK_CONTAMINATION
+    expected = corpus.by_sql(sql, data_dir, "documents", "benchmark")
     assert 0 < sum(expected["contaminated"].to_pylist()) < expected.num_rows
     assert_same_table(queries.benchmark_contamination(spark, data_dir), expected)
 
 
 def test_sample_and_odd_rows(spark, small_dir, tmp_path):
-    docs = pa.concat_tables([corpus.sample_and_odd_documents(small_dir), table(corpus.AMBIGUOUS_ROWS)])
+    docs = [corpus.sample_and_odd_documents(small_dir), table(corpus.AMBIGUOUS_ROWS)]
     odd_items = [(900, None), (901, "?!"), (None, prose(20, "nameless")), (902, prose(14, "one"))]
     items = [corpus.read(small_dir, "benchmark").cast(BENCHMARK), table(odd_items, BENCHMARK)]
-    tables = {"documents": docs, "benchmark": pa.concat_tables(items)}
+    tables = {"documents": pa.concat_tables(docs), "benchmark": pa.concat_tables(items)}
     assert_matches_sql(spark, corpus.write_tables(tmp_path, **tables))
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from mailclock.llm import queries
 from mailclock.llm.language import UNKNOWN, fit_language_model, identify_languages
 from mailclock.runtime import local_table
-from tests.llm import corpus
 from tests.llm.corpus import PAGES, frame
 
 TEXTS = {
@@ -30,7 +29,8 @@ def test_held_out_documents_are_recognised_by_their_text(spark, sample_dir):
     model = fit_language_model(docs.where("doc_id % 2 = 0"))
     [held_out] = docs.where("doc_id % 2 = 1").toArrow().combine_chunks().to_batches()
     scores = model.log_likelihoods(held_out["text"])
-    assert np.mean(np.take(model.languages, scores.argmax(axis=1)) == held_out["lang"].to_pylist()) > 0.97
+    found = np.take(model.languages, scores.argmax(axis=1))
+    assert np.mean(found == held_out["lang"].to_pylist()) > 0.97
     assert model.log_likelihoods(held_out["text"][3:4]) == pytest.approx(scores[3:4])
 
 

@@ -21,9 +21,9 @@ def test_edited_paragraphs_go_and_odd_rows_stay(spark):
     def changed(*places):
         return " ".join(f"new{i}" if i in places else word for i, word in enumerate(paragraph))
 
-    # The edits leave no long verbatim run, and the third version is similar only to the second.
+    # Two edits leave no run of an anchor's length. Each version is linked to the one before it.
     cut = {
-        2: (f"{lead}\n  {changed(30, 60, )}\r\nEnd.", f"{lead}\n  \r\nEnd."),
+        2: (f"{lead}\n  {changed(30, 60)}\r\nEnd.", f"{lead}\n  \r\nEnd."),
         3: (changed(30), ""),
         None: (f"Été.\n{changed(30, 60, 75).replace('a', 'A')}", "Été.\n"),
     }
@@ -57,7 +57,8 @@ def test_no_verbatim_passage_survives_wherever_it_lies(spark, tmp_path, as_if_la
     texts = [text(i) for i in range(80)]
     data_dir = corpus.write_tables(tmp_path, documents=corpus.table(enumerate(texts)))
     passages, anchors = set(), set()
-    for before, row in zip(texts, queries.passage_dedup(spark, data_dir).orderBy("doc_id").collect()):
+    found = queries.passage_dedup(spark, data_dir).orderBy("doc_id").collect()
+    for before, row in zip(texts, found, strict=True):
         assert row.has_repeats == (row.doc_id < 60)
         assert not runs(row.text, 50) & passages
         copied = {word for run in runs(before, ANCHOR_WORDS) & anchors for word in run}

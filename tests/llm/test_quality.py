@@ -65,6 +65,6 @@ def test_verdicts_agree_with_the_labels_and_need_no_shuffle(spark, sample_dir):
     report = queries.quality_report(spark, sample_dir)
     assert not any(node in physical_plan(report) for node in ("Exchange", "Python", "Arrow"))
     labelled = report.join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
-    shares = labelled.where("n_words >= 50").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
+    shares = labelled.where("n_words >= 50").groupBy("quality").agg(F.expr("avg(int(kept))"))
     shares = dict(shares.collect())
     assert shares[1] > 0.97 and shares[0] < 0.05

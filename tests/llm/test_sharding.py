@@ -31,7 +31,8 @@ def sizes_of(rows):
 
 def test_sample_documents_are_spread_evenly_with_copies_together(spark, sample_dir):
     placed = queries.document_shards(spark, sample_dir).collect()
-    texts = {row["doc_id"]: row["text"].encode() for row in corpus.read(sample_dir, "documents").to_pylist()}
+    docs = corpus.read(sample_dir, "documents").to_pylist()
+    texts = {row["doc_id"]: row["text"].encode() for row in docs}
     expected = [(i, len(text) + 1, zlib.crc32(text)) for i, text in sorted(texts.items())]
     assert sorted(row[:3] for row in placed) == expected
     assert_even(placed, [row.size for row in placed], 8)
@@ -49,7 +50,7 @@ def test_a_group_too_large_for_one_shard_is_split_the_same_way_every_time(spark)
 
 
 def test_propagation_gathers_communities_although_every_shard_is_full(spark):
-    links = [pair for first in range(0, 240, 6) for pair in combinations(range(first, first + 6), 2)]
+    links = [pair for i in range(0, 240, 6) for pair in combinations(range(i, i + 6), 2)]
     src, dst = zip(*links, (0, None), (0, 999))
     docs = frame(spark, [(i, f"text {i:03}") for i in range(240)])
 
@@ -63,7 +64,8 @@ def test_propagation_gathers_communities_although_every_shard_is_full(spark):
 
 
 def test_one_very_long_document_and_no_documents(spark):
-    assert [row.slot for row in shard_documents(frame(spark, corpus.ODD_ROWS[6:7])).collect()] == [0]
+    [alone] = shard_documents(frame(spark, [(1, prose(30_000, 1))])).collect()
+    assert alone.slot == 0
     assert shard_documents(frame(spark, [])).count() == 0
     with pytest.raises(ValueError, match="number of shards"):
         shard_documents(frame(spark, []), 0)

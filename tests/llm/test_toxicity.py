@@ -33,7 +33,8 @@ def model(spark):
 
 
 def test_unseen_misspellings_raise_the_score(spark, model):
-    endings = [[], ["harmless", "unknown"], ["PATHETIC!"] * 3, ["worthlesss", "disgustng", "pathetik"] * 2]
+    misspelt = ["worthlesss", "disgustng", "pathetik"]
+    endings = [[], ["harmless", "unknown"], ["PATHETIC!"] * 3, misspelt * 2]
     docs = frame(spark, [(i, text(500, *extra)) for i, extra in enumerate(endings)])
     found = score_toxicity(docs, model).orderBy("doc_id").collect()
     assert [row.predicted for row in found] == [0, 0, 1, 1]

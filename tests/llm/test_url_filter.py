@@ -46,13 +46,15 @@ def test_rules_on_sample_and_odd_rows(spark, small_dir, tmp_path):
 
 def test_blocks_spread_to_aliases_but_not_to_or_through_allowed_addresses(spark, as_if_large):
     refresh = "<META HTTP-EQUIV=Refresh content='0; URL=../b?x=1&amp;y=2#top'>"
+    rebased = "<base href='http://bad.test/d/'>" + canonical("e")
+    via_redirect = ("block", "bad.test/uncrawled")
     pages = {
         ("http://bad.test/", canonical("//mirror.test/copy")): ("block", None),
         ("https://mirror.test/copy", None): ("block", "bad.test/"),
-        ("http://one.test/dir/a", refresh): ("block", "bad.test/uncrawled"),
-        ("http://one.test/b?x=1&y=2", canonical("http://short.test/1")): ("block", "bad.test/uncrawled"),
+        ("http://one.test/dir/a", refresh): via_redirect,
+        ("http://one.test/b?x=1&y=2", canonical("http://short.test/1")): via_redirect,
         ("http://one.test/b?x=2", ""): ("allow", None),
-        ("http://two.test/", "<base href='http://bad.test/d/'>" + canonical("e")): ("block", "bad.test/d/e"),
+        ("http://two.test/", rebased): ("block", "bad.test/d/e"),
         ("http://good.test/", canonical("http://bad.test/")): ("allow", None),
         ("http://friend.test/", canonical("http://good.test/")): ("allow", None),
         ("http://quoted.test/", f"<!-- {canonical('http://bad.test/')} -->"): ("allow", None),
@@ -72,6 +74,7 @@ def test_blocks_spread_to_aliases_but_not_to_or_through_allowed_addresses(spark,
 
 
 def test_either_table_may_be_empty(spark):
-    pages, rules = frame(spark, [(1, "http://a.test/")], PAGES), frame(spark, [("block", "test")], RULES)
+    pages = frame(spark, [(1, "http://a.test/")], PAGES)
+    rules = frame(spark, [("block", "test")], RULES)
     assert judge_urls(pages, rules.limit(0)).first().verdict == "allow"
     assert judge_urls(pages.limit(0), rules).count() == 0

@@ -25,12 +25,14 @@ from mailclock.llm.minhash import (
 from mailclock.llm.words import AT_PUNCTUATION, AT_WHITE_SPACE, Words, small_batches
 
 PIECES = [*"aAbé,1'\x00\t\n\x1f  　😀", " ", " ", "'s", "abcdefgh", "<|endoftext|>"]
-TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=30).map("".join), max_size=6)
+TEXT = st.lists(st.sampled_from(PIECES), max_size=30).map("".join)
+TEXTS = st.lists(st.none() | TEXT, max_size=6)
 repeatable = settings(deadline=None, derandomize=True, database=None, max_examples=200)
 
 
 @pytest.mark.parametrize(
-    ("folding", "word"), [(AT_WHITE_SPACE, rb"[^ \t-\r]+"), (AT_PUNCTUATION, rb"[0-9a-z\x80-\xff]+")]
+    ("folding", "word"),
+    [(AT_WHITE_SPACE, rb"[^ \t-\r]+"), (AT_PUNCTUATION, rb"[0-9a-z\x80-\xff]+")],
 )
 @repeatable
 @given(texts=TEXTS)
