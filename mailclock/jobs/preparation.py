@@ -101,9 +101,9 @@ def run_preparation(
 ) -> Prepared:
     """Split the customers, label their e-mails, and overwrite ``train``, ``test`` and the audit.
 
-    The clocks are read once and never shuffled. The split depends on the customer ids alone, so with
-    ``resume`` a table that an earlier run with the same settings wrote completely is kept. Fails if
-    a customer turns out to be in both stored tables.
+    The clocks are read once and never shuffled. The split depends on the customer ids alone, so
+    with ``resume`` a table that an earlier run with the same settings wrote completely is kept.
+    Fails if a customer turns out to be in both stored tables.
     """
     spark, audit_path = history.sparkSession, f"{folder}/clock_audit.parquet"
     customers = with_split(history, train_share=train_share, seed=seed)

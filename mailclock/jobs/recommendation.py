@@ -101,8 +101,9 @@ def run_retraining(
     """Fit on 70% of the customers of labelled ``emails``, and judge by the waits of the others.
 
     The new model is saved in ``challengers`` and becomes active only if its mean wait is lower than
-    that of the current one, which is fitted on ``first_train`` if there is none. The job stores both
-    models' ``residuals``, the active one's ``recommendations``, and the returned ``comparison``.
+    that of the current one, which is fitted on ``first_train`` if there is none. The job stores
+    both models' ``residuals``, the active one's ``recommendations``, and the returned
+    ``comparison``.
     """
     spark, learner = emails.sparkSession, learner or SendTimeRecommender()
     models = {"current": current_model(first_train, folder)}
@@ -113,7 +114,7 @@ def run_retraining(
         models["retrained"] = SendTimeModel.load_latest(spark, f"{folder}/challengers")
 
         test = held_out_rows(emails)
-        old, new = (m.transform(test).withColumn("model", F.lit(name)) for name, m in models.items())
+        old, new = (models[key].transform(test).withColumn("model", F.lit(key)) for key in models)
         residuals = overwrite_table(shortest_waits(old.union(new), ["model"]), folder, "residuals")
         n_test = test.count()
 

@@ -23,7 +23,8 @@ _LEAVES_PER_MASK = 32
 
 def _array_sql(values: np.ndarray, data_type: str) -> str:
     """A constant array, which Spark plans much faster from one string than from its elements."""
-    return f"CAST(split('{','.join(map(str, values.ravel().tolist()))}', ',') AS ARRAY<{data_type}>)"
+    listed = ",".join(map(str, values.ravel().tolist()))
+    return f"CAST(split('{listed}', ',') AS ARRAY<{data_type}>)"
 
 
 def _in_masks(by_leaf: np.ndarray) -> np.ndarray:

@@ -135,7 +135,7 @@ def _vote(cells: pa.Table, trees: pa.Table, shape: Sequence[int]) -> pa.Table:
 
 
 def _dealt_by(rows: DataFrame, number: str) -> GroupedData:
-    """Group by a small number. Such groups are costly for their size, so tasks take them in turn."""
+    """Group by a small number. Such groups are costly for their size, so they are dealt evenly."""
     return rows.repartitionById(shuffle_partitions(rows.sparkSession), number).groupBy(number)
 
 
@@ -185,8 +185,8 @@ class ForestModel(FittedModel):
 class OpenTimeForest(Learner):
     """A regression forest for the open minute.
 
-    With so few features, the trees are made to differ by small, independent bootstraps and by trying
-    a single random feature per node. On tiny inputs, a tree that draws no row is left out.
+    With so few features, the trees are made to differ by small, independent bootstraps and by
+    trying a single random feature per node. On tiny inputs, a tree that draws no row is left out.
     """
 
     features: Sequence[str] = (*FEATURES, "fast_prob")

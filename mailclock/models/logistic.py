@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 
 class _Slope(NamedTuple):
-    """The mean loss and its derivatives; ``sizes`` are the means of the gradient's absolute terms."""
+    """The mean loss and its derivatives; ``sizes`` average the gradient's absolute terms."""
 
     loss: float
     gradient: np.ndarray

@@ -85,8 +85,8 @@ class PropensityClassifier(Learner):
         spread = high - low or 1.0
         x1 = f"((x1 - {centre!r}D) / {spread!r}D)"
         fit = partial(fit_logistic, cases, "fast_responder", self.max_iterations, self.tolerance)
-        # One extreme value can hold Newton's steps back for hundreds of passes. A first fit with such
-        # values drawn in lands where they no longer matter, provided that they follow the trend.
+        # One extreme value can hold Newton's steps back for hundreds of passes. A first fit with
+        # such values drawn in lands where they no longer matter, if they follow the trend.
         weights = fit(["1D", f"greatest(-{_FENCE}, least({x1}, {_FENCE}))", "x3_flag"])
         if max(highest - centre, centre - lowest) > _FENCE * spread:
             weights = fit(["1D", x1, "x3_flag"], hint=weights)

@@ -68,6 +68,7 @@ class SendTimeRecommender(Learner):
     def _fit(self, dataset: DataFrame) -> SendTimeModel:
         propensity = PropensityClassifier().fit(dataset)
         timing = self.fit_timing(propensity.transform(dataset))
-        sizes = dataset.selectExpr("count(*) AS n_rows", "count(DISTINCT customer_id) AS n_customers")
+        n_customers = F.count_distinct("customer_id").alias("n_customers")
+        sizes = dataset.agg(F.count("*").alias("n_rows"), n_customers)
         training = {"hours": list(self.hours or Hours()), **sizes.first().asDict()}
         return SendTimeModel(propensity, timing, training)

@@ -83,7 +83,7 @@ def class_densities(rows: DataFrame, labels: Sequence[str], features: Sequence[s
 
 
 def email_feature_densities(customers: DataFrame) -> DataFrame:
-    """Exact curves of each feature by block, by label, and by block for habitual daytime readers."""
+    """Exact curves of each feature by block, by label, and by block for habitual readers."""
     groups = [
         ("block", NIGHT, "n_emails - n_morning - n_evening"),
         ("block", MORNING, "n_morning"),
@@ -93,9 +93,10 @@ def email_feature_densities(customers: DataFrame) -> DataFrame:
         ("habitual", EVENING, "n_evening * (1 - fast_responder)"),
     ]
     rows = ", ".join(f"'{kind}', {number}, {n_emails}" for kind, number, n_emails in groups)
-    grouped = customers.selectExpr("*", f"stack({len(groups)}, {rows}) AS (group_kind, group_no, n)")
-    values = stack_numbers(grouped.where("n > 0"), FEATURES, "feature", grouped.columns[-3:])
-    return _counting_emails(weighted_kernel_density(values, ["group_kind", "group_no", "feature"]))
+    group = ["group_kind", "group_no"]
+    grouped = customers.select("*", F.expr(f"stack({len(groups)}, {rows})").alias(*group, "n"))
+    values = stack_numbers(grouped.where("n > 0"), FEATURES, "feature", [*group, "n"])
+    return _counting_emails(weighted_kernel_density(values, [*group, "feature"]))
 
 
 def timing_histograms(emails: DataFrame) -> DataFrame:

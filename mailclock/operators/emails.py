@@ -94,8 +94,8 @@ def nested_emails(history: DataFrame, keep_negative: Column | bool = False) -> D
     """One row per complete customer, with the parallel arrays ``slots`` and ``emails``.
 
     An e-mail has ``sent_minute``, ``open_minute`` and ``open_hour``. It is null if a clock is not
-    readable, or if its open hour is negative and ``keep_negative`` does not hold. Whatever is wanted
-    per customer can be worked out inside such a row, without a shuffle and also on a stream.
+    readable, or if its open hour is negative and ``keep_negative`` does not hold. Whatever is
+    wanted per customer can be worked out inside such a row, without a shuffle and also on a stream.
     """
 
     def parse(sent: Column, opened: Column) -> Column:

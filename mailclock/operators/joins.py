@@ -27,9 +27,9 @@ KEY_FILTER_WORDS = 1 << 20
 def hot_keys(df: DataFrame, key: Column | str) -> list[Any]:
     """The keys that have too many rows for one task.
 
-    One pass over the key column makes a frequent-items sketch per task. A bounded number of sketches
-    are merged at a time, and their counts are then summed by key. The answer only decides how a
-    join is spread, never what it returns.
+    One pass over the key column makes a frequent-items sketch per task. A bounded number of
+    sketches are merged at a time, and their counts are then summed by key. The answer only decides
+    how a join is spread, never what it returns.
     """
     keys = df.select(F.col(key) if isinstance(key, str) else key).toDF("key").dropna()
     merged = keys.withColumn("group", sketch_group()).groupBy("group").agg(

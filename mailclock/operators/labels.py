@@ -132,7 +132,7 @@ def label_history(
 
     customers, email = nested_emails(history, list_dropped or keep_negative), F.col("email")
     ids = customers.drop("slots", "emails").columns
-    label = rule.label(F.size("kept"), F.size("fast_blocks"), F.size(F.array_distinct("fast_blocks")))
+    label = rule.label(*map(F.size, ("kept", "fast_blocks", F.array_distinct("fast_blocks"))))
     return (
         customers.withColumn("kept", F.filter("emails", is_kept))
         .withColumn("fast_blocks", _fast_blocks("kept", rule))

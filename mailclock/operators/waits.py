@@ -82,7 +82,7 @@ def rank_policies(metrics: DataFrame) -> DataFrame:
 
 
 def reading_habits(opens: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The sorted, distinct ``minutes`` at which each customer has opened; clock text bounds them."""
+    """The sorted, distinct ``minutes`` of each customer's opens, which clock text keeps few."""
     minutes = F.sort_array(F.collect_set("open_minute")).alias("minutes")
     return opens.groupBy(*by, "customer_id").agg(minutes)
 

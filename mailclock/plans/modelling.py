@@ -172,7 +172,7 @@ def recommend_send_times(
 def tune_and_recommend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Label the history, tune the boosted model, and store the winner's time for every recipient."""
+    """Label the history, tune the boosted model, and score every recipient with the winner."""
     history, recipients = read_history(spark, data_dir), read_table(spark, data_dir, "recipients")
     return run_tuning(history, recipients, output_folder(spark, output_dir))
 
@@ -182,5 +182,6 @@ def retrain_from_logs(
 ) -> DataFrame:
     """Retrain on the live logs, and use the new model only if held-out customers wait less."""
     sends, opens, recipients = read_logs(spark, data_dir)
-    first_train, folder = train_rows(read_labelled(spark, data_dir)), output_folder(spark, output_dir)
-    return run_retraining(label_logs(sends, opens, recipients), first_train, recipients, folder)
+    emails = label_logs(sends, opens, recipients)
+    first_train = train_rows(read_labelled(spark, data_dir))
+    return run_retraining(emails, first_train, recipients, output_folder(spark, output_dir))

@@ -70,7 +70,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def sketch_group() -> Column:
-    """A number shared by neighbouring tasks, so that no one task has to merge the sketches of all."""
+    """A number shared by neighbouring tasks, so that no one task merges the sketches of all."""
     return F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)
 
 

@@ -91,7 +91,7 @@ class KeyedTable:
         return self._changes(version).select(self.columns)
 
     def differences(self, version: int) -> DataFrame:
-        """The rows that a version brought, with ``sign`` 1, and those that it displaced, with -1."""
+        """The rows that a version brought, with ``sign`` 1, and those it displaced, with -1."""
         changes = self._changes(version)
         keys = changes.select(self.keys)
         displaced = self.read(before=version, wanted=keys).join(keys, self.keys, "left_semi")
@@ -138,8 +138,9 @@ class KeyedTable:
     def _scan(self, writes: Sequence[_Write], wanted: DataFrame | None = None) -> DataFrame:
         paths = [write.path for write in writes]
         if paths and wanted is not None and self.partition is not None:
-            parts = ",".join(str(part) for (part,) in wanted.select(self.partition).distinct().collect())
-            paths = [p for path in paths for p in matching_paths(self.spark, f"{path}/_part={{{parts}}}")]
+            parts = wanted.select(self.partition).distinct().collect()
+            pattern = "/_part={" + ",".join(str(part) for (part,) in parts) + "}"
+            paths = [part for path in paths for part in matching_paths(self.spark, path + pattern)]
         reader = self.spark.read.schema(f"{self.schema}, _removed BOOLEAN, _version BIGINT")
         rows = reader.parquet(*paths, recursiveFileLookup=True)
         return rows if paths else rows.limit(0)

@@ -94,7 +94,7 @@ EXPORTS = {
 @pytest.mark.parametrize("in_pieces", [False, True])
 def test_each_export_keeps_its_own_header_and_name(spark, tmp_path, folder, in_pieces):
     exports = tmp_path / "exports"
-    lines = [(name, *line) for name, text in EXPORTS.items() for line in enumerate(text.split("\n"), 1)]
+    lines = [(name, *line) for name in EXPORTS for line in enumerate(EXPORTS[name].split("\n"), 1)]
     lines = spark.createDataFrame(lines, TABLES["export_lines"])
     if in_pieces:
         pieces = lines.coalesce(1).drop("line_no").write.option("maxRecordsPerFile", 1)
@@ -234,7 +234,8 @@ def test_every_recipient_gets_a_row_from_the_saved_model(spark, sample_dir, fold
 
 
 def test_recommendations_come_from_the_tuned_candidate(spark, sample_dir, folder):
-    history, recipients = read_history(spark, sample_dir), read_table(spark, sample_dir, "recipients")
+    history = read_history(spark, sample_dir)
+    recipients = read_table(spark, sample_dir, "recipients")
     rule, hours = ResponderRule(within=30, min_blocks=1), Hours(6, 22)
     candidates = [AsymmetricBoostingRegressor(penalty=penalty) for penalty in (1, 200)]
     result = run_tuning(history, recipients, folder, rule=rule, hours=hours, candidates=candidates)

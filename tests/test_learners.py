@@ -181,7 +181,7 @@ def test_out_of_bag_scores_equal_a_tree_by_tree_count(steps):
     blocks = learner.blocks(rows, model.grid).toArrow()
     numbers = blocks["block"].to_numpy()
     parts = [p for n in set(numbers) for p in learner.bootstrap.draws(blocks.filter(numbers == n))]
-    cells, labels = (np.concatenate([part[name] for part, _ in parts]) for name in ("cell", "label"))
+    cells, labels = (np.concatenate([part[c] for part, _ in parts]) for c in ("cell", "label"))
     drawn = np.concatenate([weights for _, weights in parts])
     # With independent bootstraps, a row's draws over all trees are Poisson too.
     assert (drawn.sum(axis=1).mean(), drawn.sum(axis=1).var()) == pytest.approx((3.5, 3.5), rel=0.2)
