@@ -7,7 +7,6 @@ just their difference. That makes two bits per sample enough where the similarit
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from itertools import pairwise
 
