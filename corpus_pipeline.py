@@ -6,6 +6,8 @@ called. An empty table stays empty. The operators say what happens to nulls, tie
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from mailclock.llm.queries import MIXTURE, N_SHARDS
 from mailclock.llm.sharding import shard_documents
 from mailclock.llm.tables import read_corpus_table
 from mailclock.runtime import output_folder
+from mailclock.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +64,19 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
         docs = read_corpus_table(spark, folder, name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="a new folder for the result of each stage")
+    args = parser.parse_args()
+    spark = build_session()
+    run(spark, args.data_dir, args.output_dir)
+    for name, _ in STAGES:
+        print(f"{name:16} {read_corpus_table(spark, args.output_dir, name).count():>12,}")
+
+
+if __name__ == "__main__":
+    main()
