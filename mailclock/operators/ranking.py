@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailclock.runtime import shuffle_partitions
+from mailclock.runtime import cached, checkpointed, shuffle_partitions
+
+
+def _with_range(rows: DataFrame, column: str) -> DataFrame:
+    """Add ``range_no``, which rises with the column and cuts the rows into about equal parts."""
+    n_ranges = max(shuffle_partitions(rows.sparkSession), 2)
+    levels = [i / n_ranges for i in range(1, n_ranges)]
+    bounds = {-math.inf, 0.0, math.inf, *rows.approxQuantile(column, levels, 0.5 / n_ranges)}
+    ranges = Bucketizer(splits=sorted(bounds), inputCol=column, outputCol="range_no")
+    return ranges.setHandleInvalid("keep").transform(rows)
 
 
 def roc_auc(cases: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -26,14 +37,13 @@ def roc_auc(cases: DataFrame, label: str, score: str, by: Sequence[str] = ()) ->
     )
 
     inside = Window.partitionBy(*by, "range_no").orderBy(score)
-    ranges = (
-        scores.repartitionByRange(*by, score)
-        .withColumn("range_no", F.spark_partition_id())
-        .repartitionById(shuffle_partitions(cases.sparkSession), "range_no")
-        .withColumn("beaten", F.sum(negative).over(inside) - negative / 2)
-        .groupBy(*by, "range_no")
-        .agg(*class_sizes, F.sum(positive * F.col("beaten")).alias("wins"))
-    )
+    with cached(scores):
+        ranges = checkpointed(
+            _with_range(scores, score)
+            .withColumn("beaten", F.sum(negative).over(inside) - negative / 2)
+            .groupBy(*by, "range_no")
+            .agg(*class_sizes, F.sum(positive * F.col("beaten")).alias("wins"))
+        )
 
     across = Window.partitionBy(*by).orderBy("range_no")
     groups = (
