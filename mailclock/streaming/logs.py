@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 
 from mailclock.functions.clock import clock_hour, clock_minute, day_block, utc_date, wrapped_delay
 from mailclock.jobs.open_totals import OpenTotals
-from mailclock.operators.joins import narrow_to_keys
 from mailclock.operators.labels import BLOCK_COLUMNS, count_fast_opens, with_label
 from mailclock.operators.logs import EMAIL_KEY, matched_clocks
 from mailclock.operators.schedules import PLAN_KEY, current_plans, open_minutes, plan_residuals
 from mailclock.operators.summaries import block_counts, with_morning_share
 from mailclock.operators.waits import WAIT_SUMS, wait_sums, with_wait_metrics
-from mailclock.runtime import checkpointed
 from mailclock.sources.keyed_table import KeyedTable
 from mailclock.streaming.job import StreamJob, updating
 
@@ -34,6 +32,7 @@ _DAYS = (
     "log_date DATE, n_unreadable BIGINT, n_negative BIGINT,"
     " n_night BIGINT, n_morning BIGINT, n_evening BIGINT"
 )
+_PLANS = "policy STRING, customer_id BIGINT, prediction DOUBLE"
 _RESIDUALS = "policy STRING, customer_id BIGINT, residual DOUBLE"
 _WAITS = (
     "policy STRING, n_customers BIGINT, mae DOUBLE, rmse DOUBLE,"
@@ -111,20 +110,22 @@ def daily_blocks_job(opens: DataFrame, folder: str) -> StreamJob:
 
 
 def policy_waits_job(opens: DataFrame, revisions: DataFrame, folder: str) -> StreamJob:
-    """Keep the wait metrics of each policy in ``revisions``, which must not change between runs.
+    """Keep the wait metrics of each policy's plans, as ``revisions`` has them at the first run.
 
     A residual can only fall. A batch stores those that do, and corrects each policy's sums by them.
     """
     spark = opens.sparkSession
     residuals = KeyedTable(spark, f"{folder}/waits-residuals", _RESIDUALS, PLAN_KEY)
     waits = KeyedTable(spark, f"{folder}/waits", _WAITS, ["policy"])
-    plans = checkpointed(current_plans(revisions).select(*PLAN_KEY, "prediction"))
+    plans = KeyedTable(spark, f"{folder}/waits-plans", _PLANS, PLAN_KEY)
+    if not plans.versions():
+        plans.upsert(current_plans(revisions), 0)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         readers = batch.select("customer_id")
         stored = residuals.read(before=batch_no, wanted=readers)
         shorter = (
-            plan_residuals(narrow_to_keys(plans, readers), open_minutes(batch))
+            plan_residuals(plans.read(wanted=readers), open_minutes(batch))
             .join(stored.withColumnRenamed("residual", "stored"), PLAN_KEY, "left")
             .where("stored IS NULL OR residual < stored")
         )
