@@ -58,6 +58,10 @@ class Training:
     steps: int = 60
     vector_rate: float = 0.7
     softmax_rate: float = 0.14
+    # The share of labels that are taken to be wrong.
+    label_noise: float = 0.03
+    # A subword's vector shrinks unless it correlates with the errors by at least this much.
+    min_correlation: float = 0.004
     seed: int = SEED
 
 
@@ -126,6 +130,12 @@ def _toxic_chance(texts: _Bags, words: _Bags, model: ToxicityModel) -> np.ndarra
     return (1 + np.tanh((texts.mean(words.mean(projected)) + np.diff(model.bias)) / 2)) / 2
 
 
+def _errors(chance: np.ndarray, toxic: np.ndarray, noise: float) -> np.ndarray:
+    """The gradient of the cross-entropy in the logit. It fades for a label that is surely wrong."""
+    labelled = noise + (1 - 2 * noise) * chance
+    return (labelled - toxic) * chance * (1 - chance) / np.maximum(labelled * (1 - labelled), 1e-12)
+
+
 class _Smoothed:
     """The running mean of a gradient, in units of the running root mean square of its noise."""
 
@@ -160,17 +170,19 @@ def _fit(texts: _Bags, words: _Bags, toxic: np.ndarray, settings: Training) -> T
         return words.backward(by_word, len(buckets)).astype(np.float32)
 
     evidence, layers = _Smoothed(0.9), [(weights, _Smoothed(0.99)), (bias, _Smoothed(0.99))]
-    for _ in range(settings.steps if len(toxic) else 0):
-        errors = _toxic_chance(texts, words, model) - toxic
+    decay = settings.min_correlation * len(toxic) ** 0.5 / _FULL_EVIDENCE
+    for step in range(settings.steps if len(toxic) else 0):
+        pace = min(2 * (1 - step / settings.steps), 1)
+        errors = _errors(_toxic_chance(texts, words, model), toxic, settings.label_noise)
         # The mean error is left to the bias. Errors with random signs show what mere noise gives.
         pull = by_bucket(errors - errors.mean())
         noise = by_bucket(errors * random.choice(sign, len(errors)))
         strength = np.clip(evidence.add(pull, noise) / _FULL_EVIDENCE, -1, 1)
         gradients = np.outer(pull @ vectors, sign), errors.sum() * sign
-        direction = np.outer(strength, np.sign(weights @ sign))
-        vectors -= settings.vector_rate * direction * (np.abs(vectors) + _SEED_SIZE)
+        change = np.outer(strength, np.sign(weights @ sign)) * (np.abs(vectors) + _SEED_SIZE)
+        vectors -= pace * settings.vector_rate * (change + decay * vectors)
         for (values, smoothed), gradient in zip(layers, gradients):
-            values -= settings.softmax_rate * smoothed.add(gradient, gradient)
+            values -= pace * settings.softmax_rate * smoothed.add(gradient, gradient)
     return model
 
 
