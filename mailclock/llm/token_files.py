@@ -105,14 +105,15 @@ def write_token_files(
 
     Every row is written, also a repeated one. A null text counts as empty and is just the end id.
     Null ids come last, and equal ids are ordered by a hash of their tokens. Equally frequent tokens
-    are ranked by id. An empty table gives an empty stream. Other columns are ignored.
+    are ranked by id. Bytes that are not UTF-8 become U+FFFD. An empty table gives an empty stream,
+    and other columns are ignored.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     tokenizer, spark = Tokenizer.from_file(path), docs.sparkSession
     last_id = max(end_id, *tokenizer.get_vocab().values())
     id_type = np.min_scalar_type(last_id).newbyteorder("<")
     tokenize = partial(_tokenize, definition=tokenizer.to_str(), end_id=end_id, id_type=id_type)
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
 
     with Scratch(spark) as scratch:
         encoded = texts.mapInArrow(tokenize, "doc_id long, ids binary")

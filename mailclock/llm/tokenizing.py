@@ -1,73 +1,81 @@
-"""Token ids of batches of texts, with every distinct word handed to the tokenizer only once."""
+"""Token ids of batches of texts, with every distinct word handed to the tokenizer only once.
+
+A byte-level tokenizer never lets a token span these places: before a space that no more white space
+follows, between an ASCII letter and a punctuation mark, and after a lone line feed. A text cut into
+*words* at those places has the ids of its words. Other tokenizers get whole texts.
+"""
 
 from __future__ import annotations
 
+import string
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from mailclock.llm.words import SPACE, bounds_of, flat_bytes, pieces, ranges
 
 # The memory of known words is emptied when they take more bytes than this.
 MAX_KNOWN_BYTES = 16 << 20
-_WORDS_PER_CALL = 2000
+_WORDS_PER_CALL = 100
 
-# The first UTF-8 bytes of the white-space characters beyond ASCII.
-_WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_MARKS = b".,:;!?\n"
+_LINE_FEED = 0x0A
 
+# The first UTF-8 bytes of the white-space characters beyond ASCII.
+_WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
-def _word_openers(tokenizer: Tokenizer) -> np.ndarray:
-    """For each byte, whether a text may be cut before a space and that byte without changing its ids.
 
-    The byte-level splitter always begins a piece at a space that no more white space follows. Other
-    tokenizers promise nothing of the kind, so they get whole texts.
-    """
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    cuts_are_safe = (
+def _is_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether the usual splitting pattern applies, and the tokens spell out the text's bytes."""
+    model, splitter = tokenizer.model, tokenizer.pre_tokenizer
+    return (
         tokenizer.normalizer is None
-        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and isinstance(splitter, ByteLevel)
         and splitter.use_regex
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+        and not splitter.add_prefix_space
+        and isinstance(model, BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix or model.dropout)
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+        and not any(
+            token.lstrip or token.rstrip or set(token.content.encode()) & {SPACE, *_MARKS}
+            for token in tokenizer.get_added_tokens_decoder().values()
+        )
     )
-    opens = (np.arange(256) > SPACE) & cuts_are_safe
-    opens[_WIDE_SPACE_LEADS + [token.content.encode()[0] for token in added]] = False
-    return opens
+
+
+def _byte_set(members: Iterable[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
 
 
 class BatchTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for whole batches."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._opens_word = _word_openers(self._tokenizer)
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._is_byte_level = _is_byte_level(tokenizer)
+
+        added = {i: t.content.encode() for i, t in tokenizer.get_added_tokens_decoder().items()}
+        tokens = {i: token for token, i in tokenizer.get_vocab().items()} | added
+        self._token_bytes = np.array([len(tokens.get(i, "")) for i in range(max(tokens) + 1)])
+        unsafe = [*range(SPACE + 1), *_WIDE_SPACE_LEADS, *(token[0] for token in added.values())]
+        self._opens_word = ~_byte_set(unsafe)
         self._forget()
 
-    def _forget(self) -> None:
-        self._known = pa.array([], pa.binary())
-        self._ids, self._lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
-
-    def _learn(self, words: pa.Array) -> None:
-        ids, lengths = [self._ids], [self._lengths]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            some = [word.decode(errors="replace") for word in some]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds between the texts. Null counts as empty."""
+        texts = texts.cast(pa.binary()).fill_null(b"")
+        if not self._is_byte_level:
+            return self._encode_whole(texts)
         if self._known.nbytes > MAX_KNOWN_BYTES:
             self._forget()
-        data, text_bounds = flat_bytes(texts.fill_null(""))
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == SPACE)
-        is_cut[spaces] = self._opens_word[data[spaces + 1]]
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        data, text_bounds = flat_bytes(texts)
+        cuts = self._cuts(data, text_bounds)
 
         # Known words come first, so they keep their numbers and new ones are numbered after them.
         n_known = len(self._known)
@@ -76,6 +84,41 @@ class BatchTokenizer:
         self._learn(self._known[n_known:])
 
         words = coded.indices.to_numpy()[n_known:]
-        lengths = self._lengths.take(words)
-        ids = self._ids.take(ranges(bounds_of(self._lengths).take(words), lengths))
+        lengths = np.diff(self._id_bounds).take(words)
+        ids = self._ids.take(ranges(self._id_bounds.take(words), lengths))
         return ids, bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
+
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.binary())
+        self._ids, self._id_bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # The fast call leaves out offsets. With one text at a time it keeps to the task's one core.
+        encode, ids = self._tokenizer.encode_batch_fast, [np.empty(0, np.uint32)]
+        for text in texts.to_pylist():
+            [encoded] = encode([text.decode()], add_special_tokens=False)
+            ids.append(np.array(encoded.ids, np.uint32))
+        return np.concatenate(ids), np.cumsum([len(own) for own in ids])
+
+    def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        is_cut = np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero(data[:-1] == SPACE)
+        is_cut[spaces] = self._opens_word.take(data.take(spaces + 1))
+        marks = np.flatnonzero(_byte_set(_MARKS).take(data))
+        is_cut[marks] = _byte_set(string.ascii_letters.encode())[data[marks - 1]]
+        feeds = marks[(data[marks] == _LINE_FEED) & (marks < len(data) - 1)]
+        after_word = _byte_set(range(SPACE + 1, 0x80))[data[feeds - 1]]
+        is_cut[feeds + 1] = after_word & self._opens_word[data[feeds + 1]]
+        is_cut[text_bounds] = True
+        return np.flatnonzero(is_cut)
+
+    def _learn(self, words: pa.Array) -> None:
+        """Encode new words many at a time, and tell their ids apart by the tokens' lengths."""
+        data, bounds = flat_bytes(words)
+        first, second = data.take(bounds[:-1]), data.take(bounds[:-1] + 1, mode="clip")
+        may_follow = (first == SPACE) & (np.diff(bounds) > 1) & self._opens_word.take(second)
+        may_follow[::_WORDS_PER_CALL] = False
+        ids, _ = self._encode_whole(pieces(data, bounds[np.append(~may_follow, True)]))
+        ends = np.searchsorted(bounds_of(self._token_bytes.take(ids)), bounds[1:])
+        self._id_bounds = np.append(self._id_bounds, len(self._ids) + ends)
+        self._ids = np.append(self._ids, ids)
