@@ -6,6 +6,7 @@ features, the AND of these bits leaves one per tree: the row's leaf (Lucchese an
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Any, Self
@@ -18,19 +19,26 @@ from mailclock.models.grid import FeatureGrid
 from mailclock.models.stages import FittedModel
 from mailclock.models.trees import Tree
 
-_LEAVES_PER_MASK = 32
+_LEAVES_PER_MASK = 63
 
 
 def _array_sql(values: np.ndarray, data_type: str) -> str:
     """A constant array, which Spark plans much faster from one string than from its elements."""
-    listed = ",".join(map(str, values.ravel().tolist()))
+    listed = ",".join(map(str, values.tolist()))
     return f"CAST(split('{listed}', ',') AS ARRAY<{data_type}>)"
 
 
-def _in_masks(by_leaf: np.ndarray) -> np.ndarray:
-    """The entries of one tree's leaves, filled up with zeros and cut into whole masks."""
-    padding = np.zeros((-len(by_leaf) % _LEAVES_PER_MASK, *by_leaf.shape[1:]), by_leaf.dtype)
-    return np.concatenate([by_leaf, padding]).reshape(-1, _LEAVES_PER_MASK, *by_leaf.shape[1:])
+def _tree_sql(tree: Tree, grid: FeatureGrid, cell: str) -> str:
+    """The tree's value. A mask without any bit set counts 64, which is past its last value."""
+    values, bins = tree.values[tree.leaves()], grid.bins_sql(cell)
+    reachable = [tree.reachable(feature, n_bins) for feature, n_bins in enumerate(grid.shape)]
+    parts = []
+    for first in range(0, len(values), _LEAVES_PER_MASK):
+        own = slice(first, first + _LEAVES_PER_MASK)
+        masks = [(1 << np.arange(len(values[own]))) @ leaves[own] for leaves in reachable]
+        mask = " & ".join(f"get({_array_sql(m, 'BIGINT')}, {b})" for m, b in zip(masks, bins))
+        parts.append(f"get({_array_sql(values[own], 'DOUBLE')}, bit_count(({mask}) - 1))")
+    return f"coalesce({', '.join(parts)})"
 
 
 @dataclass(eq=False)
@@ -45,23 +53,14 @@ class TreeEnsembleModel(FittedModel):
     base: float = 0.0
     settings: dict[str, Any] = field(default_factory=dict)
 
-    def prediction(self, cell: str = "cell", n_trees: int | None = None) -> Column:
-        """The prediction for a column of the grid's cells, optionally by the first trees only."""
-        trees, base = self.trees[:n_trees], F.lit(float(self.base))
-        if not trees:
-            return F.when(F.col(cell).isNotNull(), base)
-
-        bits = 1 << np.arange(_LEAVES_PER_MASK)
-        values = np.concatenate([_in_masks(tree.values[tree.leaves()]) for tree in trees])
-        by_feature = []
-        for feature, (bin_sql, n_bins) in enumerate(zip(self.grid.bins_sql(cell), self.grid.shape)):
-            masks = bits @ np.concatenate([_in_masks(t.reachable(feature, n_bins)) for t in trees])
-            table = _array_sql(masks.T, "BIGINT")
-            by_feature.append(f"slice({table}, {bin_sql} * {len(masks)} + 1, {len(masks)})")
-        reached = reduce("zip_with({}, {}, (a, b) -> a & b)".format, by_feature)
-        value = f"{_array_sql(values, 'DOUBLE')}[{_LEAVES_PER_MASK} * i + bit_count(mask - 1)]"
-        found = F.expr(f"transform({reached}, (mask, i) -> if(mask = 0, 0D, {value}))")
-        return F.aggregate(found, base, lambda total, part: total + part)
+    def terms(self, cell: str = "cell") -> list[Column]:
+        """The base and the value of each tree, for a column of the grid's cells."""
+        base = F.when(F.col(cell).isNotNull(), float(self.base))
+        return [base, *(F.expr(_tree_sql(tree, self.grid, cell)) for tree in self.trees)]
+
+    def prediction(self, cell: str = "cell") -> Column:
+        """The sum of the :meth:`terms`."""
+        return reduce(operator.add, self.terms(cell))
 
     def to_state(self) -> dict[str, Any]:
         trees = [tree.flat() for tree in self.trees]

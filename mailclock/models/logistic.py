@@ -33,21 +33,27 @@ class _Slope(NamedTuple):
 
 
 def _slope_at(cases: DataFrame, label: str, terms: Sequence[str], weights: np.ndarray) -> _Slope:
-    n, log_odds = len(terms), " + ".join(f"{w!r}D * {t}" for w, t in zip(weights.tolist(), terms))
+    n, upper = len(terms), np.triu_indices(len(terms))
+    # As columns rather than constants, the weights let all passes share their generated code.
+    named = ", ".join(f"{weight!r}D AS weight_{i}" for i, weight in enumerate(weights.tolist()))
+    log_odds = " + ".join(f"weight_{i} * term_{i}" for i in range(n))
     parts = [
         "greatest(-margin, 0) + log1p(exp(-abs(margin)))",
-        *(f"-sign * wrong * {term}" for term in terms),
-        *(f"wrong * abs({term})" for term in terms),
-        *(f"wrong * (1 - wrong) * {one} * {other}" for one in terms for other in terms),
+        *(f"-sign * wrong * term_{i}" for i in range(n)),
+        *(f"wrong * abs(term_{i})" for i in range(n)),
+        *(f"wrong * (1 - wrong) * term_{i} * term_{j}" for i, j in zip(*upper)),
     ]
-    means = (
-        cases.selectExpr("*", f"2 * {label} - 1 AS sign", f"sign * ({log_odds}) AS margin")
-        .selectExpr("*", "1 / (1 + exp(margin)) AS wrong")
-        .selectExpr(*(f"avg({part})" for part in parts))
+    values = [f"{term} AS term_{i}" for i, term in enumerate(terms)]
+    [(n_cases, *sums)] = (
+        cases.selectExpr(*values, f"2 * {label} - 1 AS sign", f"inline(array(struct({named})))")
+        .selectExpr("*", f"sign * ({log_odds}) AS margin", "1 / (1 + exp(margin)) AS wrong")
+        .selectExpr("count(*)", *(f"sum({part})" for part in parts))
         .collect()
     )
-    [loss], gradient, sizes, hessian = np.split(np.array(means[0]), [1, 1 + n, 1 + 2 * n])
-    return _Slope(loss, gradient, sizes, hessian.reshape(n, n))
+    [loss], gradient, sizes, curvature = np.split(np.array(sums) / n_cases, [1, 1 + n, 1 + 2 * n])
+    hessian = np.empty((n, n))
+    hessian[upper] = hessian.T[upper] = curvature
+    return _Slope(loss, gradient, sizes, hessian)
 
 
 def fit_logistic(
@@ -69,10 +75,9 @@ def fit_logistic(
         slope = _slope_at(cases, label, terms, weights + step)
         # Near the maximum, the loss changes by less than the rounding error of its sum.
         if slope.loss <= loss * (1 + 1e-9):
-            weights, loss = weights + step, slope.loss
+            weights, loss, step = weights + step, slope.loss, slope.newton_step()
             if (np.abs(slope.gradient) <= tolerance * np.maximum(slope.sizes, 1)).all():
-                return weights
-            step = slope.newton_step()
+                return weights + step
         else:
             step = step / 2 if iteration else np.zeros(len(terms))
     raise ArithmeticError(f"The logistic fit did not converge in {max_iterations} passes.")

@@ -71,7 +71,7 @@ class PropensityClassifier(Learner):
     """
 
     max_iterations: int = 100
-    tolerance: float = 1e-12
+    tolerance: float = 1e-8
 
     def _fit(self, dataset: DataFrame) -> PropensityModel:
         with cached(customer_cases(dataset).select("x1", "x3_flag", "fast_responder")) as cases:

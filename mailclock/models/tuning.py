@@ -8,7 +8,8 @@ from __future__ import annotations
 import math
 import random
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -50,9 +51,10 @@ def learning_curve(
     binned = model.grid.with_cell(daytime_opens(scored))
     loss = asymmetric_loss(F.col("open_minute"), F.col("prediction"), penalty)
     of = {split: F.col("split") == split for split in SPLITS}
-    by_stage = F.array([model.prediction(n_trees=n_trees) for n_trees in stages])
+    terms = {f"_term_{i}": term for i, term in enumerate(model.terms())}
+    by_stage = F.array(*accumulate(map(F.col, terms)))
     curve = (
-        _predict_with_each(binned, by_stage, "round_no")
+        _predict_with_each(binned.withColumns(terms), by_stage, "round_no")
         .groupBy("round_no")
         .agg(
             *(F.count_if(of[split]).alias(f"{split}_rows") for split in SPLITS),
@@ -145,10 +147,12 @@ def out_of_fold_predictions(
     models = [[candidate.start(grid) for candidate in candidates] for grid in grids]
     boost(count_cells(training, common.label, ["set_no"]), candidates, models)
 
-    of_fold = [F.array([model.prediction(f"cell_{i}") for model in models[i]]) for i in folds]
-    own = F.coalesce(*(F.when(fold == i, of_fold[i]) for i in folds))
-    predicted = _predict_with_each(binned, own, "candidate")
-    return predicted.select(*folded.columns, "candidate", "prediction")
+    def predict(i: int) -> DataFrame:
+        predictions = F.array([model.prediction(f"cell_{i}") for model in models[i]])
+        predicted = _predict_with_each(binned.where(fold == i), predictions, "candidate")
+        return predicted.select(*folded.columns, "candidate", "prediction")
+
+    return reduce(DataFrame.union, map(predict, folds))
 
 
 def cross_validate(
