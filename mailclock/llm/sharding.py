@@ -92,10 +92,9 @@ def _requests(placed: DataFrame, edges: DataFrame, turn: int) -> DataFrame:
 
 def _without_conflicts(requests: DataFrame, edges: DataFrame) -> DataFrame:
     """Of two neighbours only one may move, or they could swap shards for ever."""
-    mine = requests.select("node", "priority")
-    rivals = edges.join(mine, "node").join(mine.toDF("other", "rival"), "other")
-    waiting = rivals.where("priority < rival").select("node").distinct()
-    return requests.join(waiting, "node", "left_anti")
+    rivals = edges.join(requests.selectExpr("node AS other", "priority"), "other")
+    strongest = rivals.groupBy("node").agg(F.max("priority").alias("rival"))
+    return requests.join(strongest, "node", "left").where("rival IS NULL OR rival < priority")
 
 
 def _grant(
