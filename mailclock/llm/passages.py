@@ -35,15 +35,16 @@ _SPANS = "array<struct<start: int, end: int>>"
 
 
 def _paragraphs(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """The long paragraphs, each from its first word to its last, with their byte ranges."""
+    """The long paragraphs, each with the byte range from its first word to its last."""
     for batch in small_batches(batches):
         found = {"document": [], "start": [], "end": [], "text": []}
         for row, text in enumerate(batch["text"].cast(pa.binary()).fill_null(b"").to_pylist()):
             position = 0
             for line in text.split(b"\n"):
                 if len(line.split(maxsplit=min_words)) >= min_words:
-                    body, end = line.strip(), position + len(line.rstrip())
-                    for values, value in zip(found.values(), (row, end - len(body), end, body)):
+                    end = position + len(line.rstrip())
+                    start = end - len(line.strip())
+                    for values, value in zip(found.values(), (row, start, end, line)):
                         values.append(value)
                 position += len(line) + 1
         yield pa.record_batch(
@@ -142,9 +143,12 @@ def repeated_passages(
         partial(_anchors, min_words=rule.min_words, anchor_words=anchor_words),
         f"document {DOCUMENT_KEY_TYPE}, anchors array<struct<start: int, end: int, label: long>>",
     )
+    # The search needs no byte ranges, so it gets its paragraphs without a second Python worker.
+    lines = docs.select(F.explode_outer(F.split("text", "\n")).alias("text"))
+    long_lines = lines.where(F.octet_length("text") >= 2 * rule.min_words - 1)
     with Scratch(docs.sparkSession) as scratch:
         with Scratch(docs.sparkSession) as search:
-            classes = scratch.store(similarity_classes(paragraphs, rule, search))
+            classes = scratch.store(similarity_classes(long_lines, rule, search))
         places = paragraphs.withColumn("fingerprint", fingerprint("text")).drop("text")
         places = places.join(classes, "fingerprint").select("document", "start", "end", "label")
         similar = _repeats(scratch.store(places), scratch)
