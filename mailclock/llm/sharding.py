@@ -6,7 +6,7 @@ the requests between each two shards are granted, best first, up to a quota that
 within its capacity. Documents without links cut no edge anywhere, so they fill the room that is
 left.
 
-Only figures per pair of shards reach the driver, and no Python runs on the executors.
+Only figures per pair of shards are collected, and no Python runs on the executors.
 """
 
 from __future__ import annotations

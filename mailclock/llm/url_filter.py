@@ -37,7 +37,7 @@ def _usual_spelling(address: Column) -> Column:
     return address.withField("host", bare_host(address["host"])).withField("path", path)
 
 
-def _references(html: str) -> Column:
+def _written_links(html: str) -> Column:
     """The ``targets`` of a page's canonical links and refreshes, and their ``base`` address."""
 
     def target(tag: Column) -> Column:
@@ -63,7 +63,7 @@ def _absolute(url: str, base: str | None, target: str) -> str | None:
 
 def _resolve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        targets = [_absolute(**reference) for reference in batch.to_pylist()]
+        targets = [_absolute(**link) for link in batch.to_pylist()]
         yield pa.record_batch({"url": batch["url"], "target": pa.array(targets, pa.string())})
 
 
@@ -127,7 +127,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     left out.
     """
     with Scratch(pages.sparkSession) as scratch:
-        found = _address("url").alias("address"), F.inline(F.array(_references("html")))
+        found = _address("url").alias("address"), F.inline(F.array(_written_links("html")))
         pages = scratch.store(pages.select("page_id", "url", *found))
         aliases = scratch.store(_aliases(pages, redirects))
         addresses = pages.select("address").union(aliases.selectExpr("stack(2, address, alias)"))
