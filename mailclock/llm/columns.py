@@ -16,7 +16,8 @@ DOCUMENT_KEY_TYPE = "struct<position: long, digest: long>"
 def document_key() -> Column:
     """What identifies a document. It is never null, and sorts by ``doc_id`` with null ids last."""
     position = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
-    return F.struct(position.alias("position"), F.xxhash64("doc_id", "text").alias("digest"))
+    # With the nullable fields of a stored key, a join to one can reuse a partitioning by this one.
+    return F.struct(position, F.xxhash64("doc_id", "text")).cast(DOCUMENT_KEY_TYPE)
 
 
 def fingerprint(text: Column | str) -> Column:

@@ -11,7 +11,7 @@ from mailclock.llm.components import connected_components
 from mailclock.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from mailclock.runtime import local_table
 from mailclock.sources.scratch import Scratch
-from tests.helpers import assert_same_table, rows_of
+from tests.helpers import assert_same_table, physical_plan, rows_of
 from tests.llm import corpus
 from tests.llm.corpus import edited, frame, prose, words
 
@@ -55,11 +55,13 @@ def test_pairs_behind_an_unrelated_pivot_are_found(spark, monkeypatch):
     assert dict(found.collect()) == {i: i - i % 3 for i in range(45)}
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays_after_one_shuffle(spark, as_if_large):
     text = prose(200, "text")
     staying = [(3, text, "a"), (4, None), (5, None), *corpus.AMBIGUOUS_ROWS]
     going = [(3, text, "a"), (7, text.replace("a", "A")), (8, edited(text, 3, 1)), (None, text)]
     kept = drop_near_duplicates(frame(spark, going + staying))
+    # The other exchange is that of the kept keys.
+    assert physical_plan(kept).count("Exchange") == 2
     assert_same_table(kept, frame(spark, staying))
 
 
