@@ -189,7 +189,8 @@ def shard_rows(
             scratch.store(placed), "slot", F.lit(1), shuffled, scratch, by=["shard"]
         )
         places = stored(slots.select("node", "shard", "slot"))
-    return with_lookup(numbered, F.col(number), places).drop(number)
+    # There is a place for every row, so they are never broadcast, however well they compress.
+    return with_lookup(numbered, F.col(number), places.hint("merge")).drop(number)
 
 
 def shard_documents(
