@@ -5,15 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailclock.functions.draws import SEED, uniform
 from mailclock.llm.columns import count_words, free_name
-from mailclock.llm.tables import broadcast_if_small, with_lookup
+from mailclock.llm.tables import broadcast_if_small, constant_table, with_lookup
 from mailclock.operators.ordering import with_running_total
-from mailclock.runtime import local_table
 from mailclock.sources.scratch import Scratch, stored
 
 
@@ -43,11 +41,8 @@ class Mixture:
 def _with_weights(sources: DataFrame, mixture: Mixture, scratch: Scratch) -> DataFrame:
     weights = mixture.weights
     if isinstance(weights, Mapping):
-        named = local_table(
-            scratch.spark,
-            source=pa.array(weights.keys(), pa.string()),
-            weight=pa.array(weights.values(), pa.float64()),
-        )
+        rows = ({"source": name, "weight": float(weight)} for name, weight in weights.items())
+        named = constant_table(scratch.spark, rows, "source string, weight double")
         return with_lookup(sources, F.col("source"), named).fillna({"weight": 0.0})
     ranked = with_running_total(sources, "rank", F.lit(1), [F.asc_nulls_last("source")], scratch)
     cycle = F.lit([float(weight) for weight in weights])

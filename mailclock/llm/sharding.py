@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from mailclock.functions.draws import hashed, uniform
 from mailclock.llm.columns import fingerprint, free_name
-from mailclock.llm.tables import with_lookup
+from mailclock.llm.tables import constant_table, with_lookup
 from mailclock.operators.ordering import with_running_total
-from mailclock.runtime import local_table
 from mailclock.sources.scratch import Scratch, stored
 
 # Quotas are kept for each pair of shards.
@@ -114,8 +113,9 @@ def _grant(
     queue = with_running_total(requests, "ahead", F.col("size"), best_first, scratch, by=pair)
     queue = scratch.store(queue)
     while True:
-        shard, target = np.nonzero(quotas)
-        limits = local_table(scratch.spark, shard=shard, target=target, quota=quotas[shard, target])
+        open_pairs = np.argwhere(quotas).tolist()
+        rows = ({"shard": i, "target": j, "quota": quotas[i, j]} for i, j in open_pairs)
+        limits = constant_table(scratch.spark, rows, "shard int, target int, quota double")
         granted = queue.join(F.broadcast(limits), pair).where("ahead + size <= quota")
         moved = _bytes_by(granted, n_shards, *pair)
         arriving = moved.sum(axis=0)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def constant_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
+    """A short table of settings as a constant of the plan, which needs neither Arrow nor an RDD."""
+    parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """A stored table of short rows, marked for broadcast if it has few enough of them.
 
