@@ -6,7 +6,12 @@ similarity, so a paragraph goes even if it was lightly edited.
 A passage that starts or ends inside a paragraph makes no two paragraphs similar. To catch it as
 well, a window of ``min_words`` words slides over each text and is stood for by a single MinHash
 sample: the *anchor*, that run of ``anchor_words`` words in it whose hash is smallest. Equal windows
-have equal anchors, and neighbouring windows mostly share theirs, so anchors are few.
+have equal anchors. Neighbouring windows mostly share theirs and form a *stretch*, so there are far
+fewer stretches than words.
+
+Anchors only propose. Inside a repeated passage whole stretches are equal, which settles all their
+windows at once. Where one anchor lies in different stretches, as at the ends of a passage, the
+first holders of those stretches are compared window by window.
 """
 
 from __future__ import annotations
@@ -16,6 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,48 +63,125 @@ def _paragraphs(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[p
         )
 
 
-def _anchors(
+def _stretches(
     batches: Iterable[pa.RecordBatch], min_words: int, anchor_words: int
 ) -> Iterator[pa.RecordBatch]:
-    """Per document, the anchors of all its windows: their hash as ``label``, and their bytes."""
+    """Per document, each stretch's bytes, its ``anchor`` and the hash of its words as ``label``."""
     n_choices = min_words - anchor_words + 1
     for batch in small_batches(batches):
         words = Words(batch["text"])
         first, n_runs = words.runs(anchor_words)
-        windows = ranges(bounds_of(n_runs)[:-1], np.maximum(n_runs - n_choices + 1, 0))
+        n_windows = np.maximum(n_runs - n_choices + 1, 0)
+        windows = ranges(bounds_of(n_runs)[:-1], n_windows)
         if not len(windows):
             continue
         hashes = words.hash_runs(first, anchor_words).view(np.int64)
-        chosen = windows + sliding_window_view(hashes, n_choices).argmin(axis=1)[windows]
-        first, hashes = first[chosen], hashes[chosen]
-        # Equal anchors that overlap, as those of neighbouring windows do, become one.
-        is_new = np.append(True, (np.diff(hashes) != 0) | (np.diff(first) >= anchor_words))
-        first, last = first[is_new], first[np.roll(is_new, -1)] + anchor_words - 1
-        bounds = np.searchsorted(first, words.bounds)
-        origins = np.repeat(words.origins, np.diff(bounds))
-        starts, ends = words.starts[first] - origins, words.ends[last] - origins
-        anchors = pa.StructArray.from_arrays(
-            [starts.astype(np.int32), ends.astype(np.int32), hashes[is_new]],
-            ["start", "end", "label"],
+        anchors = sliding_window_view(hashes, n_choices).min(axis=1)[windows]
+        first, row = first[windows], np.repeat(np.arange(batch.num_rows), n_windows)
+        is_new = np.append(True, (np.diff(anchors) != 0) | (np.diff(row) != 0))
+        first, last, row = first[is_new], first[np.roll(is_new, -1)] + min_words - 1, row[is_new]
+        fields = {
+            "start": (words.starts[first] - words.origins[row]).astype(np.int32),
+            "end": (words.ends[last] - words.origins[row]).astype(np.int32),
+            "anchor": anchors[is_new],
+            "label": words.hash_runs(first, last - first + 1).view(np.int64),
+        }
+        stretches = pa.ListArray.from_arrays(
+            np.searchsorted(first, words.bounds), pa.record_batch(fields).to_struct_array()
         )
+        yield pa.record_batch({"document": batch["document"], "stretches": stretches})
+
+
+def _windows(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """Every window of the documents' ``stretches``: its bytes, and its hash as ``label``."""
+    for batch in small_batches(batches):
+        words, stretches = Words(batch["text"]), batch["stretches"].flatten()
+        row = pc.list_parent_indices(batch["stretches"]).to_numpy()
+        start, end = (stretches.field(i).to_numpy() + words.origins[row] for i in ("start", "end"))
+        first = np.searchsorted(words.starts, start)
+        n_windows = np.searchsorted(words.starts, end) - first - min_words + 1
+        first, stretch = ranges(first, n_windows), np.repeat(np.arange(len(row)), n_windows)
+        origins = words.origins[row[stretch]]
         yield pa.record_batch(
-            {"document": batch["document"], "anchors": pa.ListArray.from_arrays(bounds, anchors)}
+            {
+                "document": batch["document"].take(row[stretch]),
+                "start": (words.starts[first] - origins).astype(np.int32),
+                "end": (words.ends[first + min_words - 1] - origins).astype(np.int32),
+                "label": words.hash_runs(first, min_words).view(np.int64),
+                "is_shared": stretches.field("is_shared").take(stretch),
+            }
         )
 
 
-def _repeats(occurrences: DataFrame, scratch: Scratch) -> DataFrame:
-    """The occurrences whose ``label`` is in several documents; ``is_copy`` but in the first one."""
-    frequent = occurrences.groupBy("label").count().where("count > 1").select("label")
-    likely = narrow_to_keys(occurrences, scratch.store(frequent))
-    holders = likely.groupBy("label").agg(
-        F.min("document").alias("first"), F.max("document").alias("last")
-    )
-    owners = scratch.store(holders.where("first != last").drop("last"))
+def _recurring(rows: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """The rows whose ``key`` occurs more than once, and a few others. Only the key is shuffled."""
+    frequent = rows.groupBy(key).count().where("count > 1").select(key)
+    return narrow_to_keys(rows, scratch.store(frequent))
+
+
+def _repeats(occurrences: DataFrame, is_shared: Column, scratch: Scratch) -> DataFrame:
+    """The occurrences whose ``label`` is in several documents; ``is_copy`` but in the first one.
+
+    ``is_shared`` marks an occurrence that also stands for those of later documents.
+    """
+    occurrences = occurrences.withColumn("is_shared", is_shared)
+    likely = _recurring(occurrences, "label", scratch)
+    holders = likely.groupBy("label").agg(*_holders(), F.bool_or("is_shared").alias("has_more"))
+    owners = scratch.store(holders.where("first != last OR has_more").select("label", "first"))
     return likely.join(owners, "label").selectExpr(
         "document", "struct(start, end) AS span", "document != first AS is_copy"
     )
 
 
+def _holders() -> tuple[Column, Column]:
+    return F.min("document").alias("first"), F.max("document").alias("last")
+
+
+def _judged_stretches(stretches: DataFrame, scratch: Scratch) -> DataFrame:
+    """The stretches whose anchor is in several documents.
+
+    One ``is_shared`` if another document holds all of it, and ``is_copy`` if an earlier one does.
+    It ``has_variants`` if its anchor also lies in a different stretch.
+    """
+    likely = _recurring(stretches, "anchor", scratch)
+    distinct = scratch.store(likely.groupBy("anchor", "label").agg(*_holders()))
+    varies = F.expr("count(*) > 1 AND min(first) != max(last)").alias("has_variants")
+    varied = scratch.store(distinct.groupBy("anchor").agg(varies).where("has_variants"))
+    judged = distinct.join(varied, "anchor", "left").selectExpr(
+        "label", "first", "first != last AS is_shared", "has_variants IS TRUE AS has_variants"
+    )
+    judged = scratch.store(judged.where("is_shared OR has_variants"))
+    return likely.join(judged, "label").selectExpr(
+        "document", "start", "end", "document != first AS is_copy", "is_shared", "has_variants"
+    )
+
+
+def _verbatim_repeats(
+    keyed: DataFrame, min_words: int, anchor_words: int, scratch: Scratch
+) -> DataFrame:
+    """Spans that cover exactly the windows which another document holds, with ``is_copy``."""
+    found = keyed.mapInArrow(
+        partial(_stretches, min_words=min_words, anchor_words=anchor_words),
+        f"document {DOCUMENT_KEY_TYPE}, "
+        "stretches array<struct<start: int, end: int, anchor: long, label: long>>",
+    )
+    with Scratch(scratch.spark) as search:
+        stretches = search.store(found).select("document", F.inline("stretches"))
+        stretches = scratch.store(_judged_stretches(stretches, search))
+    whole = stretches.where("is_shared")
+    whole = whole.selectExpr("document", "struct(start, end) AS span", "is_copy")
+
+    unsettled = stretches.where("has_variants AND NOT is_copy").groupBy("document")
+    unsettled = unsettled.agg(F.expr("collect_set(struct(start, end, is_shared)) AS stretches"))
+    unsettled = scratch.store(unsettled)
+    texts = narrow_to_keys(keyed, unsettled.select("document")).join(unsettled, "document")
+    windows = texts.mapInArrow(
+        partial(_windows, min_words=min_words),
+        f"document {DOCUMENT_KEY_TYPE}, start int, end int, label long, is_shared boolean",
+    )
+    return whole.union(_repeats(scratch.store(windows), F.col("is_shared"), scratch))
+
+
 def _merged(spans: Column) -> Column:
     """The union of spans as sorted, separate spans.
 
@@ -139,10 +222,6 @@ def repeated_passages(
         partial(_paragraphs, min_words=rule.min_words),
         f"document {DOCUMENT_KEY_TYPE}, start int, end int, text string",
     )
-    anchors = keyed.mapInArrow(
-        partial(_anchors, min_words=rule.min_words, anchor_words=anchor_words),
-        f"document {DOCUMENT_KEY_TYPE}, anchors array<struct<start: int, end: int, label: long>>",
-    )
     # The search needs no byte ranges, so it gets its paragraphs without a second Python worker.
     lines = docs.select(F.explode_outer(F.split("text", "\n")).alias("text"))
     long_lines = lines.where(F.octet_length("text") >= 2 * rule.min_words - 1)
@@ -151,8 +230,8 @@ def repeated_passages(
             classes = scratch.store(similarity_classes(long_lines, rule, search))
         places = paragraphs.withColumn("fingerprint", fingerprint("text")).drop("text")
         places = places.join(classes, "fingerprint").select("document", "start", "end", "label")
-        similar = _repeats(scratch.store(places), scratch)
-        verbatim = _repeats(scratch.store(anchors).select("document", F.inline("anchors")), scratch)
+        similar = _repeats(scratch.store(places), F.lit(False), scratch)
+        verbatim = _verbatim_repeats(keyed, rule.min_words, anchor_words, scratch)
         spans = similar.union(verbatim).groupBy("document").agg(
             _merged(F.collect_set("span")).alias("repeated"),
             _merged(F.collect_set(F.when(F.col("is_copy"), F.col("span")))).alias("removed"),
@@ -169,9 +248,9 @@ def remove_repeated_passages(
     the document shares with another, and ``removed``, the part that was cut.
 
     - A paragraph of ``rule.min_words`` words goes if an earlier document has one of its cluster.
-    - A verbatim passage of that length goes wherever it lies, but for fringes of at most
-      ``rule.min_words - anchor_words`` words. A shorter one may go, unless it is under
-      ``anchor_words`` words. The case of A-Z and the kind of white space do not matter.
+    - A verbatim passage of that length goes wherever it lies, from its first word to its last, and
+      a shorter one stays. The case of A-Z and the kind of white space do not matter. Passages are
+      compared by 64-bit hashes. ``anchor_words`` changes only the work, not the result.
 
     Earlier means a smaller ``doc_id``; a hash of the text breaks ties, and null ids come last. What
     repeats only within one document stays. Repeated rows are one document and get the same result.

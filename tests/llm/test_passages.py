@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import defaultdict
+
+import pytest
 
 from mailclock.llm import queries
 from mailclock.llm.passages import ANCHOR_WORDS, remove_repeated_passages
@@ -56,16 +60,51 @@ def test_no_verbatim_passage_survives_wherever_it_lies(spark, tmp_path, as_if_la
 
     texts = [text(i) for i in range(80)]
     data_dir = corpus.write_tables(tmp_path, documents=corpus.table(enumerate(texts)))
-    passages, anchors = set(), set()
+    passages = set()
     found = queries.passage_dedup(spark, data_dir).orderBy("doc_id").collect()
     for before, row in zip(texts, found, strict=True):
         assert row.has_repeats == (row.doc_id < 60)
         assert not runs(row.text, 50) & passages
-        copied = {word for run in runs(before, ANCHOR_WORDS) & anchors for word in run}
-        assert set(before.split()) - set(row.text.split()) <= copied
+        copied = {word for run in runs(before, 50) & passages for word in run}
+        assert set(before.split()) - set(row.text.split()) == copied
         assert row.removed_bytes == len(before.encode()) - len(row.text.encode())
         passages |= runs(before, 50)
-        anchors |= runs(before, ANCHOR_WORDS)
+
+
+@pytest.mark.parametrize("anchor_words", [3, ANCHOR_WORDS])
+def test_spans_hold_exactly_the_words_of_shared_windows(spark, anchor_words):
+    draws, source = random.Random(5), [*words(400, "source"), *["tic", "tac"] * 40]
+
+    def text(i):
+        split = []
+        for piece in range(draws.randrange(1, 4)):
+            start = draws.randrange(0, len(source) - 50, 20)
+            split += source[start : start + draws.choice([35, 49, 50, 51, 70, 130])]
+            split += words(draws.randrange(3), ("own", i, piece))
+        # No line is long enough to be a paragraph that could go as a whole.
+        gaps = ("\n" if j % 40 == 39 else draws.choice([" ", "\t "]) for j in range(len(split)))
+        return "".join(word + gap for word, gap in zip(split, gaps))
+
+    texts = [text(i) for i in range(50)]
+    texts += texts[:5]
+    holders = defaultdict(set)
+    for i, before in enumerate(texts):
+        for run in runs(before, 50):
+            holders[run].add(i)
+
+    docs = frame(spark, [*enumerate(texts), (7, texts[7])])
+    for row in remove_repeated_passages(docs, anchor_words=anchor_words).collect():
+        split, expected = texts[row.doc_id].split(), {"repeated": set(), "removed": set()}
+        for j in range(len(split) - 49):
+            others = holders[tuple(split[j : j + 50])] - {row.doc_id}
+            if others:
+                expected["repeated"].update(range(j, j + 50))
+            if others and min(others) < row.doc_id:
+                expected["removed"].update(range(j, j + 50))
+        starts = [word.start() for word in re.finditer(rb"\S+", texts[row.doc_id].encode())]
+        for name, places in expected.items():
+            inside = {j for j, at in enumerate(starts) for a, b in row[name] if a <= at < b}
+            assert inside == places
 
 
 def test_an_empty_table_stays_empty(spark):
