@@ -66,7 +66,8 @@ def run_tuning(
     """
     spark, candidates = history.sparkSession, candidates or draw_candidates()
     emails = run_preparation(history, f"{folder}/prepared", rule=rule).emails
-    with cached(train_rows(emails)) as train:
+    used = {name for candidate in candidates for name in (*candidate.features, candidate.label)}
+    with cached(train_rows(emails).drop(*{"split", "delay", "n_sent"} - used)) as train:
         trials = overwrite_table(cross_validate(train, candidates, hours=hours), folder, "trials")
         waits = sorted(trials.groupBy("candidate", "is_best").avg("mae").collect())
         [(best, _, cv_mae)] = [row for row in waits if row.is_best]

@@ -62,6 +62,12 @@ class TreeEnsembleModel(FittedModel):
         """The sum of the :meth:`terms`."""
         return reduce(operator.add, self.terms(cell))
 
+    def predict_cells(self, cells: np.ndarray) -> np.ndarray:
+        """The same as :meth:`prediction`, for an array of the grid's cells."""
+        bins = np.array(np.unravel_index(cells, self.grid.shape))
+        base = np.full(len(cells), self.base, float)
+        return sum((tree.predict(bins) for tree in self.trees), base)
+
     def to_state(self) -> dict[str, Any]:
         trees = [tree.flat() for tree in self.trees]
         return dict(edges=self.grid.edges, trees=trees, base=self.base, settings=self.settings)

@@ -7,8 +7,8 @@ from __future__ import annotations
 
 import math
 import random
-from collections.abc import Sequence
-from functools import partial, reduce
+from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
@@ -123,6 +123,27 @@ def _fold_grids(
     ]
 
 
+def _predict_by_cell(placed: DataFrame, models: Sequence[Sequence[TreeEnsembleModel]]) -> DataFrame:
+    """Repeat each row for each model of its ``fold``, with ``candidate`` and ``prediction``.
+
+    The trees of several models make an expression that is too large to run fast. So they are walked
+    once per occupied ``_cell``, and the results are broadcast, as the scores are during boosting.
+    """
+    key, names = ["fold", "_cell"], [f"_prediction_{i}" for i in range(len(models[0]))]
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in map(pa.RecordBatch.drop_null, batches):
+            for fold, of_fold in enumerate(models):
+                own = batch.filter(batch["fold"].to_numpy() == fold)
+                found = [model.predict_cells(own["_cell"].to_numpy()) for model in of_fold]
+                yield pa.record_batch([*own.columns, *found], [*key, *names])
+
+    cells = placed.select(key).distinct()
+    schema = cells.withColumns(dict.fromkeys(names, F.lit(0.0))).schema
+    joined = placed.join(F.broadcast(cells.mapInArrow(predict, schema)), key, "left")
+    return _predict_with_each(joined, F.array(names), "candidate")
+
+
 def out_of_fold_predictions(
     folded: DataFrame,
     candidates: Sequence[AsymmetricBoostingRegressor],
@@ -147,12 +168,9 @@ def out_of_fold_predictions(
     models = [[candidate.start(grid) for candidate in candidates] for grid in grids]
     boost(count_cells(training, common.label, ["set_no"]), candidates, models)
 
-    def predict(i: int) -> DataFrame:
-        predictions = F.array([model.prediction(f"cell_{i}") for model in models[i]])
-        predicted = _predict_with_each(binned.where(fold == i), predictions, "candidate")
-        return predicted.select(*folded.columns, "candidate", "prediction")
-
-    return reduce(DataFrame.union, map(predict, folds))
+    own_cell = F.coalesce(*(F.when(fold == i, F.col(f"cell_{i}")) for i in folds))
+    placed = binned.where(fold.isin(*folds)).select(*folded.columns, own_cell.alias("_cell"))
+    return _predict_by_cell(placed, models).select(*folded.columns, "candidate", "prediction")
 
 
 def cross_validate(
