@@ -11,10 +11,10 @@ collected or broadcast: blocks of trees meet blocks of cells, and rows look up t
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import Any, NamedTuple, Self
 
 import numpy as np
@@ -38,10 +38,12 @@ ROWS_PER_CHUNK = 50_000
 ROWS_PER_BLOCK = 5_000_000
 MIN_BLOCKS = 16
 
-# A voting task holds about this many cells, and trees with about this many nodes.
+# A voting task holds about this many cells, trees with this many nodes, and this many votes.
 CELLS_PER_VOTE = 200_000
 NODES_PER_VOTE = 4_000_000
+VOTES_PER_TILE = 2_000_000
 
+_DRAW_ORDER = ("block", "cell", "label", "n")
 _SUMS_SCHEMA = "tree INT, cell ARRAY<BIGINT>, rows ARRAY<BIGINT>, total ARRAY<DOUBLE>"
 _TREE_SCHEMA = (
     "tree INT, feature ARRAY<INT>, threshold ARRAY<INT>, left ARRAY<INT>, values ARRAY<DOUBLE>"
@@ -52,6 +54,16 @@ _TREE_SCHEMA = (
 _BLOCK_BOUNDARY = (MORNING + EVENING) / 2 + 1e-12
 
 
+def _block_number(counts: pa.Table | pa.RecordBatch) -> int:
+    return counts["block"][0].as_py()
+
+
+def _slices(counts: pa.RecordBatch, numbers: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Cut ``counts`` wherever their ``numbers`` change."""
+    starts = np.flatnonzero(np.diff(numbers, prepend=-1))
+    return (counts[start:end] for start, end in pairwise([*starts, len(numbers)]))
+
+
 class Bootstrap(NamedTuple):
     """Every tree draws every row a Poisson number of times, with the mean ``share``.
 
@@ -63,20 +75,28 @@ class Bootstrap(NamedTuple):
     share: float
     seed: int
 
-    def draws(self, block: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    def draws(self, block: pa.Table) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         """Slices of a block, each with how often its counts are drawn, by count and tree."""
-        random = np.random.default_rng((self.seed, block["block"][0].as_py()))
-        block = block.sort_by([(name, "ascending") for name in ("cell", "label", "n")])
-        n = block["n"].to_numpy()
-        starts = np.flatnonzero(np.diff(np.cumsum(n) // ROWS_PER_CHUNK, prepend=-1))
-        for start, end in pairwise([*starts, len(n)]):
-            means = self.share * n[start:end, None]
-            yield block[start:end], random.poisson(means, (end - start, self.n_trees))
-
-    def sums(self, block: pa.Table) -> pa.Table:
-        """Per tree, the cells that it has drawn from, with their ``rows`` and label ``total``."""
-        tables = []
-        for counts, drawn in self.draws(block):
+        return self._draws(block.sort_by([(c, "ascending") for c in _DRAW_ORDER]).to_batches())
+
+    def _draws(
+        self, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        parts = (part for batch in batches for part in _slices(batch, batch["block"].to_numpy()))
+        for number, of_block in groupby(parts, _block_number):
+            random = np.random.default_rng((self.seed, number))
+            for part in of_block:
+                for counts in _slices(part, np.cumsum(part["n"].to_numpy()) // ROWS_PER_CHUNK):
+                    means = self.share * counts["n"].to_numpy()[:, None]
+                    yield counts, random.poisson(means, (len(means), self.n_trees))
+
+    def sums(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per tree, the cells that it has drawn from, with their ``rows`` and label ``total``.
+
+        The counts must be sorted by block, cell, label and size. They pass through one batch at a
+        time, and the draws do not depend on where the batches end.
+        """
+        for counts, drawn in self._draws(batches):
             cells, starts = np.unique(counts["cell"].to_numpy(), return_index=True)
             rows = np.add.reduceat(drawn, starts).T
             totals = np.add.reduceat(drawn * counts["label"].to_numpy()[:, None], starts).T
@@ -85,8 +105,7 @@ class Bootstrap(NamedTuple):
             lists = {"cell": cells[cell], "rows": rows[tree, cell], "total": totals[tree, cell]}
             bounds = np.append(bounds, len(tree))
             lists = {name: pa.ListArray.from_arrays(bounds, flat) for name, flat in lists.items()}
-            tables.append(pa.table({"tree": trees.astype(np.int32), **lists}))
-        return pa.concat_tables(tables)
+            yield pa.record_batch({"tree": trees.astype(np.int32), **lists})
 
     def out_of_bag(self, block: pa.Table, votes: pa.Table) -> Iterator[pa.RecordBatch]:
         """Per row, its ``label`` and the number and mean vote of the trees that did not draw it."""
@@ -150,9 +169,10 @@ class ForestModel(FittedModel):
         """The ``votes`` of some of the ``trees`` for a ``cell``, in as many rows as that takes."""
         cells = checkpointed(cells.select("cell").distinct()).where("cell IS NOT NULL")
         n_trees, n_nodes = self.trees.selectExpr("count(*)", "nvl(sum(size(left)), 0)").first()
-        n_tasks = cells.sparkSession.sparkContext.defaultParallelism
-        n_blocks = max(math.ceil(cells.count() / CELLS_PER_VOTE), 1)
-        wanted = max(n_nodes / NODES_PER_VOTE, n_tasks / n_blocks)
+        n_cells, n_tasks = cells.count(), cells.sparkSession.sparkContext.defaultParallelism
+        n_blocks = max(math.ceil(n_cells / CELLS_PER_VOTE), 1)
+        n_votes = n_trees * n_cells / n_blocks
+        wanted = max(n_nodes / NODES_PER_VOTE, n_votes / VOTES_PER_TILE, n_tasks / n_blocks)
         n_groups, shape = max(min(math.ceil(wanted), n_trees), 1), self.grid.shape
 
         def tiled(rows: DataFrame, own: str, step: int, n_copies: int) -> GroupedData:
@@ -240,8 +260,9 @@ class OpenTimeForest(Learner):
         grid, bootstrap = FeatureGrid.fit(dataset, self.features, self.max_bins), self.bootstrap
         limits = TreeLimits(None, 1, self.min_split_rows, self.features_per_node)
         grow = partial(_grow, shape=grid.shape, limits=limits, seed=self.seed)
-        blocks = _dealt_by(self.blocks(dataset, grid), "block")
-        sums = blocks.applyInArrow(lambda block: bootstrap.sums(block), _SUMS_SCHEMA)
+        n_tasks = shuffle_partitions(dataset.sparkSession)
+        blocks = self.blocks(dataset, grid).repartitionById(n_tasks, "block")
+        sums = blocks.sortWithinPartitions(*_DRAW_ORDER).mapInArrow(bootstrap.sums, _SUMS_SCHEMA)
         trees = _dealt_by(sums, "tree").applyInArrow(lambda sums: grow(sums), _TREE_SCHEMA)
         return ForestModel(grid, checkpointed(trees))
 
