@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from mailclock.functions.loss import LATE_PENALTY, Objective, asymmetric_objective
 from mailclock.models.ensemble import TreeEnsembleModel
-from mailclock.models.grid import MAX_BINS, FeatureGrid, count_cells
+from mailclock.models.grid import MAX_BINS, FeatureGrid
+from mailclock.models.label_counts import labels_by_cell, single_counts
 from mailclock.models.stages import Learner
 from mailclock.models.trees import TreeLimits, grow_tree
 from mailclock.runtime import cached, local_table
@@ -74,7 +75,7 @@ class AsymmetricBoostingRegressor(Learner):
         grid = FeatureGrid.fit(dataset, self.features, self.max_bins)
         variants = [replace(self, **change) for change in changes]
         models = [variant.start(grid) for variant in variants]
-        boost(count_cells(grid.with_cell(dataset), self.label), variants, [models])
+        boost(single_counts(grid.with_cell(dataset), self.label), variants, [models])
         return models
 
     def _fit(self, dataset: DataFrame) -> TreeEnsembleModel:
@@ -88,37 +89,40 @@ class AsymmetricBoostingRegressor(Learner):
             raise ValueError(f"The model in {self.progress_dir} has other settings: {changed}")
         del model.trees[self.n_trees :]
         save = partial(model.save_version, spark, self.progress_dir)
-        boost(count_cells(model.grid.with_cell(dataset), self.label), [self], [[model]], save)
+        boost(single_counts(model.grid.with_cell(dataset), self.label), [self], [[model]], save)
         return model
 
 
 def _newton_sums(variant: AsymmetricBoostingRegressor, number: int) -> list[Column]:
     """Rows, hessian and negative gradient: a leaf's weighted mean is then its Newton step."""
-    score, n = F.expr(f"scores_{number}[place % {_CELLS_PER_PAGE}]"), F.col("n")
+    score, n = F.col(f"score_{number}"), F.col("n")
     gradient, hessian = variant.derivatives(F.col("label"), score)
     sums = {"rows": F.sum(n), "weight": F.sum(n * hessian), "total": -F.sum(n * gradient)}
     return [column.alias(f"{name}_{number}") for name, column in sums.items()]
 
 
 def _with_scores(counts: DataFrame, scores: np.ndarray) -> DataFrame:
-    """Add, for each variant, the page of its ``scores`` that holds the row's ``place``."""
+    """One row per ``place`` and ``label``, with its ``n`` and each variant's score there."""
     # Pages of cells make a far smaller query plan than a row for every cell.
     bounds = np.append(np.arange(0, scores.shape[1], _CELLS_PER_PAGE), scores.shape[1])
     pages = {f"scores_{i}": pa.ListArray.from_arrays(bounds, row) for i, row in enumerate(scores)}
     pages = local_table(counts.sparkSession, page=np.arange(len(bounds) - 1), **pages)
-    return counts.join(F.broadcast(pages), F.expr(f"place DIV {_CELLS_PER_PAGE} = page"))
+    paged = counts.join(F.broadcast(pages), F.expr(f"place DIV {_CELLS_PER_PAGE} = page"))
+    own = [f"scores_{i}[place % {_CELLS_PER_PAGE}] AS score_{i}" for i in range(len(scores))]
+    scored = paged.selectExpr("place", *own, "arrays_zip(label, n) AS labels")
+    return scored.select("*", F.inline_outer("labels")).drop("labels")
 
 
 @contextmanager
-def _numbered_cells(counts: DataFrame) -> Iterator[tuple[DataFrame, np.ndarray, np.ndarray]]:
+def _numbered_cells(by_cell: DataFrame) -> Iterator[tuple[DataFrame, np.ndarray, np.ndarray]]:
     """The cached counts with their cell's ``place`` among the occupied ones, and those in order."""
-    spark, key = counts.sparkSession, ["set_no", "cell"]
-    with cached(counts):
-        occupied = counts.select(key).distinct().toArrow().sort_by([(k, "ascending") for k in key])
+    spark, key = by_cell.sparkSession, ["set_no", "cell"]
+    with cached(by_cell):
+        occupied = by_cell.select(key).toArrow().sort_by([(k, "ascending") for k in key])
         set_no, cell = (column.to_numpy() for column in occupied.columns)
         lists = local_table(spark, set_no=[set_no], cell=[cell], place=[np.arange(len(cell))])
         places = lists.select(F.inline(F.arrays_zip(*lists.columns)))
-        placed = counts.join(F.broadcast(places), key).drop(*key)
+        placed = by_cell.join(F.broadcast(places), key).drop(*key)
         # Once the counts are partitioned by cell, no tree needs a shuffle.
         with cached(placed.repartition(spark.sparkContext.defaultParallelism, "place")) as by_place:
             yield by_place, set_no, cell
@@ -132,11 +136,13 @@ def boost(
 ) -> None:
     """Add trees to ``models``, which has a list for each training set, with one per variant.
 
-    With several training sets, ``counts`` names each row's set in ``set_no``.
+    With several training sets, ``counts`` has ``cell_0``, ``cell_1``, ... in place of ``cell``,
+    null where a row is not in that set. Rows with the same cell and label are added up first.
     """
-    counts = counts if len(models) > 1 else counts.withColumn("set_no", F.lit(0))
+    is_single = len(models) == 1 and "cell" in counts.columns
+    cells = ["cell"] if is_single else [f"cell_{i}" for i in range(len(models))]
     sums = [column for i, variant in enumerate(variants) for column in _newton_sums(variant, i)]
-    with _numbered_cells(counts) as (by_place, set_no, cell):
+    with _numbered_cells(labels_by_cell(counts, cells)) as (by_place, set_no, cell):
         scores, fits = np.zeros((len(variants), len(cell))), []
         for number, of_set in enumerate(models):
             own = slice(*np.searchsorted(set_no, [number, number + 1]))

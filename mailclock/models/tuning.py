@@ -20,7 +20,8 @@ from mailclock.functions.draws import SEED, choice
 from mailclock.functions.loss import LATE_PENALTY, Objective, asymmetric_grad_hess, asymmetric_loss
 from mailclock.models.boosting import AsymmetricBoostingRegressor, boost
 from mailclock.models.ensemble import TreeEnsembleModel
-from mailclock.models.grid import FeatureGrid, count_cells
+from mailclock.models.grid import FeatureGrid
+from mailclock.models.label_counts import single_counts
 from mailclock.models.propensity import PropensityClassifier, customer_cases
 from mailclock.operators.emails import Hours, daytime_opens
 from mailclock.operators.quantiles import cut_points
@@ -163,10 +164,10 @@ def out_of_fold_predictions(
     binned, grids = folded, _fold_grids(daytime_opens(folded, hours), probabilities, common)
     for i in folds:
         binned = grids[i].with_cell(binned.withColumn("fast_prob", probabilities[i]), f"cell_{i}")
-    each_set = F.posexplode(F.array([f"cell_{i}" for i in folds])).alias("set_no", "cell")
-    training = daytime_opens(binned, hours).select("*", each_set).where("set_no != fold")
+    in_others = {f"cell_{i}": F.when(fold != i, F.col(f"cell_{i}")) for i in folds}
+    training = daytime_opens(binned, hours).withColumns(in_others)
     models = [[candidate.start(grid) for candidate in candidates] for grid in grids]
-    boost(count_cells(training, common.label, ["set_no"]), candidates, models)
+    boost(single_counts(training, common.label), candidates, models)
 
     own_cell = F.coalesce(*(F.when(fold == i, F.col(f"cell_{i}")) for i in folds))
     placed = binned.where(fold.isin(*folds)).select(*folded.columns, own_cell.alias("_cell"))

@@ -12,7 +12,7 @@ import math
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailclock.functions.features import edges_below, is_finite
@@ -27,6 +27,9 @@ from mailclock.sources.scratch import Scratch
 _INTERVALS_PER_DOUBLING = 64
 _INTERVALS_PER_PASS = 8192
 
+# With hundreds of bin edges to find, it takes finer intervals for most of them to hold none.
+_EDGE_INTERVALS_PER_DOUBLING = 512
+
 
 class Interval(NamedTuple):
     """The ``size`` values from ``lo`` to ``hi``, both of which occur, after ``below`` smaller."""
@@ -37,9 +40,9 @@ class Interval(NamedTuple):
     size: int
 
 
-def _first_interval(value: Column) -> Column:
-    """A number that is shared by the values of one sign within about 1% of each other."""
-    magnitude = F.floor(F.log2(F.abs(value)) * _INTERVALS_PER_DOUBLING)
+def _first_interval(value: Column, per_doubling: int = _INTERVALS_PER_DOUBLING) -> Column:
+    """A number that is shared by close values of one sign, by default those within about 1%."""
+    magnitude = F.floor(F.log2(F.abs(value)) * per_doubling)
     # Zero has no logarithm. The three signs keep their intervals apart.
     return 3 * F.zeroifnull(magnitude) + F.signum(value).cast("long")
 
@@ -125,20 +128,34 @@ def cut_points(df: DataFrame, columns: Sequence[str], n_bins: int) -> dict[str,
     The bins hold about equally many rows, but no value counts for more rows than there are distinct
     values per bin. So a frequent value uses up at most one bin, and with no more values than bins
     each has its own, however rare it is. Only the order of the values matters, not their scale.
+
+    The values are first summed in narrow intervals, and only those with an edge in them are sorted.
     """
-    counts = stack_numbers(df, columns, "name").groupBy("name", "value").count()
-    with Scratch(df.sparkSession) as scratch, cached(counts):
 
-        def by_column(aggregate: Column) -> Column:
-            found = dict(counts.groupBy("name").agg(aggregate).collect())
-            return F.coalesce(*(F.when(F.col("name") == c, found.get(c, 1)) for c in columns))
+    def begins_bin(before: Column, weight: Column) -> Column:
+        """Whether this stretch of a column's total weight holds a multiple of the bin size."""
+        return F.pmod(-before * n_bins, F.col("whole")) < weight * n_bins
 
-        weight = F.least("count", F.greatest(F.floor(by_column(F.count("*")) / n_bins), F.lit(1)))
-        before, whole = F.col("before"), by_column(F.sum(weight))
-        ranked = with_running_total(counts, "before", weight, ["value"], scratch, by=["name"])
-        # A value begins a bin if its stretch of the total weight holds a multiple of the bin size.
-        to_next_bin = F.pmod(-before * n_bins, whole)
-        edges = ranked.where((before > 0) & (to_next_bin < weight * n_bins)).collect()
+    key, of_column = ["name", "interval"], Window.partitionBy("name")
+    weight, size = F.col("weight"), F.col("size")
+    counts = stack_numbers(df, columns, "name").groupBy("name", "value").count()
+    with Scratch(df.sparkSession) as scratch, cached(counts):
+        n_values = dict(counts.groupBy("name").count().collect())
+        limits = {c: max(n_values.get(c, 1) // n_bins, 1) for c in columns}
+        limit = F.coalesce(*(F.when(F.col("name") == c, limits[c]) for c in columns))
+        interval = _first_interval(F.col("value"), _EDGE_INTERVALS_PER_DOUBLING)
+        values = counts.withColumns({"weight": F.least("count", limit), "interval": interval})
+
+        intervals = values.groupBy(key).agg(F.min("value").alias("lo"), F.sum(weight).alias("size"))
+        below = F.sum(size).over(of_column.orderBy("lo")) - size
+        intervals = intervals.withColumns({"below": below, "whole": F.sum(size).over(of_column)})
+        # These are at most ``n_bins`` intervals of each column.
+        wanted = scratch.store(intervals.where(begins_bin(F.col("below"), size)))
+
+        near = scratch.store(values.join(F.broadcast(wanted), key).drop("count", "lo", "size"))
+        ranked = with_running_total(near, "within", weight, ["value"], scratch, by=key)
+        before = F.col("below") + F.col("within")
+        edges = ranked.where((before > 0) & begins_bin(before, weight)).collect()
     return {name: sorted(edge.value for edge in edges if edge.name == name) for name in columns}
 
 
